@@ -1,0 +1,160 @@
+"""Live responses: reactions to channel posts, and first messages between suggested friends."""
+
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from zonetrail.functions.clock import day_of, week_of
+from zonetrail.functions.events import MESSAGE, REACTION, has_type
+from zonetrail.functions.geo import haversine_km
+from zonetrail.operators.events import PAIR, conversations
+from zonetrail.operators.frames import on_dates_of
+from zonetrail.operators.skew import tiled_join
+from zonetrail.plans.inputs import Inputs
+from zonetrail.plans.marts.friends import friend_pairs, last_positions
+from zonetrail.sources.scratch import materialise, scratch_folder
+from zonetrail.sources.stored_table import StoredTable
+from zonetrail.streaming.job import StreamJob
+
+NEARBY_AUDIENCE_KM = 30.0
+
+# A post is stored without a user, a reaction with its actor.
+_SEEN = "message_id long, user_id long, ts timestamp_ntz, lat double, lon double, week date"
+_REACTORS = "message_id long, user_id long, nearby boolean, first_ts timestamp_ntz"
+_AUDIENCES = "message_id long, reactors long, nearby_reactors long, first_reaction_ts timestamp_ntz"
+
+_SUGGESTIONS = """
+    user_left long, user_right long, left_wrote boolean, right_wrote boolean,
+    first_message_ts timestamp_ntz
+"""
+
+
+class PostAudiences(StreamJob):
+    """The users who react to each channel post within a day, overall and from nearby.
+
+    Posts and reactions wait for each other in a table by week, of which a batch reads the weeks
+    within a day of its own rows. Matches are upserted per post and user, and the counts move by
+    what that changes.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root)
+        self.audiences = StoredTable(spark, f"{root}/audiences", _AUDIENCES, ["message_id"])
+        self._reactors = StoredTable(spark, f"{root}/reactors", _REACTORS, ["message_id", "user_id"])
+        self._seen = StoredTable(spark, f"{root}/posts_and_reactions", _SEEN, folders=["week"])
+
+    def prepare(self, log: DataFrame) -> DataFrame:
+        is_post = has_type(MESSAGE) & F.isnotnull("message_channel_to")
+        is_reaction = has_type(REACTION) & F.isnotnull("user_id")
+        return (
+            super()
+            .prepare(log)
+            .where((is_post | is_reaction) & F.isnotnull("message_id") & F.isnotnull("ts"))
+            .select("message_id", F.when(is_reaction, F.col("user_id")).alias("user_id"), "ts", "lat", "lon")
+        )
+
+    def apply(self, events: DataFrame, batch: int) -> None:
+        self._seen.append(batch, events.distinct().withColumn("week", week_of("ts")))
+        arrived = self._seen.added(batch)
+        within_a_day = F.array(*(week_of(F.date_add(day_of("ts"), days)) for days in (-1, 1)))
+        weeks = on_dates_of(arrived.select(F.explode(within_a_day).alias("week")), "week")
+        rows = self._seen.lookup(arrived, ["message_id"], batch).where(weeks)
+        is_post = F.isnull("user_id")
+        self._reactors.upsert(
+            batch,
+            materialise(_matches(rows.where(is_post), rows.where(~is_post))),
+            F.struct(F.max("nearby").alias("nearby"), F.min("first_ts").alias("first_ts")),
+        )
+
+        def counted(reactors: DataFrame, sign: int) -> DataFrame:
+            nearby = F.col("nearby").cast("long") * sign
+            signed = reactors.select("message_id", F.lit(sign).cast("long"), nearby, "first_ts")
+            return signed.toDF(*self.audiences.columns)
+
+        gains = counted(self._reactors.added(batch), 1)
+        losses = counted(self._reactors.removed(batch), -1)
+        totals = F.struct(
+            F.sum("reactors").alias("reactors"),
+            F.sum("nearby_reactors").alias("nearby_reactors"),
+            F.min("first_reaction_ts").alias("first_reaction_ts"),
+        )
+        self.audiences.upsert(batch, gains.unionByName(losses), totals)
+
+    def result(self) -> DataFrame:
+        return self.audiences.read()
+
+
+def _matches(posts: DataFrame, reactions: DataFrame) -> DataFrame:
+    """The reactions within 24 hours after a copy of their post, and whether it was ``nearby``.
+
+    Copies sent from one position on one day are reduced to the span from the first to a day after
+    the last, so a post that is sent over and over does not multiply its reactions.
+    """
+    spans = (
+        posts.groupBy("message_id", day_of("ts").alias("posted"), "lat", "lon")
+        .agg(F.min("ts").alias("opens"), (F.max("ts") + F.lit(timedelta(1))).alias("closes"))
+        .withColumn("day", F.explode(F.array("posted", F.date_add("posted", 1))))
+        .withColumnsRenamed({"lat": "post_lat", "lon": "post_lon"})
+    )
+    nearby = haversine_km("lat", "lon", "post_lat", "post_lon") <= NEARBY_AUDIENCE_KM
+    return (
+        tiled_join(spans, reactions.withColumn("day", day_of("ts")), ["message_id", "day"])
+        .where(F.col("ts").between(F.col("opens"), F.col("closes")))
+        .select(
+            "message_id",
+            "user_id",
+            F.coalesce(nearby, F.lit(False)).alias("nearby"),
+            F.col("ts").alias("first_ts"),
+        )
+    )
+
+
+class SuggestionUptake(StreamJob):
+    """Whether the two users of each stored friend suggestion have begun to write."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root)
+        self.suggestions = StoredTable(spark, f"{root}/suggestions", _SUGGESTIONS, PAIR)
+
+    def store_suggestions(self, pairs: DataFrame) -> None:
+        """Fix the pairs to watch, before the stream first starts. Later calls change nothing."""
+        unanswered = {
+            "left_wrote": F.lit(False),
+            "right_wrote": F.lit(False),
+            "first_message_ts": F.lit(None).cast("timestamp_ntz"),
+        }
+        once = pairs.where(F.col("user_left") < F.col("user_right"))
+        self.suggestions.append(0, once.withColumns(unanswered))
+
+    def prepare(self, log: DataFrame) -> DataFrame:
+        messages = conversations(super().prepare(log))
+        written = messages.select(*PAIR, "left_wrote", ~F.col("left_wrote"), "ts")
+        return written.toDF(*self.suggestions.columns)
+
+    def apply(self, events: DataFrame, batch: int) -> None:
+        so_far = F.struct(
+            F.max("left_wrote").alias("left_wrote"),
+            F.max("right_wrote").alias("right_wrote"),
+            F.min("first_message_ts").alias("first_message_ts"),
+        )
+        self.suggestions.upsert(batch + 1, events, so_far, insert=False)
+
+    def result(self) -> DataFrame:
+        left, right = F.col("left_wrote"), F.col("right_wrote")
+        status = F.when(left & right, "mutual").when(left | right, "one_way").otherwise("open")
+        return self.suggestions.read().select(*PAIR, status.alias("status"), "first_message_ts")
+
+
+def query_stream_post_reactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the log into each channel post's first-day audience."""
+    job = PostAudiences(spark, scratch_folder(spark, "stream"))
+    return job.replay(Inputs(spark, data_dir).log_path)
+
+
+def query_stream_suggestion_uptake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the new deliveries past the log's friend suggestions and mark those taken up."""
+    inputs = Inputs(spark, data_dir)
+    job = SuggestionUptake(spark, scratch_folder(spark, "stream"))
+    job.store_suggestions(friend_pairs(inputs.events, last_positions(inputs.messages)))
+    return job.replay(inputs.new_log_path)
