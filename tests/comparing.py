@@ -39,13 +39,15 @@ def defined_rows(name: str, data_dir: str) -> list[dict]:
         return [dict(zip(result.columns, row)) for row in result.fetchall()]
 
 
-def assert_matches_definition(result: DataFrame, name: str, data_dir: str) -> None:
-    """The result has the columns, types and rows of the SQL definition."""
+def assert_matches_definition(result: DataFrame, name: str, data_dir: str) -> int:
+    """The result has the columns, types and rows of the SQL definition. Returns their number."""
     with database(data_dir) as connection:
         expected = connection.sql(sql_definition(name))
         types = [_SPARK_TYPES[str(column_type)] for column_type in expected.types]
         assert result.dtypes == list(zip(expected.columns, types))
-        assert_same_rows(result, expected.fetchall())
+        rows = expected.fetchall()
+    assert_same_rows(result, rows)
+    return len(rows)
 
 
 def assert_same_rows(result: DataFrame | Iterable[Sequence], expected: Iterable[Sequence]) -> None:

@@ -1,42 +1,40 @@
-"""Positions and distances on a spherical Earth. Angles are in degrees."""
+"""Positions and distances on a spherical Earth. Coordinates are named columns, in degrees."""
 
 import math
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from zonetrail.functions.columns import ColumnOrName, as_column
+from zonetrail.functions.columns import ColumnOrName
 
-EARTH_RADIUS_KM = 6371.0
+EARTH_RADIUS_KM = 6371
 KM_PER_DEGREE = math.radians(EARTH_RADIUS_KM)
 ANTIPODE_KM = math.pi * EARTH_RADIUS_KM
 
 
-def is_valid_position(lat: ColumnOrName, lon: ColumnOrName) -> Column:
+def is_valid_position(lat: str, lon: str) -> Column:
     """Whether both coordinates are in range; false for null and NaN."""
-    in_range = as_column(lat).between(-90, 90) & as_column(lon).between(-180, 180)
-    return F.coalesce(in_range, F.lit(False))
+    return F.expr(f"({lat} BETWEEN -90 AND 90 AND {lon} BETWEEN -180 AND 180) IS TRUE")
 
 
-def haversine_km(
-    lat1: ColumnOrName, lon1: ColumnOrName, lat2: ColumnOrName, lon2: ColumnOrName
-) -> Column:
+def haversine_km(lat1: str, lon1: str, lat2: str, lon2: str) -> Column:
     """Great-circle distance between two valid positions; null if a coordinate is null."""
-    rise, run = as_column(lat2) - as_column(lat1), as_column(lon2) - as_column(lon1)
-    narrowing = F.cos(F.radians(lat1)) * F.cos(F.radians(lat2))
+    haversine = f"""
+        pow(sin(radians({lat2} - {lat1}) / 2), 2)
+        + cos(radians({lat1})) * cos(radians({lat2})) * pow(sin(radians({lon2} - {lon1}) / 2), 2)
+    """
     # Floating-point error can lift the sum just above 1 at the antipode, where asin is NaN.
-    angle = F.asin(F.sqrt(F.least(_haversine(rise) + narrowing * _haversine(run), F.lit(1.0))))
-    return F.when((rise + run).isNotNull(), angle * (2 * EARTH_RADIUS_KM))
+    distance = f"{2 * EARTH_RADIUS_KM} * asin(sqrt(least({haversine}, 1)))"
+    return F.expr(f"if({lat1} + {lon1} + {lat2} + {lon2} IS NULL, NULL, {distance})")
 
 
-def _haversine(degrees: Column) -> Column:
-    return F.pow(F.sin(F.radians(degrees) * 0.5), 2)
-
-
-def unit_vector(lat: ColumnOrName, lon: ColumnOrName) -> dict[str, Column]:
+def unit_vector(lat: str, lon: str) -> dict[str, Column]:
     """A position as ``x``, ``y`` and ``z`` on the unit sphere, where averages have no seam."""
-    phi, lam = F.radians(lat), F.radians(lon)
-    return {"x": F.cos(phi) * F.cos(lam), "y": F.cos(phi) * F.sin(lam), "z": F.sin(phi)}
+    return {
+        "x": F.expr(f"cos(radians({lat})) * cos(radians({lon}))"),
+        "y": F.expr(f"cos(radians({lat})) * sin(radians({lon}))"),
+        "z": F.expr(f"sin(radians({lat}))"),
+    }
 
 
 def direction_of(x: ColumnOrName, y: ColumnOrName, z: ColumnOrName) -> tuple[Column, Column]:

@@ -16,8 +16,8 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 def matching(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose ``key`` occurs in ``wanted``. Null matches null."""
-    keys = wanted.select(*key).distinct().alias("wanted")
-    return rows.alias("row").join(keys, same_key("row", "wanted", key), "left_semi")
+    keys = wanted.select(*key).distinct().alias("_wanted")
+    return rows.alias("_rows").join(keys, same_key("_rows", "_wanted", key), "left_semi")
 
 
 def on_dates_of(rows: DataFrame, column: str) -> Column:

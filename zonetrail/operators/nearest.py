@@ -1,9 +1,9 @@
 """The nearest site, such as a city, of every point.
 
 A short list of sites becomes a broadcast map grid in which each cell names the few sites that
-can be nearest to any point in it. Points then need no shuffle and only a few distances each. A
+can be nearest to any point in it. Points then need no shuffle and only a few comparisons each. A
 list too long to broadcast is searched by distance joins with a growing radius. Both ways give
-exactly what measuring every site would give, ties going to the lowest id.
+what measuring every site would give, ties going to the lowest id.
 """
 
 import math
@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zonetrail.functions.geo import ANTIPODE_KM, haversine_km
+from zonetrail.functions.geo import ANTIPODE_KM, haversine_km, unit_vector
 from zonetrail.operators.proximity import within_distance
 from zonetrail.operators.ranking import top_per_group
 from zonetrail.operators.skew import salted_join
@@ -22,11 +22,21 @@ from zonetrail.sources.scratch import materialise
 MAX_BROADCAST_SITES = 20_000
 
 # The map is cut into blocks of this many degrees. A block that holds a site is cut again, into
-# this many cells along each side. That makes at most 648 * 576 cells.
+# this many cells along each side. That makes at most 648 * 256 cells.
 _BLOCK_DEGREES = 10
-_CELLS_PER_SIDE = 24
+_CELLS_PER_SIDE = 16
 _BLOCK_ROWS, _BLOCK_COLUMNS = 180 // _BLOCK_DEGREES, 360 // _BLOCK_DEGREES
 
+# A site is tried against this many of the sites nearest to a cell's centre.
+_RIVALS = 6
+
+# Spark interprets lambda functions, so shortlists up to this length, which nearly all are, are
+# spelled out for it to compile.
+_LONGEST_UNROLLED = 8
+
+# In Earth radii, 64 nanometres: more than floating-point error, less than any real difference.
+_TIE_MARGIN = 1e-14
+
 _FIRST_SEARCH_KM = 2.0
 _SEARCH_GROWTH = 4
 
@@ -34,39 +44,36 @@ _SEARCH_GROWTH = 4
 class SiteIndex:
     """Finds the nearest of ``sites``, a frame of unique ``id`` with valid ``lat`` and ``lng``."""
 
-    def __init__(self, sites: DataFrame, max_broadcast: int = MAX_BROADCAST_SITES):
+    def __init__(self, sites: DataFrame):
         self._sites = sites.select("id", "lat", "lng")
-        self._head = self._sites.take(max_broadcast + 1)
-        self.fits_broadcast = len(self._head) <= max_broadcast
+        self._head = sorted(self._sites.take(MAX_BROADCAST_SITES + 1))
+        self._grids: dict[int, _Grid] = {}
+        self.fits_broadcast = len(self._head) <= MAX_BROADCAST_SITES
 
     def with_nearest(self, points: DataFrame, name: str, rank: int = 1) -> DataFrame:
-        """Add a struct of ``distance_km`` and ``id``: the ``rank``-th nearest site, or null.
+        """Add a struct of ``distance_km`` and ``id`` of the ``rank``-th nearest site.
 
-        ``points`` has valid positions in ``lat`` and ``lon``.
+        ``points`` has valid positions in ``lat`` and ``lon``. Without such a site both are null.
         """
-        if not self._head:
+        if len(self._head) < rank:
             return points.withColumn(name, F.lit(None).cast("struct<distance_km:double,id:long>"))
         search = self._look_up if self.fits_broadcast else self._search_outwards
         return search(points, rank).withColumnRenamed("_nearest", name)
 
     def _look_up(self, points: DataFrame, rank: int) -> DataFrame:
-        ids, lats, lngs = (np.array(values) for values in zip(*self._head))
-        split_blocks = np.unique(_block_of(lats, lngs))
-        cells, offsets, members = _shortlists(_unit_vectors(lats, lngs), split_blocks, rank)
-        sites = pa.StructArray.from_arrays([ids, lats, lngs], ["id", "lat", "lng"])
-        shortlists = pa.ListArray.from_arrays(offsets, sites.take(members))
-        grid = points.sparkSession.createDataFrame(pa.table({"_cell": cells, "_sites": shortlists}))
-
-        def measured(site: Column) -> Column:
-            distance = haversine_km("lat", "lon", site["lat"], site["lng"])
-            return F.struct(distance.alias("distance_km"), site["id"].alias("id"))
-
-        distances = F.transform("_sites", measured)
-        nearest = F.array_min(distances) if rank == 1 else F.get(F.sort_array(distances), rank - 1)
+        if rank not in self._grids:
+            self._grids[rank] = _Grid(self._head, rank)
+        grid = self._grids[rank]
+        chosen = "array_min(_chords)" if rank == 1 else f"array_sort(_chords)[{rank - 1}]"
+        distance = haversine_km("lat", "lon", "_site.lat", "_site.lng").alias("distance_km")
+        vector = {f"_{axis}": value for axis, value in unit_vector("lat", "lon").items()}
         return (
-            points.withColumn("_cell", _cell_of_point(split_blocks.tolist()))
-            .join(F.broadcast(grid), "_cell", "left")
-            .select(*points.columns, nearest.alias("_nearest"))
+            points.withColumns({"_cell": grid.cell_of_point(), **vector})
+            .join(F.broadcast(points.sparkSession.createDataFrame(grid.table)), "_cell", "left")
+            .withColumn("_chords", _chord_lengths())
+            .withColumn("_site", F.expr(f"_sites[int(array_position(_chords, {chosen})) - 1]"))
+            .withColumn("_nearest", F.struct(distance, "_site.id"))
+            .drop("_cell", *vector, "_sites", "_chords", "_site")
         )
 
     def _search_outwards(self, points: DataFrame, rank: int) -> DataFrame:
@@ -89,27 +96,52 @@ class SiteIndex:
             radius_km *= _SEARCH_GROWTH
 
 
-def _cell_of_point(split_blocks: list[int]) -> Column:
-    """Number of the point's cell. A block that is not split has the number of its first cell."""
-    side = _CELLS_PER_SIDE
-    per_degree = side / _BLOCK_DEGREES
-    row = F.least(F.floor((F.col("lat") + 90) * per_degree), F.lit(_BLOCK_ROWS * side - 1))
-    column = F.least(F.floor((F.col("lon") + 180) * per_degree), F.lit(_BLOCK_COLUMNS * side - 1))
-    block = F.floor(row / side) * _BLOCK_COLUMNS + F.floor(column / side)
-    inside = F.when(block.isin(split_blocks), row % side * side + column % side).otherwise(0)
-    return block * side**2 + inside
+def _chord_lengths() -> Column:
+    """Straight-line distances to the shortlisted sites, which order as great-circle ones do.
+
+    A shortlist is in id order, so a margin that grows along it gives a tie to the lowest id.
+    """
+
+    def chord(site: str, place: int | str) -> str:
+        squares = " + ".join(f"pow({site}.{axis} - _{axis}, 2)" for axis in "xyz")
+        return f"sqrt({squares}) + {place} * {_TIE_MARGIN}"
 
+    unrolled = ", ".join(chord(f"get(_sites, {i})", i) for i in range(_LONGEST_UNROLLED))
+    looped = f"transform(_sites, (site, place) -> {chord('site', 'place')})"
+    return F.expr(f"if(size(_sites) <= {_LONGEST_UNROLLED}, array({unrolled}), {looped})")
 
-def _block_of(lats: np.ndarray, lons: np.ndarray) -> np.ndarray:
-    row = np.minimum((lats + 90) // _BLOCK_DEGREES, _BLOCK_ROWS - 1)
-    column = np.minimum((lons + 180) // _BLOCK_DEGREES, _BLOCK_COLUMNS - 1)
-    return (row * _BLOCK_COLUMNS + column).astype(np.int64)
+
+class _Grid:
+    """The cells of the map, each with the sites that may be among the ``rank`` nearest in it."""
+
+    def __init__(self, sites: list[tuple[int, float, float]], rank: int):
+        ids, lats, lngs = map(np.array, zip(*sites))
+        vectors = _unit_vectors(lats, lngs)
+        rows = np.minimum((lats + 90) // _BLOCK_DEGREES, _BLOCK_ROWS - 1)
+        columns = np.minimum((lngs + 180) // _BLOCK_DEGREES, _BLOCK_COLUMNS - 1)
+        self._split_blocks = np.unique(rows * _BLOCK_COLUMNS + columns).astype(np.int64)
+
+        cells, lengths, members = _shortlists(vectors, self._split_blocks, rank)
+        fields = pa.StructArray.from_arrays([ids, lats, lngs, *vectors.T], ["id", "lat", "lng", *"xyz"])
+        offsets = np.cumsum([0, *lengths], dtype=np.int32)
+        shortlists = pa.ListArray.from_arrays(offsets, fields.take(members))
+        self.table = pa.table({"_cell": cells, "_sites": shortlists})
+
+    def cell_of_point(self) -> Column:
+        """Number of the cell at ``lat``, ``lon``. A whole block has the number of its first cell."""
+        side = _CELLS_PER_SIDE
+        row = f"least(floor((lat + 90) * {side} / {_BLOCK_DEGREES}), {_BLOCK_ROWS * side - 1})"
+        column = f"least(floor((lon + 180) * {side} / {_BLOCK_DEGREES}), {_BLOCK_COLUMNS * side - 1})"
+        block = f"({row} div {side} * {_BLOCK_COLUMNS} + {column} div {side})"
+        is_split = f"{block} IN ({', '.join(map(str, self._split_blocks))})"
+        inside = f"{row} % {side} * {side} + {column} % {side}"
+        return F.expr(f"{block} * {side**2} + if({is_split}, {inside}, 0)")
 
 
 def _shortlists(
     sites: np.ndarray, split_blocks: np.ndarray, rank: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Cell numbers, and each cell's contenders as offsets into one array of site indices."""
+    """Cell numbers, the length of each cell's shortlist, and all shortlists end to end."""
     side = _CELLS_PER_SIDE
     blocks = np.arange(_BLOCK_ROWS * _BLOCK_COLUMNS)
     south = blocks // _BLOCK_COLUMNS * _BLOCK_DEGREES - 90.0
@@ -117,7 +149,7 @@ def _shortlists(
     in_block = _contenders(south, west, _BLOCK_DEGREES, sites, rank)
 
     whole = np.setdiff1d(blocks, split_blocks)
-    cells, counts = [whole * side**2], [in_block[whole].sum(axis=1)]
+    cells, lengths = [whole * side**2], [in_block[whole].sum(axis=1)]
     members = [np.nonzero(in_block[whole])[1]]
     inside, size = np.arange(side**2), _BLOCK_DEGREES / side
     for block in split_blocks:
@@ -125,10 +157,9 @@ def _shortlists(
         corners = south[block] + inside // side * size, west[block] + inside % side * size
         in_cell = _contenders(*corners, size, sites[candidates], rank)
         cells.append(block * side**2 + inside)
-        counts.append(in_cell.sum(axis=1))
+        lengths.append(in_cell.sum(axis=1))
         members.append(candidates[np.nonzero(in_cell)[1]])
-    offsets = np.cumsum(np.concatenate([[0], *counts]), dtype=np.int32)
-    return np.concatenate(cells), offsets, np.concatenate(members)
+    return np.concatenate(cells), np.concatenate(lengths), np.concatenate(members)
 
 
 def _contenders(
@@ -136,19 +167,23 @@ def _contenders(
 ) -> np.ndarray:
     """For each square cell and site, whether the site may be among the ``rank`` nearest there.
 
-    A site is ruled out if each of the ``rank`` sites nearest to the cell's centre beats it in the
-    whole cell, that is, if the plane halfway between the two passes the cell by.
+    A site is ruled out if ``rank`` rivals each beat it in the whole cell, that is, if the plane
+    halfway between the two passes the cell by.
     """
     centres = _unit_vectors(south + size / 2, west + size / 2)
     cell_radius = math.radians(size) / math.sqrt(2)
-    closeness = centres @ sites.T
-    possible = np.zeros(closeness.shape, dtype=bool)
-    for leader in np.argsort(-closeness, axis=1)[:, :rank].T:
-        lead = closeness[np.arange(len(centres)), leader][:, None] - closeness
-        apart = np.sqrt(np.maximum(2 - 2 * sites[leader] @ sites.T, 0))
+    closeness = _dot_products(centres, sites)
+    defeats = np.zeros(closeness.shape, dtype=np.int8)
+    for rival in np.argsort(-closeness, axis=1)[:, :_RIVALS].T:
+        lead = closeness[np.arange(len(centres)), rival][:, None] - closeness
+        apart = np.sqrt(np.maximum(2 - 2 * _dot_products(sites[rival], sites), 0))
         # The constant covers floating-point error between sites that almost coincide.
-        possible |= lead <= cell_radius * (apart + 1e-7)
-    return possible
+        defeats += lead > cell_radius * (apart + 1e-7)
+    return defeats < rank
+
+
+def _dot_products(vectors: np.ndarray, others: np.ndarray) -> np.ndarray:
+    return np.einsum("ik,jk->ij", vectors, others)
 
 
 def _unit_vectors(lats: np.ndarray, lons: np.ndarray) -> np.ndarray:

@@ -62,15 +62,17 @@ def _spots_with_radius(candidates: DataFrame, wanted: int, max_km: float) -> Dat
     curve give a tight one, and the curve can be cut into equal stretches however points crowd.
     """
     stretch = Window.partitionBy("stretch").orderBy("curve", "id").rowsBetween(-wanted, wanted)
-    distances = F.transform("beside", lambda other: haversine_km(*_SPOT, other.lat, other.lon))
-    radius_km = F.least(F.get(F.sort_array(distances), wanted - 1), F.lit(max_km))
+    distances = F.sort_array(F.collect_list(haversine_km(*_SPOT, "other.lat", "other.lon")))
     return (
         candidates.withColumn("curve", _z_order())
         .repartitionByRange(task_count(candidates), "curve")
         .withColumn("stretch", F.spark_partition_id())
         .withColumn("beside", F.collect_list(F.struct(*_SPOT)).over(stretch))
         .where(F.col("rank") == 1)
-        .select(*_SPOT, radius_km.alias("radius_km"))
+        .select("stretch", *_SPOT, F.explode("beside").alias("other"))
+        .groupBy("stretch", *_SPOT)
+        .agg(F.least(F.get(distances, wanted - 1), F.lit(max_km)).alias("radius_km"))
+        .drop("stretch")
     )
 
 

@@ -36,8 +36,6 @@ def salted_join(
     and its lookup rows copied to each. ``how`` is ``inner`` or one of the left joins. Where
     ``rows`` is costly to compute twice, ``weigh_by`` is a cheaper frame with the same heavy keys.
     """
-    # New column identities keep the two sides apart where the lookup is derived from the rows.
-    lookup = lookup.toDF(*lookup.columns)
     if fits_broadcast(lookup):
         return rows.join(lookup, list(key), how)
     heavy = heavy_keys(rows if weigh_by is None else weigh_by, key, ROWS_PER_SALT, MAX_SALTS)
@@ -86,9 +84,9 @@ def heavy_keys(
 def with_pieces(rows: DataFrame, heavy: DataFrame, key: Sequence[str]) -> DataFrame:
     """Add each row's ``_pieces`` from ``heavy_keys``: 1 unless its key is listed there."""
     return (
-        rows.alias("row")
-        .join(F.broadcast(heavy.alias("heavy")), same_key("row", "heavy", key), "left")
-        .select("row.*", F.coalesce("heavy._pieces", F.lit(1)).alias("_pieces"))
+        rows.alias("_rows")
+        .join(F.broadcast(heavy.alias("_heavy")), same_key("_rows", "_heavy", key), "left")
+        .select("_rows.*", F.coalesce("_heavy._pieces", F.lit(1)).alias("_pieces"))
     )
 
 

@@ -7,7 +7,7 @@ from zonetrail.functions.clock import local_time, usable_time_zone
 from zonetrail.functions.columns import nulls_last
 from zonetrail.functions.events import MESSAGE, has_type
 from zonetrail.functions.geo import is_valid_position
-from zonetrail.operators.nearest import MAX_BROADCAST_SITES, SiteIndex
+from zonetrail.operators.nearest import SiteIndex
 from zonetrail.operators.sequences import with_previous
 from zonetrail.operators.skew import salted_join
 
@@ -30,12 +30,12 @@ MESSAGE_VALUES = (
 class ZoneMap:
     """A city list, checked and sized once. It is broadcast only if it is short enough."""
 
-    def __init__(self, cities: DataFrame, max_broadcast: int = MAX_BROADCAST_SITES):
+    def __init__(self, cities: DataFrame):
         self.cities = cities
         usable = F.isnotnull("id") & F.isnotnull("city") & is_valid_position("lat", "lng")
         complaint = F.concat(F.lit("unusable row in the city list: "), F.to_json(F.struct("*")))
         checked_id = F.when(usable, F.col("id")).otherwise(F.raise_error(complaint))
-        self._index = SiteIndex(cities.withColumn("id", checked_id), max_broadcast)
+        self._index = SiteIndex(cities.withColumn("id", checked_id))
 
     def locate(self, points: DataFrame) -> DataFrame:
         """Add ``zone_id`` and ``distance_km`` of the city nearest to a valid ``lat``, ``lon``."""

@@ -9,19 +9,22 @@ from zonetrail.operators.skew import salted_join
 from zonetrail.operators.zoning import latest_zones, sighting, timed_by_user
 from zonetrail.plans.inputs import Inputs
 
-_SIGHTING_COLUMNS = ("user_id", "ts", "message_id", "zone_id")
 
+def zone_attribution(events: DataFrame, messages: DataFrame) -> DataFrame:
+    """Typed events other than messages, in the zone of their actor's latest located message.
 
-def all_events(events: DataFrame, messages: DataFrame) -> DataFrame:
-    """Located messages in their own zone, and all other typed events in their actor's zone.
-
-    That is the zone of the actor's latest message in the whole log, or null without one.
+    That message may be later than the event. Without one, the zone is null.
     """
     others = events.where(~has_type(MESSAGE)).select("user_id", "event_type", "ts")
     zones = latest_zones(messages).select("user_id", "zone_id")
-    return messages.select(
-        "user_id", F.lit(MESSAGE).alias("event_type"), "zone_id", "ts"
-    ).unionByName(salted_join(others, zones, ["user_id"], "left"))
+    placed = salted_join(others, zones, ["user_id"], "left")
+    return placed.select("user_id", "event_type", "zone_id", "ts")
+
+
+def all_events(events: DataFrame, messages: DataFrame) -> DataFrame:
+    """Located messages in their own zone, and the other events by ``zone_attribution``."""
+    sent = messages.select("user_id", F.lit(MESSAGE).alias("event_type"), "zone_id", "ts")
+    return sent.unionByName(zone_attribution(events, messages))
 
 
 def first_actions(events: DataFrame, messages: DataFrame) -> DataFrame:
@@ -29,7 +32,7 @@ def first_actions(events: DataFrame, messages: DataFrame) -> DataFrame:
 
     A null time comes first. On equal times messages come before other events.
     """
-    sent = messages.select(*_SIGHTING_COLUMNS, F.lit(MESSAGE).alias("event_type"))
+    sent = messages.withColumn("event_type", F.lit(MESSAGE))
     others = events.where(~has_type(MESSAGE)).select("user_id", "ts", "event_type")
     is_other = ~has_type(MESSAGE)
     order = F.struct("ts", is_other.alias("is_other"), "message_id", "event_type", "zone_id")
@@ -93,6 +96,17 @@ def query_nearest_city(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def query_user_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The zone of each user's latest message, which their other events inherit."""
+    return latest_zones(Inputs(spark, data_dir).messages).select("user_id", "zone_id")
+
+
+def query_zone_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reactions, subscriptions and other events with the zone that they inherit."""
+    inputs = Inputs(spark, data_dir)
+    return zone_attribution(inputs.events, inputs.messages)
+
+
 def query_all_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every event with the zone that the zone mart counts it in."""
     inputs = Inputs(spark, data_dir)

@@ -38,13 +38,16 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's result as it is stored now."""
 
-    def start(self, source: str, files_per_batch: int | None = None, **trigger) -> StreamingQuery:
-        """Start or resume following a folder. Without a trigger, stop once it is caught up."""
+    def start(
+        self, source: str, files_per_batch: int | None = None, every: str | None = None
+    ) -> StreamingQuery:
+        """Start or resume following a folder: at an interval, or else until it is caught up."""
+        trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.prepare(stream_events(self.spark, source, files_per_batch))
             .writeStream.foreachBatch(self.apply)
             .option("checkpointLocation", f"{self.root}/checkpoint")
-            .trigger(**(trigger or {"availableNow": True}))
+            .trigger(**trigger)
             .start()
         )
 
