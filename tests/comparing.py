@@ -5,7 +5,7 @@ from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from zonetrail.definitions import sql_definition
 
@@ -32,11 +32,12 @@ def database(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def defined_rows(name: str, data_dir: str) -> list[dict]:
-    """The result of a SQL definition, as one dictionary per row."""
+def defined_rows(name: str, data_dir: str) -> list[Row]:
+    """The result of a SQL definition."""
     with database(data_dir) as connection:
         result = connection.sql(sql_definition(name))
-        return [dict(zip(result.columns, row)) for row in result.fetchall()]
+        named = Row(*result.columns)
+        return [named(*values) for values in result.fetchall()]
 
 
 def assert_matches_definition(result: DataFrame, name: str, data_dir: str) -> int:

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.odd_tables import write_odd_tables
-from zonetrail.operators import geomedian, separation, skew
+from tests.running import paths_of_large_tables
 from zonetrail.session import build_session
 
 
@@ -14,13 +14,14 @@ def spark() -> Iterator[SparkSession]:
     session = build_session(
         "tests",
         {
-            "spark.master": "local[4]",
-            "spark.driver.memory": "4g",
+            "spark.master": "local[8]",
+            "spark.driver.memory": "6g",
             # The quick compiler suits a JVM that runs thousands of tiny, different stages.
             "spark.driver.extraJavaOptions": (
                 "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
             ),
             "spark.sql.shuffle.partitions": "4",
+            "spark.default.parallelism": "4",
             "spark.ui.showConsoleProgress": "false",
             # No result may depend on the session's zone, so take one with summer time.
             "spark.sql.session.timeZone": "America/New_York",
@@ -52,12 +53,6 @@ def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 
 @pytest.fixture
-def as_at_scale(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
-    """Make small tables take the paths of large ones: shuffled joins, salts, tiles and hubs."""
-    monkeypatch.setattr(skew, "ROWS_PER_SALT", 8)
-    monkeypatch.setattr(skew, "ROWS_PER_TILE", 4)
-    monkeypatch.setattr(separation, "HUB_DEGREE", 3)
-    monkeypatch.setattr(geomedian, "MAX_PLAIN_POINTS", 20)
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+def as_at_scale(spark: SparkSession) -> Iterator[None]:
+    with paths_of_large_tables(spark):
+        yield

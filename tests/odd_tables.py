@@ -48,7 +48,11 @@ _NEW_FROM = date(2025, 4, 25)
 _UNUSABLE = [(None, None), (-30.0, None), (math.nan, math.nan), (-999.0, -999.0), (150.0, -30.0)]
 _STRAY = [(0.0, 0.0), (90.0, 0.0), (-17.01, 180.0), (-17.03, -180.0), (-61.5, -33.25)]
 # The last of these does not exist on New York's clock.
-_STRANGE_TIMES = [datetime(1970, 1, 1), datetime(1969, 12, 31, 23, 59, 59, 500), datetime(2025, 3, 9, 2, 30)]
+_STRANGE_TIMES = [
+    datetime(1970, 1, 1),
+    datetime(1969, 12, 31, 23, 59, 59, 500),
+    datetime(2025, 3, 9, 2, 30),
+]
 
 
 def write_odd_tables(folder: Path) -> str:

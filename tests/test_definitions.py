@@ -7,6 +7,7 @@ import pytest
 import zonetrail
 from tests.comparing import assert_matches_definition, assert_same_rows, defined_rows
 from tests.logs import write_tables
+from tests.running import paths_of_large_tables, side_by_side
 from zonetrail.catalogue import named_queries
 
 QUERIES = named_queries()
@@ -17,15 +18,36 @@ DEFINITIONS = {name: name for name in QUERIES if name in SQL_FILES} | {
 }
 
 
+def compare(spark, name: str, data_dir: str) -> int:
+    return assert_matches_definition(QUERIES[name](spark, data_dir), DEFINITIONS[name], data_dir)
+
+
+@pytest.fixture(scope="module")
+def sample_comparisons(request, spark, medium_dir):
+    return side_by_side(request, lambda name: compare(spark, name, medium_dir))
+
+
+@pytest.fixture(scope="module")
+def odd_comparisons(request, spark, odd_dir):
+    with paths_of_large_tables(spark):
+        return side_by_side(request, lambda name: compare(spark, name, odd_dir))
+
+
+@pytest.fixture(scope="module")
+def results_without_events(request, spark, tmp_path_factory):
+    data_dir = write_tables(tmp_path_factory.mktemp("empty"), log=[])
+    return side_by_side(request, lambda name: QUERIES[name](spark, data_dir).collect())
+
+
 @pytest.mark.parametrize("name", DEFINITIONS)
-def test_on_the_sample_tables(spark, medium_dir, name):
-    assert_matches_definition(QUERIES[name](spark, medium_dir), DEFINITIONS[name], medium_dir)
+def test_on_the_sample_tables(sample_comparisons, name):
+    assert sample_comparisons[name].result() > 0
 
 
 # The streams meet the odd tables in test_streaming.py.
 @pytest.mark.parametrize("name", [name for name in DEFINITIONS if not name.startswith("stream_")])
-def test_on_odd_tables_as_at_scale(spark, odd_dir, as_at_scale, name):
-    rows = assert_matches_definition(QUERIES[name](spark, odd_dir), DEFINITIONS[name], odd_dir)
+def test_on_odd_tables_as_at_scale(odd_comparisons, name):
+    rows = odd_comparisons[name].result()
     assert rows, "the odd tables should give every job something to return"
 
 
@@ -38,7 +60,6 @@ def test_friend_mart(spark, request, as_at_scale, tables):
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_on_an_empty_log(spark, tmp_path, name):
+def test_on_an_empty_log(results_without_events, name):
     rows_without_events = {"daily_mart_refresh": 3, "city_coverage": 3, "zone_volume_forecast": 12}
-    result = QUERIES[name](spark, write_tables(tmp_path, log=[]))
-    assert len(result.collect()) == rows_without_events.get(name, 0)
+    assert len(results_without_events[name].result()) == rows_without_events.get(name, 0)

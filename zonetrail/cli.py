@@ -21,9 +21,10 @@ from zonetrail.plans.marts.snapshots import backfill_user_mart
 from zonetrail.session import build_session
 from zonetrail.sources.readers import read_cities, read_city_lines, read_events
 from zonetrail.sources.writers import publish
-from zonetrail.streaming.engagement import PostAudiences, SuggestionUptake
 from zonetrail.streaming.ingest import CityTagging, EventIngest
+from zonetrail.streaming.reactions import PostAudiences
 from zonetrail.streaming.sessions import UserSessions
+from zonetrail.streaming.uptake import SuggestionUptake
 from zonetrail.streaming.whereabouts import CityChanges, LivePositions
 from zonetrail.streaming.zones import HourlyZoneCounts, LiveZoneMart
 

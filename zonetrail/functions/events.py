@@ -26,7 +26,7 @@ def actor() -> Column:
 
 
 def event_time() -> Column:
-    """When it happened: ``datetime`` for posts, reactions and subscriptions, else ``message_ts``."""
+    """The UTC time: ``datetime`` for posts, reactions and subscriptions, else ``message_ts``."""
     is_post = has_type(MESSAGE) & F.isnotnull("event.message_channel_to")
     is_public = is_post | has_type(REACTION, SUBSCRIPTION)
     return F.when(is_public, F.col("event.datetime")).otherwise(F.col("event.message_ts"))

@@ -10,7 +10,7 @@ from zonetrail.models.classifier import train_classifier, with_score
 from zonetrail.plans.inputs import HOLDOUT_START, Inputs
 from zonetrail.sources.scratch import materialise, scratch_folder
 
-# A user is active with a row in this many days before a date, and churns with none in as many after.
+# An active user has a row in this many days before a date, and churns with none in as many after.
 CHURN_DAYS = 28
 TRAINING_PERIODS = 3
 

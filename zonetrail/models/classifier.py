@@ -24,7 +24,8 @@ def train_classifier(examples: DataFrame, features: Sequence[str], outcome: str,
     )
     rows = materialise(examples.select(*features, outcome)).unionByName(prior)
     training = rows.select(_vector(features), F.col(outcome).cast("double").alias("label"))
-    LogisticRegression(regParam=0.002, maxIter=25, tol=1e-4).fit(training).write().overwrite().save(path)
+    model = LogisticRegression(regParam=0.002, maxIter=25, tol=1e-4).fit(training)
+    model.write().overwrite().save(path)
 
 
 def with_score(rows: DataFrame, features: Sequence[str], path: str) -> DataFrame:

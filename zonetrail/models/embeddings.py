@@ -40,7 +40,7 @@ def user_embeddings(events: DataFrame, messages: DataFrame, iterations: int = 2)
 
 
 def _user_traits(events: DataFrame, messages: DataFrame) -> DataFrame:
-    """Distinct users and hashed traits. Each user's circle is a trait of theirs and their contacts."""
+    """Distinct users and hashed traits. A user shares their circle with their contacts."""
     circles = both_orders(contacts(events)).select(
         "user_left", F.explode(F.array("user_left", "user_right"))
     )

@@ -43,15 +43,15 @@ def zone_volume_forecast(
     series = materialise(
         zones.cities.select(F.col("id").alias("zone_id"))
         .join(by_week, "zone_id", "left")
-        .select("zone_id", counts(-training_weeks, -1).alias("past"), counts(0, horizon - 1).alias("ahead"))
-        .withColumn("calm", _without_spikes(F.col("past")))
+        .withColumns({"past": counts(-training_weeks, -1), "ahead": counts(0, horizon - 1)})
+        .select("zone_id", "past", "ahead", _without_spikes(F.col("past")).alias("calm"))
     )
     forecast = _level(F.col("calm"), F.lit(_best_decay(series, training_weeks, horizon)))
-    return series.select(
+    weeks_ahead = series.select(
         "zone_id", forecast.alias("forecast"), F.posexplode("ahead").alias("step", "actual")
-    ).select(
-        "zone_id", F.date_add(F.lit(first_week), F.col("step") * 7).alias("week"), "actual", "forecast"
     )
+    week = F.date_add(F.lit(first_week), F.col("step") * 7)
+    return weeks_ahead.select("zone_id", week.alias("week"), "actual", "forecast")
 
 
 def _best_decay(series: DataFrame, training_weeks: int, horizon: int) -> float:

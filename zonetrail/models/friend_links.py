@@ -5,6 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from zonetrail.concurrency import concurrently
 from zonetrail.models.classifier import train_classifier, with_score
 from zonetrail.operators.events import PAIR, both_orders, contacts, mutual_contacts
 from zonetrail.operators.pairs import shared_items, with_both_users
@@ -25,16 +26,23 @@ _FEATURES = (
 )
 
 
-def friend_link_model(events: DataFrame, zones: ZoneMap, cutoff: date, model_path: str) -> DataFrame:
+def friend_link_model(
+    events: DataFrame, zones: ZoneMap, cutoff: date, model_path: str
+) -> DataFrame:
     """Score the suggestions as of ``cutoff``, beside whether the two users then ``connected``.
 
     The model learns from the suggestions of a month earlier and what became of them by the cutoff.
     """
-    history = events.where(F.col("date") < cutoff)
-    examples = _suggestions_as_of(history, zones, cutoff - timedelta(OUTCOME_DAYS))
-    train_classifier(examples, _FEATURES, "connected", model_path)
-    scored = with_score(_suggestions_as_of(events, zones, cutoff), _FEATURES, model_path)
-    return scored.select(*PAIR, "score", "connected")
+
+    def train() -> None:
+        history = events.where(F.col("date") < cutoff)
+        examples = _suggestions_as_of(history, zones, cutoff - timedelta(OUTCOME_DAYS))
+        train_classifier(examples, _FEATURES, "connected", model_path)
+
+    _, current = concurrently(
+        events.sparkSession, train, lambda: materialise(_suggestions_as_of(events, zones, cutoff))
+    )
+    return with_score(current, _FEATURES, model_path).select(*PAIR, "score", "connected")
 
 
 def _suggestions_as_of(events: DataFrame, zones: ZoneMap, day: date) -> DataFrame:
@@ -67,4 +75,5 @@ def _suggestions_as_of(events: DataFrame, zones: ZoneMap, day: date) -> DataFram
 def query_friend_link_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability that the two users of each suggestion start writing."""
     inputs = Inputs(spark, data_dir)
-    return friend_link_model(inputs.events, inputs.zones, HOLDOUT_START, scratch_folder(spark, "model"))
+    model_path = scratch_folder(spark, "model")
+    return friend_link_model(inputs.events, inputs.zones, HOLDOUT_START, model_path)

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from zonetrail.functions.clock import day_of
-from zonetrail.operators.frames import union_all
 from zonetrail.operators.ranking import top_per_group
 from zonetrail.operators.skew import salted_join
 from zonetrail.operators.zoning import ZoneMap, sighting, timed_by_user
@@ -70,11 +69,9 @@ def _ranked_destinations(history: DataFrame, present: DataFrame, cutoff: date) -
     own = F.pow(0.5, F.datediff(F.lit(cutoff), "day") / HALF_LIFE_DAYS)
     # Of the zones that a user has never been to, only the crowd's favourites can come first.
     favourites = top_per_group(flows, ["origin"], [F.desc("crowd"), "zone_id"], GUESSES)
-    candidates = union_all(
-        [
-            arrivals.select("user_id", "zone_id", own.alias("own")),
-            salted_join(present, favourites, ["origin"]).select("user_id", "zone_id", F.lit(0.0).alias("own")),
-        ]
+    unvisited = salted_join(present, favourites, ["origin"]).select("user_id", "zone_id")
+    candidates = arrivals.select("user_id", "zone_id", own.alias("own")).unionByName(
+        unvisited.withColumn("own", F.lit(0.0))
     )
     visits = candidates.groupBy("user_id", "zone_id").agg(F.sum("own").alias("own"))
     score = F.round(F.col("own") + F.coalesce("crowd", F.lit(0.0)), 9)

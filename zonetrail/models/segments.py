@@ -1,10 +1,13 @@
 """Segments of users by how active they are and how much they travel."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from zonetrail.concurrency import concurrently
 from zonetrail.operators.zoning import ZoneMap
 from zonetrail.plans.inputs import Inputs
 from zonetrail.plans.marts.users import city_visits
@@ -14,7 +17,7 @@ _TRAITS = ("messages", "cities", "travel_count")
 
 
 def traveller_segments(
-    messages: DataFrame, zones: ZoneMap, segments: int = 5, attempts: int = 2
+    messages: DataFrame, zones: ZoneMap, segments: int = 5, attempts: int = 3
 ) -> DataFrame:
     """Cluster users by k-means on the standardised logarithms of messages, cities and visits.
 
@@ -36,12 +39,14 @@ def traveller_segments(
     scaled = [F.log(trait) / (spread or 1.0) for trait, spread in zip(_TRAITS, spreads)]
     points = materialise(users.groupBy(*_TRAITS).count())
     points = points.select(array_to_vector(F.array(*scaled)).alias("features"), "count")
-    fits = (KMeans(k=segments, weightCol="count", tol=0.01, seed=seed).fit(points) for seed in range(attempts))
+    starts = (KMeans(k=segments, weightCol="count", tol=0.01, seed=n) for n in range(attempts))
+    fits = concurrently(users.sparkSession, *(partial(start.fit, points) for start in starts))
     centres = sorted(min(fits, key=lambda fit: fit.summary.trainingCost).clusterCenters(), key=sum)
     distances = F.array(
         *(sum((value - float(at)) ** 2 for value, at in zip(scaled, centre)) for centre in centres)
     )
-    return users.withColumn("segment", F.array_position(distances, F.array_min(distances)).cast("int"))
+    nearest = F.array_position(distances, F.array_min(distances))
+    return users.withColumn("segment", nearest.cast("int"))
 
 
 def query_traveller_segments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,7 +41,10 @@ def location_spoofing_scores(messages: DataFrame) -> DataFrame:
     )
     weight = 1 / (1 / F.col("messages") + 1 / INDEPENDENT_MESSAGES)
     evidence = (
-        F.struct((weight * _excess(F.col(f"{sign}_rate"), normal)).alias("score"), F.lit(sign).alias("sign"))
+        F.struct(
+            (weight * _excess(F.col(f"{sign}_rate"), normal)).alias("score"),
+            F.lit(sign).alias("sign"),
+        )
         for sign, normal in zip(signs, normal_rates)
     )
     score = F.col("worst.score")

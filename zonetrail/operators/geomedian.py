@@ -43,10 +43,11 @@ def geometric_medians(points: DataFrame, key: str) -> DataFrame:
         F.count("*").alias("points"), mean_lat.alias("centre_lat"), mean_lng.alias("centre_lng")
     )
     from_centre = haversine_km("lat", "lon", "centre_lat", "centre_lng")
+    is_large = F.col("points") > MAX_PLAIN_POINTS
     is_close = F.col("mean_km") <= F.col("bound_km") * (1 + _ACCEPTED_EXCESS) + _ACCEPTED_EXCESS_KM
     accepted, cell_share, unsettled = [], _FIRST_CELL_SHARE, True
     while unsettled:
-        wanted = F.when(F.col("points") > MAX_PLAIN_POINTS, from_centre / EARTH_RADIUS_KM * cell_share)
+        wanted = F.when(is_large, from_centre / EARTH_RADIUS_KM * cell_share)
         size = F.pow(2, F.floor(F.log2(F.greatest(wanted, F.lit(_SMALLEST_CELL)))))
         cells = (
             salted_join(vectors, guesses, [key])

@@ -8,16 +8,23 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonetrail.operators import skew
 from zonetrail.operators.events import both_orders
 from zonetrail.operators.frames import union_all
-from zonetrail.operators.skew import salted_join
+from zonetrail.operators.skew import (
+    copy_to_all,
+    deal_out,
+    fetched,
+    heavy_keys,
+    salted_join,
+    task_count,
+    with_pieces,
+)
 from zonetrail.sources.scratch import materialise, materialise_and_measure
 
-_STEPS_PER_TABLE = 5
+STEPS_PER_TABLE = 5
 
 
 @contextmanager
@@ -27,21 +34,17 @@ def sending_along(edges: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]
     The stored ``edges`` are partitioned once and cached, so a step shuffles only the rows that
     move. A hub's edges are spread over several partitions.
     """
-    spark = edges.sparkSession
-    hubs = skew.heavy_keys(edges, ["src"], skew.ROWS_PER_SALT, skew.MAX_SALTS).toArrow()
-    key = ["src", "_salt"] if hubs.num_rows else ["src"]
-
-    def salted(rows: DataFrame, salt: Column) -> DataFrame:
-        if not hubs.num_rows:
-            return rows
-        pieces = skew.with_pieces(rows, spark.createDataFrame(hubs), ["src"])
-        return pieces.withColumn("_salt", salt).drop("_pieces")
-
-    routes = salted(edges, skew.one_piece("dst")).repartition(skew.task_count(edges), *key)
-    routes = routes.sortWithinPartitions(*key).persist()
+    hubs = fetched(heavy_keys(edges, ["src"]))
+    key = ["src"]
+    if hubs is not None:
+        edges = deal_out(with_pieces(edges, hubs, ["src"]), "_salt")
+        key.append("_salt")
+    routes = edges.repartition(task_count(edges), *key).sortWithinPartitions(*key).persist()
 
     def send(rows: DataFrame) -> DataFrame:
-        outgoing = salted(rows.withColumnRenamed("id", "src"), skew.every_piece())
+        outgoing = rows.withColumnRenamed("id", "src")
+        if hubs is not None:
+            outgoing = copy_to_all(with_pieces(outgoing, hubs, ["src"]), "_salt")
         return routes.join(outgoing, key).drop(*key).withColumnRenamed("dst", "id")
 
     try:
@@ -55,37 +58,6 @@ def undirected(pairs: DataFrame) -> DataFrame:
     return materialise(both_orders(pairs.toDF("src", "dst"), "src", "dst"))
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """``id`` of each vertex of ``undirected`` edges, and the lowest id in its ``component``.
-
-    Each pass merges every vertex into the neighbour, or itself, that hashes lowest. That shrinks
-    any graph by a constant share, so even a long chain takes logarithmically many passes
-    (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
-    """
-    merges = []
-    for attempt in count():
-        choices = edges.select("src", F.explode(F.array("src", "dst")).alias("choice"))
-        lowest = F.min_by("choice", F.xxhash64("choice", F.lit(attempt)))
-        merge = materialise(choices.groupBy("src").agg(lowest).toDF("id", "into"))
-        merges.append(merge)
-        renamed = edges
-        for end in ("src", "dst"):
-            renamed = salted_join(renamed, merge.toDF(end, f"new_{end}"), [end], weigh_by=edges)
-        remaining = renamed.select("new_src", "new_dst").toDF("src", "dst").where("src != dst")
-        edges, edge_count = materialise_and_measure(remaining.distinct(), F.count("*"))
-        if not edge_count:
-            break
-
-    roots = merges.pop()
-    while merges:
-        onward = salted_join(merges.pop(), roots.toDF("into", "root"), ["into"], "left")
-        roots = onward.select("id", F.coalesce("root", "into").alias("into"))
-        if len(merges) % _STEPS_PER_TABLE == 0:
-            roots = materialise(roots)
-    names = roots.groupBy("into").agg(F.min("id").alias("component"), F.count("*").alias("size"))
-    return salted_join(roots, names, ["into"]).select("id", "component", "size")
-
-
 def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     """``score`` and degrees of each vertex of distinct, directed edges.
 
@@ -93,34 +65,29 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     """
     edges = materialise(edges)
     ends = F.stack(F.lit(2), "src", F.lit(True), "dst", F.lit(False)).alias("id", "outgoing")
-    degrees = (
+    degrees, vertices = materialise_and_measure(
         edges.select(ends)
         .groupBy("id")
         .agg(
             F.count_if(~F.col("outgoing")).alias("in_degree"),
             F.count_if("outgoing").alias("out_degree"),
-        )
+        ),
+        F.count("*"),
     )
-    is_dead_end = F.col("out_degree") == 0
-    # Scores are kept at a mean of 1 until the end, so a mean is what each vertex gets of a sum.
-    unspent = F.avg(F.when(is_dead_end, F.col("score")).otherwise(0.0))
-    scores, shared = materialise_and_measure(degrees.withColumn("score", F.lit(1.0)), unspent)
-    with sending_along(edges) as send:
-        for _ in range(iterations):
-            gift = (F.col("score") / F.col("out_degree")).alias("gift")
-            received = F.coalesce(F.sum("gift"), F.lit(0.0)) + (shared or 0.0)
-            updated = (
-                send(scores.where(~is_dead_end).select("id", gift))
-                .unionByName(scores.drop("score"), allowMissingColumns=True)
-                .groupBy("id")
-                .agg(
-                    F.max("in_degree").alias("in_degree"),
-                    F.max("out_degree").alias("out_degree"),
-                    (1 - damping + damping * received).alias("score"),
-                )
-            )
-            scores, shared = materialise_and_measure(updated, unspent)
-    return scores.withColumn("score", F.col("score") / max(scores.count(), 1))
+    shares = degrees.select("id", F.try_divide(F.lit(damping), "out_degree")).toDF("src", "share")
+    # An edge to itself that carries nothing keeps a vertex that nobody points at in the table.
+    loops = degrees.select("id", "id", F.lit(0.0)).toDF("src", "dst", "share")
+
+    # Scores are kept at a mean of 1 until the end. Whatever does not arrive along an edge is
+    # shared evenly, so each vertex gets what the mean received falls short of 1.
+    scores = degrees.select("id", F.lit(1.0).alias("score"))
+    received = F.sum(F.col("score") * F.col("share")).alias("received")
+    with sending_along(salted_join(edges, shares, ["src"]).unionByName(loops)) as send:
+        for _ in range(iterations if vertices else 0):
+            totals = send(scores).groupBy("id").agg(received)
+            totals, mean = materialise_and_measure(totals, F.avg("received"))
+            scores = totals.select("id", (F.col("received") + (1 - mean)).alias("score"))
+    return degrees.join(scores, "id").withColumn("score", F.col("score") / vertices)
 
 
 def propagate_labels(edges: DataFrame, iterations: int) -> DataFrame:
@@ -133,7 +100,7 @@ def propagate_labels(edges: DataFrame, iterations: int) -> DataFrame:
     with sending_along(edges.unionByName(labels.toDF("src", "dst"))) as send:
         for left in reversed(range(iterations)):
             labels = _majority(send(labels)).drop("votes")
-            if left % _STEPS_PER_TABLE == 0:
+            if left % STEPS_PER_TABLE == 0:
                 labels = materialise(labels)
     return labels
 
@@ -153,8 +120,8 @@ def spread_labels(edges: DataFrame, seeds: DataFrame) -> DataFrame:
             # The labelled neighbours of a wave lie in that wave or in the one before it.
             for earlier in waves[-2:]:
                 reached = reached.join(earlier, "id", "left_anti")
-            wave, size = materialise_and_measure(reached.withColumn("wave", F.lit(number)), F.count("*"))
-            waves.append(wave)
+            wave, size = materialise_and_measure(reached, F.count("*"))
+            waves.append(wave.withColumn("wave", F.lit(number)))
             if not size:
                 break
     return edges.select("dst").distinct().toDF("id").join(union_all(waves), "id", "left")

@@ -122,16 +122,18 @@ class _Grid:
         self._split_blocks = np.unique(rows * _BLOCK_COLUMNS + columns).astype(np.int64)
 
         cells, lengths, members = _shortlists(vectors, self._split_blocks, rank)
-        fields = pa.StructArray.from_arrays([ids, lats, lngs, *vectors.T], ["id", "lat", "lng", *"xyz"])
+        names = ["id", "lat", "lng", "x", "y", "z"]
+        fields = pa.StructArray.from_arrays([ids, lats, lngs, *vectors.T], names)
         offsets = np.cumsum([0, *lengths], dtype=np.int32)
         shortlists = pa.ListArray.from_arrays(offsets, fields.take(members))
         self.table = pa.table({"_cell": cells, "_sites": shortlists})
 
     def cell_of_point(self) -> Column:
-        """Number of the cell at ``lat``, ``lon``. A whole block has the number of its first cell."""
+        """Number of the cell at ``lat``, ``lon``. A whole block has that of its first cell."""
         side = _CELLS_PER_SIDE
-        row = f"least(floor((lat + 90) * {side} / {_BLOCK_DEGREES}), {_BLOCK_ROWS * side - 1})"
-        column = f"least(floor((lon + 180) * {side} / {_BLOCK_DEGREES}), {_BLOCK_COLUMNS * side - 1})"
+        last_row, last_column = _BLOCK_ROWS * side - 1, _BLOCK_COLUMNS * side - 1
+        row = f"least(floor((lat + 90) * {side} / {_BLOCK_DEGREES}), {last_row})"
+        column = f"least(floor((lon + 180) * {side} / {_BLOCK_DEGREES}), {last_column})"
         block = f"({row} div {side} * {_BLOCK_COLUMNS} + {column} div {side})"
         is_split = f"{block} IN ({', '.join(map(str, self._split_blocks))})"
         inside = f"{row} % {side} * {side} + {column} % {side}"

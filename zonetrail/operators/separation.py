@@ -16,7 +16,7 @@ HUB_DEGREE = 500
 
 
 def hops_between(pairs: DataFrame, edges: DataFrame) -> DataFrame:
-    """Add ``hops`` along ``undirected`` edges to distinct pairs; null if above ``MAX_HOPS``.
+    """Add ``hops`` along ``undirected`` edges to stored, distinct pairs; null above ``MAX_HOPS``.
 
     Every vertex is a landmark that announces itself to those around it, and a pair's chain runs
     through a landmark that both ends have heard. An announcement never enters a hub of higher
@@ -24,7 +24,6 @@ def hops_between(pairs: DataFrame, edges: DataFrame) -> DataFrame:
     A chain without hubs is found from its middle, half the limit away from both ends. Any other
     chain is found from its largest hub, which announces itself over the full limit.
     """
-    pairs = materialise(pairs)
     degree = F.count("*")
     standings = edges.groupBy("src").agg(F.when(degree > HUB_DEGREE, degree).otherwise(0))
     guarded = materialise(salted_join(edges, standings.toDF("dst", "barrier"), ["dst"]))

@@ -2,7 +2,8 @@
 
 Adaptive execution splits a skewed join only when both inputs come straight from a shuffle, which
 is not so after an aggregation on the join key, and it weighs input bytes rather than the pairs
-produced. These joins count their keys instead. Every key is joined in full, heavy or not.
+produced. These joins weigh their keys instead. The weights decide only which task a row goes to:
+every key is joined in full, heavy or not.
 """
 
 from collections.abc import Sequence
@@ -13,14 +14,18 @@ from pyspark.sql import functions as F
 from zonetrail.functions.columns import same_key
 
 # Only this many of the heaviest keys are split, which bounds the list that is broadcast. Any
-# other key holds less than a ten-thousandth of the rows and needs no splitting.
+# other key makes less than a ten-thousandth of the work and needs no splitting.
 MAX_HEAVY_KEYS = 10_000
+MAX_PIECES = 16_384
 
 ROWS_PER_SALT = 20_000
-MAX_SALTS = 16_384
-
 ROWS_PER_TILE = 500
-MAX_TILES_PER_SIDE = 512
+ROWS_PER_WINDOW = 500_000
+
+# Where weights are estimated, about this many rows are looked at for each piece of a key.
+_PROBES_PER_PIECE = 16
+
+_STABLE_TYPES = ("int", "bigint", "string", "date", "timestamp_ntz")
 
 
 def salted_join(
@@ -32,80 +37,98 @@ def salted_join(
 ) -> DataFrame:
     """``rows.join(lookup, key, how)`` for a ``lookup`` with few rows per key, of any total size.
 
-    A small lookup is broadcast. Otherwise the rows of a heavy key are dealt out to several salts
-    and its lookup rows copied to each. ``how`` is ``inner`` or one of the left joins. Where
-    ``rows`` is costly to compute twice, ``weigh_by`` is a cheaper frame with the same heavy keys.
+    Unless one side is small, the rows of a heavy key are dealt out to several salts and its lookup
+    rows copied to each. ``how`` is ``inner`` or one of the left joins. Where ``rows`` is costly to
+    compute twice, ``weigh_by`` is a cheaper frame with the same heavy keys.
     """
-    if fits_broadcast(lookup):
+    if fits_broadcast(lookup) or fits_broadcast(rows):
         return rows.join(lookup, list(key), how)
-    heavy = heavy_keys(rows if weigh_by is None else weigh_by, key, ROWS_PER_SALT, MAX_SALTS)
-    dealt = with_pieces(rows, heavy, key).withColumn("_salt", one_piece(*rows.columns))
-    copied = with_pieces(lookup, heavy, key).withColumn("_salt", every_piece())
-    return dealt.drop("_pieces").join(copied.drop("_pieces"), [*key, "_salt"], how).drop("_salt")
+    heavy = heavy_keys(rows if weigh_by is None else weigh_by, key)
+    dealt = deal_out(with_pieces(rows, heavy, key), "_salt")
+    copied = copy_to_all(with_pieces(lookup, heavy, key), "_salt")
+    return dealt.join(copied, [*key, "_salt"], how).drop("_salt")
 
 
 def tiled_join(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Inner join for keys with many rows on both sides.
+    """Inner join for keys that may have many rows on either side or on both.
 
-    Both sides of a key that is crowded in ``right`` are cut into pieces, and each combination of
-    two pieces is a tile with a join key of its own, so no task sees a whole group.
+    The sides of a crowded key are cut into pieces, and each combination of two pieces is a tile
+    with a join key of its own, so no task sees a whole group. Both sides are read now, to find the
+    crowded keys, so they should be stored tables or cheap to derive from such.
     """
-    heavy = heavy_keys(right, key, ROWS_PER_TILE, MAX_TILES_PER_SIDE)
-    tile = [*key, "_left_piece", "_right_piece"]
+    tile = list(key)
+    crowded = fetched(_crowded_keys(left, right, key))
+    if crowded is not None:
+        left = copy_to_all(deal_out(with_pieces(left, crowded, key), "_left"), "_right")
+        right = copy_to_all(deal_out(with_pieces(right, crowded, key), "_right"), "_left")
+        tile += ["_left", "_right"]
     # An explicit count keeps small inputs with a large output from being coalesced to one task.
-    tasks = task_count(left)
-
-    def tiles(side: DataFrame, own: str, other: str) -> DataFrame:
-        cut = with_pieces(side, heavy, key).withColumn(own, one_piece(*side.columns))
-        return cut.withColumn(other, every_piece()).drop("_pieces").repartition(tasks, *tile)
-
-    return (
-        tiles(left, "_left_piece", "_right_piece")
-        .join(tiles(right, "_right_piece", "_left_piece").hint("merge"), tile)
-        .drop("_left_piece", "_right_piece")
+    left, right = (side.repartition(task_count(side), *tile) for side in (left, right))
+    return left.join(right.hint("merge"), tile).drop("_left", "_right")
+
+
+def is_too_heavy_for_a_window(rows: DataFrame, column: str) -> Column:
+    """A filter for the values of a non-null ``column`` whose rows would overload one task."""
+    heaviest = (
+        _probe(rows, [column], ROWS_PER_WINDOW, "weight")
+        .groupBy(column)
+        .agg(F.sum("weight").alias("weight"))
+        .where(F.col("weight") > ROWS_PER_WINDOW)
+        .orderBy(F.desc("weight"))
     )
+    values = [] if fits_broadcast(rows) else [row[0] for row in heaviest.take(MAX_HEAVY_KEYS)]
+    return F.col(column).isin(values) if values else F.lit(False)
 
 
-def heavy_keys(
-    rows: DataFrame, key: Sequence[str], rows_per_piece: int, max_pieces: int
-) -> DataFrame:
-    """The keys with more than ``rows_per_piece`` rows, and the ``_pieces`` to cut each into."""
-    pieces = F.least(F.ceil(F.col("count") / rows_per_piece), F.lit(max_pieces))
+def heavy_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The keys with more than ``ROWS_PER_SALT`` rows, and in ``_salt`` their number of salts.
+
+    Counts are exact, so that every evaluation of the frame gives the same answer.
+    """
     return (
         rows.groupBy(*key)
-        .count()
-        .where(F.col("count") > rows_per_piece)
-        .orderBy(F.desc("count"), *key)
+        .agg(F.count("*").alias("_rows"))
+        .where(F.col("_rows") > ROWS_PER_SALT)
+        .orderBy(F.desc("_rows"), *key)
         .limit(MAX_HEAVY_KEYS)
-        .select(*key, pieces.cast("int").alias("_pieces"))
+        .select(*key, _pieces(F.col("_rows") / ROWS_PER_SALT).alias("_salt"))
     )
 
 
+def fetched(heavy: DataFrame) -> DataFrame | None:
+    """A list of at most ``MAX_HEAVY_KEYS`` keys, computed once and for all; ``None`` if empty."""
+    table = heavy.toArrow()
+    return heavy.sparkSession.createDataFrame(table, heavy.schema) if table.num_rows else None
+
+
 def with_pieces(rows: DataFrame, heavy: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Add each row's ``_pieces`` from ``heavy_keys``: 1 unless its key is listed there."""
+    """Add the numbers of pieces that a list of heavy keys gives each row; 1 for other keys."""
+    counts = (name for name in heavy.columns if name not in key)
     return (
         rows.alias("_rows")
         .join(F.broadcast(heavy.alias("_heavy")), same_key("_rows", "_heavy", key), "left")
-        .select("_rows.*", F.coalesce("_heavy._pieces", F.lit(1)).alias("_pieces"))
+        .select("_rows.*", *(F.coalesce(f"_heavy.{name}", F.lit(1)).alias(name) for name in counts))
     )
 
 
-def one_piece(*columns: str) -> Column:
-    """The piece that a row goes to.
+def deal_out(rows: DataFrame, pieces: str) -> DataFrame:
+    """Replace each row's number of ``pieces`` by the one piece that it goes to.
 
-    The partition number separates identical rows. Unlike a random number, it is the same when a
-    lost task runs again.
+    A lost task that runs again must deal as it did before. So the piece follows from the partition
+    number, which separates identical rows, and from the columns that hold ids or times. Fractions
+    and lists are left out, as they may depend on the order in which rows were aggregated.
     """
-    return F.pmod(F.hash(F.spark_partition_id(), *columns), F.col("_pieces"))
+    stable = (name for name, data_type in rows.dtypes if data_type in _STABLE_TYPES)
+    return rows.withColumn(pieces, F.pmod(F.hash(F.spark_partition_id(), *stable), pieces))
 
 
-def every_piece() -> Column:
-    """One copy of the row for each piece of its key."""
-    return F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1))
+def copy_to_all(rows: DataFrame, pieces: str) -> DataFrame:
+    """Replace each row's number of ``pieces`` by each piece in turn."""
+    return rows.withColumn(pieces, F.explode(F.sequence(F.lit(0), F.col(pieces) - 1)))
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark sizes the rows below its broadcast limit, and so broadcasts them unasked."""
+    """Whether Spark sizes the rows below its broadcast limit, so that any task can hold them."""
     limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
@@ -113,3 +136,34 @@ def fits_broadcast(rows: DataFrame) -> bool:
 def task_count(rows: DataFrame) -> int:
     """The number of tasks that the session asks for after a shuffle."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _crowded_keys(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The keys that need tiles, with the numbers of pieces for the ``_left`` and ``_right``."""
+
+    def pieces(own: str, other: str) -> Column:
+        # Opposite few rows a piece may be longer, and still makes no more pairs than a square.
+        length = F.greatest(ROWS_PER_TILE**2 / F.col(other), F.lit(ROWS_PER_TILE))
+        return _pieces(F.col(own) / F.least(length, F.lit(ROWS_PER_SALT))).alias(own)
+
+    cuts = pieces("_left", "_right"), pieces("_right", "_left")
+    return (
+        _probe(left, key, ROWS_PER_TILE, "_left")
+        .unionByName(_probe(right, key, ROWS_PER_TILE, "_right"), allowMissingColumns=True)
+        .groupBy(*key)
+        .agg(*(F.coalesce(F.sum(side), F.lit(1.0)).alias(side) for side in ("_left", "_right")))
+        .where(F.greatest(*cuts) > 1)
+        .orderBy(F.desc(F.col("_left") * F.col("_right")))
+        .limit(MAX_HEAVY_KEYS)
+        .select(*key, *cuts)
+    )
+
+
+def _probe(rows: DataFrame, key: Sequence[str], rows_per_piece: int, weight: str) -> DataFrame:
+    """Enough keys to tell the heavy ones, each with the ``weight`` of the rows it stands for."""
+    share = min(_PROBES_PER_PIECE / rows_per_piece, 1.0)
+    return rows.select(*key).sample(share, seed=0).withColumn(weight, F.lit(1 / share))
+
+
+def _pieces(needed: Column) -> Column:
+    return F.least(F.ceil(needed), F.lit(MAX_PIECES)).cast("int")

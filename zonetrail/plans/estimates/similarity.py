@@ -25,23 +25,20 @@ def similar_subscribers(
     members = materialise(subscriptions(events))
     ranked = materialise(_rare_first(members))
 
-    def leading(overlap_share: float, side: str) -> DataFrame:
+    def leading(overlap_share: float) -> DataFrame:
         needed = F.greatest(_at_least(F.col("size") * overlap_share), F.lit(min_shared))
         prefix = ranked.where(F.col("place") <= F.col("size") - needed + 1)
-        return prefix.select("channel_id", F.struct("size", "user_id").alias(side))
+        return prefix.select("channel_id", "user_id", "size")
 
     # Towards a set at least as large, more of a set must be shared, so fewer channels lead.
-    smaller = leading(2 * min_jaccard / (1 + min_jaccard), "smaller")
-    larger = leading(min_jaccard, "larger")
+    smaller = leading(2 * min_jaccard / (1 + min_jaccard))
+    larger = leading(min_jaccard).withColumnsRenamed({"user_id": "other_id", "size": "other_size"})
+    size, other_size = F.col("size"), F.col("other_size")
     candidates = materialise(
         tiled_join(smaller, larger, ["channel_id"])
-        .where(F.col("smaller") < F.col("larger"))
-        .where(F.col("smaller.size") >= _at_least(F.col("larger.size") * min_jaccard))
-        .select(
-            "smaller.user_id",
-            F.col("larger.user_id").alias("other_id"),
-            (F.col("smaller.size") + F.col("larger.size")).alias("sizes"),
-        )
+        .where(size.between(_at_least(other_size * min_jaccard), other_size))
+        .where((size < other_size) | (F.col("user_id") < F.col("other_id")))
+        .select("user_id", "other_id", (size + other_size).alias("sizes"))
         .distinct()
     )
     shared = F.col("shared_channels")

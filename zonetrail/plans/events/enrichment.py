@@ -1,11 +1,11 @@
 """Events with their actor, time and zone."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from zonetrail.functions.events import MESSAGE, REACTION, SUBSCRIPTION, has_type
 from zonetrail.operators.sequences import with_running_max
-from zonetrail.operators.skew import salted_join
+from zonetrail.operators.skew import is_too_heavy_for_a_window, salted_join
 from zonetrail.operators.zoning import latest_zones, sighting, timed_by_user
 from zonetrail.plans.inputs import Inputs
 
@@ -61,17 +61,50 @@ def zone_attribution_asof(events: DataFrame, messages: DataFrame) -> DataFrame:
 
     ``latest_zone_id`` shows beside it where the zone mart counts the event.
     """
-    actions = events.where(has_type(REACTION, SUBSCRIPTION)).select("user_id", "event_type", "ts")
-    seen = messages.select("user_id", "ts", sighting().alias("seen"))
-    timeline = timed_by_user(actions.unionByName(seen, allowMissingColumns=True))
-    # Messages have a null type here, which sorts them before actions of the same instant.
-    placed = (
-        with_running_max(timeline, "last_seen", F.col("seen"), "user_id", ["ts", "event_type"])
+    actions = timed_by_user(events).where(has_type(REACTION, SUBSCRIPTION))
+    actions = actions.select("user_id", "event_type", "ts")
+    sightings = messages.select("user_id", "ts", sighting().alias("seen")).dropna(subset="user_id")
+    busy = is_too_heavy_for_a_window(events.select("user_id").dropna(), "user_id")
+    usual = _seen_by_one_window(actions.where(~busy), sightings.where(~busy))
+    return usual.unionByName(_seen_by_slices(actions.where(busy), sightings.where(busy))).select(
+        *actions.columns,
+        "seen_then.zone_id",
+        "seen_then.message_id",
+        F.col("seen_last.zone_id").alias("latest_zone_id"),
+    )
+
+
+def _seen_by_one_window(actions: DataFrame, sightings: DataFrame) -> DataFrame:
+    """Add each actor's sightings ``seen_then`` and ``seen_last``, in a single shuffle by user."""
+    user = Window.partitionBy("user_id")
+    # The frame takes in all rows of the same instant.
+    until_then = user.orderBy("ts").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        actions.unionByName(sightings, allowMissingColumns=True)
+        .select(
+            *actions.columns,
+            F.max(F.when(F.isnotnull("ts"), F.col("seen"))).over(until_then).alias("seen_then"),
+            F.max("seen").over(user).alias("seen_last"),
+        )
         .where(F.isnotnull("event_type"))
-        .select("user_id", "event_type", "ts", "last_seen.zone_id", "last_seen.message_id")
     )
-    latest = latest_zones(messages).select("user_id", F.col("zone_id").alias("latest_zone_id"))
-    return salted_join(placed, latest, ["user_id"], "left", weigh_by=actions)
+
+
+def _seen_by_slices(actions: DataFrame, sightings: DataFrame) -> DataFrame:
+    """The same for users of any size. Each instant is looked up once, however often it occurs."""
+    instant = ["user_id", "ts"]
+    timeline = timed_by_user(sightings).unionByName(
+        actions.select(*instant).distinct(), allowMissingColumns=True
+    )
+    is_action = F.isnull("seen")
+    seen_then = (
+        with_running_max(timeline, "seen_then", F.col("seen"), "user_id", ["ts", is_action])
+        .where(is_action)
+        .drop("seen")
+    )
+    seen_last = sightings.groupBy("user_id").agg(F.max("seen").alias("seen_last"))
+    placed = salted_join(actions, seen_then, instant)
+    return salted_join(placed, seen_last, ["user_id"], "left", weigh_by=actions)
 
 
 def query_normalise_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from zonetrail.concurrency import concurrently
 from zonetrail.operators.events import PAIR, both_orders, contacts, subscriptions
 from zonetrail.operators.frames import union_all
 from zonetrail.operators.skew import salted_join
@@ -51,10 +52,12 @@ class StoredFriendMart:
 
     def apply(self, events: DataFrame, delivery: int, processed_at: datetime | None = None) -> None:
         """Take in a delivery. Pairs that it leaves as they were keep their processing time."""
-        self._messages.apply(events, delivery)
-        self._members.append(delivery, subscriptions(events))
-        self._contacts.append(delivery, contacts(events))
-        self._update_positions(delivery)
+        concurrently(
+            events.sparkSession,
+            lambda: self._update_positions(events, delivery),
+            lambda: self._members.append(delivery, subscriptions(events)),
+            lambda: self._contacts.append(delivery, contacts(events)),
+        )
         if not self.change_feed.has(delivery):
             self.change_feed.append(delivery, both_orders(self._changed_pairs(delivery)))
         changes = self.change_feed.added(delivery)
@@ -65,13 +68,15 @@ class StoredFriendMart:
             after=stamped(standing.withColumnRenamed("new_zone_id", "zone_id"), processed_at),
         )
 
-    def _update_positions(self, delivery: int) -> None:
+    def _update_positions(self, events: DataFrame, delivery: int) -> None:
+        self._messages.apply(events, delivery)
         messages = self._messages.table
         added, removed = messages.added(delivery), messages.removed(delivery)
         before = self._positions.lookup(added.unionByName(removed), ["user_id"], delivery - 1)
         # Only a user whose deciding message was replaced needs their messages read again.
-        bereft = before.join(removed, "message_id", "left_semi")
-        reports = position_reports(added.unionByName(messages.lookup(bereft, ["user_id"], delivery)))
+        outdated = before.join(removed, "message_id", "left_semi")
+        reread = messages.lookup(outdated, ["user_id"], delivery)
+        reports = position_reports(added.unionByName(reread))
         standing = before.join(removed, "message_id", "left_anti")
         after = latest_position(standing.unionByName(reports.select(*standing.columns)))
         self._positions.revise(delivery, before, after)

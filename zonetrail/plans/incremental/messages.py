@@ -30,15 +30,16 @@ class StoredMessages:
     def apply(self, events: DataFrame, delivery: int) -> None:
         """Locate the delivery's messages and upsert them. Stored ones are not located again."""
         copies = self._zones.describe(self._zones.locate(message_copies(events)), "city")
-        self.table.upsert(delivery, copies, F.min(copy_preference().withField("city", F.col("city"))))
+        best_copy = F.min(copy_preference().withField("city", F.col("city")))
+        self.table.upsert(delivery, copies, best_copy)
 
     def rezone(self, zones: ZoneMap, delivery: int) -> None:
-        """Move every stored message to its nearest city in a revised list, as a delivery of its own.
+        """Move every stored message to its nearest city in a revised list.
 
-        The copy that was chosen for a message stays chosen.
+        This takes a delivery number of its own. The copy chosen for a message stays chosen.
         """
-        stored = self.table.read(delivery - 1)
-        placed = zones.describe(zones.locate(stored.select("lat", "lon", F.struct("*").alias("was"))), "city")
+        stored = self.table.read(delivery - 1).select("lat", "lon", F.struct("*").alias("was"))
+        placed = zones.describe(zones.locate(stored), "city")
         rows = placed.select("was.*", F.struct(*_PLACEMENT).alias("now"))
         self.table.update(delivery, rows, {name: F.col("now")[name] for name in _PLACEMENT})
         self._zones = zones
@@ -46,10 +47,9 @@ class StoredMessages:
     def upserted(self, delivery: int) -> DataFrame:
         """The messages that a delivery inserted or updated, with their new values."""
         old, new = (F.struct(*(f"{side}.{name}" for name in _REPORTED)) for side in ("old", "new"))
-        return (
-            self.table.changes(delivery)
-            .where(old != new)
-            .select("message_id", "change", "new.user_id", "new.ts", "new.zone_id", "new.distance_km")
+        changed = self.table.changes(delivery).where(old != new)
+        return changed.select(
+            "message_id", "change", "new.user_id", "new.ts", "new.zone_id", "new.distance_km"
         )
 
     def moved(self, delivery: int) -> DataFrame:

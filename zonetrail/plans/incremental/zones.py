@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from zonetrail.concurrency import concurrently
 from zonetrail.functions.events import MESSAGE, REACTION, SUBSCRIPTION, has_type
 from zonetrail.operators.frames import union_all
 from zonetrail.operators.zoning import ZoneMap, sighting
@@ -51,8 +52,11 @@ class StoredZoneMart:
 
     def apply(self, events: DataFrame, delivery: int) -> None:
         """Take in a delivery. The events of users who stay in their zone are not counted again."""
-        self._messages.apply(events, delivery)
-        self._tallies.append(delivery, _tally_other_events(events))
+        concurrently(
+            events.sparkSession,
+            lambda: self._messages.apply(events, delivery),
+            lambda: self._tallies.append(delivery, _tally_other_events(events)),
+        )
         self._update_profiles(delivery)
         before = self.table.read(delivery - 1)
         cells = (
@@ -82,11 +86,11 @@ class StoredZoneMart:
 
         # Only a user whose first or last message was replaced needs their messages read again.
         ends = before.select("user_id", F.inline(F.array("first_message", "last_message")))
-        bereft = ends.join(removed, "message_id", "left_semi")
+        outdated = ends.join(removed, "message_id", "left_semi")
         standing = ends.join(removed, "message_id", "left_anti").where(F.isnotnull("message_id"))
         candidates = union_all(
             rows.select("user_id", sighting().alias("seen"))
-            for rows in (standing, added, messages.lookup(bereft, ["user_id"], delivery))
+            for rows in (standing, added, messages.lookup(outdated, ["user_id"], delivery))
         )
         first_others = tallies.unionByName(before.select("user_id", "first_other"))
         after = (

@@ -24,6 +24,7 @@ sound AS (
     WHERE fault IS NULL
 )
 SELECT line_no,
-    coalesce(fault, if(line_no < max(line_no) OVER (PARTITION BY id), 'superseded', 'ok')) AS status,
+    coalesce(fault, if(line_no < max(line_no) OVER same_id, 'superseded', 'ok')) AS status,
     id, city, lat, lng, timezone
 FROM checked LEFT JOIN sound USING (line_no)
+WINDOW same_id AS (PARTITION BY id)

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from zonetrail.concurrency import concurrently
 from zonetrail.functions.clock import day_of
 from zonetrail.functions.events import (
     KNOWN_TYPES,
@@ -25,8 +26,12 @@ from zonetrail.sources.writers import publish
 def validate_events(log: DataFrame, output: str) -> DataFrame:
     """Split the log into the folders ``clean`` and ``quarantine``, and list the faulty rows."""
     checked = conform(log, EVENT_LOG, "event log").withColumn("faults", faults())
-    publish(checked.where(F.size("faults") == 0).drop("faults"), f"{output}/clean")
-    quarantined = publish(checked.where(F.size("faults") > 0), f"{output}/quarantine")
+    is_clean = F.size("faults") == 0
+    _, quarantined = concurrently(
+        log.sparkSession,
+        lambda: publish(checked.where(is_clean).drop("faults"), f"{output}/clean"),
+        lambda: publish(checked.where(~is_clean), f"{output}/quarantine"),
+    )
     return quarantined.select(
         "date",
         "event_type",

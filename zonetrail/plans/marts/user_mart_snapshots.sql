@@ -27,7 +27,9 @@ numbered AS (
     FROM flagged
 ),
 visits AS (
-    SELECT snapshot_date, user_id, visit_no, city, count(*) AS active_days FROM numbered GROUP BY ALL
+    SELECT snapshot_date, user_id, visit_no, city, count(*) AS active_days
+    FROM numbered
+    GROUP BY ALL
 ),
 travels AS (
     SELECT snapshot_date, user_id,

@@ -1,7 +1,9 @@
 """What travels along contacts: standing, introductions and whereabouts."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from zonetrail.concurrency import concurrently
 from zonetrail.operators.events import PAIR, direct_messages, mutual_contacts
 from zonetrail.operators.graph import page_rank, spread_labels, undirected
 from zonetrail.operators.separation import hops_between
@@ -20,8 +22,12 @@ def user_influence(events: DataFrame, iterations: int = 20, damping: float = 0.8
 
 def suggestion_separation(events: DataFrame, messages: DataFrame) -> DataFrame:
     """For each friend suggestion, lower id first: the handshakes between the two, up to four."""
-    suggestions = friend_pairs(events, last_positions(messages)).select(*PAIR)
-    return hops_between(suggestions, undirected(mutual_contacts(events)))
+    suggestions, edges = concurrently(
+        events.sparkSession,
+        lambda: materialise(friend_pairs(events, last_positions(messages)).select(*PAIR)),
+        lambda: undirected(mutual_contacts(events)),
+    )
+    return hops_between(suggestions, edges)
 
 
 def zone_inference(events: DataFrame, messages: DataFrame) -> DataFrame:
@@ -30,10 +36,15 @@ def zone_inference(events: DataFrame, messages: DataFrame) -> DataFrame:
     Inferred zones vote in turn. ``round_no`` is the number of handshakes to the nearest user with
     a zone of their own.
     """
-    known = materialise(latest_zones(messages).select("user_id", "zone_id").toDF("id", "label"))
-    inferred = spread_labels(undirected(mutual_contacts(events)), known)
-    return inferred.select("id", "label", "wave", "votes").toDF(
-        "user_id", "zone_id", "round_no", "votes"
+    known = latest_zones(messages).select("user_id", "zone_id").toDF("id", "label")
+    edges, seeds = concurrently(
+        events.sparkSession, lambda: undirected(mutual_contacts(events)), lambda: materialise(known)
+    )
+    return spread_labels(edges, seeds).select(
+        F.col("id").alias("user_id"),
+        F.col("label").alias("zone_id"),
+        F.col("wave").alias("round_no"),
+        "votes",
     )
 
 

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from zonetrail.operators.components import connected_components
 from zonetrail.operators.events import PAIR, contacts, conversations, mutual_contacts
-from zonetrail.operators.graph import connected_components, propagate_labels, undirected
+from zonetrail.operators.graph import propagate_labels, undirected
 from zonetrail.operators.skew import salted_join
 from zonetrail.operators.triangles import count_triangles
 from zonetrail.plans.inputs import Inputs

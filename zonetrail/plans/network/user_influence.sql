@@ -12,7 +12,9 @@ ranks (step, user_id, score, in_degree, out_degree, n) AS (
         0.15 / n + 0.85 * (coalesce(gifts, 0) + sum(if(out_degree = 0, score, 0)) OVER () / n),
         in_degree, out_degree, n
     FROM ranks LEFT JOIN (
-        SELECT dst, sum(score / out_degree) AS gifts FROM ranks JOIN edges ON src = user_id GROUP BY dst
+        SELECT dst, sum(score / out_degree) AS gifts
+        FROM ranks JOIN edges ON src = user_id
+        GROUP BY dst
     ) ON dst = user_id
     WHERE step < 20
 )

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from zonetrail.concurrency import concurrently
 from zonetrail.functions.geo import haversine_km
 from zonetrail.operators.events import PAIR, contacts, subscriptions
 from zonetrail.operators.frames import union_all
@@ -29,18 +30,24 @@ def suggestion_backtest(events: DataFrame, zones: ZoneMap, cutoff: date) -> Data
     """
     is_history = F.col("date") < cutoff
     history = events.where(is_history)
-    members = materialise(subscriptions(history))
-    positions = materialise(last_positions(located_messages(history, zones)))
-
-    mates = _count_channel_mates(members, positions)
-    nearby = nearby_mates(members, "channel_id", positions, FRIEND_RADIUS_KM)
+    members, positions = concurrently(
+        events.sparkSession,
+        lambda: materialise(subscriptions(history)),
+        lambda: materialise(last_positions(located_messages(history, zones))),
+    )
     earlier = contacts(history).withColumn("is_new", F.lit(False))
     later = contacts(events.where(~is_history)).withColumn("is_new", F.lit(True))
     wrote = earlier.unionByName(later).groupBy(*PAIR).agg(F.min("is_new").alias("is_new"))
-    mates_who_wrote = shared_items(wrote, members, "channel_id").drop("channel_id").distinct()
+    mates, nearby, mates_who_wrote = concurrently(
+        events.sparkSession,
+        lambda: _count_channel_mates(members, positions),
+        lambda: nearby_mates(members, "channel_id", positions, FRIEND_RADIUS_KM),
+        lambda: shared_items(wrote, members, "channel_id").drop("channel_id").distinct(),
+    )
     placed = with_both_users(mates_who_wrote, positions, "left")
     apart = haversine_km("left.act_lat", "left.act_lng", "right.act_lat", "right.act_lng")
     is_new = F.col("is_new").cast("long")
+    not_nearby = F.when(F.col("placed"), "farther").otherwise("unknown")
 
     def entries(rows: DataFrame, band: Column, pairs: Column | int, converted: Column | int = 0):
         return rows.select(band, F.lit(pairs), F.lit(converted)).toDF("band", "pairs", "converted")
@@ -48,7 +55,7 @@ def suggestion_backtest(events: DataFrame, zones: ZoneMap, cutoff: date) -> Data
     return (
         union_all(
             [
-                entries(mates, F.when(F.col("placed"), "farther").otherwise("unknown"), F.col("pairs")),
+                entries(mates, not_nearby, F.col("pairs")),
                 entries(nearby, F.lit("farther"), -1),
                 entries(nearby, _band(F.col("distance_km")), 1),
                 entries(placed, _band(apart), is_new - 1, is_new),
@@ -80,43 +87,57 @@ def _count_channel_mates(members: DataFrame, positions: DataFrame) -> DataFrame:
     largest = members.groupBy("channel_id").count().orderBy(F.desc("count"), "channel_id")
     large = F.lit([row.channel_id for row in largest.take(LARGE_CHANNELS)]).cast("array<long>")
     place = F.array_position(large, F.col("channel_id"))
-    members = members.withColumn("bit", F.when(place > 0, F.pow(2, place - 1)).otherwise(0).cast("int"))
+    bit = F.when(place > 0, F.pow(2, place - 1)).otherwise(0).cast("int")
     users = materialise(
         members.groupBy("user_id")
-        .agg(F.bit_or("bit").alias("mask"))
+        .agg(F.bit_or(bit).alias("mask"))
         .join(positions.select("user_id", F.lit(True).alias("placed")), "user_id", "left")
         .fillna({"placed": False})
     )
+    in_small_channels = materialise(salted_join(members.where(bit == 0), users, ["user_id"]))
+    return _count_by_listing(in_small_channels).unionByName(_count_by_class(users))
 
-    def paired(rows: DataFrame, key: str, *fields: str) -> DataFrame:
-        sides = (rows.select(key, F.struct(*fields).alias(side)) for side in ("a", "b"))
-        return tiled_join(*sides, [key])
 
-    common = F.col("a.mask").bitwiseAND(F.col("b.mask"))
-    both_placed = (F.col("a.placed") & F.col("b.placed")).alias("placed")
-
-    in_small = salted_join(members.where(F.col("bit") == 0), users, ["user_id"])
-    listed = (
-        paired(in_small, "channel_id", "user_id", "mask", "placed")
-        .where((F.col("a.user_id") < F.col("b.user_id")) & (common == 0))
-        .groupBy(both_placed)
-        .agg(F.count_distinct("a.user_id", "b.user_id").alias("pairs"))
+def _count_by_listing(members: DataFrame) -> DataFrame:
+    return (
+        _paired(members, "channel_id")
+        .where((F.col("user_id") < F.col("other_user_id")) & (F.col("common_bits") == 0))
+        .groupBy(F.col("both_placed").alias("placed"))
+        .agg(F.count_distinct("user_id", "other_user_id").alias("pairs"))
     )
+
+
+def _count_by_class(users: DataFrame) -> DataFrame:
     classes = (
         users.groupBy("mask", "placed")
         .agg(F.count("*").alias("size"))
         .withColumn("bit", F.explode(F.lit([1 << place for place in range(LARGE_CHANNELS)])))
         .where(F.col("mask").bitwiseAND(F.col("bit")) != 0)
+        .withColumn("class", F.struct("mask", "placed"))
     )
-    within_class = F.shiftright(F.col("a.size") * (F.col("a.size") - 1), 1)
-    pairs = F.when(F.col("a") == F.col("b"), within_class).otherwise(F.col("a.size") * F.col("b.size"))
-    multiplied = (
-        paired(classes, "bit", "mask", "placed", "size")
+    size, common = F.col("size"), F.col("common_bits")
+    is_one_class = F.col("class") == F.col("other_class")
+    pairs = F.when(is_one_class, F.shiftright(size * (size - 1), 1))
+    return (
+        _paired(classes, "bit")
+        .where(F.col("class") <= F.col("other_class"))
         # Two classes meet at each common bit and count at the lowest.
-        .where((F.col("a") <= F.col("b")) & (common.bitwiseAND(-common) == F.col("bit")))
-        .select(both_placed, pairs.alias("pairs"))
+        .where(common.bitwiseAND(-common) == F.col("bit"))
+        .select(
+            F.col("both_placed").alias("placed"),
+            pairs.otherwise(size * F.col("other_size")).alias("pairs"),
+        )
+    )
+
+
+def _paired(rows: DataFrame, key: str) -> DataFrame:
+    other = rows.withColumnsRenamed({name: f"other_{name}" for name in rows.columns if name != key})
+    return tiled_join(rows, other, [key]).withColumns(
+        {
+            "common_bits": F.col("mask").bitwiseAND(F.col("other_mask")),
+            "both_placed": F.col("placed") & F.col("other_placed"),
+        }
     )
-    return listed.unionByName(multiplied)
 
 
 def query_suggestion_backtest(spark: SparkSession, data_dir: str) -> DataFrame:

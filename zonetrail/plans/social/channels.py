@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from zonetrail.operators.events import PAIR, both_orders, contacts, subscriptions
 from zonetrail.operators.skew import salted_join, tiled_join
 from zonetrail.plans.inputs import Inputs
+from zonetrail.sources.scratch import materialise
 
 
 def channel_pairs(events: DataFrame) -> DataFrame:
@@ -19,14 +20,15 @@ def channel_pairs(events: DataFrame) -> DataFrame:
 
 def never_messaged(events: DataFrame) -> DataFrame:
     """Both orders of every pair of channel mates with no direct message between them."""
-    return both_orders(_channel_mates(events).select(*PAIR).join(contacts(events), PAIR, "left_anti"))
+    mates = _channel_mates(events).select(*PAIR)
+    return both_orders(mates.join(contacts(events), PAIR, "left_anti"))
 
 
 def channel_overlap(events: DataFrame) -> DataFrame:
     """Pairs of channels, lower id first, with common subscribers, and their Jaccard similarity."""
     members = subscriptions(events)
     sized = salted_join(members, members.groupBy("channel_id").count(), ["channel_id"])
-    sized = sized.select("user_id", "channel_id", "count")
+    sized = materialise(sized.select("user_id", "channel_id", "count"))
     either = F.col("left_users") + F.col("right_users") - F.col("shared_users")
     return (
         tiled_join(
@@ -46,7 +48,7 @@ def channel_overlap(events: DataFrame) -> DataFrame:
 
 
 def _channel_mates(events: DataFrame) -> DataFrame:
-    members = subscriptions(events)
+    members = materialise(subscriptions(events))
     left, right = (members.withColumnRenamed("user_id", name) for name in PAIR)
     return (
         tiled_join(left, right, ["channel_id"])

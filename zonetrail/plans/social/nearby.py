@@ -22,7 +22,8 @@ NEARBY_KM = 1.0
 def nearby_pairs(positions: DataFrame, max_km: float = NEARBY_KM) -> DataFrame:
     """Pairs of users, lower id first, whose last positions are at most ``max_km`` apart."""
     positions = materialise(positions)
-    return users_within(positions, positions, max_km).where(F.col("user_left") < F.col("user_right"))
+    pairs = users_within(positions, positions, max_km)
+    return pairs.where(F.col("user_left") < F.col("user_right"))
 
 
 def nearest_users(
@@ -55,11 +56,11 @@ def user_encounters(
     right = right.withColumn("slot", slot_of(other_ts, slot_seconds))
     placed = with_own_cell(right, "other_lat", "other_lon", cell_km)
 
-    present = placed.select(*block, "user_right").distinct()
+    present = materialise(placed.select(*block, "user_right").distinct())
     met = tiled_join(searching, present, block).where(F.col("user_left") < F.col("user_right"))
     began = F.least(ts, other_ts)
     return (
-        tiled_join(met, placed, [*block, "user_right"])
+        tiled_join(materialise(met), placed, [*block, "user_right"])
         .where(other_ts.between(ts - reach, ts + reach))
         .where(haversine_km("lat", "lon", "other_lat", "other_lon") <= max_km)
         .groupBy(*PAIR)

@@ -13,7 +13,9 @@ from zonetrail.sources.scratch import materialise
 def city_travel_flows(messages: DataFrame) -> DataFrame:
     """Moves between zones per month and direction, with the median hours between the messages."""
     flow = ["month", "from_zone_id", "to_zone_id"]
-    moves = materialise(_moves(messages).select(month_of("ts").alias("month"), *flow[1:], "user_id", "gap_hours"))
+    moves = materialise(
+        _moves(messages).withColumn("month", month_of("ts")).select(*flow, "user_id", "gap_hours")
+    )
     medians = exact_median(moves, flow, "gap_hours").withColumnRenamed("median", "median_gap_hours")
     return (
         moves.groupBy(*flow)

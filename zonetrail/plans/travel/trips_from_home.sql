@@ -5,7 +5,8 @@ WITH steps AS (
     FROM {user_timelines} JOIN {user_mart} USING (user_id)
     WINDOW timeline AS (PARTITION BY user_id ORDER BY ts, message_id)
 )
-SELECT user_id, (row_number() OVER (PARTITION BY user_id ORDER BY home_messages))::INTEGER AS trip_no,
+SELECT user_id,
+    (row_number() OVER (PARTITION BY user_id ORDER BY home_messages))::INTEGER AS trip_no,
     min(ts) AS started_ts, max(ts) AS last_seen_ts,
     max(ts_after) FILTER (city_after = home_city) AS returned_ts, count(*) AS messages,
     list(city ORDER BY ts, message_id) FILTER (city <> city_before) AS route

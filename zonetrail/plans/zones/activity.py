@@ -18,7 +18,7 @@ def zone_rolling_users(messages: DataFrame) -> DataFrame:
     A user's active day counts them in until the span runs out or their next active day takes
     over. Running sums of these entries and exits need no copy of a row for each day of a span.
     """
-    days = timed_by_user(messages).select("zone_id", "user_id", day_of("ts").alias("day")).distinct()
+    days = timed_by_user(messages).select("zone_id", "user_id", day_of("ts").alias("day"))
     next_day = F.lead("day").over(Window.partitionBy("zone_id", "user_id").orderBy("day"))
     names = {span: f"users_{span}d" for span in ROLLING_DAYS}
 
@@ -30,7 +30,8 @@ def zone_rolling_users(messages: DataFrame) -> DataFrame:
     exits = (movement(F.least(F.date_add("day", span), "next_day"), {span: -1}) for span in names)
     so_far = Window.partitionBy("zone_id").orderBy("day")
     return (
-        days.withColumn("next_day", next_day)
+        days.distinct()
+        .withColumn("next_day", next_day)
         .select("zone_id", F.inline(F.array(entry, *exits)))
         .groupBy("zone_id", "day")
         .agg(F.max("active").alias("active"), *(F.sum(n).alias(n) for n in names.values()))
@@ -56,6 +57,7 @@ def zone_daily_population(events: DataFrame, messages: DataFrame) -> DataFrame:
     is_seen = (F.col("step") > 0) & (F.col("moved") >= first_day)
     in_order = Window.partitionBy("zone_id").orderBy("changed")
     holds_until = F.coalesce(F.date_sub(F.lead("changed").over(in_order), 1), last_day)
+    seen_that_day = F.when(F.col("day") == F.col("changed"), F.col("seen")).otherwise(0)
     return (
         stays.select("zone_id", arrival_and_departure.alias("moved", "step"))
         .where(F.col("moved") <= last_day)
@@ -64,12 +66,7 @@ def zone_daily_population(events: DataFrame, messages: DataFrame) -> DataFrame:
         .withColumns({"users": F.sum("step").over(in_order), "holds_until": holds_until})
         .where(F.col("users") > 0)
         .withColumn("day", F.explode(F.sequence("changed", "holds_until")))
-        .select(
-            "day",
-            "zone_id",
-            "users",
-            F.when(F.col("day") == F.col("changed"), F.col("seen")).otherwise(0).alias("seen_users"),
-        )
+        .select("day", "zone_id", "users", seen_that_day.alias("seen_users"))
     )
 
 
@@ -114,6 +111,7 @@ def zone_activity_spikes(events: DataFrame, messages: DataFrame) -> DataFrame:
 
 def zone_local_hours(messages: DataFrame, zones: ZoneMap) -> DataFrame:
     """Each zone's messages by weekday, from 1 for Monday, and hour on its own clock."""
+    zone_total = F.sum("messages").over(Window.partitionBy("zone_id"))
     return (
         zones.with_local_time(messages)
         .where(F.isnotnull("local_time"))
@@ -123,7 +121,7 @@ def zone_local_hours(messages: DataFrame, zones: ZoneMap) -> DataFrame:
             F.hour("local_time").alias("local_hour"),
         )
         .agg(F.count("*").alias("messages"), F.count_distinct("user_id").alias("senders"))
-        .withColumn("share", F.col("messages") / F.sum("messages").over(Window.partitionBy("zone_id")))
+        .withColumn("share", F.col("messages") / zone_total)
     )
 
 

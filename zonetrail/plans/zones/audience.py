@@ -58,11 +58,14 @@ def zone_top_channels(events: DataFrame, messages: DataFrame, count: int = 5) ->
 
 def zone_message_flows(messages: DataFrame) -> DataFrame:
     """Monthly direct messages from the zone they were sent in to the recipient's latest zone."""
-    recipients = latest_zones(messages).select("user_id", "zone_id").toDF("message_to", "to_zone_id")
+    recipients = latest_zones(messages).select(
+        F.col("user_id").alias("message_to"), F.col("zone_id").alias("to_zone_id")
+    )
     return (
         timed_by_user(messages)
         .where(F.col("user_id") != F.col("message_to"))
-        .groupBy(month_of("ts").alias("month"), F.col("zone_id").alias("from_zone_id"), "message_to")
+        .withColumnRenamed("zone_id", "from_zone_id")
+        .groupBy(month_of("ts").alias("month"), "from_zone_id", "message_to")
         .agg(F.count("*").alias("messages"), F.count_distinct("user_id").alias("senders"))
         .join(recipients, "message_to", "left")
         .groupBy("month", "from_zone_id", "to_zone_id")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonetrail.operators.graph import connected_components
+from zonetrail.operators.components import connected_components
 from zonetrail.operators.skew import salted_join
 from zonetrail.operators.zoning import ZoneMap
 from zonetrail.plans.inputs import Inputs
@@ -42,7 +42,8 @@ def activity_hotspots(messages: DataFrame) -> DataFrame:
     presence, sender_total = materialise_and_measure(presence.distinct(), F.count("*"))
     cells = presence.groupBy("id").agg(F.count("*").alias("senders"))
     cell_total = cells.agg(F.count("*")).scalar()
-    dense = materialise(cells.where(F.col("senders") * cell_total >= HOTSPOT_DENSITY * sender_total))
+    is_dense = F.col("senders") * cell_total >= HOTSPOT_DENSITY * sender_total
+    dense = materialise(cells.where(is_dense))
 
     y, x = _cell_coordinates("id")
     # A cell is among its own neighbours, which makes a lone one a hotspot too.

@@ -1,5 +1,6 @@
 WITH calendar AS (
-    SELECT unnest(generate_series(min(date), max(date), INTERVAL 1 DAY))::DATE AS day FROM geo_events
+    SELECT unnest(generate_series(min(date), max(date), INTERVAL 1 DAY))::DATE AS day
+    FROM geo_events
 ),
 whereabouts AS (
     SELECT day, zone_id, ts::DATE = day AS seen

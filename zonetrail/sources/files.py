@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
@@ -73,16 +75,22 @@ class Location:
         """Time of the last change, in seconds since the epoch."""
         return self._fs.getFileStatus(self._hadoop_path).getModificationTime() / 1000
 
-    def make_temporary_folder(self) -> None:
-        """Create this folder, which must be new, and have it removed when the application ends."""
-        if self.exists():
-            raise FileExistsError(self.path)
-        self._fs.mkdirs(self._hadoop_path)
-        self._fs.deleteOnExit(self._hadoop_path)
-
     def _read(self, length: int) -> bytes:
         stream = self._fs.open(self._hadoop_path)
         try:
             return bytes(stream.readNBytes(length))
         finally:
             stream.close()
+
+
+class TemporaryFolder(Location):
+    """A new folder of a unique name, removed at the latest when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        super().__init__(spark, f"{parent}/{prefix}-{uuid4().hex}")
+        self._fs.mkdirs(self._hadoop_path)
+        self._fs.deleteOnExit(self._hadoop_path)
+
+    def remove(self) -> None:
+        self._fs.delete(self._hadoop_path, True)
+        self._fs.cancelDeleteOnExit(self._hadoop_path)

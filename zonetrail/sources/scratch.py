@@ -1,26 +1,37 @@
 """Working space in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from zonetrail.sources.files import Location
+from zonetrail.sources.files import TemporaryFolder
 
 _SETTING = "spark.checkpoint.dir"
-_application_folders: dict[tuple[str, str], str] = {}
+_application_folders: dict[tuple[str, str], TemporaryFolder] = {}
+_step_folder: ContextVar[TemporaryFolder | None] = ContextVar("step_folder", default=None)
 
 
 def scratch_folder(spark: SparkSession, name: str) -> str:
     """A new path that every executor can reach. It lasts until the application ends."""
-    shared = _shared_folder(spark)
-    application = (spark.sparkContext.applicationId, shared)
-    if application not in _application_folders:
-        folder = Location(spark, f"{shared}/zonetrail-{uuid4().hex}")
-        folder.make_temporary_folder()
-        _application_folders[application] = folder.path
-    return f"{_application_folders[application]}/{name}-{uuid4().hex[:12]}"
+    parent = _step_folder.get() or _application_folder(spark)
+    return f"{parent.path}/{name}-{uuid4().hex[:12]}"
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Have the scratch space taken in this block freed at its end, as a stream must per batch."""
+    folder = TemporaryFolder(spark, _application_folder(spark).path, "step")
+    token = _step_folder.set(folder)
+    try:
+        yield
+    finally:
+        _step_folder.reset(token)
+        folder.remove()
 
 
 def materialise(rows: DataFrame) -> DataFrame:
@@ -42,11 +53,19 @@ def materialise_and_measure(rows: DataFrame, measure: Column) -> tuple[DataFrame
     return stored, observation.get["value"]
 
 
+def _application_folder(spark: SparkSession) -> TemporaryFolder:
+    shared = _shared_folder(spark)
+    application = (spark.sparkContext.applicationId, shared)
+    if application not in _application_folders:
+        _application_folders[application] = TemporaryFolder(spark, shared, "zonetrail")
+    return _application_folders[application]
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if context.master.split("[")[0] != "local":
+    if not context.master.startswith("local"):
         raise RuntimeError(f"set {_SETTING} to a folder that all executors share")
     return tempfile.gettempdir()

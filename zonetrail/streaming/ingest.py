@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from zonetrail.concurrency import concurrently
 from zonetrail.functions.events import actor
 from zonetrail.functions.geo import is_valid_position
 from zonetrail.operators.events import normalise_events
@@ -47,7 +48,7 @@ class EventIngest(StreamJob):
 
 
 class CityTagging(StreamJob):
-    """Tags every event with its nearest city and local time; rows without a position are set aside."""
+    """Tags events with their nearest city and local time. Rows without a position are set aside."""
 
     def __init__(self, spark: SparkSession, root: str, zones: ZoneMap):
         super().__init__(spark, root)
@@ -61,8 +62,11 @@ class CityTagging(StreamJob):
     def apply(self, events: DataFrame, batch: int) -> None:
         has_position = is_valid_position("lat", "lon")
         located = self._zones.locate(normalise_events(events.where(has_position)))
-        self.tagged.append(batch, self._zones.with_local_time(located))
-        self.quarantine.append(batch, events.where(~has_position))
+        concurrently(
+            self.spark,
+            lambda: self.tagged.append(batch, self._zones.with_local_time(located)),
+            lambda: self.quarantine.append(batch, events.where(~has_position)),
+        )
 
     def result(self) -> DataFrame:
         return self.tagged.read()

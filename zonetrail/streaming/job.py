@@ -1,5 +1,6 @@
 """What all streaming jobs share: starting them, and replaying a stored log through them."""
 
+import math
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,11 +9,12 @@ from pyspark.sql.streaming import StreamingQuery
 from zonetrail.operators.events import normalise_events
 from zonetrail.sources.files import Location
 from zonetrail.sources.readers import read_events, stream_events
+from zonetrail.sources.scratch import short_lived_scratch
 
 REPLAY_BATCHES = 3
 
-# Small row groups let many tasks read one file of a replay.
-_REPLAY_ROW_GROUP_BYTES = 4 * 2**20
+# A log that has to be split for a replay is cut into at least this many files per batch.
+_FILES_PER_BATCH = 4
 
 
 class StreamJob(ABC):
@@ -45,7 +47,7 @@ class StreamJob(ABC):
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.prepare(stream_events(self.spark, source, files_per_batch))
-            .writeStream.foreachBatch(self.apply)
+            .writeStream.foreachBatch(self._run_batch)
             .option("checkpointLocation", f"{self.root}/checkpoint")
             .trigger(**trigger)
             .start()
@@ -54,16 +56,20 @@ class StreamJob(ABC):
     def replay(self, log_path: str, batches: int = REPLAY_BATCHES) -> DataFrame:
         """Backfill from a stored log in several batches, and return the ``result``.
 
-        The log is streamed where it lies. Only if it has too few files for that, it is first
-        copied to one file per batch, in date order.
+        A stream takes whole files. The log is streamed where it lies, unless it has too few files
+        for that; then its rows are first written, unchanged, to smaller ones.
         """
         log = read_events(self.spark, log_path)
-        files = len(log.inputFiles())
-        if files < batches:
-            copy = Location(self.spark, f"{self.root}/replay")
-            if not (copy / "_SUCCESS").exists():
-                writer = log.repartitionByRange(batches, "date").write.mode("overwrite")
-                writer.option("parquet.block.size", _REPLAY_ROW_GROUP_BYTES).parquet(copy.path)
-            log_path = copy.path
-        self.start(log_path, max(files // batches, 1)).awaitTermination()
+        if len(log.inputFiles()) < batches:
+            split = Location(self.spark, f"{self.root}/replay")
+            if not (split / "_SUCCESS").exists():
+                rows_per_file = math.ceil(log.count() / (batches * _FILES_PER_BATCH))
+                writer = log.write.option("maxRecordsPerFile", rows_per_file)
+                writer.mode("overwrite").parquet(split.path)
+            log_path, log = split.path, self.spark.read.schema(log.schema).parquet(split.path)
+        self.start(log_path, math.ceil(len(log.inputFiles()) / batches)).awaitTermination()
         return self.result()
+
+    def _run_batch(self, events: DataFrame, batch: int) -> None:
+        with short_lived_scratch(self.spark):
+            self.apply(events, batch)

@@ -19,6 +19,7 @@ from zonetrail.streaming.job import StreamJob
 SESSION_GAP_SECONDS = 1800
 
 _USER_SLOT = ["user_id", "slot"]
+_SESSION_KEY = ["user_id", "session_start"]
 _ACTIVITY = """
     user_id long, slot long, message_id long, first_ts timestamp_ntz, last_ts timestamp_ntz,
     events long, week date
@@ -29,11 +30,11 @@ _SESSIONS = """
 
 
 class UserSessions(StreamJob):
-    """Each user's sessions. A batch reworks those that it falls in or next to, and may join them."""
+    """Each user's sessions. A batch reworks, and may join, those that it falls in or next to."""
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.sessions = StoredTable(spark, f"{root}/sessions", _SESSIONS, ["user_id", "session_start"])
+        self.sessions = StoredTable(spark, f"{root}/sessions", _SESSIONS, _SESSION_KEY)
         self._activity = StoredTable(spark, f"{root}/activity", _ACTIVITY, folders=["week"])
 
     def prepare(self, log: DataFrame) -> DataFrame:
@@ -51,11 +52,10 @@ class UserSessions(StreamJob):
             .drop("slot")
             .distinct()
         )
-        slots = _with_slots(before).select(*_USER_SLOT).unionByName(arrived.select(*_USER_SLOT))
         spanned = F.sequence(week_of("session_start"), week_of("session_end"), F.lit(timedelta(7)))
-        weeks = before.select(F.explode(spanned).alias("week")).unionByName(arrived.select("week"))
-        activity = self._activity.lookup(slots, _USER_SLOT, batch).where(on_dates_of(weeks, "week"))
-        self.sessions.revise(batch, before, _sessions(activity))
+        weeks = on_dates_of(before.select(F.explode(spanned).alias("week")), "week")
+        earlier = self._activity.lookup(_with_slots(before), _USER_SLOT, batch - 1).where(weeks)
+        self.sessions.revise(batch, before, _sessions(arrived.unionByName(earlier)))
 
     def result(self) -> DataFrame:
         return self.sessions.read()
@@ -64,7 +64,11 @@ class UserSessions(StreamJob):
 def _activity_by_slot(events: DataFrame) -> DataFrame:
     return (
         events.groupBy("user_id", slot_of("ts", SESSION_GAP_SECONDS).alias("slot"), "message_id")
-        .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count("*").alias("events"))
+        .agg(
+            F.min("ts").alias("first_ts"),
+            F.max("ts").alias("last_ts"),
+            F.count("*").alias("events"),
+        )
         .withColumn("week", week_of("first_ts"))
     )
 
@@ -75,23 +79,36 @@ def _with_slots(sessions: DataFrame) -> DataFrame:
 
 
 def _sessions(activity: DataFrame) -> DataFrame:
-    """Sessions from activity. The window per user sees one row per slot, not per event."""
-    in_order = Window.partitionBy("user_id").orderBy("slot")
-    silence = F.col("first_ts") - F.lag("last_ts").over(in_order)
-    continues = F.coalesce(silence <= F.lit(timedelta(seconds=SESSION_GAP_SECONDS)), F.lit(False))
+    """Sessions from activity. The window per user sees sums per slot, not single events.
+
+    A message counts unless it was already seen in the same session. So the sums are kept apart by
+    the slot in which their messages were seen before, which is rarely any.
+    """
+    repeats = Window.partitionBy("user_id", "message_id").orderBy("slot")
+    seen_before = F.when(F.isnotnull("message_id"), F.lag("slot").over(repeats))
     slots = (
-        activity.groupBy(*_USER_SLOT)
-        .agg(F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"))
-        .withColumn("opened", F.when(~continues, F.col("first_ts")))
-        .select(*_USER_SLOT, F.max("opened").over(in_order).alias("session_start"))
+        activity.withColumn("seen_before", seen_before)
+        .groupBy(*_USER_SLOT, "seen_before")
+        .agg(
+            F.min("first_ts").alias("first_ts"),
+            F.max("last_ts").alias("last_ts"),
+            F.sum("events").alias("events"),
+            F.count("message_id").alias("messages"),
+        )
     )
+    in_order = Window.partitionBy("user_id").orderBy("first_ts")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    silence = F.col("first_ts") - F.max("last_ts").over(earlier)
+    continues = F.coalesce(silence <= F.lit(timedelta(seconds=SESSION_GAP_SECONDS)), F.lit(False))
+    is_repeat = F.col("seen_before") >= slot_of("session_start", SESSION_GAP_SECONDS)
     return (
-        activity.join(slots, _USER_SLOT)
-        .groupBy("user_id", "session_start")
+        slots.withColumn("opened", F.when(~continues, F.col("first_ts")))
+        .withColumn("session_start", F.max("opened").over(in_order))
+        .groupBy(*_SESSION_KEY)
         .agg(
             F.max("last_ts").alias("session_end"),
             F.sum("events").alias("events"),
-            F.count_distinct("message_id").alias("messages"),
+            F.sum(F.when(is_repeat, 0).otherwise(F.col("messages"))).alias("messages"),
         )
     )
 

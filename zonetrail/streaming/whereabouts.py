@@ -37,7 +37,8 @@ class LivePositions(StreamJob):
     def apply(self, events: DataFrame, batch: int) -> None:
         # Among copies of one message, the least of each of these wins.
         negated = (-F.col(name) for name in ("distance_km", "act_lat", "act_lng"))
-        latest = F.max_by(F.struct(*self.positions.columns), F.struct("act_ts", "message_id", *negated))
+        recency = F.struct("act_ts", "message_id", *negated)
+        latest = F.max_by(F.struct(*self.positions.columns), recency)
         self.positions.upsert(batch, position_reports(self._zones.locate(events)), latest)
 
     def result(self) -> DataFrame:
@@ -75,8 +76,12 @@ class CityChanges(StreamJob):
             .select(*user_week, F.inline("edges")),
         )
         touched = self._week_edges.added(batch)
-        in_full = self._sightings.lookup(touched, user_week, batch).where(on_dates_of(touched, "week"))
-        timeline = in_full.unionByName(self._week_edges.lookup(touched, ["user_id"], batch - 1))
+        same_weeks = self._sightings.lookup(touched, user_week, batch - 1)
+        timeline = (
+            self._sightings.added(batch)
+            .unionByName(same_weeks.where(on_dates_of(touched, "week")))
+            .unionByName(self._week_edges.lookup(touched, ["user_id"], batch - 1))
+        )
         recomputed = (
             with_previous(timeline.distinct(), "user_id", _ORDER, ["zone_id", "ts"])
             .where(~F.col("zone_id").eqNullSafe(F.col("previous.zone_id")))
@@ -100,7 +105,8 @@ class CityChanges(StreamJob):
 def query_stream_last_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the log into a table of each user's last known position."""
     inputs = Inputs(spark, data_dir)
-    return LivePositions(spark, scratch_folder(spark, "stream"), inputs.zones).replay(inputs.log_path)
+    job = LivePositions(spark, scratch_folder(spark, "stream"), inputs.zones)
+    return job.replay(inputs.log_path)
 
 
 def query_stream_city_changes(spark: SparkSession, data_dir: str) -> DataFrame:

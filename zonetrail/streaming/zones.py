@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from zonetrail.concurrency import concurrently
 from zonetrail.functions.clock import day_of, hour_of, week_of
 from zonetrail.operators.frames import on_dates_of
 from zonetrail.operators.zoning import ZoneMap, message_copies
@@ -18,7 +19,7 @@ ALLOWED_DELAY_DAYS = 3
 _HOUR = ["hour_start", "zone_id"]
 _COUNTS = ("messages", "senders", "late_rows")
 _HOURLY = "hour_start timestamp_ntz, zone_id long, messages long, senders long, late_rows long"
-_COUNTED = "hour_start timestamp_ntz, zone_id long, is_sender boolean, id long, week date"
+_COUNTED = "hour_start timestamp_ntz, zone_id long, counts_in string, id long, week date"
 _LATE = """
     date date, user_id long, ts timestamp_ntz, message_id long, message_to long,
     message_channel_to long, lat double, lon double, hour_start timestamp_ntz, zone_id long
@@ -43,28 +44,31 @@ class HourlyZoneCounts(StreamJob):
         return message_copies(super().prepare(log)).where(F.isnotnull("ts"))
 
     def apply(self, events: DataFrame, batch: int) -> None:
-        rows = self._zones.locate(events).withColumn("hour_start", hour_of("ts"))
         is_late = F.datediff("date", day_of("ts")) > ALLOWED_DELAY_DAYS
-        self.late_rows.append(batch, rows.where(is_late))
-
-        week = week_of("ts").alias("week")
-        both_ids = F.stack(F.lit(2), F.lit(False), "message_id", F.lit(True), "user_id")
-        ids = rows.where(~is_late).select(*_HOUR, both_ids.alias("is_sender", "id"), week)
-        known = self._counted.read(batch - 1).where(on_dates_of(events.where(~is_late).select(week), "week"))
-        self._counted.append(batch, ids.dropna().distinct().join(known, ids.columns, "left_anti"))
-
-        is_sender = F.col("is_sender")
+        events = events.withColumns({"hour_start": hour_of("ts"), "week": week_of("ts")})
+        concurrently(
+            self.spark,
+            lambda: self.late_rows.append(batch, self._zones.locate(events.where(is_late))),
+            lambda: self._store_new_ids(events.where(~is_late), batch),
+        )
+        late = self.late_rows.added(batch).select(*_HOUR, F.lit("late_rows").alias("counts_in"))
         gains = (
             self._counted.added(batch)
-            .unionByName(self.late_rows.added(batch).select(*_HOUR), allowMissingColumns=True)
-            .select(*_HOUR, *(F.when(c, 1).otherwise(0).cast("long") for c in (~is_sender, is_sender, is_sender.isNull())))
-            .toDF(*_HOUR, *_COUNTS)
+            .select(*late.columns)
+            .unionByName(late)
+            .withColumns({name: (F.col("counts_in") == name).cast("long") for name in _COUNTS})
         )
         self.counts.upsert(batch, gains, F.struct(*(F.sum(name).alias(name) for name in _COUNTS)))
 
     def result(self) -> DataFrame:
         return self.counts.read()
 
+    def _store_new_ids(self, events: DataFrame, batch: int) -> None:
+        both = F.stack(F.lit(2), F.lit("messages"), "message_id", F.lit("senders"), "user_id")
+        ids = self._zones.locate(events).select(*_HOUR, both.alias("counts_in", "id"), "week")
+        known = self._counted.read(batch - 1).where(on_dates_of(events, "week"))
+        self._counted.append(batch, ids.dropna().distinct().join(known, ids.columns, "left_anti"))
+
 
 class LiveZoneMart(StreamJob):
     """The zone mart, restated after every batch."""
@@ -90,4 +94,5 @@ def query_stream_zone_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 def query_stream_zone_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the log into the zone mart."""
     inputs = Inputs(spark, data_dir)
-    return LiveZoneMart(spark, scratch_folder(spark, "stream"), inputs.zones).replay(inputs.log_path)
+    job = LiveZoneMart(spark, scratch_folder(spark, "stream"), inputs.zones)
+    return job.replay(inputs.log_path)
