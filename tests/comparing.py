@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Iterable, Sequence
+from functools import lru_cache
 from pathlib import Path
 
 import duckdb
@@ -32,6 +33,7 @@ def database(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+@lru_cache(maxsize=8)
 def defined_rows(name: str, data_dir: str) -> list[Row]:
     """The result of a SQL definition."""
     with database(data_dir) as connection:

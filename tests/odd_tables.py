@@ -55,8 +55,8 @@ _STRANGE_TIMES = [
 ]
 
 
-def write_odd_tables(folder: Path) -> str:
-    rng = random.Random(7)
+def write_odd_tables(folder: Path, seed: int = 7) -> str:
+    rng = random.Random(seed)
     rows = [_damaged(rng, sound) for sound in _sound_rows(rng)]
     rows += [_sent_again(rng, earlier) for earlier in rng.sample(rows, len(rows) // 6)]
     rng.shuffle(rows)

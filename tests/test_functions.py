@@ -40,7 +40,8 @@ def test_calendar_ignores_the_sessions_time_zone(spark):
     # A Sunday, at a time that the session's clock skips.
     ts = clock.utc_literal(datetime(2025, 3, 9, 2, 30, 0, 250))
     periods = [part(ts) for part in (clock.hour_of, clock.day_of, clock.week_of, clock.month_of)]
-    *starts, seconds = spark.range(1).select(*periods, clock.seconds_between(periods[0], ts)).first()
+    into_the_hour = clock.seconds_between(clock.hour_of(ts), ts)
+    *starts, seconds = spark.range(1).select(*periods, into_the_hour).first()
     assert starts == [datetime(2025, 3, 9, 2), date(2025, 3, 9), date(2025, 3, 3), date(2025, 3, 1)]
     assert seconds == 1800.00025
 

@@ -1,6 +1,8 @@
 """Tables that are kept delivery by delivery end equal to a rebuild, whatever interrupts them."""
 
+from collections import Counter
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -43,7 +45,7 @@ def kept_tables(request, spark, odd_dir, tmp_path_factory):
                 except PowerCut:
                     stops += 1
         kept.apply(events, delivery)
-        return kept.table.read(), stops
+        return kept.read(), stops
 
     with power_cuts(commit=1):
         return side_by_side(request, deliver_out_of_order)
@@ -83,16 +85,18 @@ def test_untouched_suggestions_keep_their_processing_time(spark, tmp_path):
     )
 
 
-def test_a_stored_table_can_be_read_as_of_any_commit(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(stored_table, "COMMITS_PER_SNAPSHOT", 2)
+def test_bundled_commits_read_like_single_ones(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_table, "COMMITS_PER_BUNDLE", 2)
     table = StoredTable(spark, str(tmp_path), COUNTS, ["key"])
     total = F.struct(F.sum("count").alias("count"))
-    for commit, key in enumerate([None, 1, None, 1]):
+    keys = [None, 1, None, 2, 1, 1, None]
+    for commit, key in enumerate(keys):
         table.upsert(commit, spark.createDataFrame([(key, 1), (key, 2)], COUNTS), total)
-    assert_same_rows(table.read(1), [(None, 3), (1, 3)])
-    assert_same_rows(table.read(2), [(None, 6), (1, 3)])
-    assert_same_rows(table.read(), [(None, 6), (1, 6)])
-    assert not any("commit_no=0" in file for file in table.read().inputFiles())
+    for commit in range(len(keys)):
+        counts = Counter(keys[: commit + 1])
+        assert_same_rows(table.read(commit), [(key, 3 * count) for key, count in counts.items()])
+    opened = {Path(file).parents[1].name for file in table.read().inputFiles()}
+    assert opened == {"commit_no=3", "commit_no=5", "commit_no=6"}
 
 
 def test_a_delivery_cannot_be_skipped(spark, tmp_path):

@@ -15,7 +15,7 @@ from tests.running import setting
 from zonetrail.operators import skew
 from zonetrail.operators.ranking import exact_median
 from zonetrail.operators.sequences import with_previous, with_running_max, with_running_sum
-from zonetrail.operators.skew import is_too_heavy_for_a_window, salted_join, tiled_join
+from zonetrail.operators.skew import salted_join, tiled_join, too_heavy_for_a_window
 
 pytestmark = pytest.mark.usefixtures("as_at_scale")
 
@@ -71,9 +71,8 @@ def test_rows_are_dealt_alike_when_their_sums_and_lists_come_out_differently(spa
 
 
 def test_only_heavy_keys_are_kept_from_a_window(spark):
-    rows = keyed(spark, {1: 500, 2: 5, 3: 300}, "a")
-    heavy = rows.where(is_too_heavy_for_a_window(rows, "key"))
-    assert_same_rows(heavy.select("key").distinct(), [(1,), (3,)])
+    rows = keyed(spark, {1: 300, 2: 5, 3: 900, None: 900}, "a")
+    assert too_heavy_for_a_window(rows, "key") == [3, 1]
 
 
 def test_windows_in_slices_equal_plain_windows(spark):

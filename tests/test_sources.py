@@ -55,7 +55,7 @@ def test_city_without_a_usable_position_is_refused(spark, tmp_path):
 
 
 def test_city_lines_keep_their_numbers(spark, tmp_path):
-    path = text_file(tmp_path, f"﻿{HEADER}\r", "", "1;Île Est")
+    path = text_file(tmp_path, f"\N{BYTE ORDER MARK}{HEADER}\r", "", "1;Île Est")
     assert_same_rows(read_city_lines(spark, path), [(1, HEADER), (2, ""), (3, "1;Île Est")])
 
 
@@ -69,7 +69,8 @@ def test_log_in_folders_with_times_and_ids_as_text(spark, tmp_path):
 
 
 def test_log_with_instants_is_read_as_utc(spark, tmp_path):
-    event = F.col("event").withField("message_ts", F.expr("TIMESTAMP '2025-01-01 12:00:00.000001Z'"))
+    instant = F.expr("TIMESTAMP '2025-01-01 12:00:00.000001Z'")
+    event = F.col("event").withField("message_ts", instant)
     World(spark, ROWS[:1]).log.withColumn("event", event).write.parquet(str(tmp_path / "log"))
     stored = normalise_events(read_events(spark, str(tmp_path / "log"))).first()
     assert (stored.date, stored.ts) == (date(2025, 1, 1), day(1.5).replace(microsecond=1))

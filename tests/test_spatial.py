@@ -16,10 +16,13 @@ SITES = "id long, lat double, lng double"
 MAP_EDGES = [(90.0, 180.0), (-90.0, -180.0), (0.0, 180.0), (0.0, -180.0), (-30.0, 150.0)]
 
 
-@pytest.mark.parametrize("rank", [1, 2])
-@pytest.mark.parametrize("broadcast_limit", [nearest.MAX_BROADCAST_SITES, 10])
-def test_nearest_sites(spark, monkeypatch, rank, broadcast_limit):
-    monkeypatch.setattr(nearest, "MAX_BROADCAST_SITES", broadcast_limit)
+@pytest.mark.parametrize(
+    ("rank", "exceeded_limit"),
+    [(1, None), (2, None), (1, "MAX_BROADCAST_SITES"), (2, "MAX_GRID_ENTRIES")],
+)
+def test_nearest_sites(spark, monkeypatch, rank, exceeded_limit):
+    if exceeded_limit:
+        monkeypatch.setattr(nearest, exceeded_limit, 10)
     sites = scatter(1, 150, 0.3) + scatter(2, 30, 20)
     points = scatter(3, 900, 0.5) + scatter(4, 600, 40) + sites[:20] + MAP_EDGES
     index = SiteIndex(spark.createDataFrame(numbered(sites), SITES))
@@ -27,7 +30,8 @@ def test_nearest_sites(spark, monkeypatch, rank, broadcast_limit):
 
     apart = distances(points, sites)
     best = np.argsort(apart, axis=1, kind="stable")[:, rank - 1].tolist()
-    assert index.fits_broadcast == (broadcast_limit > 10)
+    # Only the search by distance joins goes through scratch tables.
+    assert bool(found.inputFiles()) == bool(exceeded_limit)
     assert_same_rows(
         found.select("id", "site.id", "site.distance_km"),
         [(point, site, float(apart[point, site])) for point, site in enumerate(best)],

@@ -92,6 +92,8 @@ def _parser() -> ArgumentParser:
     stream.add_argument("--suggestions", help="a published friend mart, for suggestion_uptake")
     stream.add_argument("--files-per-batch", type=int)
     stream.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
+    for sub in (upsert, rezone, stream):
+        sub.add_argument("--publish", help="then write the whole result here, as plain Parquet")
 
     command("report", _report, "data_dir", "output", names=list(named_queries()))
     commands.add_parser("list", help="List the reports.")
@@ -168,14 +170,19 @@ def _merge_lake(spark: SparkSession, args: Namespace) -> None:
 
 def _upsert(spark: SparkSession, args: Namespace) -> None:
     """Apply a delivery of the log to an incrementally kept table."""
-    table = _STORED_TABLES[args.name](spark, args.output, _zones(spark, args))
-    table.apply(_events(spark, args), args.delivery)
+    kept = _STORED_TABLES[args.name](spark, args.output, _zones(spark, args))
+    kept.apply(_events(spark, args), args.delivery)
+    if args.publish:
+        publish(kept.read(), args.publish)
 
 
 def _rezone(spark: SparkSession, args: Namespace) -> None:
     """Move the stored located messages to their nearest cities in a revised list."""
     zones = _zones(spark, args)
-    StoredMessages(spark, args.output, zones).rezone(zones, args.delivery)
+    messages = StoredMessages(spark, args.output, zones)
+    messages.rezone(zones, args.delivery)
+    if args.publish:
+        publish(messages.read(), args.publish)
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
@@ -187,6 +194,8 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     if args.suggestions and isinstance(job, SuggestionUptake):
         job.store_suggestions(spark.read.parquet(args.suggestions))
     job.start(args.log, args.files_per_batch, args.every).awaitTermination()
+    if args.publish:
+        publish(job.result(), args.publish)
 
 
 def _report(spark: SparkSession, args: Namespace) -> None:

@@ -43,5 +43,5 @@ def event_key() -> Column:
     values += [F.col(f"event.{name}") for name in EVENT_FIELDS if name != "message"]
     for text in ("event_type", "event.message"):
         values += [F.octet_length(text), F.col(text)]
-    spelled = F.array_join(F.array(*(value.cast("string") for value in values)), "|", "")
-    return F.unhex(F.sha2(spelled, 256))
+    spelled = (F.coalesce(value.cast("string"), F.lit("")) for value in values)
+    return F.unhex(F.sha2(F.concat_ws("|", *spelled), 256))

@@ -92,4 +92,4 @@ def _without_spikes(values: Column) -> Column:
 def query_zone_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each zone's weekly message count, forecast four weeks ahead."""
     inputs = Inputs(spark, data_dir)
-    return zone_volume_forecast(inputs.messages, inputs.zones, HOLDOUT_START)
+    return zone_volume_forecast(inputs.brief_messages, inputs.zones, HOLDOUT_START)

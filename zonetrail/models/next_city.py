@@ -91,4 +91,4 @@ def _most_used_zones(history: DataFrame, zones: ZoneMap, count: int) -> list[int
 def query_next_city_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three zones that each user is most likely to travel to next."""
     inputs = Inputs(spark, data_dir)
-    return next_city_model(inputs.messages, inputs.zones, HOLDOUT_START)
+    return next_city_model(inputs.brief_messages, inputs.zones, HOLDOUT_START)

@@ -52,4 +52,4 @@ def traveller_segments(
 def query_traveller_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user of the user mart in one of five segments."""
     inputs = Inputs(spark, data_dir)
-    return traveller_segments(inputs.messages, inputs.zones)
+    return traveller_segments(inputs.brief_messages, inputs.zones)

@@ -74,6 +74,9 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
         ),
         F.count("*"),
     )
+    if not vertices:
+        return degrees.withColumn("score", F.lit(0.0))
+
     shares = degrees.select("id", F.try_divide(F.lit(damping), "out_degree")).toDF("src", "share")
     # An edge to itself that carries nothing keeps a vertex that nobody points at in the table.
     loops = degrees.select("id", "id", F.lit(0.0)).toDF("src", "dst", "share")
@@ -83,7 +86,7 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     scores = degrees.select("id", F.lit(1.0).alias("score"))
     received = F.sum(F.col("score") * F.col("share")).alias("received")
     with sending_along(salted_join(edges, shares, ["src"]).unionByName(loops)) as send:
-        for _ in range(iterations if vertices else 0):
+        for _ in range(iterations):
             totals = send(scores).groupBy("id").agg(received)
             totals, mean = materialise_and_measure(totals, F.avg("received"))
             scores = totals.select("id", (F.col("received") + (1 - mean)).alias("score"))

@@ -1,9 +1,9 @@
 """The nearest site, such as a city, of every point.
 
 A short list of sites becomes a broadcast map grid in which each cell names the few sites that
-can be nearest to any point in it. Points then need no shuffle and only a few comparisons each. A
-list too long to broadcast is searched by distance joins with a growing radius. Both ways give
-what measuring every site would give, ties going to the lowest id.
+can be nearest to any point in it. Points then need no shuffle and only a few comparisons each.
+Where the list or its grid is too large to broadcast, distance joins with a growing radius take
+over. Both ways give what measuring every site would give, ties going to the lowest id.
 """
 
 import math
@@ -20,6 +20,8 @@ from zonetrail.operators.skew import salted_join
 from zonetrail.sources.scratch import materialise
 
 MAX_BROADCAST_SITES = 20_000
+# Sites named in all cells together. An entry takes 64 bytes, so a grid takes at most 64 MB.
+MAX_GRID_ENTRIES = 1_000_000
 
 # The map is cut into blocks of this many degrees. A block that holds a site is cut again, into
 # this many cells along each side. That makes at most 648 * 256 cells.
@@ -57,12 +59,17 @@ class SiteIndex:
         """
         if len(self._head) < rank:
             return points.withColumn(name, F.lit(None).cast("struct<distance_km:double,id:long>"))
-        search = self._look_up if self.fits_broadcast else self._search_outwards
+        search = self._look_up if self._has_small_grid(rank) else self._search_outwards
         return search(points, rank).withColumnRenamed("_nearest", name)
 
-    def _look_up(self, points: DataFrame, rank: int) -> DataFrame:
+    def _has_small_grid(self, rank: int) -> bool:
+        if not self.fits_broadcast:
+            return False
         if rank not in self._grids:
             self._grids[rank] = _Grid(self._head, rank)
+        return self._grids[rank].entries <= MAX_GRID_ENTRIES
+
+    def _look_up(self, points: DataFrame, rank: int) -> DataFrame:
         grid = self._grids[rank]
         chosen = "array_min(_chords)" if rank == 1 else f"array_sort(_chords)[{rank - 1}]"
         distance = haversine_km("lat", "lon", "_site.lat", "_site.lng").alias("distance_km")
@@ -127,6 +134,7 @@ class _Grid:
         offsets = np.cumsum([0, *lengths], dtype=np.int32)
         shortlists = pa.ListArray.from_arrays(offsets, fields.take(members))
         self.table = pa.table({"_cell": cells, "_sites": shortlists})
+        self.entries = len(members)
 
     def cell_of_point(self) -> Column:
         """Number of the cell at ``lat``, ``lon``. A whole block has that of its first cell."""

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from zonetrail.functions.geo import haversine_km
 from zonetrail.operators.proximity import CELL, with_cells_in_reach, with_own_cell
 from zonetrail.operators.ranking import top_per_group
-from zonetrail.operators.skew import salted_join, task_count
-from zonetrail.sources.scratch import materialise
+from zonetrail.operators.skew import salted_join, task_count, tiled_join
+from zonetrail.sources.scratch import materialise, materialise_and_measure
 
 _SPOT = ["lat", "lon"]
 
@@ -36,15 +36,19 @@ def nearest_neighbours(points: DataFrame, count: int, max_km: float) -> DataFram
     level = F.least(F.ceil(F.log(float(_LEVEL_FACTOR), diameter)), F.lit(top_level)).cast("int")
     cell_km = F.pow(_LEVEL_FACTOR, "level") * _FINEST_CELL_KM
 
-    spots = _spots_with_radius(candidates, wanted, max_km).withColumn("level", level)
+    spots, levels = materialise_and_measure(
+        _spots_with_radius(candidates, wanted, max_km).withColumn("level", level),
+        F.collect_set("level"),
+    )
     searching = with_cells_in_reach(spots, "lat", "lon", F.col("radius_km"), cell_km)
     others = (
         candidates.select("id", *_SPOT)
         .toDF("neighbour_id", "other_lat", "other_lon")
-        .withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(top_level))))
+        .withColumn("level", F.explode(F.lit(levels).cast("array<int>")))
     )
+    placed = with_own_cell(others, "other_lat", "other_lon", cell_km)
     in_reach = (
-        searching.join(with_own_cell(others, "other_lat", "other_lon", cell_km), ["level", *CELL])
+        tiled_join(searching, placed, ["level", *CELL])
         .withColumn("distance_km", haversine_km("lat", "lon", "other_lat", "other_lon"))
         .where(F.col("distance_km") <= F.col("radius_km"))
         .select(*_SPOT, "neighbour_id", "distance_km")

@@ -67,17 +67,19 @@ def tiled_join(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFra
     return left.join(right.hint("merge"), tile).drop("_left", "_right")
 
 
-def is_too_heavy_for_a_window(rows: DataFrame, column: str) -> Column:
-    """A filter for the values of a non-null ``column`` whose rows would overload one task."""
+def too_heavy_for_a_window(rows: DataFrame, column: str) -> list:
+    """The non-null values of ``column`` whose rows would overload one task, heaviest first."""
+    keys = rows.select(column).dropna()
+    if fits_broadcast(keys):
+        return []
     heaviest = (
-        _probe(rows, [column], ROWS_PER_WINDOW, "weight")
+        _probe(keys, [column], ROWS_PER_WINDOW, "weight")
         .groupBy(column)
         .agg(F.sum("weight").alias("weight"))
         .where(F.col("weight") > ROWS_PER_WINDOW)
         .orderBy(F.desc("weight"))
     )
-    values = [] if fits_broadcast(rows) else [row[0] for row in heaviest.take(MAX_HEAVY_KEYS)]
-    return F.col(column).isin(values) if values else F.lit(False)
+    return [row[column] for row in heaviest.take(MAX_HEAVY_KEYS)]
 
 
 def heavy_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:

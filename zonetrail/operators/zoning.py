@@ -1,5 +1,8 @@
 """Placing events in zones. A zone is the area nearest to one city of the city list."""
 
+from collections.abc import Sequence
+from itertools import chain
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,18 +16,10 @@ from zonetrail.operators.skew import salted_join
 
 TIMELINE_ORDER = ("ts", "message_id")
 
-# What a located message holds besides its id.
-MESSAGE_VALUES = (
-    "user_id",
-    "ts",
-    "message_to",
-    "message_channel_to",
-    "lat",
-    "lon",
-    "zone_id",
-    "distance_km",
-    "message_ts",
-)
+# What a located message holds besides its id, in the order that decides between its copies.
+BRIEF_VALUES = ("distance_km", "zone_id", "ts", "user_id")
+MESSAGE_VALUES = (*BRIEF_VALUES, "message_to", "message_channel_to", "lat", "lon", "message_ts")
+_NEVER_NULL = ("distance_km", "zone_id", "lat", "lon")
 
 
 class ZoneMap:
@@ -66,13 +61,19 @@ class ZoneMap:
         )
 
 
-def located_messages(events: DataFrame, zones: ZoneMap) -> DataFrame:
-    """One row per message id, in its nearest city: the table that all marts share."""
+def located_messages(
+    events: DataFrame, zones: ZoneMap, values: Sequence[str] = MESSAGE_VALUES
+) -> DataFrame:
+    """One row per message id, in its nearest city: the table that all marts share.
+
+    A job that needs only who sent it, when and in which zone asks for ``BRIEF_VALUES``. Those come
+    out the same, and the largest shuffle of the job is little more than half as wide.
+    """
     return (
         zones.locate(message_copies(events))
         .groupBy("message_id")
-        .agg(F.min(copy_preference()).alias("best"))
-        .select("message_id", *(f"best.{name}" for name in MESSAGE_VALUES))
+        .agg(F.min(copy_preference(values)).alias("best"))
+        .select("message_id", *(f"best.{name}" for name in values))
     )
 
 
@@ -81,22 +82,13 @@ def message_copies(events: DataFrame) -> DataFrame:
     return events.where(has_type(MESSAGE) & F.isnotnull("message_id") & F.isnotnull("lat"))
 
 
-def copy_preference() -> Column:
-    """A struct of all ``MESSAGE_VALUES`` that is least for the copy of a message to keep.
+def copy_preference(values: Sequence[str] = MESSAGE_VALUES) -> Column:
+    """A struct of the ``values`` that is least for the copy of a message to keep.
 
     That is the copy closest to its city. The other fields only make the choice repeatable.
     """
-    return F.struct(
-        "distance_km",
-        "zone_id",
-        *nulls_last("ts"),
-        *nulls_last("user_id"),
-        *nulls_last("message_to"),
-        *nulls_last("message_channel_to"),
-        "lat",
-        "lon",
-        *nulls_last("message_ts"),
-    )
+    fields = ([F.col(name)] if name in _NEVER_NULL else nulls_last(name) for name in values)
+    return F.struct(*chain.from_iterable(fields))
 
 
 def sighting() -> Column:

@@ -69,7 +69,7 @@ def approx_distance_quantiles(messages: DataFrame) -> DataFrame:
 def query_approx_zone_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct users per zone and period, from stored daily sketches."""
     inputs = Inputs(spark, data_dir)
-    zoned = all_events(inputs.events, inputs.messages)
+    zoned = all_events(inputs.events, inputs.brief_messages)
     return approx_zone_users(store_daily_user_sketches(zoned, scratch_folder(spark, "sketches")))
 
 
@@ -80,4 +80,4 @@ def query_approx_candidate_counts(spark: SparkSession, data_dir: str) -> DataFra
 
 def query_approx_distance_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far from its centre each zone's messages are sent."""
-    return approx_distance_quantiles(Inputs(spark, data_dir).messages)
+    return approx_distance_quantiles(Inputs(spark, data_dir).brief_messages)

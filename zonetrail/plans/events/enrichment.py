@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from zonetrail.functions.events import MESSAGE, REACTION, SUBSCRIPTION, has_type
 from zonetrail.operators.sequences import with_running_max
-from zonetrail.operators.skew import is_too_heavy_for_a_window, salted_join
+from zonetrail.operators.skew import salted_join, too_heavy_for_a_window
 from zonetrail.operators.zoning import latest_zones, sighting, timed_by_user
 from zonetrail.plans.inputs import Inputs
+from zonetrail.sources.scratch import materialise
 
 
 def zone_attribution(events: DataFrame, messages: DataFrame) -> DataFrame:
@@ -64,9 +65,13 @@ def zone_attribution_asof(events: DataFrame, messages: DataFrame) -> DataFrame:
     actions = timed_by_user(events).where(has_type(REACTION, SUBSCRIPTION))
     actions = actions.select("user_id", "event_type", "ts")
     sightings = messages.select("user_id", "ts", sighting().alias("seen")).dropna(subset="user_id")
-    busy = is_too_heavy_for_a_window(events.select("user_id").dropna(), "user_id")
-    usual = _seen_by_one_window(actions.where(~busy), sightings.where(~busy))
-    return usual.unionByName(_seen_by_slices(actions.where(busy), sightings.where(busy))).select(
+    if busy_users := too_heavy_for_a_window(events, "user_id"):
+        busy = F.col("user_id").isin(busy_users)
+        usual = _seen_by_one_window(actions.where(~busy), sightings.where(~busy))
+        placed = usual.unionByName(_seen_by_slices(actions.where(busy), sightings.where(busy)))
+    else:
+        placed = _seen_by_one_window(actions, sightings)
+    return placed.select(
         *actions.columns,
         "seen_then.zone_id",
         "seen_then.message_id",
@@ -91,8 +96,8 @@ def _seen_by_one_window(actions: DataFrame, sightings: DataFrame) -> DataFrame:
 
 
 def _seen_by_slices(actions: DataFrame, sightings: DataFrame) -> DataFrame:
-    """The same for users of any size. Each instant is looked up once, however often it occurs."""
-    instant = ["user_id", "ts"]
+    """The same for a short list of busy users. An instant is looked up once for all its actions."""
+    actions, instant = materialise(actions), ["user_id", "ts"]
     timeline = timed_by_user(sightings).unionByName(
         actions.select(*instant).distinct(), allowMissingColumns=True
     )
@@ -103,8 +108,7 @@ def _seen_by_slices(actions: DataFrame, sightings: DataFrame) -> DataFrame:
         .drop("seen")
     )
     seen_last = sightings.groupBy("user_id").agg(F.max("seen").alias("seen_last"))
-    placed = salted_join(actions, seen_then, instant)
-    return salted_join(placed, seen_last, ["user_id"], "left", weigh_by=actions)
+    return salted_join(actions, seen_then, instant).join(F.broadcast(seen_last), "user_id", "left")
 
 
 def query_normalise_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,28 +135,28 @@ def query_nearest_city(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def query_user_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """The zone of each user's latest message, which their other events inherit."""
-    return latest_zones(Inputs(spark, data_dir).messages).select("user_id", "zone_id")
+    return latest_zones(Inputs(spark, data_dir).brief_messages).select("user_id", "zone_id")
 
 
 def query_zone_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reactions, subscriptions and other events with the zone that they inherit."""
     inputs = Inputs(spark, data_dir)
-    return zone_attribution(inputs.events, inputs.messages)
+    return zone_attribution(inputs.events, inputs.brief_messages)
 
 
 def query_all_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every event with the zone that the zone mart counts it in."""
     inputs = Inputs(spark, data_dir)
-    return all_events(inputs.events, inputs.messages)
+    return all_events(inputs.events, inputs.brief_messages)
 
 
 def query_first_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's first action, and whether it makes them a new user of a zone."""
     inputs = Inputs(spark, data_dir)
-    return first_actions(inputs.events, inputs.messages)
+    return first_actions(inputs.events, inputs.brief_messages)
 
 
 def query_zone_attribution_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reactions and subscriptions placed where the user was at the time."""
     inputs = Inputs(spark, data_dir)
-    return zone_attribution_asof(inputs.events, inputs.messages)
+    return zone_attribution_asof(inputs.events, inputs.brief_messages)

@@ -1,7 +1,7 @@
 """Stored tables that take in the log delivery by delivery instead of being rebuilt.
 
 Each class has ``apply(events, delivery)``. Deliveries are numbered from 0, the first holding the
-history so far. Afterwards ``table`` equals a full rebuild over all deliveries. Applying a number
+history so far. Afterwards ``read()`` equals a full rebuild over all deliveries. Applying a number
 again changes nothing, and after a stop it completes what was left. The streaming jobs call the
 same method with their batch numbers.
 """

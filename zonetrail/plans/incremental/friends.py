@@ -68,6 +68,10 @@ class StoredFriendMart:
             after=stamped(standing.withColumnRenamed("new_zone_id", "zone_id"), processed_at),
         )
 
+    def read(self) -> DataFrame:
+        """The mart after the latest delivery."""
+        return self.table.read()
+
     def _update_positions(self, events: DataFrame, delivery: int) -> None:
         self._messages.apply(events, delivery)
         messages = self._messages.table

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonetrail.operators.zoning import ZoneMap, copy_preference, message_copies
+from zonetrail.operators.zoning import BRIEF_VALUES, ZoneMap, copy_preference, message_copies
 from zonetrail.plans.inputs import Inputs
 from zonetrail.plans.lake.city_file import accepted_cities, check_city_lines
 from zonetrail.sources.schemas import CITY_LIST
@@ -14,6 +14,7 @@ _SCHEMA = """
     message_id long, user_id long, ts timestamp_ntz, message_to long, message_channel_to long,
     lat double, lon double, zone_id long, city string, distance_km double, message_ts timestamp_ntz
 """
+_BRIEF_SCHEMA = "message_id long, user_id long, ts timestamp_ntz, zone_id long, distance_km double"
 
 # An update is reported if it changes one of these.
 _REPORTED = ("user_id", "ts", "message_to", "message_channel_to", "lat", "lon")
@@ -44,6 +45,10 @@ class StoredMessages:
         self.table.update(delivery, rows, {name: F.col("now")[name] for name in _PLACEMENT})
         self._zones = zones
 
+    def read(self) -> DataFrame:
+        """The messages after the latest delivery."""
+        return self.table.read()
+
     def upserted(self, delivery: int) -> DataFrame:
         """The messages that a delivery inserted or updated, with their new values."""
         old, new = (F.struct(*(f"{side}.{name}" for name in _REPORTED)) for side in ("old", "new"))
@@ -67,6 +72,19 @@ class StoredMessages:
         )
 
 
+class StoredBriefMessages:
+    """Like ``StoredMessages``, with no more columns than the user and zone marts need."""
+
+    def __init__(self, spark: SparkSession, root: str, zones: ZoneMap):
+        self.table = StoredTable(spark, f"{root}/brief_messages", _BRIEF_SCHEMA, ["message_id"])
+        self._zones = zones
+
+    def apply(self, events: DataFrame, delivery: int) -> None:
+        """Locate the delivery's messages and upsert them."""
+        copies = self._zones.locate(message_copies(events))
+        self.table.upsert(delivery, copies, F.min(copy_preference(BRIEF_VALUES)))
+
+
 class StoredCities:
     """The city list, revised edition by edition. A city that an edition omits stays."""
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonetrail.operators.zoning import ZoneMap
-from zonetrail.plans.incremental.messages import StoredMessages
+from zonetrail.plans.incremental.messages import StoredBriefMessages
 from zonetrail.plans.inputs import Inputs
 from zonetrail.plans.marts.users import user_mart
 from zonetrail.sources.scratch import scratch_folder
@@ -21,7 +21,7 @@ class StoredUserMart:
 
     def __init__(self, spark: SparkSession, root: str, zones: ZoneMap):
         self.table = StoredTable(spark, f"{root}/user_mart", _SCHEMA, ["user_id"])
-        self._messages = StoredMessages(spark, root, zones)
+        self._messages = StoredBriefMessages(spark, root, zones)
         self._zones = zones
 
     def apply(self, events: DataFrame, delivery: int) -> None:
@@ -38,6 +38,10 @@ class StoredUserMart:
             after=user_mart(messages.lookup(touched, ["user_id"], delivery), self._zones),
         )
 
+    def read(self) -> DataFrame:
+        """The mart after the latest delivery."""
+        return self.table.read()
+
     def with_changes(self, delivery: int) -> DataFrame:
         """The mart after a delivery, each row marked as inserted, updated or unchanged by it."""
         changes = self.table.changes(delivery).select("user_id", "change")

@@ -7,7 +7,7 @@ from zonetrail.concurrency import concurrently
 from zonetrail.functions.events import MESSAGE, REACTION, SUBSCRIPTION, has_type
 from zonetrail.operators.frames import union_all
 from zonetrail.operators.zoning import ZoneMap, sighting
-from zonetrail.plans.incremental.messages import StoredMessages
+from zonetrail.plans.incremental.messages import StoredBriefMessages
 from zonetrail.plans.inputs import Inputs
 from zonetrail.plans.marts.zones import (
     CELL_KEY,
@@ -46,7 +46,7 @@ class StoredZoneMart:
 
     def __init__(self, spark: SparkSession, root: str, zones: ZoneMap):
         self.table = StoredTable(spark, f"{root}/zone_mart", _MART, CELL_KEY)
-        self._messages = StoredMessages(spark, root, zones)
+        self._messages = StoredBriefMessages(spark, root, zones)
         self._tallies = StoredTable(spark, f"{root}/other_event_tallies", _TALLIES)
         self._profiles = StoredTable(spark, f"{root}/user_profiles", _PROFILES, ["user_id"])
 

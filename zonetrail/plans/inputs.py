@@ -6,7 +6,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from zonetrail.operators.events import normalise_events
-from zonetrail.operators.zoning import ZoneMap, located_messages
+from zonetrail.operators.zoning import BRIEF_VALUES, ZoneMap, located_messages
 from zonetrail.sources.readers import read_cities, read_city_lines, read_events
 
 # Backtests and models learn from rows before this date and are judged on the rest.
@@ -50,3 +50,7 @@ class Inputs:
     @cached_property
     def messages(self) -> DataFrame:
         return located_messages(self.events, self.zones)
+
+    @cached_property
+    def brief_messages(self) -> DataFrame:
+        return located_messages(self.events, self.zones, BRIEF_VALUES)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from zonetrail.functions.clock import MART_TIME_ZONE
 from zonetrail.operators.events import normalise_events
-from zonetrail.operators.zoning import ZoneMap, located_messages
+from zonetrail.operators.zoning import BRIEF_VALUES, ZoneMap, located_messages
 from zonetrail.plans.events.sampling import sample_users
 from zonetrail.plans.inputs import Inputs
 from zonetrail.plans.marts.friends import FRIEND_RADIUS_KM, friend_mart
@@ -53,23 +53,25 @@ class MartBuilder:
         self._zones = ZoneMap(read_cities(spark, cities_path))
         self._events = normalise_events(log)
         self._messages = located_messages(self._events, self._zones)
+        self._brief_messages = located_messages(self._events, self._zones, BRIEF_VALUES)
 
     def share_messages(self) -> None:
         """Locate the messages now, once for all the marts that follow."""
         self._messages = materialise(self._messages.drop("message_channel_to", "distance_km"))
+        self._brief_messages = self._messages
 
     def publish(self, mart: str, output: str) -> DataFrame:
         """Overwrite the folder of one of ``MARTS`` and return the rows read back from it."""
         return publish(self._build(mart), f"{output}/{mart}")
 
     def _build(self, mart: str) -> DataFrame:
-        events, messages, rules = self._events, self._messages, self._settings
+        events, rules = self._events, self._settings
         if mart == "user_mart":
-            return user_mart(messages, self._zones, rules.home_days, rules.time_zone)
+            return user_mart(self._brief_messages, self._zones, rules.home_days, rules.time_zone)
         if mart == "zone_mart":
-            return zone_mart(events, messages)
+            return zone_mart(events, self._brief_messages)
         if mart == "friend_mart":
-            return friend_mart(events, messages, rules.friend_radius_km, rules.processed_at)
+            return friend_mart(events, self._messages, rules.friend_radius_km, rules.processed_at)
         raise ValueError(f"unknown mart {mart!r}; choose from {MARTS}")
 
 

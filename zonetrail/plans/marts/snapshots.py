@@ -6,7 +6,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from zonetrail.operators.zoning import ZoneMap, copy_preference, message_copies
+from zonetrail.operators.zoning import BRIEF_VALUES, ZoneMap, copy_preference, message_copies
 from zonetrail.plans.inputs import Inputs
 from zonetrail.plans.marts.users import user_mart
 from zonetrail.sources.files import Location
@@ -49,7 +49,7 @@ def user_mart_snapshots(events: DataFrame, zones: ZoneMap, month_ends: list[date
     messages = (
         zones.locate(copies)
         .groupBy("message_id", F.last_day("date").alias("filed"))
-        .agg(F.min(copy_preference()).alias("best"))
+        .agg(F.min(copy_preference(BRIEF_VALUES)).alias("best"))
         .select(
             "message_id",
             "filed",

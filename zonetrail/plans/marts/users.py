@@ -111,28 +111,28 @@ def last_city(messages: DataFrame, zones: ZoneMap) -> DataFrame:
 def query_last_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each user is now, and what the clock there showed at their latest message."""
     inputs = Inputs(spark, data_dir)
-    return last_city(inputs.messages, inputs.zones)
+    return last_city(inputs.brief_messages, inputs.zones)
 
 
 def query_city_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's visits to cities, with their dates and lengths."""
     inputs = Inputs(spark, data_dir)
-    return city_visits(inputs.messages, inputs.zones).drop("messages", "last_seen")
+    return city_visits(inputs.brief_messages, inputs.zones).drop("messages", "last_seen")
 
 
 def query_home_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest city in which each user spent a visit of more than 27 active days."""
     inputs = Inputs(spark, data_dir)
-    return home_cities(inputs.messages, inputs.zones)
+    return home_cities(inputs.brief_messages, inputs.zones)
 
 
 def query_travel_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's number of visits; a city that they return to counts again."""
     inputs = Inputs(spark, data_dir)
-    return user_mart(inputs.messages, inputs.zones).select("user_id", "travel_count")
+    return user_mart(inputs.brief_messages, inputs.zones).select("user_id", "travel_count")
 
 
 def query_travel_array(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's cities in the order of their visits."""
     inputs = Inputs(spark, data_dir)
-    return user_mart(inputs.messages, inputs.zones).select("user_id", "travel_array")
+    return user_mart(inputs.brief_messages, inputs.zones).select("user_id", "travel_array")

@@ -62,4 +62,4 @@ def query_suggestion_separation(spark: SparkSession, data_dir: str) -> DataFrame
 def query_zone_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zones for users who never give a position, inferred from their contacts."""
     inputs = Inputs(spark, data_dir)
-    return zone_inference(inputs.events, inputs.messages)
+    return zone_inference(inputs.events, inputs.brief_messages)

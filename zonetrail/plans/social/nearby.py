@@ -41,7 +41,7 @@ def user_encounters(
 
     Messages meet in blocks of map cell and time slot. A message is first matched with the other
     users present in a block and only then with their messages, so an account that sends a flood
-    from one spot is never compared with itself.
+    from one spot is never compared with itself. Its messages of one instant are compared once.
     """
     sent = materialise(timed_by_user(messages).select("user_id", "ts", "lat", "lon"))
     # Blocks are four times the reach in each direction, so a message searches about three.
@@ -58,14 +58,15 @@ def user_encounters(
 
     present = materialise(placed.select(*block, "user_right").distinct())
     met = tiled_join(searching, present, block).where(F.col("user_left") < F.col("user_right"))
+    met = materialise(met.groupBy(*met.columns).agg(F.count("*").alias("alike")))
     began = F.least(ts, other_ts)
     return (
-        tiled_join(materialise(met), placed, [*block, "user_right"])
+        tiled_join(met, placed, [*block, "user_right"])
         .where(other_ts.between(ts - reach, ts + reach))
         .where(haversine_km("lat", "lon", "other_lat", "other_lon") <= max_km)
         .groupBy(*PAIR)
         .agg(
-            F.count("*").alias("encounters"),
+            F.sum("alike").alias("encounters"),
             F.count_distinct(day_of(began)).alias("encounter_days"),
             F.min(began).alias("first_ts"),
         )

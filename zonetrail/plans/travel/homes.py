@@ -66,10 +66,10 @@ def trips_from_home(messages: DataFrame, zones: ZoneMap, home_days: int = HOME_D
 def query_home_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every home that each user has had, with the moves marked."""
     inputs = Inputs(spark, data_dir)
-    return home_history(inputs.messages, inputs.zones)
+    return home_history(inputs.brief_messages, inputs.zones)
 
 
 def query_trips_from_home(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's trips away from their home city, with times and route."""
     inputs = Inputs(spark, data_dir)
-    return trips_from_home(inputs.messages, inputs.zones)
+    return trips_from_home(inputs.brief_messages, inputs.zones)

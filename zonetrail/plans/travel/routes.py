@@ -57,9 +57,9 @@ def _moves(messages: DataFrame) -> DataFrame:
 
 def query_city_travel_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly origin and destination table of travel between zones."""
-    return city_travel_flows(Inputs(spark, data_dir).messages)
+    return city_travel_flows(Inputs(spark, data_dir).brief_messages)
 
 
 def query_travel_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three-stop routes through zones, and where travellers go after a given leg."""
-    return travel_routes(Inputs(spark, data_dir).messages)
+    return travel_routes(Inputs(spark, data_dir).brief_messages)

@@ -133,22 +133,22 @@ def _log_dates(events: DataFrame) -> tuple[Column, Column]:
 
 def query_zone_rolling_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each zone's active users per day and over the trailing 7 and 28 days."""
-    return zone_rolling_users(Inputs(spark, data_dir).messages)
+    return zone_rolling_users(Inputs(spark, data_dir).brief_messages)
 
 
 def query_zone_daily_population(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every day, the users whose last known whereabouts lie in each zone."""
     inputs = Inputs(spark, data_dir)
-    return zone_daily_population(inputs.events, inputs.messages)
+    return zone_daily_population(inputs.events, inputs.brief_messages)
 
 
 def query_zone_activity_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days on which a zone's volume jumps far above its recent level."""
     inputs = Inputs(spark, data_dir)
-    return zone_activity_spikes(inputs.events, inputs.messages)
+    return zone_activity_spikes(inputs.events, inputs.brief_messages)
 
 
 def query_zone_local_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each zone is active, on its own clock."""
     inputs = Inputs(spark, data_dir)
-    return zone_local_hours(inputs.messages, inputs.zones)
+    return zone_local_hours(inputs.brief_messages, inputs.zones)

@@ -98,13 +98,13 @@ def residents_and_visitors(messages: DataFrame, zones: ZoneMap) -> DataFrame:
 def query_zone_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly cohorts of first-time senders in each zone, and how many stay active."""
     inputs = Inputs(spark, data_dir)
-    return zone_retention(inputs.events, inputs.messages)
+    return zone_retention(inputs.events, inputs.brief_messages)
 
 
 def query_zone_top_channels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each zone's five most followed channels and how local their audience is."""
     inputs = Inputs(spark, data_dir)
-    return zone_top_channels(inputs.events, inputs.messages)
+    return zone_top_channels(inputs.events, inputs.brief_messages)
 
 
 def query_zone_message_flows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,4 +115,4 @@ def query_zone_message_flows(spark: SparkSession, data_dir: str) -> DataFrame:
 def query_residents_and_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each zone's monthly senders, split into residents, visitors and users without a home."""
     inputs = Inputs(spark, data_dir)
-    return residents_and_visitors(inputs.messages, inputs.zones)
+    return residents_and_visitors(inputs.brief_messages, inputs.zones)

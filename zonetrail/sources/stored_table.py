@@ -10,7 +10,7 @@ from zonetrail.functions.columns import same_key
 from zonetrail.operators.frames import matching
 from zonetrail.sources.files import Location
 
-COMMITS_PER_SNAPSHOT = 25
+COMMITS_PER_BUNDLE = 16
 
 
 class StoredTable:
@@ -22,8 +22,9 @@ class StoredTable:
     already stored is skipped. A job that reads all its tables as of the number before can
     therefore be repeated or restarted at any point.
 
-    Every ``COMMITS_PER_SNAPSHOT`` commits the table is also written whole, and reads start from
-    there. Older folders are left to the storage's retention rules.
+    To keep reads to a few folders, every ``COMMITS_PER_BUNDLE`` commits are also written as one
+    bundle, as many bundles as a larger one, and so on. A row is thus rewritten only logarithmically
+    often, however long a stream runs. Bundled folders are left to the storage's retention rules.
     """
 
     def __init__(
@@ -36,7 +37,7 @@ class StoredTable:
     ):
         self._spark = spark
         self._root = Location(spark, path)
-        self._snapshots = self._root / "snapshots"
+        self._bundles = self._root / "bundles"
         self._schema = StructType.fromDDL(f"{schema}, commit_no long, entry string")
         self._folders = list(folders)
         self.key = list(key)
@@ -71,7 +72,7 @@ class StoredTable:
 
     def append(self, commit: int, rows: DataFrame) -> None:
         """Insert rows without looking at those stored."""
-        self._commit(commit, rows.select(*self.columns, F.lit("added").alias("entry")))
+        self._commit(commit, self._as_entries(rows, "added"))
 
     def revise(self, commit: int, before: DataFrame, after: DataFrame) -> None:
         """Replace ``before``, a part of the stored rows, by ``after``."""
@@ -124,9 +125,19 @@ class StoredTable:
         if commit != 0 and not self.has(commit - 1):
             raise ValueError(f"{self._root.path}: number {commit - 1} must come before {commit}")
         self._write(entries, self._root / f"commit_no={commit}")
-        if commit and commit % COMMITS_PER_SNAPSHOT == 0:
-            whole = self.read(commit).withColumn("entry", F.lit("added"))
-            self._write(whole, self._snapshots / f"commit_no={commit}")
+        if _bundle_length(commit) > 1:
+            self._bundle(commit)
+
+    def _bundle(self, last: int) -> None:
+        first = last + 1 - _bundle_length(last)
+        added, removed = self._history(last, first)
+        entries = self._as_entries(self._without_removed(added, removed), "added")
+        if first > 0:
+            entries = entries.unionByName(self._as_entries(removed, "removed"))
+        self._write(entries, self._bundles / f"commit_no={last}")
+
+    def _as_entries(self, rows: DataFrame, entry: str) -> DataFrame:
+        return rows.select(*self.columns, F.lit(entry).alias("entry"))
 
     def _write(self, entries: DataFrame, folder: Location) -> None:
         if self._folders:
@@ -134,18 +145,28 @@ class StoredTable:
         writer = entries.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.partitionBy("entry", *self._folders).mode("overwrite").parquet(folder.path)
 
-    def _history(self, as_of: int | None) -> tuple[DataFrame, DataFrame]:
-        """The added and the removed rows that make up the table after a commit."""
+    def _history(self, as_of: int | None, first: int = 0) -> tuple[DataFrame, DataFrame]:
+        """The rows added and the rows removed by the commits from ``first`` to ``as_of``."""
         if as_of is None:
             as_of = max(_complete_commits(self._root), default=-1)
         elif as_of >= 0 and not self.has(as_of):
             raise ValueError(f"{self._root.path}: number {as_of} has not been stored")
-        start = max((n for n in _complete_commits(self._snapshots) if n <= as_of), default=-1)
-        since = range(start + 1, as_of + 1)
-        added = self._entries(self._root, "added", since)
-        if start >= 0:
-            added = added.unionByName(self._entries(self._snapshots, "added", [start]))
-        return added, self._entries(self._root, "removed", since)
+        complete, bundles, singles = _complete_commits(self._bundles), [], []
+        while as_of >= first:
+            if as_of in complete:
+                bundles.append(as_of)
+                as_of -= _bundle_length(as_of)
+            else:
+                singles.append(as_of)
+                as_of -= 1
+
+        def entries(entry: str) -> DataFrame:
+            rows = self._entries(self._root, entry, singles)
+            if bundles:
+                rows = rows.unionByName(self._entries(self._bundles, entry, bundles))
+            return rows
+
+        return entries("added"), entries("removed")
 
     def _without_removed(self, added: DataFrame, removed: DataFrame) -> DataFrame:
         if self.key:
@@ -164,6 +185,14 @@ class StoredTable:
         return reader.option("basePath", root.path).parquet(*paths)
 
 
-def _complete_commits(root: Location) -> list[int]:
+def _complete_commits(root: Location) -> set[int]:
     markers = root.glob("commit_no=*/_SUCCESS")
-    return [int(marker.removeprefix("commit_no=").split("/")[0]) for marker in markers]
+    return {int(marker.removeprefix("commit_no=").split("/")[0]) for marker in markers}
+
+
+def _bundle_length(last: int) -> int:
+    """The number of commits in the bundle that ends with this one; 1 where none does."""
+    length = 1
+    while (last + 1) % (length * COMMITS_PER_BUNDLE) == 0:
+        length *= COMMITS_PER_BUNDLE
+    return length

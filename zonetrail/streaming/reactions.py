@@ -1,17 +1,19 @@
 """The live audience of channel posts: who reacts within a day, overall and from nearby."""
 
+from collections.abc import Iterator
 from datetime import timedelta
 from itertools import count
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonetrail.functions.clock import day_of, week_of
 from zonetrail.functions.events import MESSAGE, REACTION, has_type
-from zonetrail.functions.geo import KM_PER_DEGREE, haversine_km
+from zonetrail.functions.geo import ANTIPODE_KM, KM_PER_DEGREE, haversine_km
 from zonetrail.operators.frames import on_dates_of, union_all
+from zonetrail.operators.proximity import CELL, cell_size_km, with_cells_in_reach, with_own_cell
 from zonetrail.operators.ranking import top_per_group
-from zonetrail.operators.skew import salted_join
+from zonetrail.operators.skew import salted_join, tiled_join
 from zonetrail.plans.inputs import Inputs
 from zonetrail.sources.scratch import materialise, materialise_and_measure, scratch_folder
 from zonetrail.sources.stored_table import StoredTable
@@ -19,16 +21,18 @@ from zonetrail.streaming.job import StreamJob
 
 NEARBY_AUDIENCE_KM = 30.0
 
-# Of the places that a post was sent from on one day, this many are tried in each map cell.
-PLACES_PER_CELL = 4
+# Of the places that a post was sent from on one day, this many are tried at first.
+FIRST_PLACES = 4
 
-# The first cell holds the whole map. Powers of two make smaller cells nest exactly.
-_FIRST_CELL_DEGREES = 512
+# Where those do not settle it, the map is searched in cells of this size, then in ever smaller ones
+# of which ever more places are tried. Powers of two make the cells nest exactly.
+_FIRST_CELL_DEGREES = 0.25
 _ZOOM = 8
 
 _ONE_DAY = timedelta(days=1)
 _POST_DAY = ["message_id", "day"]
 _POST_USER = ["message_id", "user_id"]
+_REACTION = [*_POST_USER, "ts", "lat", "lon", "day"]
 
 # A post is stored without a user, a reaction with its actor.
 _SEEN = "message_id long, user_id long, ts timestamp_ntz, lat double, lon double, week date"
@@ -100,49 +104,67 @@ class PostAudiences(StreamJob):
 def match_reactions(posts: DataFrame, reactions: DataFrame) -> DataFrame:
     """Rows for the reactions within 24 hours after a copy of their post, one ``nearby`` if any is.
 
-    A reaction is not compared with every copy of its post. The copies that are open for most of
-    its day settle whether it is in time, and nearly always they are all there is. Where a post has
-    more, the search zooms in on the map: the same is done cell by cell, and a reaction goes on into
-    a cell only if it has no nearby copy yet and that cell may still hold one.
+    A reaction is not compared with every copy of its post. The few copies that are open for most
+    of its day settle whether it is in time, and nearly always they are all there is.
     """
-    spans = _open_spans(posts)
-    reaction = [*_POST_USER, "ts", "lat", "lon", "day"]
-    whole_map = F.array(F.lit(0), F.lit(0)).cast("array<long>")
-    pending = reactions.withColumn("day", day_of("ts")).select(*reaction, whole_map.alias("area"))
+    spans = _open_spans(posts).withColumn("cell", F.lit(""))
+    dated = reactions.withColumn("day", day_of("ts"))
+    first_tries = _judged(salted_join(dated, _widest(spans, FIRST_PLACES), _POST_DAY), ANTIPODE_KM)
+    tried, undecided = materialise_and_measure(first_tries, F.count_if("undecided"))
+    further = _search_the_map(spans, _still_undecided(tried)) if undecided else ()
+    return union_all([tried, *further]).select(*_POST_USER, "nearby", F.col("ts").alias("first_ts"))
+
+
+def _search_the_map(spans: DataFrame, reactions: DataFrame) -> Iterator[DataFrame]:
+    """Look for a nearby copy among many, by trying a few in each cell around the reaction.
+
+    A reaction goes on into the parts of a cell only if it has no nearby copy yet and that cell may
+    still hold one. So only the cells that the edge of its circle runs through are ever opened.
+    """
+    grid_km, grid_cell = F.lit(cell_size_km(NEARBY_AUDIENCE_KM)), F.concat_ws("/", *CELL)
+    spans = with_own_cell(spans.dropna(subset="post_lat"), "post_lat", "post_lon", grid_km)
+    spans = materialise(spans.withColumn("cell", grid_cell))
+    pending = with_cells_in_reach(reactions, "lat", "lon", F.lit(NEARBY_AUDIENCE_KM), grid_km)
+    pending = pending.withColumn("area", grid_cell)
+    area = [*_POST_DAY, "area"]
+    for depth in count():
+        degrees = _FIRST_CELL_DEGREES / _ZOOM**depth
+        part = (F.floor(F.col(axis) / degrees) for axis in ("post_lat", "post_lon"))
+        spans = spans.withColumns({"area": F.col("cell"), "cell": F.concat_ws("/", "cell", *part)})
+        wanted = salted_join(spans, pending.select(*area).distinct(), area, "left_semi")
+        tries = tiled_join(pending, materialise(_widest(wanted, FIRST_PLACES ** (depth + 1))), area)
+        tried, undecided = materialise_and_measure(
+            _judged(tries, 2 * degrees * KM_PER_DEGREE).where("nearby OR undecided"),
+            F.count_if("undecided"),
+        )
+        yield tried.where("nearby")
+        if not undecided:
+            return
+        pending = _still_undecided(tried)
+
+
+def _widest(spans: DataFrame, places: int) -> DataFrame:
+    """The spans of each cell that are open longest. The last stands for any ``more`` there are."""
+    order = [F.desc("open_for"), "post_lat", "post_lon"]
+    widest = top_per_group(spans, [*_POST_DAY, "posted", "cell"], order, places)
+    return widest.withColumn("more", F.col("rank") == places)
+
+
+def _judged(tries: DataFrame, cell_km: float) -> DataFrame:
+    """The tries that are in time: ``nearby``, or ``undecided`` if more of the cell's may be."""
     apart = haversine_km("lat", "lon", "post_lat", "post_lon")
     nearby = F.coalesce(apart <= NEARBY_AUDIENCE_KM, F.lit(False))
-    matches = []
-    for level in count():
-        degrees = _FIRST_CELL_DEGREES / _ZOOM**level
-        cells = spans.withColumns({"area": _cell(degrees * _ZOOM), "cell": _cell(degrees)})
-        widest = top_per_group(
-            cells, [*_POST_DAY, "posted", "cell"], [F.desc("open_for")], PLACES_PER_CELL
-        )
-        in_reach = F.coalesce(apart, F.lit(0)) <= NEARBY_AUDIENCE_KM + 2 * degrees * KM_PER_DEGREE
-        undecided = (F.col("rank") == PLACES_PER_CELL) & F.isnotnull("lat") & in_reach & ~nearby
-        tried = (
-            salted_join(pending, widest, [*_POST_DAY, "area"])
-            .where(F.col("ts").between(F.col("opens"), F.col("closes")))
-            .select(*reaction, "cell", nearby.alias("nearby"), undecided.alias("undecided"))
-        )
-        tried, any_undecided = materialise_and_measure(
-            tried.where("nearby OR undecided") if level else tried, F.max("undecided")
-        )
-        matches.append(tried.select(*_POST_USER, "nearby", F.col("ts").alias("first_ts")))
-        if not any_undecided:
-            return union_all(matches)
-
-        settled = tried.where("nearby").select(*_POST_USER).distinct()
-        going_on = tried.where("undecided").select(*reaction, F.col("cell").alias("area"))
-        pending = materialise(salted_join(going_on, settled, _POST_USER, "left_anti"))
-        spans = materialise(
-            salted_join(
-                cells.dropna(subset="post_lat"),
-                pending.select(*_POST_DAY, F.col("area").alias("cell")).distinct(),
-                [*_POST_DAY, "cell"],
-                "left_semi",
-            )
-        )
+    in_reach = F.coalesce(apart <= NEARBY_AUDIENCE_KM + cell_km, F.isnotnull("lat"))
+    undecided = F.col("more") & in_reach & ~nearby
+    in_time = tries.where(F.col("ts").between(F.col("opens"), F.col("closes")))
+    return in_time.select(*_REACTION, "cell", nearby.alias("nearby"), undecided.alias("undecided"))
+
+
+def _still_undecided(tried: DataFrame) -> DataFrame:
+    """Reactions and the ``area`` to search next, for the users who are not yet known to be near."""
+    settled = tried.where("nearby").select(*_POST_USER).distinct()
+    going_on = tried.where("undecided").select(*_REACTION, F.col("cell").alias("area"))
+    return salted_join(going_on, settled, _POST_USER, "left_anti")
 
 
 def _open_spans(posts: DataFrame) -> DataFrame:
@@ -161,11 +183,6 @@ def _open_spans(posts: DataFrame) -> DataFrame:
     )
 
 
-def _cell(degrees: float) -> Column:
-    offsets = (F.col("post_lat") + 90, F.col("post_lon") + 180)
-    return F.array(*(F.floor(F.coalesce(offset, F.lit(0)) / degrees) for offset in offsets))
-
-
 def query_stream_post_reactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the log into each channel post's first-day audience."""
     job = PostAudiences(spark, scratch_folder(spark, "stream"))
