@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from zonetrail.operators import geomedian, separation, skew
-from zonetrail.plans.social import backtest
+from zonetrail.plans.social import backtest, encounters
 from zonetrail.sources.stored_table import StoredTable
 
 _JOBS_AT_ONCE = 8
@@ -28,6 +28,7 @@ def paths_of_large_tables(spark: SparkSession) -> Iterator[None]:
         patch.setattr(separation, "HUB_DEGREE", 3)
         patch.setattr(geomedian, "MAX_PLAIN_POINTS", 20)
         patch.setattr(backtest, "LARGE_CHANNELS", 5)
+        patch.setattr(encounters, "FLOOD_MESSAGES", 1)
         yield
 
 

@@ -41,6 +41,13 @@ def test_one_mart_with_its_own_rules(run, written):
     )
 
 
+@pytest.mark.parametrize("option", ["--user-fraction", "--row-fraction"])
+def test_trial_run_on_a_share_of_the_log(run, written, tmp_path, option):
+    write_tables(tmp_path / "tables", [message(user, user, day(1)) for user in range(400)])
+    run(f"mart user_mart ~/cities.csv ~/tables/geo_events.parquet ~/out {option} 0.25")
+    assert 60 < written("out/user_mart").count() < 140
+
+
 def test_from_raw_files_to_published_marts(run, written, capsys):
     run("load-cities ~/cities.csv ~/checked")
     run("validate ~/log ~/validated")

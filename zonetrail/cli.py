@@ -110,6 +110,7 @@ def _add_mart_settings(parser: ArgumentParser) -> None:
         help=f"clock of the user mart; '{_CITY_CLOCK}' for each city's own",
     )
     parser.add_argument("--user-fraction", type=float, help="trial run on this share of the users")
+    parser.add_argument("--row-fraction", type=float, help="trial run on this share of the rows")
 
 
 def _mart_settings(args: Namespace) -> MartSettings:
@@ -118,6 +119,7 @@ def _mart_settings(args: Namespace) -> MartSettings:
         time_zone=None if args.time_zone == _CITY_CLOCK else args.time_zone,
         friend_radius_km=args.friend_radius_km,
         user_fraction=args.user_fraction,
+        row_fraction=args.row_fraction,
     )
 
 

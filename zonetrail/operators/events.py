@@ -1,6 +1,6 @@
 """The flat form of the log, and the relations between users that it records."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonetrail.functions.events import MESSAGE, SUBSCRIPTION, actor, event_time, has_type
@@ -72,6 +72,11 @@ def mutual_contacts(events: DataFrame) -> DataFrame:
     )
 
 
+def lower_id_first() -> Column:
+    """A filter that keeps each pair of different users in one of its two orders."""
+    return F.col("user_left") < F.col("user_right")
+
+
 def both_orders(pairs: DataFrame, left: str = "user_left", right: str = "user_right") -> DataFrame:
     """Each pair as it is and with its two ends swapped, in a single pass."""
     swapped = F.struct(F.col(right).alias(left), F.col(left).alias(right))

@@ -21,23 +21,34 @@ _MARGIN_DEGREES = 1e-7
 
 
 def within_distance(
-    left: DataFrame, right: DataFrame, max_km: float, key: Sequence[str] = ()
+    left: DataFrame,
+    right: DataFrame,
+    max_km: float,
+    key: Sequence[str] = (),
+    wanted: Column | None = None,
 ) -> DataFrame:
     """Pairs of rows with equal ``key`` at most ``max_km`` apart, with their ``distance_km``.
 
     ``left`` has its position in ``lat`` and ``lon``, ``right`` in ``other_lat`` and ``other_lon``.
+    A pair that is not ``wanted`` is dropped before its distance is computed.
     """
     cell_km = F.lit(cell_size_km(max_km))
     searching = with_cells_in_reach(left, "lat", "lon", F.lit(max_km), cell_km)
     placed = with_own_cell(right, "other_lat", "other_lon", cell_km)
     return (
         tiled_join(searching, placed, [*key, *CELL])
+        .where(is_within(max_km) if wanted is None else wanted & is_within(max_km))
         .drop(*CELL)
         .withColumn("distance_km", haversine_km("lat", "lon", "other_lat", "other_lon"))
-        .where(F.col("distance_km") <= max_km)
     )
 
 
+def is_within(max_km: float) -> Column:
+    """Whether a row's two positions are at most this far apart. The cheap test comes first."""
+    close_in_latitude = F.abs(F.col("lat") - F.col("other_lat")) <= _reach(F.lit(max_km))
+    return close_in_latitude & (haversine_km("lat", "lon", "other_lat", "other_lon") <= max_km)
+
+
 def cell_size_km(radius_km: float) -> float:
     """The cell size at which a search circle touches about four cells; at least a metre."""
     return max(2.0 * radius_km, 0.001)
@@ -57,7 +68,7 @@ def with_cells_in_reach(
 ) -> DataFrame:
     """One copy of each row, with ``CELL`` columns, for every cell that the radius may reach."""
     height = cell_km / KM_PER_DEGREE
-    reach = radius_km / KM_PER_DEGREE + _MARGIN_DEGREES
+    reach = _reach(radius_km)
     south = _band(F.greatest(F.col(lat) - reach, F.lit(-90.0)), height)
     north = _band(F.least(F.col(lat) + reach, F.lit(90.0)), height)
     spread = F.asin(F.least(F.sin(F.radians(reach)) / F.cos(F.radians(lat)), F.lit(1.0)))
@@ -76,6 +87,10 @@ def with_cells_in_reach(
     )
 
 
+def _reach(radius_km: Column) -> Column:
+    return radius_km / KM_PER_DEGREE + _MARGIN_DEGREES
+
+
 def _band(lat: Column, height: Column) -> Column:
     return F.floor((lat + 90) / height)
 

@@ -97,9 +97,9 @@ class StoredFriendMart:
             touched.withColumn("touched", F.lit(True)), "user_id", "left"
         )
         placed = materialise(salted_join(members.read(delivery).distinct(), marked, ["user_id"]))
+        differ = F.col("user_left") != F.col("user_right")
         after = (
-            users_within(placed.where("touched"), placed, self._max_km, "channel_id")
-            .where(F.col("user_left") != F.col("user_right"))
+            users_within(placed.where("touched"), placed, self._max_km, "channel_id", wanted=differ)
             .groupBy(F.least(*PAIR).alias("user_left"), F.greatest(*PAIR).alias("user_right"))
             .agg(F.min("zone_id").alias("new_zone_id"), F.lit(True).alias("is_suggested"))
             .join(self._contacts.read(delivery), PAIR, "left_anti")

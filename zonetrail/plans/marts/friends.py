@@ -2,11 +2,11 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonetrail.functions.clock import MART_TIME_ZONE, local_time, utc_literal
-from zonetrail.operators.events import PAIR, both_orders, contacts, subscriptions
+from zonetrail.operators.events import PAIR, both_orders, contacts, lower_id_first, subscriptions
 from zonetrail.operators.proximity import within_distance
 from zonetrail.operators.skew import salted_join
 from zonetrail.plans.inputs import Inputs
@@ -45,8 +45,7 @@ def nearby_mates(members: DataFrame, group: str, positions: DataFrame, max_km: f
     """
     placed = materialise(salted_join(members, positions.drop("act_ts"), ["user_id"]))
     return (
-        users_within(placed, placed, max_km, group)
-        .where(F.col("user_left") < F.col("user_right"))
+        users_within(placed, placed, max_km, group, wanted=lower_id_first())
         .groupBy(*PAIR)
         .agg(
             F.count("*").alias("shared"),
@@ -56,8 +55,10 @@ def nearby_mates(members: DataFrame, group: str, positions: DataFrame, max_km: f
     )
 
 
-def users_within(left: DataFrame, right: DataFrame, max_km: float, *key: str) -> DataFrame:
-    """Join two frames shaped like ``last_positions`` on ``key`` and on distance."""
+def users_within(
+    left: DataFrame, right: DataFrame, max_km: float, *key: str, wanted: Column
+) -> DataFrame:
+    """The ``wanted`` pairs of two frames like ``last_positions``, on ``key`` and distance."""
 
     def side(rows: DataFrame, *names: str) -> DataFrame:
         return rows.select("user_id", "act_lat", "act_lng", "zone_id", *key).toDF(*names, *key)
@@ -67,6 +68,7 @@ def users_within(left: DataFrame, right: DataFrame, max_km: float, *key: str) ->
         side(right, "user_right", "other_lat", "other_lon", "other_zone_id"),
         max_km,
         key,
+        wanted,
     )
     common_zone = F.when(F.col("zone_id") == F.col("other_zone_id"), F.col("zone_id"))
     return pairs.select(*PAIR, "distance_km", common_zone.alias("zone_id"))

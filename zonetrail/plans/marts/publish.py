@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from zonetrail.functions.clock import MART_TIME_ZONE
 from zonetrail.operators.events import normalise_events
 from zonetrail.operators.zoning import BRIEF_VALUES, ZoneMap, located_messages
-from zonetrail.plans.events.sampling import sample_users
+from zonetrail.plans.events.sampling import sample_rows, sample_users
 from zonetrail.plans.inputs import Inputs
 from zonetrail.plans.marts.friends import FRIEND_RADIUS_KM, friend_mart
 from zonetrail.plans.marts.users import HOME_DAYS, user_mart
@@ -28,13 +28,14 @@ _NOT_NEEDED = ("date", "event.message")
 
 @dataclass(frozen=True)
 class MartSettings:
-    """The marts' business rules. ``user_fraction`` limits a trial run to a share of the users."""
+    """The marts' business rules. The fractions limit a trial run to a share of users or rows."""
 
     home_days: int = HOME_DAYS
     time_zone: str | None = MART_TIME_ZONE
     friend_radius_km: float = FRIEND_RADIUS_KM
     processed_at: datetime | None = None
     user_fraction: float | None = None
+    row_fraction: float | None = None
 
 
 DEFAULT_SETTINGS = MartSettings()
@@ -49,6 +50,8 @@ class MartBuilder:
         log = read_events(spark, log_path, optional=_NOT_NEEDED)
         if settings.user_fraction is not None:
             log = sample_users(log, settings.user_fraction)
+        if settings.row_fraction is not None:
+            log = sample_rows(log, settings.row_fraction)
         self._settings = settings
         self._zones = ZoneMap(read_cities(spark, cities_path))
         self._events = normalise_events(log)

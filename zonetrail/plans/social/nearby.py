@@ -1,17 +1,9 @@
-"""Users who are, or were, close to each other."""
-
-from datetime import timedelta
+"""Users who were last seen close to each other."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from zonetrail.functions.clock import day_of, slot_of
-from zonetrail.functions.geo import haversine_km
-from zonetrail.operators.events import PAIR, contacts
+from zonetrail.operators.events import lower_id_first
 from zonetrail.operators.neighbours import nearest_neighbours
-from zonetrail.operators.proximity import CELL, cell_size_km, with_cells_in_reach, with_own_cell
-from zonetrail.operators.skew import tiled_join
-from zonetrail.operators.zoning import timed_by_user
 from zonetrail.plans.inputs import Inputs
 from zonetrail.plans.marts.friends import FRIEND_RADIUS_KM, last_positions, users_within
 from zonetrail.sources.scratch import materialise
@@ -22,8 +14,7 @@ NEARBY_KM = 1.0
 def nearby_pairs(positions: DataFrame, max_km: float = NEARBY_KM) -> DataFrame:
     """Pairs of users, lower id first, whose last positions are at most ``max_km`` apart."""
     positions = materialise(positions)
-    pairs = users_within(positions, positions, max_km)
-    return pairs.where(F.col("user_left") < F.col("user_right"))
+    return users_within(positions, positions, max_km, wanted=lower_id_first())
 
 
 def nearest_users(
@@ -34,47 +25,6 @@ def nearest_users(
     return nearest_neighbours(points, count, max_km).withColumnRenamed("id", "user_id")
 
 
-def user_encounters(
-    events: DataFrame, messages: DataFrame, max_km: float = 0.1, max_seconds: int = 600
-) -> DataFrame:
-    """Pairs of users, lower id first, who sent messages from one place at about one time.
-
-    Messages meet in blocks of map cell and time slot. A message is first matched with the other
-    users present in a block and only then with their messages, so an account that sends a flood
-    from one spot is never compared with itself. Its messages of one instant are compared once.
-    """
-    sent = materialise(timed_by_user(messages).select("user_id", "ts", "lat", "lon"))
-    # Blocks are four times the reach in each direction, so a message searches about three.
-    cell_km, slot_seconds = F.lit(2 * cell_size_km(max_km)), max(4 * max_seconds, 1)
-    ts, other_ts, reach = F.col("ts"), F.col("other_ts"), F.lit(timedelta(seconds=max_seconds))
-    block = ["slot", *CELL]
-
-    slots = F.sequence(slot_of(ts - reach, slot_seconds), slot_of(ts + reach, slot_seconds))
-    left = sent.withColumnRenamed("user_id", "user_left").withColumn("slot", F.explode(slots))
-    searching = with_cells_in_reach(left, "lat", "lon", F.lit(max_km), cell_km)
-    right = sent.toDF("user_right", "other_ts", "other_lat", "other_lon")
-    right = right.withColumn("slot", slot_of(other_ts, slot_seconds))
-    placed = with_own_cell(right, "other_lat", "other_lon", cell_km)
-
-    present = materialise(placed.select(*block, "user_right").distinct())
-    met = tiled_join(searching, present, block).where(F.col("user_left") < F.col("user_right"))
-    met = materialise(met.groupBy(*met.columns).agg(F.count("*").alias("alike")))
-    began = F.least(ts, other_ts)
-    return (
-        tiled_join(met, placed, [*block, "user_right"])
-        .where(other_ts.between(ts - reach, ts + reach))
-        .where(haversine_km("lat", "lon", "other_lat", "other_lon") <= max_km)
-        .groupBy(*PAIR)
-        .agg(
-            F.sum("alike").alias("encounters"),
-            F.count_distinct(day_of(began)).alias("encounter_days"),
-            F.min(began).alias("first_ts"),
-        )
-        .join(contacts(events).withColumn("are_contacts", F.lit(True)), PAIR, "left")
-        .fillna({"are_contacts": False})
-    )
-
-
 def query_nearby_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """All pairs of users last seen within 1 km of each other."""
     return nearby_pairs(last_positions(Inputs(spark, data_dir).messages))
@@ -83,9 +33,3 @@ def query_nearby_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def query_nearest_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five people last seen closest to each user, within 30 km."""
     return nearest_users(last_positions(Inputs(spark, data_dir).messages))
-
-
-def query_user_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Users who were within 100 m and ten minutes of each other."""
-    inputs = Inputs(spark, data_dir)
-    return user_encounters(inputs.events, inputs.messages)

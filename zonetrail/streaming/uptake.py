@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonetrail.operators.events import PAIR, conversations
+from zonetrail.operators.events import PAIR, conversations, lower_id_first
 from zonetrail.plans.inputs import Inputs
 from zonetrail.plans.marts.friends import friend_pairs, last_positions
 from zonetrail.sources.scratch import scratch_folder
@@ -30,8 +30,7 @@ class SuggestionUptake(StreamJob):
             "right_wrote": F.lit(False),
             "first_message_ts": F.lit(None).cast("timestamp_ntz"),
         }
-        once = pairs.where(F.col("user_left") < F.col("user_right"))
-        self.suggestions.append(0, once.withColumns(unanswered))
+        self.suggestions.append(0, pairs.where(lower_id_first()).withColumns(unanswered))
 
     def prepare(self, log: DataFrame) -> DataFrame:
         messages = conversations(super().prepare(log))
