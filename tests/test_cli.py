@@ -75,6 +75,8 @@ def test_stream_until_caught_up(run, written):
     assert_same_rows(written("positions").select("user_id", "zone_id"), [(1, 3), (2, 1)])
     with pytest.raises(SystemExit, match="needs --cities"):
         run("stream last_position ~/log ~/live")
+    with pytest.raises(SystemExit, match="needs --suggestions"):
+        run("stream suggestion_uptake ~/log ~/uptake")
 
 
 def test_reports_by_name(run, written, tmp_path, capsys):

@@ -54,6 +54,11 @@ def test_city_without_a_usable_position_is_refused(spark, tmp_path):
         ZoneMap(read_cities(spark, text_file(tmp_path, HEADER, "1;Alton;-30,5;150;UTC")))
 
 
+def test_city_list_with_a_repeated_id_is_refused(spark, tmp_path):
+    with pytest.raises(ValueError, match="an id occurs twice"):
+        ZoneMap(read_cities(spark, text_file(tmp_path, HEADER, "1;A;1;1;UTC", "1;B;2;2;UTC")))
+
+
 def test_city_lines_keep_their_numbers(spark, tmp_path):
     path = text_file(tmp_path, f"\N{BYTE ORDER MARK}{HEADER}\r", "", "1;Île Est")
     assert_same_rows(read_city_lines(spark, path), [(1, HEADER), (2, ""), (3, "1;Île Est")])

@@ -14,6 +14,7 @@ from zonetrail.operators.proximity import within_distance
 POINTS = "id long, lat double, lon double"
 SITES = "id long, lat double, lng double"
 MAP_EDGES = [(90.0, 180.0), (-90.0, -180.0), (0.0, 180.0), (0.0, -180.0), (-30.0, 150.0)]
+TOWNS = [(-30, 150), (-17, 180), (88, 0)]
 
 
 @pytest.mark.parametrize(
@@ -23,8 +24,9 @@ MAP_EDGES = [(90.0, 180.0), (-90.0, -180.0), (0.0, 180.0), (0.0, -180.0), (-30.0
 def test_nearest_sites(spark, monkeypatch, rank, exceeded_limit):
     if exceeded_limit:
         monkeypatch.setattr(nearest, exceeded_limit, 10)
-    sites = scatter(1, 150, 0.3) + scatter(2, 30, 20)
-    points = scatter(3, 900, 0.5) + scatter(4, 600, 40) + sites[:20] + MAP_EDGES
+    sites = scatter(1, 150, 0.3) + scatter(2, 30, 20) + scatter(14, 200, 0.004, TOWNS)
+    points = scatter(3, 900, 0.5) + scatter(4, 600, 40) + scatter(15, 900, 0.01, TOWNS)
+    points += sites[:20] + MAP_EDGES
     index = SiteIndex(spark.createDataFrame(numbered(sites), SITES))
     found = index.with_nearest(spark.createDataFrame(numbered(points), POINTS), "site", rank)
 
@@ -61,8 +63,7 @@ def test_pairs_within_a_distance(spark, as_at_scale, max_km):
 
 
 def test_nearest_neighbours_in_crowds_and_deserts(spark, as_at_scale):
-    places = [(-30, 150), (-17, 180), (88, 0)]
-    points = scatter(6, 150, 0.0005, places) + scatter(7, 150, 0.4) + [(-30.0, 150.0)] * 150
+    points = scatter(6, 150, 0.0005, TOWNS) + scatter(7, 150, 0.4) + [(-30.0, 150.0)] * 150
     found = nearest_neighbours(spark.createDataFrame(numbered(points), POINTS), 5, 30.0)
 
     expected = []

@@ -193,7 +193,9 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
         job = _STREAMS[args.name](spark, args.output)
     else:
         job = _STREAMS_WITH_CITIES[args.name](spark, args.output, _zones(spark, args))
-    if args.suggestions and isinstance(job, SuggestionUptake):
+    if isinstance(job, SuggestionUptake) and not job.suggestions.has(0):
+        if not args.suggestions:
+            raise SystemExit(f"{args.name} needs --suggestions when it first starts")
         job.store_suggestions(spark.read.parquet(args.suggestions))
     job.start(args.log, args.files_per_batch, args.every).awaitTermination()
     if args.publish:

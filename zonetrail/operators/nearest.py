@@ -6,16 +6,13 @@ Where the list or its grid is too large to broadcast, distance joins with a grow
 over. Both ways give what measuring every site would give, ties going to the lowest id.
 """
 
-import math
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonetrail.functions.geo import ANTIPODE_KM, haversine_km, unit_vector
 from zonetrail.operators.proximity import within_distance
 from zonetrail.operators.ranking import top_per_group
+from zonetrail.operators.site_grid import SHORT_LIST, SiteGrid
 from zonetrail.operators.skew import salted_join
 from zonetrail.sources.scratch import materialise
 
@@ -23,19 +20,6 @@ MAX_BROADCAST_SITES = 20_000
 # Sites named in all cells together. An entry takes 64 bytes, so a grid takes at most 64 MB.
 MAX_GRID_ENTRIES = 1_000_000
 
-# The map is cut into blocks of this many degrees. A block that holds a site is cut again, into
-# this many cells along each side. That makes at most 648 * 256 cells.
-_BLOCK_DEGREES = 10
-_CELLS_PER_SIDE = 16
-_BLOCK_ROWS, _BLOCK_COLUMNS = 180 // _BLOCK_DEGREES, 360 // _BLOCK_DEGREES
-
-# A site is tried against this many of the sites nearest to a cell's centre.
-_RIVALS = 6
-
-# Spark interprets lambda functions, so shortlists up to this length, which nearly all are, are
-# spelled out for it to compile.
-_LONGEST_UNROLLED = 8
-
 # In Earth radii, 64 nanometres: more than floating-point error, less than any real difference.
 _TIE_MARGIN = 1e-14
 
@@ -49,7 +33,9 @@ class SiteIndex:
     def __init__(self, sites: DataFrame):
         self._sites = sites.select("id", "lat", "lng")
         self._head = sorted(self._sites.take(MAX_BROADCAST_SITES + 1))
-        self._grids: dict[int, _Grid] = {}
+        if len({site.id for site in self._head}) < len(self._head):
+            raise ValueError("an id occurs twice in the list of sites")
+        self._grids: dict[int, SiteGrid] = {}
         self.fits_broadcast = len(self._head) <= MAX_BROADCAST_SITES
 
     def with_nearest(self, points: DataFrame, name: str, rank: int = 1) -> DataFrame:
@@ -66,7 +52,7 @@ class SiteIndex:
         if not self.fits_broadcast:
             return False
         if rank not in self._grids:
-            self._grids[rank] = _Grid(self._head, rank)
+            self._grids[rank] = SiteGrid(self._head, rank)
         return self._grids[rank].entries <= MAX_GRID_ENTRIES
 
     def _look_up(self, points: DataFrame, rank: int) -> DataFrame:
@@ -106,96 +92,14 @@ class SiteIndex:
 def _chord_lengths() -> Column:
     """Straight-line distances to the shortlisted sites, which order as great-circle ones do.
 
-    A shortlist is in id order, so a margin that grows along it gives a tie to the lowest id.
+    A shortlist is in id order, so a margin that grows along it gives a tie to the lowest id. Spark
+    interprets lambda functions, so short lists, which nearly all are, are spelled out to compile.
     """
 
     def chord(site: str, place: int | str) -> str:
         squares = " + ".join(f"pow({site}.{axis} - _{axis}, 2)" for axis in "xyz")
         return f"sqrt({squares}) + {place} * {_TIE_MARGIN}"
 
-    unrolled = ", ".join(chord(f"get(_sites, {i})", i) for i in range(_LONGEST_UNROLLED))
+    unrolled = ", ".join(chord(f"get(_sites, {i})", i) for i in range(SHORT_LIST))
     looped = f"transform(_sites, (site, place) -> {chord('site', 'place')})"
-    return F.expr(f"if(size(_sites) <= {_LONGEST_UNROLLED}, array({unrolled}), {looped})")
-
-
-class _Grid:
-    """The cells of the map, each with the sites that may be among the ``rank`` nearest in it."""
-
-    def __init__(self, sites: list[tuple[int, float, float]], rank: int):
-        ids, lats, lngs = map(np.array, zip(*sites))
-        vectors = _unit_vectors(lats, lngs)
-        rows = np.minimum((lats + 90) // _BLOCK_DEGREES, _BLOCK_ROWS - 1)
-        columns = np.minimum((lngs + 180) // _BLOCK_DEGREES, _BLOCK_COLUMNS - 1)
-        self._split_blocks = np.unique(rows * _BLOCK_COLUMNS + columns).astype(np.int64)
-
-        cells, lengths, members = _shortlists(vectors, self._split_blocks, rank)
-        names = ["id", "lat", "lng", "x", "y", "z"]
-        fields = pa.StructArray.from_arrays([ids, lats, lngs, *vectors.T], names)
-        offsets = np.cumsum([0, *lengths], dtype=np.int32)
-        shortlists = pa.ListArray.from_arrays(offsets, fields.take(members))
-        self.table = pa.table({"_cell": cells, "_sites": shortlists})
-        self.entries = len(members)
-
-    def cell_of_point(self) -> Column:
-        """Number of the cell at ``lat``, ``lon``. A whole block has that of its first cell."""
-        side = _CELLS_PER_SIDE
-        last_row, last_column = _BLOCK_ROWS * side - 1, _BLOCK_COLUMNS * side - 1
-        row = f"least(floor((lat + 90) * {side} / {_BLOCK_DEGREES}), {last_row})"
-        column = f"least(floor((lon + 180) * {side} / {_BLOCK_DEGREES}), {last_column})"
-        block = f"({row} div {side} * {_BLOCK_COLUMNS} + {column} div {side})"
-        is_split = f"{block} IN ({', '.join(map(str, self._split_blocks))})"
-        inside = f"{row} % {side} * {side} + {column} % {side}"
-        return F.expr(f"{block} * {side**2} + if({is_split}, {inside}, 0)")
-
-
-def _shortlists(
-    sites: np.ndarray, split_blocks: np.ndarray, rank: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Cell numbers, the length of each cell's shortlist, and all shortlists end to end."""
-    side = _CELLS_PER_SIDE
-    blocks = np.arange(_BLOCK_ROWS * _BLOCK_COLUMNS)
-    south = blocks // _BLOCK_COLUMNS * _BLOCK_DEGREES - 90.0
-    west = blocks % _BLOCK_COLUMNS * _BLOCK_DEGREES - 180.0
-    in_block = _contenders(south, west, _BLOCK_DEGREES, sites, rank)
-
-    whole = np.setdiff1d(blocks, split_blocks)
-    cells, lengths = [whole * side**2], [in_block[whole].sum(axis=1)]
-    members = [np.nonzero(in_block[whole])[1]]
-    inside, size = np.arange(side**2), _BLOCK_DEGREES / side
-    for block in split_blocks:
-        candidates = np.flatnonzero(in_block[block])
-        corners = south[block] + inside // side * size, west[block] + inside % side * size
-        in_cell = _contenders(*corners, size, sites[candidates], rank)
-        cells.append(block * side**2 + inside)
-        lengths.append(in_cell.sum(axis=1))
-        members.append(candidates[np.nonzero(in_cell)[1]])
-    return np.concatenate(cells), np.concatenate(lengths), np.concatenate(members)
-
-
-def _contenders(
-    south: np.ndarray, west: np.ndarray, size: float, sites: np.ndarray, rank: int
-) -> np.ndarray:
-    """For each square cell and site, whether the site may be among the ``rank`` nearest there.
-
-    A site is ruled out if ``rank`` rivals each beat it in the whole cell, that is, if the plane
-    halfway between the two passes the cell by.
-    """
-    centres = _unit_vectors(south + size / 2, west + size / 2)
-    cell_radius = math.radians(size) / math.sqrt(2)
-    closeness = _dot_products(centres, sites)
-    defeats = np.zeros(closeness.shape, dtype=np.int8)
-    for rival in np.argsort(-closeness, axis=1)[:, :_RIVALS].T:
-        lead = closeness[np.arange(len(centres)), rival][:, None] - closeness
-        apart = np.sqrt(np.maximum(2 - 2 * _dot_products(sites[rival], sites), 0))
-        # The constant covers floating-point error between sites that almost coincide.
-        defeats += lead > cell_radius * (apart + 1e-7)
-    return defeats < rank
-
-
-def _dot_products(vectors: np.ndarray, others: np.ndarray) -> np.ndarray:
-    return np.einsum("ik,jk->ij", vectors, others)
-
-
-def _unit_vectors(lats: np.ndarray, lons: np.ndarray) -> np.ndarray:
-    phi, lam = np.radians(lats), np.radians(lons)
-    return np.column_stack([np.cos(phi) * np.cos(lam), np.cos(phi) * np.sin(lam), np.sin(phi)])
+    return F.expr(f"if(size(_sites) <= {SHORT_LIST}, array({unrolled}), {looped})")
