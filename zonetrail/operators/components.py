@@ -72,11 +72,11 @@ def _lowest_in_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         hashes = np.concatenate([edges["src_hash"], edges["dst_hash"]])[first]
         by_hash = np.argsort(hashes)
         places = np.argsort(by_hash)
-        lowest = by_hash[_lowest_connected(places[ends].reshape(2, -1), len(ids))[places]]
+        lowest = by_hash[lowest_connected(places[ends].reshape(2, -1), len(ids))[places]]
         yield pa.record_batch({"id": ids, "into": ids[lowest], "hash": hashes[lowest]})
 
 
-def _lowest_connected(ends: np.ndarray, vertices: int) -> np.ndarray:
+def lowest_connected(ends: np.ndarray, vertices: int) -> np.ndarray:
     """The lowest vertex connected with each of those numbered from 0, given two rows of ends."""
     parent = np.arange(vertices)
     while not np.array_equal(*(roots := parent[ends])):

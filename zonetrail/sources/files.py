@@ -25,6 +25,11 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._hadoop_path)
 
+    def make_folder(self) -> str:
+        """Create this folder if need be, and return its full URI."""
+        self._fs.mkdirs(self._hadoop_path)
+        return self._fs.makeQualified(self._hadoop_path).toUri().toASCIIString()
+
     def glob(self, pattern: str) -> list[str]:
         """The paths below this folder that match a pattern, relative to it."""
         depth = pattern.count("/") + 1
