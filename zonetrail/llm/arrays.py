@@ -1,9 +1,6 @@
-"""NumPy and Arrow steps that tasks use to work on many rows at once."""
-
-from collections.abc import Iterator, Sequence
+"""NumPy steps that tasks use to work on many rows at once."""
 
 import numpy as np
-import pyarrow as pa
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -43,15 +40,3 @@ def distinct(values: np.ndarray) -> np.ndarray:
     """The distinct values in order. For integers, sorting is far quicker than ``np.unique``."""
     values = np.sort(values)
     return values[opens_run(values)]
-
-
-def whole_groups(batches: Iterator[pa.RecordBatch], key: Sequence[str]) -> Iterator[pa.RecordBatch]:
-    """Recut batches that are sorted by a numeric ``key`` so that no group is divided."""
-    unfinished: list[pa.RecordBatch] = []
-    for batch in filter(len, batches):
-        rows = pa.concat_batches([*unfinished, batch])
-        last = np.flatnonzero(opens_run(*(rows[name].to_numpy() for name in key)))[-1]
-        if last:
-            yield rows[:last]
-        unfinished = [rows[last:]]
-    yield from unfinished

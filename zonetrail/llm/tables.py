@@ -1,10 +1,15 @@
 """What the operators share in taking their input tables."""
 
+from collections.abc import Callable, Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from zonetrail.llm.arrays import opens_run
 from zonetrail.operators.ranking import top_per_group
-from zonetrail.operators.skew import salted_join
+from zonetrail.operators.skew import salted_join, task_count
 from zonetrail.sources.scratch import materialise
 
 
@@ -64,3 +69,29 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> Da
     )
     sample = materialise(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"))
     return one_row_per_id(sample, "doc_id", "text")
+
+
+def map_groups(
+    rows: DataFrame,
+    key: Sequence[str],
+    function: Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]],
+    schema: str,
+) -> DataFrame:
+    """Apply ``function`` to batches of whole groups of bounded size, sorted by a numeric ``key``.
+
+    Unlike ``applyInArrow``, this hands over many small groups in one call.
+    """
+
+    def on_whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unfinished: list[pa.RecordBatch] = []
+        for batch in filter(len, batches):
+            batch = pa.concat_batches([*unfinished, batch])
+            last = np.flatnonzero(opens_run(*(batch[name].to_numpy() for name in key)))[-1]
+            if last:
+                yield from function(batch[:last])
+            unfinished = [batch[last:]]
+        for batch in unfinished:
+            yield from function(batch)
+
+    grouped = rows.repartition(task_count(rows), *key).sortWithinPartitions(*key)
+    return grouped.mapInArrow(on_whole_groups, schema)

@@ -45,6 +45,12 @@ def text_udf(
     return F.arrow_udf(on_texts, returns).asNondeterministic()
 
 
+def lists_of_structs(row: np.ndarray, rows: int, fields: dict[str, np.ndarray]) -> pa.ListArray:
+    """For each of so many ``rows``, a list of its findings, which come in order of ``row``."""
+    offsets = np.searchsorted(row, np.arange(rows + 1)).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, pa.record_batch(fields).to_struct_array())
+
+
 class Words:
     """The words of some UTF-8 texts: runs of anything but ASCII white space.
 
