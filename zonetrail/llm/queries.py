@@ -1,11 +1,30 @@
 """The operators applied, with their usual settings, to the standard tables of a data folder."""
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from zonetrail.llm.bpe import Vocabulary, decode_ids, encode_texts
+from zonetrail.llm.decontamination import find_leaks
 from zonetrail.llm.line_dedup import remove_repeated_lines
+from zonetrail.llm.near_dedup import near_duplicate_classes
 from zonetrail.llm.quality import fit_quality_model, score_quality
 from zonetrail.llm.tables import held_out, read_table, training_labels
+from zonetrail.llm.top_k import quantised, top_inner_products
+from zonetrail.llm.url_filter import ALLOW, BLOCK, judge_urls, rule_table
+from zonetrail.llm.warc import archived_pages, page_chunks, read_archives, write_archives
+from zonetrail.sources.scratch import scratch_folder
+
+URL_RULES = (
+    (ALLOW, "com", "/"),
+    (BLOCK, "example.com", "/en/"),
+    (ALLOW, "www.example.com", "/en/"),
+    (BLOCK, "net", "/es/"),
+    (BLOCK, "net", "/fr/"),
+)
+VOCABULARY_FILE = "word_bpe_49k.json"
+QUERY_VECTOR_EVERY = 100
 
 
 def query_quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -21,9 +40,53 @@ def query_line_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     return remove_repeated_lines(_texts(spark, sf_dir)).withColumn("removed_lines", lines)
 
 
+def query_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's class of near duplicates, and whether it is the one that is kept."""
+    return near_duplicate_classes(_texts(spark, sf_dir))
+
+
+def query_url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether each page is allowed or blocked, by its own rule or by that of an alias."""
+    return judge_urls(read_table(spark, sf_dir, "pages"), rule_table(spark, URL_RULES))
+
+
+def query_archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write all pages to web archives, and list the records that are read back from them."""
+    folder = scratch_folder(spark, "archives")
+    write_archives(page_chunks(read_table(spark, sf_dir, "pages")), folder)
+    return archived_pages(read_archives(spark, folder))
+
+
+def query_benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The documents that contain a passage of a benchmark item, with the item and the place."""
+    return find_leaks(_texts(spark, sf_dir), read_table(spark, sf_dir, "benchmark"))
+
+
+def query_token_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's number of tokens, with digests of their ids and of the decoded text."""
+    vocabulary = standard_vocabulary()
+    return decode_ids(encode_texts(_texts(spark, sf_dir), vocabulary), vocabulary).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def query_top_inner_products(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every hundredth embedding, the ten others with the highest inner product."""
+    vectors = quantised(read_table(spark, sf_dir, "embeddings"))
+    return top_inner_products(vectors.where(F.col("vec_id") % QUERY_VECTOR_EVERY == 0), vectors)
+
+
+def standard_vocabulary(folder: str | None = None) -> Vocabulary:
+    """The usual vocabulary, from a folder that defaults to the variable ``TOKENIZER_DIR``."""
+    return Vocabulary(os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
+
+
 def _texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_table(spark, sf_dir, "documents").select("doc_id", "text")
 
 
-def _predictions(scored: DataFrame) -> DataFrame:
-    return scored.select("doc_id", held_out().alias("held_out"), "score", "predicted")
+def _predictions(scored: DataFrame, *more: str) -> DataFrame:
+    return scored.select("doc_id", held_out().alias("held_out"), "score", "predicted", *more)
