@@ -15,6 +15,7 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from zonetrail.llm.arrays import runs
 from zonetrail.llm.texts import text_udf
@@ -85,6 +86,7 @@ class Vocabulary:
         ids, suffix = model["vocab"], model["end_of_word_suffix"] or ""
         self._normalisers = [_normaliser(step) for step in _steps(file["normalizer"])]
         self._pattern = regex.compile(_word_pattern(_steps(file["pre_tokenizer"])))
+        self._recent_words = _word_finder_of_library(path)
         self._inner = [ids[character] for character in _SPELLING]
         self._final = [ids[character + suffix] for character in _SPELLING]
         pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
@@ -142,6 +144,8 @@ class Vocabulary:
 
     def _words(self, chunk: bytes) -> list[str]:
         text = chunk.decode(errors="replace")
+        if not text.isascii() and "Cn" in map(unicodedata.ucd_3_2_0.category, text):
+            return self._recent_words(text)
         for normalise in self._normalisers:
             text = normalise(text)
         return self._pattern.findall(text)
@@ -193,6 +197,22 @@ class _Cache(dict):
         return value
 
 
+def _word_finder_of_library(path: str) -> Callable[[str], list[str]]:
+    """Finds words with the Unicode tables of the tokenizers library.
+
+    Tables of different ages disagree on characters added since Unicode 3.2, and a model expects
+    the words that it was trained on.
+    """
+    tokenizer = Tokenizer.from_file(path)
+    normaliser, splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
+
+    def words(text: str) -> list[str]:
+        text = normaliser.normalize_str(text) if normaliser else text
+        return [text[start:end] for _, (start, end) in splitter.pre_tokenize_str(text)]
+
+    return words
+
+
 def _steps(step: dict | None) -> list[dict]:
     if step is None or step["type"] != "Sequence":
         return [step] if step else []
