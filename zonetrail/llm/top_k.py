@@ -71,7 +71,7 @@ def threshold_search(
     Every dimension has a sorted list, which a query reads from the end that its sign favours. Each
     vector met is scored in full. No other can beat the threshold, the score of the values last
     read, so a query stops once its ``k``-th best is above that (Fagin, Lotem and Naor, "Optimal
-    aggregation algorithms for middleware", 2003). The queries read together, twice as deep each
+    aggregation algorithms for middleware", 2003). The queries read together, a quarter deeper each
     time, and share the vectors that they meet.
     """
     count = len(vectors)
@@ -82,7 +82,7 @@ def threshold_search(
     merits = np.full((len(queries), min(k, count)), -math.inf, dtype=vectors.dtype)
     unseen, active, depth = np.ones(count, dtype=bool), np.arange(len(queries)), 0
     while len(active) and unseen.any():
-        read, depth = depth, min(2 * depth + 1, count)
+        read, depth = depth, min(depth + depth // 4 + 1, count)
         asked = queries[active]
         highest = lists[::-1][read:depth, (asked > 0).any(axis=0)]
         lowest = lists[read:depth, (asked < 0).any(axis=0)]
