@@ -2,16 +2,19 @@
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonetrail.llm.bpe import Vocabulary, decode_ids, encode_texts
 from zonetrail.llm.decontamination import find_leaks
 from zonetrail.llm.line_dedup import remove_repeated_lines
 from zonetrail.llm.near_dedup import near_duplicate_classes
+from zonetrail.llm.pii import find_personal_data, fit_pii_tagger
+from zonetrail.llm.pii_patterns import KINDS
 from zonetrail.llm.quality import fit_quality_model, score_quality
 from zonetrail.llm.tables import held_out, read_table, training_labels
 from zonetrail.llm.top_k import quantised, top_inner_products
+from zonetrail.llm.toxicity import fit_toxicity_model, score_toxicity
 from zonetrail.llm.url_filter import ALLOW, BLOCK, judge_urls, rule_table
 from zonetrail.llm.warc import archived_pages, page_chunks, read_archives, write_archives
 from zonetrail.sources.scratch import scratch_folder
@@ -62,6 +65,13 @@ def query_benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     return find_leaks(_texts(spark, sf_dir), read_table(spark, sf_dir, "benchmark"))
 
 
+def query_toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's toxicity score, from a lexicon that has not seen the held-out labels."""
+    docs = _texts(spark, sf_dir)
+    model = fit_toxicity_model(docs, training_labels(spark, sf_dir, "toxic"))
+    return _predictions(score_toxicity(docs, model))
+
+
 def query_token_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of their ids and of the decoded text."""
     vocabulary = standard_vocabulary()
@@ -79,6 +89,27 @@ def query_top_inner_products(spark: SparkSession, sf_dir: str) -> DataFrame:
     return top_inner_products(vectors.where(F.col("vec_id") % QUERY_VECTOR_EVERY == 0), vectors)
 
 
+def query_personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's spans of personal data, with counts and a digest of those from patterns."""
+    docs = _texts(spark, sf_dir)
+    found = find_personal_data(docs, fit_pii_tagger(find_personal_data(docs)))
+    exact = F.filter("spans", lambda span: ~span["learned"])
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(exact, lambda span: span["kind"] == kind)).cast("long")
+
+    def listed(spans: Column) -> Column:
+        places = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(places, ",")
+
+    return found.select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in KINDS),
+        F.sha2(listed(exact), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def standard_vocabulary(folder: str | None = None) -> Vocabulary:
     """The usual vocabulary, from a folder that defaults to the variable ``TOKENIZER_DIR``."""
     return Vocabulary(os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
@@ -88,5 +119,5 @@ def _texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_table(spark, sf_dir, "documents").select("doc_id", "text")
 
 
-def _predictions(scored: DataFrame, *more: str) -> DataFrame:
-    return scored.select("doc_id", held_out().alias("held_out"), "score", "predicted", *more)
+def _predictions(scored: DataFrame) -> DataFrame:
+    return scored.select("doc_id", held_out().alias("held_out"), "score", "predicted")
