@@ -45,7 +45,7 @@ def remove_repeated_lines(docs: DataFrame, min_chars: int = 40, min_lines: int =
                 columns = [pa.array(kept, texts.type), pa.array(gone, _RUNS)]
                 yield pa.StructArray.from_arrays(columns, ["text", "removed_runs"])
 
-    cutting = F.arrow_udf(cut, _CUT)
+    cutting = F.arrow_udf(cut, _CUT).asNondeterministic()
     return (
         docs.select("doc_id", F.struct("*").alias("doc"))
         .join(repeats, "doc_id", "left")
