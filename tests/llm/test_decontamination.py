@@ -61,7 +61,7 @@ def test_filter_and_bands_miss_nothing(monkeypatch, seed, letters):
 def test_query_finds_the_copied_items_and_little_else(spark, medium_dir):
     items, docs = stored_rows(medium_dir, "benchmark"), stored_rows(medium_dir, "documents")
     copied = {(d["doc_id"], i["item_id"]) for d in docs for i in items if i["text"] in d["text"]}
-    found = {(row.doc_id, row.item_id) for row in query_benchmark_leaks(spark, medium_dir).collect()}
+    found = set(query_benchmark_leaks(spark, medium_dir).select("doc_id", "item_id").collect())
     assert copied and copied <= found and len(found) < 1.2 * len(copied)
 
 

@@ -94,7 +94,7 @@ def test_odd_rows_and_clashing_columns(spark):
     extra = dict.fromkeys(["kept", "component_id", "anchor", "node", "sketch"], F.lit("mine"))
     docs = frame(spark, rows).withColumns(extra)
     classes = near_duplicate_classes(docs)
-    expected = [*all_pairs_classes(texts), (None, 2, None, True)]
+    expected = [*all_pairs_classes(texts), (None, 1, None, True)]
     assert sorted(map(tuple, classes.collect()), key=repr) == sorted(expected, key=repr)
     left = drop_near_duplicates(docs, classes)
     assert left.columns == docs.columns

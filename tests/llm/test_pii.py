@@ -112,7 +112,10 @@ def test_a_new_kind_is_learned_from_labelled_snippets():
 def test_other_spellings_are_added_and_odd_rows_are_kept(spark, tagger):
     cases = [
         ("write to jo [at] example [dot] org please", [("jo [at] example [dot] org", True)]),
-        ("😀 call 415-555-0199 or jo@example.org", [("415-555-0199", True), ("jo@example.org", False)]),
+        (
+            "😀 call 415-555-0199 or jo@example.org",
+            [("415-555-0199", True), ("jo@example.org", False)],
+        ),
         ("the host 10[.]2[.]33[.]4 is down", [("10[.]2[.]33[.]4", True)]),
         ("on 2024-03-05 at 10:30, version 3.11.2 cost $19.99 for 1,250,000 people", []),
         ("order 4111111111111112 is no card", []),
@@ -121,7 +124,8 @@ def test_other_spellings_are_added_and_odd_rows_are_kept(spark, tagger):
     ]
     docs = frame(spark, [(None, text) for text, _ in cases]).withColumn("spans", F.lit("old"))
     rows = find_personal_data(docs, tagger).collect()
-    assert [(r.text, [(r.text[s.start : s.end], s.learned) for s in r.spans]) for r in rows] == cases
+    found = [(r.text, [(r.text[s.start : s.end], s.learned) for s in r.spans]) for r in rows]
+    assert found == cases
 
 
 def test_query_counts_and_digests_the_pattern_spans(spark, small_dir, tagger, monkeypatch):

@@ -51,7 +51,8 @@ def test_odd_vectors_in_many_blocks(spark, monkeypatch):
 
     whole, expected = [[math.floor(1024 * x) for x in vector] for vector in usable], []
     for asked, query in enumerate(whole):
-        scores = [(n, sum(map(math.prod, zip(query, v)))) for n, v in enumerate(whole) if n != asked]
+        scores = [(n, sum(map(math.prod, zip(query, other)))) for n, other in enumerate(whole)]
+        del scores[asked]
         best = sorted(scores, key=lambda pair: -pair[1])[:4]
         expected += [(asked, rank, *pair) for rank, pair in enumerate(best, start=1)]
     assert_same_rows(top_inner_products(vectors, vectors, k=4), expected)

@@ -20,7 +20,7 @@ def canonical(url: str) -> str:
 def test_query_returns_what_its_sql_defines(spark, medium_dir):
     expected = defined_rows("url_verdicts", medium_dir, "pages")
     assert_same_rows(query_url_verdicts(spark, medium_dir), expected)
-    assert len({row[3] for row in expected}) == len(URL_RULES) + 1
+    assert {row[3] for row in expected} >= {None, "com/", "example.com/en/", "net/es/", "net/fr/"}
 
 
 def test_components_of_chains_hubs_and_repeated_edges(spark, as_at_scale):

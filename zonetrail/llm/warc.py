@@ -7,6 +7,7 @@ are written from them and read into them, so an archive can also be filtered and
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
 from itertools import chain
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -134,7 +135,7 @@ def read_archives(spark: SparkSession, folder: str, chunk_bytes: int = CHUNK_BYT
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for uri in batch["path"].to_pylist():
-                store, path = FileSystem.from_uri(uri)
+                store, path = FileSystem.from_uri(quote(uri, safe=":/@"))
                 with store.open_input_stream(path, None) as file:
                     for chunks in _in_batches(read_chunks(file, chunk_bytes)):
                         yield pa.record_batch([*zip(*chunks), [uri] * len(chunks)], schema=schema)
