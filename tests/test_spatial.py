@@ -6,7 +6,7 @@ import pytest
 from tests.comparing import assert_same_rows
 from tests.globe import distances, numbered, scatter
 from zonetrail.operators import nearest
-from zonetrail.operators.geomedian import geometric_medians
+from zonetrail.operators.geomedian import geometric_medians, spherical_medians
 from zonetrail.operators.nearest import SiteIndex
 from zonetrail.operators.neighbours import nearest_neighbours
 from zonetrail.operators.proximity import within_distance
@@ -40,11 +40,15 @@ def test_nearest_sites(spark, monkeypatch, rank, exceeded_limit):
     )
 
 
-def test_equally_near_sites_go_to_the_lowest_id(spark):
+@pytest.mark.parametrize("broadcast_sites", [nearest.MAX_BROADCAST_SITES, 1])
+def test_equally_near_sites_go_to_the_lowest_id(spark, monkeypatch, broadcast_sites):
+    monkeypatch.setattr(nearest, "MAX_BROADCAST_SITES", broadcast_sites)
     sites = [(9, 10.0, 20.0), (4, 10.0, 22.0), (8, -40.0, 5.0), (-2, -40.0, 5.0)]
-    points = spark.createDataFrame([(0, 10.0, 21.0), (1, -41.0, 5.0), (2, -40.0, 5.0)], POINTS)
-    found = SiteIndex(spark.createDataFrame(sites, SITES)).with_nearest(points, "site")
-    assert_same_rows(found.select("id", "site.id"), [(0, 4), (1, -2), (2, -2)])
+    sites += [(1, -30.0, 150.3), (2, -30.0, 150.1)]
+    points = numbered([(10.0, 21.0), (-41.0, 5.0), (-40.0, 5.0), (-30.0, 150.2)])
+    index = SiteIndex(spark.createDataFrame(sites, SITES))
+    found = index.with_nearest(spark.createDataFrame(points, POINTS), "site")
+    assert_same_rows(found.select("id", "site.id"), [(0, 4), (1, -2), (2, -2), (3, 1)])
 
 
 def test_a_lone_site_has_no_runner_up(spark):
@@ -104,3 +108,16 @@ def test_geometric_medians_come_within_a_percent_of_the_best(spark, as_at_scale)
         assert median.points == len(points)
         assert median.mean_km == pytest.approx(measured, rel=1e-6, abs=1e-6)
         assert median.mean_km <= least_mean_km(points) * 1.01 + 0.01
+
+
+def test_the_descent_goes_on_until_its_floor_proves_it_close():
+    rng = np.random.default_rng(0)
+    sizes = rng.integers(1, 9, 3000)
+    points = rng.normal(size=(3, sizes.sum())) * 10.0 ** rng.uniform(-7, 0.5, (3, sizes.sum()))
+    points[0] += 1
+    points /= np.linalg.norm(points, axis=0)
+    weights, starts = rng.choice([1, 1, 2, 499, 500], sizes.sum()), np.cumsum(sizes) - sizes
+    centres, floors = spherical_medians(points, weights, sizes)
+    angles = 2 * np.arcsin(np.linalg.norm(points - centres.repeat(sizes, axis=1), axis=0) / 2)
+    costs = np.add.reduceat(weights * angles, starts) / np.add.reduceat(weights, starts)
+    assert np.all(floors <= costs + 1e-12) and np.all(costs <= floors * 1.003 + 2e-7)

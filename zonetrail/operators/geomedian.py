@@ -16,22 +16,20 @@ from zonetrail.sources.scratch import materialise, materialise_and_measure
 # The solver travels with its tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# A group with more points than this is summarised by cells before it is solved.
-MAX_PLAIN_POINTS = 2_000
-
 _FIRST_CELL_SHARE = 1 / 16
 _SMALLEST_CELL = 1e-9
 _ACCEPTED_EXCESS, _ACCEPTED_EXCESS_KM = 0.005, 0.005
 
 _AXES = ("x", "y", "z")
-_DESCENT_STEPS = 24
-_RESTARTS = 16
+# The descent stops within this share of the best mean angle, plus this angle of about a metre.
+_SOLVED_EXCESS, _SOLVED_ANGLE = 0.002, 1.6e-7
+_RESTART_SPACING = np.radians(20)
 
 
 def geometric_medians(points: DataFrame, key: str) -> DataFrame:
     """Per ``key``: ``points``, ``centre_lat``, ``centre_lng`` and the exact ``mean_km`` to it.
 
-    A large group is reduced to the weighted centroids of cells that grow with their distance from
+    Every group is reduced to the weighted centroids of cells that grow with their distance from
     a first guess, which bounds their number. The best mean distance to the centroids is a lower
     bound for that to the points. A centre is accepted once it is within half a percent of that
     bound; otherwise its group is summarised again, around it and more finely.
@@ -39,15 +37,14 @@ def geometric_medians(points: DataFrame, key: str) -> DataFrame:
     points = materialise(points.select(key, "lat", "lon"))
     vectors = points.withColumns(unit_vector("lat", "lon"))
     mean_lat, mean_lng = direction_of(*(F.sum(axis) for axis in _AXES))
-    guesses = vectors.groupBy(key).agg(
-        F.count("*").alias("points"), mean_lat.alias("centre_lat"), mean_lng.alias("centre_lng")
-    )
+    guesses = vectors.groupBy(key).agg(mean_lat.alias("centre_lat"), mean_lng.alias("centre_lng"))
     from_centre = haversine_km("lat", "lon", "centre_lat", "centre_lng")
-    is_large = F.col("points") > MAX_PLAIN_POINTS
     is_close = F.col("mean_km") <= F.col("bound_km") * (1 + _ACCEPTED_EXCESS) + _ACCEPTED_EXCESS_KM
     accepted, cell_share, unsettled = [], _FIRST_CELL_SHARE, True
     while unsettled:
-        wanted = F.when(is_large, from_centre / EARTH_RADIUS_KM * cell_share)
+        if cell_share < _SMALLEST_CELL:
+            raise ArithmeticError(f"the medians of {unsettled} groups do not converge")
+        wanted = from_centre / EARTH_RADIUS_KM * cell_share
         size = F.pow(2, F.floor(F.log2(F.greatest(wanted, F.lit(_SMALLEST_CELL)))))
         cells = (
             salted_join(vectors, guesses, [key])
@@ -93,56 +90,82 @@ def _solve_batch(groups: pa.Array) -> pa.Array:
 def spherical_medians(
     points: np.ndarray, weights: np.ndarray, sizes: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Medians and mean angles of consecutive groups of weighted unit vectors, one per column."""
+    """Medians of consecutive groups of weighted unit vectors, and floors under their cost."""
     starts = np.cumsum(sizes) - sizes
     # The first point breaks the tie where the vectors cancel out.
     means = _unit(np.add.reduceat(points * weights, starts, axis=1) + 1e-9 * points[:, starts])
-    centres, costs = _descend(points, weights, sizes, means)
+    centres, floors = _descend(points, weights, sizes, means)
 
-    # Within 45 degrees there is one minimum. A wider group is tried from its far points too.
+    # Within 45 degrees there is one minimum. A wider group is tried from all its regions too.
     closeness = (points * centres.repeat(sizes, axis=1)).sum(axis=0)
     for group in np.flatnonzero(np.minimum.reduceat(closeness, starts) < np.sqrt(0.5)):
         own = slice(starts[group], starts[group] + sizes[group])
         origins, covered = [], closeness[own]
-        for _ in range(min(_RESTARTS, sizes[group])):
+        while covered.min() < np.cos(_RESTART_SPACING):
             origins.append(points[:, own][:, covered.argmin()])
             covered = np.maximum(covered, origins[-1] @ points[:, own])
         tries = len(origins)
         copies = np.tile(points[:, own], tries), np.tile(weights[own], tries)
-        found, found_costs = _descend(*copies, np.full(tries, sizes[group]), np.stack(origins, 1))
-        if found_costs.min() < costs[group]:
-            centres[:, group], costs[group] = found[:, found_costs.argmin()], found_costs.min()
-    return centres, costs / np.add.reduceat(weights, starts)
+        found, lower = _descend(*copies, np.full(tries, sizes[group]), np.stack(origins, 1))
+        if lower.min() < floors[group]:
+            centres[:, group], floors[group] = found[:, lower.argmin()], lower.min()
+    return centres, floors
 
 
 def _descend(
     points: np.ndarray, weights: np.ndarray, sizes: np.ndarray, centres: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Weiszfeld's method. After each step a longer one is tried, to get along flat valleys."""
-    starts = np.cumsum(sizes) - sizes
+    """Weiszfeld's method, until each group is provably near its minimum or can gain no more.
+
+    After each step a longer one is tried, to get along flat valleys.
+    """
+    found, floors = np.empty_like(centres), np.empty(len(sizes))
+    groups, stride = np.arange(len(sizes)), np.full(len(sizes), 2.0)
+    cost, _, step = _survey(points, weights, sizes, centres)
+    while len(groups):
+        before, centres = cost, _unit(centres + step)
+        cost, excess, step = _survey(points, weights, sizes, centres)
+        found[:, groups], floors[groups] = centres, cost - excess
+        going = excess > _SOLVED_EXCESS * cost + _SOLVED_ANGLE
 
-    def cost_and_step(at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        origin = at.repeat(sizes, axis=1)
-        cosine = (points * origin).sum(axis=0)
-        towards = points - cosine * origin
-        sine = np.linalg.norm(towards, axis=0)
-        angle = np.arctan2(sine, cosine)
-        pull = np.add.reduceat(towards * (weights / np.maximum(sine, 1e-8)), starts, axis=1)
-        stiffness = np.add.reduceat(weights / np.maximum(angle, 1e-8), starts)
-        return np.add.reduceat(weights * angle, starts), pull / stiffness
-
-    stride = np.full(len(sizes), 2.0)
-    cost, step = cost_and_step(centres)
-    for _ in range(_DESCENT_STEPS):
-        centres = _unit(centres + step)
-        cost, step = cost_and_step(centres)
         ahead = _unit(centres + stride * step)
-        ahead_cost, ahead_step = cost_and_step(ahead)
+        ahead_cost, _, ahead_step = _survey(points, weights, sizes, ahead)
         better = ahead_cost < cost
         centres, step = np.where(better, ahead, centres), np.where(better, ahead_step, step)
         cost = np.minimum(cost, ahead_cost)
         stride = np.where(better, stride * 3, np.maximum(stride / 3, 2))
-    return centres, cost
+
+        going &= cost < before
+        points, weights = (values[..., going.repeat(sizes)] for values in (points, weights))
+        groups, sizes, centres, cost, step, stride = (
+            values[..., going] for values in (groups, sizes, centres, cost, step, stride)
+        )
+    return found, floors
+
+
+def _survey(
+    points: np.ndarray, weights: np.ndarray, sizes: np.ndarray, centres: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each centre's mean angle to its points, how far at most that is from the least, and a step.
+
+    The cost is convex and the median is within twice the mean angle, so the slope bounds what is
+    left to gain. Points very near the centre are taken to lie on it, where they resist any move.
+    """
+    starts = np.cumsum(sizes) - sizes
+
+    def mean(values: np.ndarray) -> np.ndarray:
+        return np.add.reduceat(weights * values, starts, axis=-1) / np.add.reduceat(weights, starts)
+
+    origin = centres.repeat(sizes, axis=1)
+    cosine = (points * origin).sum(axis=0)
+    towards = points - cosine * origin
+    sine = np.linalg.norm(towards, axis=0)
+    angle, direction = np.arctan2(sine, cosine), towards / np.maximum(sine, 1e-8)
+    cost = mean(angle)
+    near = angle <= (_SOLVED_EXCESS * cost + _SOLVED_ANGLE).repeat(sizes) / 4
+    slope = np.maximum(np.linalg.norm(mean(direction * ~near), axis=0) - mean(near), 0)
+    step = mean(direction) / mean(1 / np.maximum(angle, 1e-8))
+    return cost, 2 * (slope * cost + mean(angle * near)), step
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:

@@ -3,10 +3,12 @@
 A short list of sites becomes a broadcast map grid in which each cell names the few sites that
 can be nearest to any point in it. Points then need no shuffle and only a few comparisons each.
 Where the list or its grid is too large to broadcast, distance joins with a growing radius take
-over. Both ways give what measuring every site would give, ties going to the lowest id.
+over. Both ways compare sites by the same rule, and give what measuring every site would give.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonetrail.functions.geo import ANTIPODE_KM, haversine_km, unit_vector
@@ -57,16 +59,17 @@ class SiteIndex:
 
     def _look_up(self, points: DataFrame, rank: int) -> DataFrame:
         grid = self._grids[rank]
-        chosen = "array_min(_chords)" if rank == 1 else f"array_sort(_chords)[{rank - 1}]"
+        chosen = "array_min(_orders)" if rank == 1 else f"array_sort(_orders)[{rank - 1}]"
         distance = haversine_km("lat", "lon", "_site.lat", "_site.lng").alias("distance_km")
-        vector = {f"_{axis}": value for axis, value in unit_vector("lat", "lon").items()}
         return (
-            points.withColumns({"_cell": grid.cell_of_point(), **vector})
+            points.withColumns({"_cell": grid.cell_of_point(), **_own_vector()})
             .join(F.broadcast(points.sparkSession.createDataFrame(grid.table)), "_cell", "left")
-            .withColumn("_chords", _chord_lengths())
-            .withColumn("_site", F.expr(f"_sites[int(array_position(_chords, {chosen})) - 1]"))
+            .withColumn("_chords", _for_shortlist("_sites", lambda site, _: _chord(site)))
+            .withColumn("_least", F.array_min("_chords"))
+            .withColumn("_orders", _for_shortlist("_chords", _order))
+            .withColumn("_site", F.expr(f"_sites[int(array_position(_orders, {chosen})) - 1]"))
             .withColumn("_nearest", F.struct(distance, "_site.id"))
-            .drop("_cell", *vector, "_sites", "_chords", "_site")
+            .select(*points.columns, "_nearest")
         )
 
     def _search_outwards(self, points: DataFrame, rank: int) -> DataFrame:
@@ -76,9 +79,11 @@ class SiteIndex:
         settled, radius_km = None, _FIRST_SEARCH_KM
         while True:
             in_reach = within_distance(pending, sites, radius_km)
+            # A site at the very edge may tie with one just beyond it.
+            is_final = F.col("distance_km") < radius_km * (1 - 1e-9)
             found = materialise(
-                top_per_group(in_reach, position, ["distance_km", "id"], rank)
-                .where(F.col("rank") == rank)
+                top_per_group(_with_order(in_reach), position, ["_order", "id"], rank)
+                .where((F.col("rank") == rank) & is_final)
                 .select(*position, F.struct("distance_km", "id").alias("_nearest"))
             )
             settled = found if settled is None else settled.unionByName(found)
@@ -89,17 +94,38 @@ class SiteIndex:
             radius_km *= _SEARCH_GROWTH
 
 
-def _chord_lengths() -> Column:
-    """Straight-line distances to the shortlisted sites, which order as great-circle ones do.
+def _own_vector() -> dict[str, Column]:
+    return {f"_{axis}": value for axis, value in unit_vector("lat", "lon").items()}
 
-    A shortlist is in id order, so a margin that grows along it gives a tie to the lowest id. Spark
-    interprets lambda functions, so short lists, which nearly all are, are spelled out to compile.
-    """
 
-    def chord(site: str, place: int | str) -> str:
-        squares = " + ".join(f"pow({site}.{axis} - _{axis}, 2)" for axis in "xyz")
-        return f"sqrt({squares}) + {place} * {_TIE_MARGIN}"
+def _chord(site: str) -> str:
+    """The straight-line distance to a site, which orders as the great-circle one does."""
+    return "sqrt(" + " + ".join(f"pow({site}.{axis} - _{axis}, 2)" for axis in "xyz") + ")"
+
+
+def _order(chord: str, place: str) -> str:
+    """What sites are compared by. Those tied for nearest come first, by their place in id order."""
+    return f"if({chord} <= _least + {_TIE_MARGIN}, -1d / (1 + {place}), {chord})"
+
 
-    unrolled = ", ".join(chord(f"get(_sites, {i})", i) for i in range(SHORT_LIST))
-    looped = f"transform(_sites, (site, place) -> {chord('site', 'place')})"
-    return F.expr(f"if(size(_sites) <= {SHORT_LIST}, array({unrolled}), {looped})")
+def _with_order(in_reach: DataFrame) -> DataFrame:
+    position = Window.partitionBy("lat", "lon")
+    axes = unit_vector("other_lat", "other_lon")
+    site = F.struct(*(value.alias(axis) for axis, value in axes.items()))
+    return (
+        in_reach.withColumns({"_site": site, **_own_vector()})
+        .select("lat", "lon", "id", "distance_km", F.expr(_chord("_site")).alias("_chord"))
+        .withColumn("_least", F.min("_chord").over(position))
+        .withColumn("_place", F.row_number().over(position.orderBy("id")))
+        .withColumn("_order", F.expr(_order("_chord", "_place")))
+    )
+
+
+def _for_shortlist(array: str, value: Callable[[str, str], str]) -> Column:
+    """A ``value`` of each element and its place.
+
+    Spark interprets lambda functions, so short lists, which nearly all are, are spelled out.
+    """
+    unrolled = ", ".join(value(f"get({array}, {i})", str(i)) for i in range(SHORT_LIST))
+    looped = f"transform({array}, (element, place) -> {value('element', 'place')})"
+    return F.expr(f"if(size({array}) <= {SHORT_LIST}, array({unrolled}), {looped})")
