@@ -10,12 +10,14 @@ import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
-from tests.comparing import defined_rows
+from tests.comparing import database, defined_rows
 from tests.globe import distances
 from tests.logs import ALTON, CARDEN, World, day, message, subscription, write_tables
 from tests.odd_tables import CITIES
 from tests.running import paths_of_large_tables, side_by_side
 from zonetrail.catalogue import named_queries
+from zonetrail.definitions import sql_definition
+from zonetrail.models.channels import channel_recommendations
 from zonetrail.models.embeddings import user_embeddings
 from zonetrail.models.spoofing import location_spoofing_scores
 from zonetrail.plans.inputs import HOLDOUT_START
@@ -53,7 +55,11 @@ def judge_friend_links(rows, data_dir) -> tuple[float, float]:
     wrote = defaultdict(set)
     for sent in defined_rows("direct_messages", data_dir):
         wrote[sent.date >= HOLDOUT_START].add(tuple(sorted((sent.user_id, sent.message_to))))
-    assert all(row.user_left < row.user_right and row[:2] not in wrote[False] for row in rows)
+    with database(data_dir) as connection:
+        log = connection.read_parquet(f"{data_dir}/geo_events.parquet")
+        log.filter(f"date < '{HOLDOUT_START}'").to_view("geo_events", replace=True)
+        suggested = connection.sql(sql_definition("friend_suggestions")).fetchall()
+    assert sorted(row[:2] for row in rows) == sorted(p[:2] for p in suggested if p[0] < p[1])
     assert all(row.connected == (row[:2] in wrote[True]) for row in rows)
     return area_under_roc(rows, "connected"), 0.6
 
@@ -106,6 +112,9 @@ def judge_forecast(rows, data_dir) -> tuple[float, float]:
         if sent.ts
     )
     training = [date(2024, 11, 4) + timedelta(weeks=week) for week in range(21)]
+    zones = pq.read_table(f"{data_dir}/cities.parquet")["id"].to_pylist()
+    ahead = [training[-1] + timedelta(weeks=week) for week in range(1, 5)]
+    assert sorted(row[:2] for row in rows) == [(z, week) for z in sorted(zones) for week in ahead]
     error = error_of_the_mean = 0
     for zone, week, actual, forecast in rows:
         assert actual == counts[zone, week] and 0 <= forecast < math.inf
@@ -215,6 +224,14 @@ def test_later_rows_change_no_prediction(odd_results, results_without_future, na
     assert predictions(results_without_future) == pytest.approx(predictions(odd_results), abs=1e-6)
 
 
+def test_even_a_users_largest_channel_of_five_leads_to_a_suggestion(spark):
+    rows = [subscription(user, channel) for user in (1, 2) for channel in (1, 2, 3, 4)]
+    rows += [subscription(user, channel) for user in range(10, 40) for channel in (5, 6)]
+    rows += [subscription(user, 7) for user in range(100, 150)] + [subscription(1, 5)]
+    best = channel_recommendations(World(spark, rows).events, HOLDOUT_START, count=1)
+    assert dict(best.where("user_id < 3").select("user_id", "channel_id").collect()) == {1: 6, 2: 7}
+
+
 def test_a_teleporting_account_stands_out_from_travellers(spark):
     def near(place, number: int) -> tuple[float, float]:
         return place[0] + 0.001 * (1 + number % 7), place[1]

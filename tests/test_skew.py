@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from tests.comparing import assert_same_rows
 from tests.logs import day
 from tests.running import setting
-from zonetrail.operators import skew
+from zonetrail.operators import sequences, skew
+from zonetrail.operators.pairs import items_of_the_smaller
 from zonetrail.operators.ranking import exact_median
 from zonetrail.operators.sequences import with_previous, with_running_max, with_running_sum
 from zonetrail.operators.skew import salted_join, tiled_join, too_heavy_for_a_window
@@ -90,8 +91,29 @@ def test_windows_in_slices_equal_plain_windows(spark):
         (with_running_sum(events, "sum", F.col("id"), "user", order), F.sum("id")),
         (with_running_max(events, "max", sparse, "user", order), F.max(sparse)),
     ]
-    for sliced, function in cases:
-        assert_same_rows(sliced, events.select("*", function.over(plain)).collect())
+    with setting(spark, "adaptive.coalescePartitions.enabled", False):
+        for sliced, function in cases:
+            assert_same_rows(sliced, events.select("*", function.over(plain)).collect())
+
+
+def test_a_burst_of_one_account_at_one_instant_is_cut_into_slices(spark):
+    user = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id"))
+    events = spark.range(9000).withColumns({"user": user, "ts": F.lit(day(1))})
+    with setting(spark, "adaptive.enabled", False), setting(spark, "shuffle.partitions", 16):
+        slices = sequences._sliced(events, "user", ["ts", "id"]).groupBy("user", "_slice").count()
+        assert slices.agg(F.max("count")).first()[0] < 900
+        burst = with_previous(events, "user", ["ts", "id"], ["id"]).where("user = -1")
+        assert burst.where("previous.id = id - 3").count() == 2999
+        numbered = with_running_sum(events, "n", F.lit(3), "user", ["ts", "id"])
+        assert numbered.where("user = -1 AND n = id + 3").count() == 3000
+
+
+def test_the_items_of_a_well_connected_users_pairs_are_spread(spark, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_SALT", 20_000)
+    pairs = spark.range(1, 61).selectExpr("0L AS user_left", "id AS user_right")
+    holdings = spark.range(61 * 60).selectExpr("id div 60 AS user_id", "id % 60 AS item")
+    share = largest_share_of_a_task(spark, lambda: items_of_the_smaller(pairs, holdings, "item"))
+    assert share < 0.2
 
 
 def test_exact_medians(spark):

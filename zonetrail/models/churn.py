@@ -12,16 +12,17 @@ from zonetrail.sources.scratch import materialise, scratch_folder
 
 # An active user has a row in this many days before a date, and churns with none in as many after.
 CHURN_DAYS = 28
-TRAINING_PERIODS = 3
 
 
-def user_churn_model(events: DataFrame, cutoff: date, model_path: str) -> DataFrame:
+def user_churn_model(
+    events: DataFrame, cutoff: date, model_path: str, training_periods: int = 3
+) -> DataFrame:
     """Score the users who were active just before ``cutoff``, beside whether they ``churned``.
 
-    The model learns from the same question asked one, two and three periods earlier, to which the
-    answers were known by the cutoff.
+    The model learns from the same question asked at each of ``training_periods`` earlier dates, to
+    which the answers were known by the cutoff.
     """
-    asked = [cutoff - timedelta(CHURN_DAYS * back) for back in range(TRAINING_PERIODS + 1)]
+    asked = [cutoff - timedelta(CHURN_DAYS * back) for back in range(training_periods + 1)]
     age = F.datediff("asked_on", "date")
     past, recent = age > 0, age.between(1, CHURN_DAYS)
     idle_days, tenure = F.min(F.when(past, age)), F.max(F.when(past, age))

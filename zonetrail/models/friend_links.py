@@ -14,7 +14,6 @@ from zonetrail.plans.inputs import HOLDOUT_START, Inputs
 from zonetrail.plans.marts.friends import friend_pairs, last_positions
 from zonetrail.sources.scratch import materialise, scratch_folder
 
-OUTCOME_DAYS = 31
 RECENT_DAYS = 28
 
 _USER_TRAITS = ("recent_events", "idle_days", "tenure")
@@ -27,16 +26,17 @@ _FEATURES = (
 
 
 def friend_link_model(
-    events: DataFrame, zones: ZoneMap, cutoff: date, model_path: str
+    events: DataFrame, zones: ZoneMap, cutoff: date, model_path: str, outcome_days: int = 31
 ) -> DataFrame:
     """Score the suggestions as of ``cutoff``, beside whether the two users then ``connected``.
 
-    The model learns from the suggestions of a month earlier and what became of them by the cutoff.
+    The model learns from the suggestions of ``outcome_days`` earlier, and from what became of them
+    by the cutoff.
     """
 
     def train() -> None:
         history = events.where(F.col("date") < cutoff)
-        examples = _suggestions_as_of(history, zones, cutoff - timedelta(OUTCOME_DAYS))
+        examples = _suggestions_as_of(history, zones, cutoff - timedelta(outcome_days))
         train_classifier(examples, _FEATURES, "connected", model_path)
 
     _, current = concurrently(

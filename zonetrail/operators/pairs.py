@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonetrail.operators.skew import salted_join
+from zonetrail.operators.skew import salted_join, tiled_join
 from zonetrail.sources.scratch import materialise
 
 
@@ -23,18 +23,21 @@ def shared_items(pairs: DataFrame, holdings: DataFrame, item: str) -> DataFrame:
     The items of the user who has fewer are looked up among the other's, so a pair with a hub
     costs no more than its smaller side.
     """
-    sizes = holdings.groupBy("user_id").agg(F.count("*").alias("size"))
+    held = holdings.select("user_id", item).toDF("other_user", item)
+    offered = items_of_the_smaller(pairs, holdings, item)
+    return offered.join(held, held.columns, "left_semi").select(*pairs.columns, item)
+
+
+def items_of_the_smaller(pairs: DataFrame, holdings: DataFrame, item: str) -> DataFrame:
+    """Each pair with every ``item`` of its user who has fewer, and with the ``other_user``."""
+    held = materialise(holdings.select("user_id", item))
+    sizes = held.groupBy("user_id").agg(F.count("*").alias("size"))
     by_size = [F.struct(f"{side}.size", f"{side}.user_id") for side in ("left", "right")]
     oriented = materialise(
         with_both_users(pairs, sizes).select(
             *pairs.columns,
-            F.least(*by_size)["user_id"].alias("_fewer"),
-            F.greatest(*by_size)["user_id"].alias("_more"),
+            F.least(*by_size)["user_id"].alias("user_id"),
+            F.greatest(*by_size)["user_id"].alias("other_user"),
         )
     )
-    held = holdings.select("user_id", item)
-    return (
-        salted_join(oriented, held.toDF("_fewer", item), ["_fewer"])
-        .join(held.toDF("_more", item), ["_more", item], "left_semi")
-        .select(*pairs.columns, item)
-    )
+    return tiled_join(oriented, held, ["user_id"]).select(*pairs.columns, "other_user", item)

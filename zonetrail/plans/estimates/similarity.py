@@ -9,9 +9,6 @@ from zonetrail.operators.skew import salted_join, tiled_join
 from zonetrail.plans.inputs import Inputs
 from zonetrail.sources.scratch import materialise
 
-# Channels of about equal size are ordered by this many hash groups, to cut a long list in slices.
-_HASH_GROUPS = 64
-
 
 def similar_subscribers(
     events: DataFrame, min_jaccard: float = 0.5, min_shared: int = 2
@@ -55,13 +52,11 @@ def similar_subscribers(
 
 def _rare_first(members: DataFrame) -> DataFrame:
     """Subscriptions with the ``size`` of the user's set and their ``place`` in it, from 1."""
-    popularity = F.floor(4 * F.log2(F.count("*")))
-    tier = popularity * _HASH_GROUPS + F.pmod(F.hash("channel_id"), _HASH_GROUPS)
-    tiers = members.groupBy("channel_id").agg(tier.alias("tier"))
+    tiers = members.groupBy("channel_id").agg(F.count("*").alias("tier"))
     sizes = members.groupBy("user_id").agg(F.count("*").alias("size"))
     tiered = salted_join(members, tiers, ["channel_id"])
     sized = salted_join(tiered, sizes, ["user_id"], weigh_by=members)
-    return with_running_sum(sized, "place", F.lit(1), "user_id", ["channel_id"], F.col("tier"))
+    return with_running_sum(sized, "place", F.lit(1), "user_id", ["tier", "channel_id"])
 
 
 def _at_least(amount: Column) -> Column:
