@@ -1,13 +1,21 @@
 """Reports at the edges of their rules, on rows whose result is worked out by hand."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from tests.comparing import assert_same_rows
-from tests.logs import ALTON, BEXLEY, CARDEN, World, day, message, reaction
+from tests.logs import ALTON, BEXLEY, CARDEN, NOWHERE, World, day, message, reaction, subscription
 from zonetrail.plans.events.enrichment import zone_attribution_asof
+from zonetrail.plans.marts.friends import last_positions
+from zonetrail.plans.social.backtest import suggestion_backtest
 from zonetrail.plans.social.encounters import user_encounters
+from zonetrail.plans.social.suggestions import top_friend_suggestions
 from zonetrail.plans.travel.homes import trips_from_home
-from zonetrail.plans.zones.activity import zone_activity_spikes
+from zonetrail.plans.zones.activity import (
+    zone_activity_spikes,
+    zone_daily_population,
+    zone_rolling_users,
+)
+from zonetrail.plans.zones.audience import zone_retention
 from zonetrail.plans.zones.maps import activity_hotspots
 
 
@@ -67,3 +75,56 @@ def test_a_hotspot_joins_by_a_corner_across_the_180th_meridian(spark):
         activity_hotspots(world.messages),
         [(0, 17999, 5, 0, 17999, 2, 8), (1, -18000, 5, 0, 17999, 2, 8)],
     )
+
+
+def test_retention_counts_any_event_but_none_before_the_cohorts_week(spark):
+    rows = [message(1, 1, day(6)), message(2, 2, day(12.9)), reaction(2, day(5.9))]
+    rows += [reaction(1, day(13)), message(3, 1, day(14), CARDEN), reaction(3, day(13))]
+    world, monday = World(spark, [*rows, message(4, 2, day(27), NOWHERE)]), date(2025, 1, 6)
+    assert_same_rows(
+        zone_retention(world.events, world.messages),
+        [(1, monday, 0, 2, 2, 1.0), (1, monday, 1, 2, 1, 0.5), (1, monday, 3, 2, 1, 0.5)],
+    )
+
+
+def test_rolling_users_leave_after_exactly_7_and_28_days(spark):
+    sent = [(1, 1), (2, 7), (2, 7.5), (2, 8), (3, 28), (3, 29)]
+    world = World(spark, [message(n, user, day(at)) for n, (user, at) in enumerate(sent)])
+    counts = {1: (1, 1, 1), 7: (1, 2, 2), 8: (1, 1, 2), 28: (1, 1, 3), 29: (1, 1, 2)}
+    expected = [(1, day(number).date(), *users) for number, users in counts.items()]
+    assert_same_rows(zone_rolling_users(world.messages), expected)
+
+
+def test_population_stays_where_it_was_last_seen_through_idle_days(spark):
+    first, second, third = (day(number).date() for number in (1, 2, 3))
+    rows = [message(1, 1, day(-400), filed=first), message(2, 2, day(1))]
+    world = World(spark, [*rows, message(4, 2, day(3), BEXLEY), message(3, 2, day(3), CARDEN)])
+    assert_same_rows(
+        zone_daily_population(world.events, world.messages),
+        [(first, 1, 2, 1), (second, 1, 2, 0), (third, 1, 1, 0), (third, 2, 1, 1)],
+    )
+
+
+def test_backtest_counts_a_pair_once_however_many_channels_it_shares(spark):
+    places = {1: ALTON, 2: ALTON, 3: (-30.1, 150.0), 4: CARDEN}
+    rows = [message(user, user, day(1), at) for user, at in places.items()]
+    channels = {7: [1, 2, 3, 4, 5], 8: [1, 2, 4], 9: [1, 4, 6]}
+    rows += [subscription(user, channel) for channel, users in channels.items() for user in users]
+    rows += [message(None, 3, day(2), to=2), message(None, 2, day(20), to=3)]
+    rows += [message(9, 4, day(20), ALTON, to=1), message(None, 1, day(20), to=2)]
+    world = World(spark, rows)
+    assert_same_rows(
+        suggestion_backtest(world.events, world.zones, day(10).date()),
+        [("within_1_km", 1, 1, 1.0), ("within_30_km", 1, 0, 0.0), ("farther", 3, 1, 1 / 3)]
+        + [("unknown", 6, 0, 0.0)],
+    )
+
+
+def test_suggestions_rank_by_shared_channels_then_distance_then_id(spark):
+    places = dict.fromkeys([1, 3, 4, 5], ALTON) | {2: (-30.2, 150.0), 6: CARDEN, 7: (-30.1, 150.0)}
+    rows = [message(user, user, day(1), at) for user, at in places.items()]
+    rows += [subscription(user, 8) for user in places] + [subscription(n, 9) for n in (1, 2, 6)]
+    world = World(spark, [*rows, subscription(7, 8), message(None, 3, day(1), to=1)])
+    best = top_friend_suggestions(world.events, last_positions(world.messages), count=3)
+    first_users = best.where("user_left = 1").select("rank", "user_right", "shared_channels")
+    assert_same_rows(first_users, [(1, 2, 2), (2, 4, 1), (3, 5, 1)])

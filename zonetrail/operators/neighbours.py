@@ -1,6 +1,7 @@
 """The exact nearest neighbours of every point, at a cost that does not grow with crowding."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,8 +12,6 @@ from zonetrail.operators.ranking import top_per_group
 from zonetrail.operators.skew import salted_join, task_count, tiled_join
 from zonetrail.sources.scratch import materialise, materialise_and_measure
 
-_SPOT = ["lat", "lon"]
-
 # Grid levels start with cells of a metre and grow by this factor.
 _FINEST_CELL_KM = 0.001
 _LEVEL_FACTOR = 4
@@ -20,16 +19,19 @@ _LEVEL_FACTOR = 4
 _CURVE_STEPS = 2**30
 
 
-def nearest_neighbours(points: DataFrame, count: int, max_km: float) -> DataFrame:
+def nearest_neighbours(
+    points: DataFrame, count: int, max_km: float, group: Sequence[str] = ()
+) -> DataFrame:
     """For each ``id`` at ``lat``, ``lon``: the ``count`` nearest others, ties to the lowest id.
 
     Points with equal coordinates form a spot, which is searched for once and of which only the
     lowest ids can be anybody's neighbours. Each spot gets a radius that is sure to hold enough
-    points, and searches just that far, on a grid with cells of about that size.
+    points, and searches just that far, on a grid with cells of about that size. With ``group``,
+    each point is searched for among those that agree with it in these columns.
     """
     points = materialise(points)
-    wanted = count + 1
-    candidates = materialise(top_per_group(points, _SPOT, ["id"], wanted))
+    wanted, spot = count + 1, [*group, "lat", "lon"]
+    candidates = materialise(top_per_group(points, spot, ["id"], wanted))
 
     top_level = math.ceil(math.log(max(2 * max_km / _FINEST_CELL_KM, 1), _LEVEL_FACTOR))
     diameter = F.greatest(2 * F.col("radius_km") / _FINEST_CELL_KM, F.lit(1.0))
@@ -37,44 +39,48 @@ def nearest_neighbours(points: DataFrame, count: int, max_km: float) -> DataFram
     cell_km = F.pow(_LEVEL_FACTOR, "level") * _FINEST_CELL_KM
 
     spots, levels = materialise_and_measure(
-        _spots_with_radius(candidates, wanted, max_km).withColumn("level", level),
+        _spots_with_radius(candidates, wanted, max_km, group).withColumn("level", level),
         F.collect_set("level"),
     )
     searching = with_cells_in_reach(spots, "lat", "lon", F.col("radius_km"), cell_km)
     others = (
-        candidates.select("id", *_SPOT)
-        .toDF("neighbour_id", "other_lat", "other_lon")
+        candidates.select("id", *spot)
+        .toDF("neighbour_id", *group, "other_lat", "other_lon")
         .withColumn("level", F.explode(F.lit(levels).cast("array<int>")))
     )
     placed = with_own_cell(others, "other_lat", "other_lon", cell_km)
     in_reach = (
-        tiled_join(searching, placed, ["level", *CELL])
+        tiled_join(searching, placed, [*group, "level", *CELL])
         .withColumn("distance_km", haversine_km("lat", "lon", "other_lat", "other_lon"))
         .where(F.col("distance_km") <= F.col("radius_km"))
-        .select(*_SPOT, "neighbour_id", "distance_km")
+        .select(*spot, "neighbour_id", "distance_km")
     )
     order = ["distance_km", "neighbour_id"]
-    around_spot = top_per_group(in_reach, _SPOT, order, wanted).drop("rank")
-    around = salted_join(points, around_spot, _SPOT).where(F.col("id") != F.col("neighbour_id"))
-    return top_per_group(around, ["id"], order, count).select("id", "rank", *reversed(order))
+    around_spot = top_per_group(in_reach, spot, order, wanted).drop("rank")
+    around = salted_join(points, around_spot, spot).where(F.col("id") != F.col("neighbour_id"))
+    nearest = top_per_group(around, [*group, "id"], order, count)
+    return nearest.select(*group, "id", "rank", *reversed(order))
 
 
-def _spots_with_radius(candidates: DataFrame, wanted: int, max_km: float) -> DataFrame:
+def _spots_with_radius(
+    candidates: DataFrame, wanted: int, max_km: float, group: Sequence[str]
+) -> DataFrame:
     """Each spot with a ``radius_km`` that holds ``wanted`` candidates, or else ``max_km``.
 
     Any ``wanted`` candidates give such a radius. Those next to the spot along a space-filling
     curve give a tight one, and the curve can be cut into equal stretches however points crowd.
     """
-    stretch = Window.partitionBy("stretch").orderBy("curve", "id").rowsBetween(-wanted, wanted)
-    distances = F.sort_array(F.collect_list(haversine_km(*_SPOT, "other.lat", "other.lon")))
+    spot, along = [*group, "lat", "lon"], Window.partitionBy("stretch", *group)
+    stretch = along.orderBy("curve", "id").rowsBetween(-wanted, wanted)
+    distances = F.sort_array(F.collect_list(haversine_km("lat", "lon", "other.lat", "other.lon")))
     return (
         candidates.withColumn("curve", _z_order())
-        .repartitionByRange(task_count(candidates), "curve")
+        .repartitionByRange(task_count(candidates), *group, "curve")
         .withColumn("stretch", F.spark_partition_id())
-        .withColumn("beside", F.collect_list(F.struct(*_SPOT)).over(stretch))
+        .withColumn("beside", F.collect_list(F.struct("lat", "lon")).over(stretch))
         .where(F.col("rank") == 1)
-        .select("stretch", *_SPOT, F.explode("beside").alias("other"))
-        .groupBy("stretch", *_SPOT)
+        .select("stretch", *spot, F.explode("beside").alias("other"))
+        .groupBy("stretch", *spot)
         .agg(F.least(F.get(distances, wanted - 1), F.lit(max_km)).alias("radius_km"))
         .drop("stretch")
     )

@@ -5,49 +5,39 @@ from pyspark.sql import functions as F
 
 from zonetrail.operators.events import PAIR
 from zonetrail.operators.frames import union_all
-from zonetrail.operators.graph import sending_along
-from zonetrail.operators.skew import salted_join, tiled_join
+from zonetrail.operators.pairs import items_of_the_smaller, shared_items
+from zonetrail.operators.skew import salted_join
 from zonetrail.sources.scratch import materialise, materialise_and_measure
 
 MAX_HOPS = 4
 
-# A vertex with more neighbours than this is a hub.
-HUB_DEGREE = 500
-
 
 def hops_between(pairs: DataFrame, edges: DataFrame) -> DataFrame:
     """Add ``hops`` along ``undirected`` edges to stored, distinct pairs; null above ``MAX_HOPS``.
 
-    Every vertex is a landmark that announces itself to those around it, and a pair's chain runs
-    through a landmark that both ends have heard. An announcement never enters a hub of higher
-    degree than its landmark, which would pair all that hub's neighbours. Nothing is lost by that.
-    A chain without hubs is found from its middle, half the limit away from both ends. Any other
-    chain is found from its largest hub, which announces itself over the full limit.
+    The search starts from the two ends of each pair, and a pair leaves it as soon as it is settled.
+    A *gap* is what is left to bridge. It closes if its ends have a neighbour in common, which is
+    looked up once however many pairs share it. Otherwise the end with fewer neighbours takes a
+    step, so a hub's neighbours are listed only opposite a larger hub.
     """
-    degree = F.count("*")
-    standings = edges.groupBy("src").agg(F.when(degree > HUB_DEGREE, degree).otherwise(0))
-    guarded = materialise(salted_join(edges, standings.toDF("dst", "barrier"), ["dst"]))
-    wave = standings.toDF("id", "standing").withColumns({"landmark": F.col("id"), "hops": F.lit(0)})
-    waves = [wave]
-    with sending_along(guarded) as send:
-        for hops in range(1, MAX_HOPS + 1):
-            arrived = send(wave).where(F.col("standing") >= F.col("barrier")).drop("barrier")
-            arrived = arrived.withColumn("hops", F.lit(hops)).distinct()
-            for earlier in waves[-2:]:
-                arrived = arrived.join(earlier, ["id", "landmark"], "left_anti")
-            goes_on = (F.col("standing") > 0) | F.lit(2 * hops < MAX_HOPS)
-            arrived, going_on = materialise_and_measure(arrived, F.count_if(goes_on))
-            waves.append(arrived)
-            wave = arrived.where(goes_on)
-            if not going_on:
-                break
-
-    heard = union_all(waves).select("id", "landmark", "hops")
-    chains = (
-        tiled_join(pairs.select(*PAIR), heard.toDF("user_left", "landmark", "out"), ["user_left"])
-        .join(heard.toDF("user_right", "landmark", "back"), ["user_right", "landmark"])
-        .groupBy(*PAIR)
-        .agg(F.min(F.col("out") + F.col("back")).alias("hops"))
-        .where(F.col("hops") <= MAX_HOPS)
-    )
-    return pairs.join(chains, PAIR, "left")
+    neighbours = edges.toDF("user_id", "next")
+    ends = pairs.select(*PAIR, F.struct(*PAIR).alias("pair"))
+    settled = [ends.join(edges.toDF(*PAIR), PAIR, "left_semi").select("pair")]
+    gaps = ends.join(edges.toDF(*PAIR), PAIR, "left_anti")
+    while len(settled) < MAX_HOPS:
+        gaps, count = materialise_and_measure(gaps, F.count("*"))
+        if not count:
+            break
+        bridges = shared_items(gaps.select(*PAIR).distinct(), neighbours, "next")
+        closed = salted_join(gaps, bridges.select(*PAIR).distinct(), PAIR)
+        settled.append(materialise(closed.select("pair").distinct()))
+        if len(settled) < MAX_HOPS:
+            gaps = _narrowed(salted_join(gaps, settled[-1], ["pair"], "left_anti"), neighbours)
+    found = (rows.select("pair.*", F.lit(n).alias("hops")) for n, rows in enumerate(settled, 1))
+    return pairs.join(union_all(found), PAIR, "left")
+
+
+def _narrowed(gaps: DataFrame, neighbours: DataFrame) -> DataFrame:
+    steps = items_of_the_smaller(gaps, neighbours, "next")
+    ends = F.least("next", "other_user"), F.greatest("next", "other_user")
+    return steps.select(*ends, "pair").toDF(*PAIR, "pair").distinct()

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from zonetrail.concurrency import concurrently
@@ -15,10 +15,10 @@ from zonetrail.operators.zoning import ZoneMap, located_messages
 from zonetrail.plans.inputs import HOLDOUT_START, Inputs
 from zonetrail.plans.marts.friends import FRIEND_RADIUS_KM, last_positions, nearby_mates
 from zonetrail.plans.social.nearby import NEARBY_KM
-from zonetrail.sources.scratch import materialise
+from zonetrail.sources.scratch import materialise, materialise_and_measure
 
-# The members of this many of the largest channels are counted by class instead of being paired.
-LARGE_CHANNELS = 16
+# The mates of a user with more channels than this are listed rather than counted by class.
+BUSY_USER_CHANNELS = 100
 
 
 def suggestion_backtest(events: DataFrame, zones: ZoneMap, cutoff: date) -> DataFrame:
@@ -48,6 +48,8 @@ def suggestion_backtest(events: DataFrame, zones: ZoneMap, cutoff: date) -> Data
     apart = haversine_km("left.act_lat", "left.act_lng", "right.act_lat", "right.act_lng")
     is_new = F.col("is_new").cast("long")
     not_nearby = F.when(F.col("placed"), "farther").otherwise("unknown")
+    moves = F.lit("farther"), F.lit(-1), _band(F.col("distance_km")), F.lit(1)
+    moved = F.stack(F.lit(2), *moves).alias("band", "sign")
 
     def entries(rows: DataFrame, band: Column, pairs: Column | int, converted: Column | int = 0):
         return rows.select(band, F.lit(pairs), F.lit(converted)).toDF("band", "pairs", "converted")
@@ -56,8 +58,7 @@ def suggestion_backtest(events: DataFrame, zones: ZoneMap, cutoff: date) -> Data
         union_all(
             [
                 entries(mates, not_nearby, F.col("pairs")),
-                entries(nearby, F.lit("farther"), -1),
-                entries(nearby, _band(F.col("distance_km")), 1),
+                entries(nearby.select(moved), F.col("band"), F.col("sign")),
                 entries(placed, _band(apart), is_new - 1, is_new),
             ]
         )
@@ -80,64 +81,71 @@ def _band(distance_km: Column) -> Column:
 def _count_channel_mates(members: DataFrame, positions: DataFrame) -> DataFrame:
     """Numbers of ``pairs`` who share a channel, by whether both users are ``placed``.
 
-    Each large channel is a bit in its members' masks. Users with equal masks form a class, and
-    two classes with a bit in common contribute the product of their sizes. Pairs are listed only
-    in the remaining channels, and count there if they share no large one.
+    Classes take work in the square of a user's channels, so the few busy users are kept out.
     """
-    largest = members.groupBy("channel_id").count().orderBy(F.desc("count"), "channel_id")
-    large = F.lit([row.channel_id for row in largest.take(LARGE_CHANNELS)]).cast("array<long>")
-    place = F.array_position(large, F.col("channel_id"))
-    bit = F.when(place > 0, F.pow(2, place - 1)).otherwise(0).cast("int")
-    users = materialise(
+    users = (
         members.groupBy("user_id")
-        .agg(F.bit_or(bit).alias("mask"))
+        .agg((F.count("*") > BUSY_USER_CHANNELS).alias("busy"))
         .join(positions.select("user_id", F.lit(True).alias("placed")), "user_id", "left")
         .fillna({"placed": False})
     )
-    in_small_channels = materialise(salted_join(members.where(bit == 0), users, ["user_id"]))
-    return _count_by_listing(in_small_channels).unionByName(_count_by_class(users))
+    sizes = members.groupBy("channel_id").agg(F.count("*").alias("size")).where("size > 1")
+    sized = salted_join(members, sizes, ["channel_id"])
+    members, busy = materialise_and_measure(
+        salted_join(sized, users, ["user_id"], weigh_by=members), F.count_if("busy")
+    )
+    counts = _count_by_class(members.where("NOT busy"))
+    return counts.unionByName(_count_mates_of_busy_users(members)) if busy else counts
 
 
-def _count_by_listing(members: DataFrame) -> DataFrame:
-    return (
-        _paired(members, "channel_id")
-        .where((F.col("user_id") < F.col("other_user_id")) & (F.col("common_bits") == 0))
-        .groupBy(F.col("both_placed").alias("placed"))
-        .agg(F.count_distinct("user_id", "other_user_id").alias("pairs"))
+def _count_by_class(members: DataFrame) -> DataFrame:
+    """Count each pair in the largest channel that it shares.
+
+    A channel has n(n - 1)/2 pairs, less those who also share a larger one. Its members who have
+    the same larger channels form a class, and only classes with such a channel in common meet.
+    """
+    by_size = Window.partitionBy("user_id").orderBy(F.desc("size"), "channel_id")
+    larger = F.collect_list("channel_id").over(by_size.rowsBetween(Window.unboundedPreceding, -1))
+    classes = materialise(
+        members.withColumn("larger", larger)
+        .groupBy("channel_id", "larger")
+        .agg(F.min("user_id"), F.count("*"), F.count_if("placed"))
+        .toDF("channel_id", "larger", "class", "users", "placed")
     )
+    counts = ("users", "placed")
+
+    def among(count: Column) -> Column:
+        return F.shiftright(count * (count - 1), 1)
+
+    def between(name: str) -> Column:
+        within = F.when(F.col("class") == F.col("other_class"), among(F.col(name)))
+        return within.otherwise(F.col(name) * F.col(f"other_{name}"))
+
+    in_channels = classes.groupBy("channel_id").agg(*(among(F.sum(n)).alias(n) for n in counts))
+    by_larger = classes.withColumn("larger", F.explode("larger"))
+    counted_before = (
+        _paired(by_larger, by_larger, "channel_id", "larger")
+        .where("class <= other_class")
+        .select("channel_id", "class", "other_class", *((-between(n)).alias(n) for n in counts))
+        .distinct()
+    )
+    split = F.lit(True), F.col("placed"), F.lit(False), F.col("users") - F.col("placed")
+    pairs = union_all(rows.select(*counts) for rows in (in_channels, counted_before))
+    return pairs.select(F.stack(F.lit(2), *split)).toDF("placed", "pairs")
 
 
-def _count_by_class(users: DataFrame) -> DataFrame:
-    classes = (
-        users.groupBy("mask", "placed")
-        .agg(F.count("*").alias("size"))
-        .withColumn("bit", F.explode(F.lit([1 << place for place in range(LARGE_CHANNELS)])))
-        .where(F.col("mask").bitwiseAND(F.col("bit")) != 0)
-        .withColumn("class", F.struct("mask", "placed"))
-    )
-    size, common = F.col("size"), F.col("common_bits")
-    is_one_class = F.col("class") == F.col("other_class")
-    pairs = F.when(is_one_class, F.shiftright(size * (size - 1), 1))
+def _count_mates_of_busy_users(members: DataFrame) -> DataFrame:
     return (
-        _paired(classes, "bit")
-        .where(F.col("class") <= F.col("other_class"))
-        # Two classes meet at each common bit and count at the lowest.
-        .where(common.bitwiseAND(-common) == F.col("bit"))
-        .select(
-            F.col("both_placed").alias("placed"),
-            pairs.otherwise(size * F.col("other_size")).alias("pairs"),
-        )
+        _paired(members.where("busy"), members, "channel_id")
+        .where("NOT other_busy OR user_id < other_user_id")
+        .groupBy((F.col("placed") & F.col("other_placed")).alias("placed"))
+        .agg(F.count_distinct("user_id", "other_user_id").alias("pairs"))
     )
 
 
-def _paired(rows: DataFrame, key: str) -> DataFrame:
-    other = rows.withColumnsRenamed({name: f"other_{name}" for name in rows.columns if name != key})
-    return tiled_join(rows, other, [key]).withColumns(
-        {
-            "common_bits": F.col("mask").bitwiseAND(F.col("other_mask")),
-            "both_placed": F.col("placed") & F.col("other_placed"),
-        }
-    )
+def _paired(rows: DataFrame, others: DataFrame, *key: str) -> DataFrame:
+    names = {name: f"other_{name}" for name in others.columns if name not in key}
+    return tiled_join(rows, others.withColumnsRenamed(names), key)
 
 
 def query_suggestion_backtest(spark: SparkSession, data_dir: str) -> DataFrame:

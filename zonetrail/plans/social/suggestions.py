@@ -3,25 +3,87 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonetrail.operators.events import PAIR, both_orders, contacts, mutual_contacts
+from zonetrail.operators.events import PAIR, both_orders, contacts, mutual_contacts, subscriptions
+from zonetrail.operators.frames import union_all
+from zonetrail.operators.neighbours import nearest_neighbours
+from zonetrail.operators.pairs import shared_items
 from zonetrail.operators.ranking import top_per_group
+from zonetrail.operators.skew import salted_join, tiled_join
 from zonetrail.plans.inputs import Inputs
 from zonetrail.plans.marts.friends import (
     FRIEND_RADIUS_KM,
-    friend_pairs,
     last_positions,
     nearby_mates,
+    users_within,
 )
+from zonetrail.sources.scratch import materialise, materialise_and_measure
 
+# A channel with more members is searched instead of paired. The suggestions are the same.
+CROWDED_MEMBERS = 2_000
 
-def top_friend_suggestions(pairs: DataFrame, count: int = 10) -> DataFrame:
-    """Each user's best ``friend_pairs``: most shared channels first, then the nearest."""
+
+def top_friend_suggestions(
+    events: DataFrame, positions: DataFrame, count: int = 10, max_km: float = FRIEND_RADIUS_KM
+) -> DataFrame:
+    """Each user's best pairs of the friend mart: most shared channels first, then the nearest.
+
+    Pairs are listed only if they share a small channel or two crowded ones. Any other pair shares
+    just one, and can be among a user's best only if it is among their nearest in that channel.
+    """
+    members = materialise(subscriptions(events))
+    sizes = members.groupBy("channel_id").count()
+    crowded, any_crowded = materialise_and_measure(
+        sizes.where(F.col("count") > CROWDED_MEMBERS), F.count("*")
+    )
+    in_small = salted_join(members, crowded, ["channel_id"], "left_anti")
+    known = both_orders(contacts(events))
+    if any_crowded:
+        positions, known = materialise(positions), materialise(known)
+    pairs = both_orders(nearby_mates(in_small, "channel_id", positions, max_km))
+    if any_crowded:
+        in_crowded = materialise(salted_join(members, crowded, ["channel_id"], "left_semi"))
+        in_two = both_orders(nearby_mates(_channel_pairs(in_crowded), "two", positions, max_km))
+        nearest = _nearest_strangers(in_crowded, positions, known, count, max_km)
+        pairs = _with_shared_channels([pairs, in_two, nearest], members)
     order = [F.desc("shared"), "distance_km", "user_right"]
-    return top_per_group(both_orders(pairs), ["user_left"], order, count).select(
+    return top_per_group(pairs.join(known, PAIR, "left_anti"), ["user_left"], order, count).select(
         "user_left", "rank", "user_right", F.col("shared").alias("shared_channels"), "distance_km"
     )
 
 
+def _channel_pairs(members: DataFrame) -> DataFrame:
+    """Each ``user_id`` with every ``two`` of their channels."""
+    both = tiled_join(members, members.withColumnRenamed("channel_id", "other"), ["user_id"])
+    two = F.struct("channel_id", "other").alias("two")
+    return both.where("channel_id < other").select("user_id", two)
+
+
+def _nearest_strangers(
+    members: DataFrame, positions: DataFrame, known: DataFrame, count: int, max_km: float
+) -> DataFrame:
+    """Pairs that include the ``count`` nearest whom a user does not know, in each channel.
+
+    Twice as many are searched for. Only a user who knows most of those meets the whole channel.
+    """
+    placed = materialise(salted_join(members, positions, ["user_id"]))
+    points = placed.withColumnsRenamed({"user_id": "id", "act_lat": "lat", "act_lng": "lon"})
+    nearest = nearest_neighbours(points, 2 * count, max_km, ["channel_id"]).drop("rank")
+    nearest = materialise(nearest.toDF("channel_id", *PAIR, "distance_km"))
+    familiar = nearest.join(known, PAIR, "left_semi").groupBy("channel_id", "user_left").count()
+    surrounded = familiar.where(F.col("count") > count).withColumnRenamed("user_left", "user_id")
+    searching = materialise(placed.join(surrounded, ["channel_id", "user_id"], "left_semi"))
+    differ = F.col("user_left") != F.col("user_right")
+    further = users_within(searching, placed, max_km, "channel_id", wanted=differ)
+    return nearest.unionByName(further, allowMissingColumns=True)
+
+
+def _with_shared_channels(candidates: list[DataFrame], members: DataFrame) -> DataFrame:
+    listed = union_all(rows.select(*PAIR, "distance_km") for rows in candidates)
+    pairs = materialise(listed.groupBy(*PAIR).agg(F.min("distance_km").alias("distance_km")))
+    shared = shared_items(pairs, members, "channel_id")
+    return shared.groupBy(*pairs.columns).agg(F.count("*").alias("shared"))
+
+
 def mutual_contact_suggestions(
     events: DataFrame, positions: DataFrame, max_km: float = FRIEND_RADIUS_KM
 ) -> DataFrame:
@@ -38,7 +100,7 @@ def mutual_contact_suggestions(
 def query_top_friend_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best friend suggestions for each user."""
     inputs = Inputs(spark, data_dir)
-    return top_friend_suggestions(friend_pairs(inputs.events, last_positions(inputs.messages)))
+    return top_friend_suggestions(inputs.events, last_positions(inputs.messages))
 
 
 def query_mutual_contact_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
