@@ -10,6 +10,7 @@ import pytest
 from tests.comparing import defined_rows
 from tests.globe import distances
 from tests.logs import World, subscription
+from zonetrail.plans.estimates import sketches
 from zonetrail.plans.estimates.sketches import (
     PERCENTILES,
     approx_candidate_counts,
@@ -53,7 +54,9 @@ def test_channel_mates_per_user(spark, data_dir):
     assert_close_counts(estimates, {user: mates[user] for user in channels})
 
 
-def test_channel_mates_in_channels_too_large_to_pair(spark):
+@pytest.mark.parametrize("broadcast", [sketches.MAX_BROADCAST_SKETCHES, 1])
+def test_channel_mates_in_channels_too_large_to_pair(spark, monkeypatch, broadcast):
+    monkeypatch.setattr(sketches, "MAX_BROADCAST_SKETCHES", broadcast)
     rows = [subscription(user, 1) for user in range(20_000)]
     rows += [subscription(user, 2) for user in range(19_990, 30_000)]
     counts = approx_candidate_counts(World(spark, rows).events).collect()

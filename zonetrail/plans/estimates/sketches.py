@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from zonetrail.functions.clock import day_of, month_of, week_of
 from zonetrail.operators.events import subscriptions
-from zonetrail.operators.skew import salted_join
+from zonetrail.operators.skew import salted_join, task_count
 from zonetrail.operators.zoning import timed_by_user
 from zonetrail.plans.events.enrichment import all_events
 from zonetrail.plans.inputs import Inputs
@@ -14,6 +14,8 @@ from zonetrail.sources.writers import publish
 
 # HyperLogLog sketches of 2^13 registers take at most about 4 KB and err by about 1.1%.
 SKETCH_BITS = 13
+# The sketches of this many of the largest channels are broadcast, at most about 40 MB.
+MAX_BROADCAST_SKETCHES = 10_000
 
 # Quantiles are off by at most the inverse of this in rank.
 QUANTILE_ACCURACY = 2_000
@@ -43,16 +45,44 @@ def approx_zone_users(sketches: DataFrame) -> DataFrame:
 
 
 def approx_candidate_counts(events: DataFrame) -> DataFrame:
-    """Each subscriber's number of channel mates, from the union of their channels' sketches."""
+    """Each subscriber's number of channel mates, from the union of their channels' sketches.
+
+    Users with the same channels share one union, which is computed for the first of them.
+    """
     members = materialise(subscriptions(events))
-    audiences = members.groupBy("channel_id").agg(
-        F.hll_sketch_agg("user_id", SKETCH_BITS).alias("sketch")
+    halves = (F.bit_xor(F.xxhash64(F.lit(half), "channel_id")) for half in (0, 1))
+    summary = F.count("*").alias("channels"), F.array(*halves).alias("set")
+    users = materialise(members.groupBy("user_id").agg(*summary))
+    firsts = materialise(users.groupBy("set").agg(F.min("user_id").alias("user_id")))
+    mates = _reach(salted_join(members, firsts, ["user_id"], "left_semi"), members)
+    counted = salted_join(users, firsts.join(mates, "user_id").drop("user_id"), ["set"])
+    return counted.select("user_id", "channels", "channel_mates")
+
+
+def _reach(wanted: DataFrame, members: DataFrame) -> DataFrame:
+    """The ``channel_mates`` of some of the members.
+
+    Sketches grow with their channels. The large ones are attached only after the shuffle by user.
+    """
+    audiences = materialise(
+        members.groupBy("channel_id").agg(F.hll_sketch_agg("user_id", SKETCH_BITS).alias("sketch"))
+    )
+    by_size = audiences.orderBy(F.length("sketch").desc(), "channel_id")
+    large = materialise(by_size.limit(MAX_BROADCAST_SKETCHES).toDF("channel_id", "large_sketch"))
+    small = materialise(audiences.join(F.broadcast(large), "channel_id", "left_anti"))
+    in_large, in_small = (
+        wanted.join(F.broadcast(large), "channel_id", how) for how in ("semi", "anti")
     )
-    others = F.hll_sketch_estimate(F.hll_union_agg("sketch")) - 1
+    others = F.hll_sketch_estimate(F.hll_union_agg(F.coalesce("large_sketch", "sketch"))) - 1
     return (
-        salted_join(members, materialise(audiences), ["channel_id"])
+        salted_join(in_small, small, ["channel_id"])
+        .groupBy("user_id")
+        .agg(F.hll_union_agg("sketch").alias("sketch"))
+        .unionByName(in_large, allowMissingColumns=True)
+        .repartition(task_count(wanted), "user_id")
+        .join(F.broadcast(large), "channel_id", "left")
         .groupBy("user_id")
-        .agg(F.count("*").alias("channels"), F.greatest(others, F.lit(0)).alias("channel_mates"))
+        .agg(F.greatest(others, F.lit(0)).alias("channel_mates"))
     )
 
 
