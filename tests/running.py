@@ -7,8 +7,9 @@ from contextlib import contextmanager
 import pytest
 from pyspark.sql import SparkSession
 
-from zonetrail.operators import geomedian, separation, skew
-from zonetrail.plans.social import backtest, encounters
+from zonetrail.operators import frames, skew
+from zonetrail.plans.estimates import sketches
+from zonetrail.plans.social import backtest, encounters, suggestions
 from zonetrail.sources.stored_table import StoredTable
 
 _JOBS_AT_ONCE = 8
@@ -20,14 +21,15 @@ class PowerCut(Exception):
 
 @contextmanager
 def paths_of_large_tables(spark: SparkSession) -> Iterator[None]:
-    """Make small tables take the paths of large ones: shuffled joins, salts, tiles and hubs."""
+    """Make small tables take the paths of large ones: shuffled joins, salts and tiles."""
     with pytest.MonkeyPatch.context() as patch, setting(spark, "autoBroadcastJoinThreshold", -1):
         patch.setattr(skew, "ROWS_PER_SALT", 8)
         patch.setattr(skew, "ROWS_PER_TILE", 4)
         patch.setattr(skew, "ROWS_PER_WINDOW", 30)
-        patch.setattr(separation, "HUB_DEGREE", 3)
-        patch.setattr(geomedian, "MAX_PLAIN_POINTS", 20)
-        patch.setattr(backtest, "LARGE_CHANNELS", 5)
+        patch.setattr(frames, "MAX_BROADCAST_KEYS", 20)
+        patch.setattr(sketches, "MAX_BROADCAST_SKETCHES", 3)
+        patch.setattr(suggestions, "CROWDED_MEMBERS", 10)
+        patch.setattr(backtest, "BUSY_USER_CHANNELS", 3)
         patch.setattr(encounters, "FLOOD_MESSAGES", 1)
         yield
 

@@ -1,5 +1,6 @@
 """Tables that are kept delivery by delivery end equal to a rebuild, whatever interrupts them."""
 
+import re
 from collections import Counter
 from datetime import datetime
 from pathlib import Path
@@ -9,14 +10,14 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, defined_rows
 from tests.logs import BEXLEY, World, day, message, subscription
-from tests.running import PowerCut, power_cuts, side_by_side
+from tests.running import PowerCut, power_cuts, setting, side_by_side
 from zonetrail.plans.incremental.friends import StoredFriendMart
 from zonetrail.plans.incremental.messages import StoredMessages
 from zonetrail.plans.incremental.users import StoredUserMart
 from zonetrail.plans.incremental.zones import StoredZoneMart
 from zonetrail.plans.inputs import Inputs
 from zonetrail.sources import stored_table
-from zonetrail.sources.stored_table import StoredTable
+from zonetrail.sources.stored_table import ReusedNumberError, StoredTable
 
 # Each kept table under the name of the SQL definition of its rebuild.
 KEPT = {
@@ -103,3 +104,51 @@ def test_a_delivery_cannot_be_skipped(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path), COUNTS)
     with pytest.raises(ValueError, match="number 0 must come before 1"):
         table.append(1, spark.createDataFrame([(1, 1)], COUNTS))
+
+
+def test_a_used_number_takes_the_same_delivery_again_but_no_other(spark, tmp_path):
+    first, other = (World(spark, [message(number, 1, day(1))]) for number in (1, 2))
+    with setting(spark, "sources.partitionOverwriteMode", "dynamic"):
+        messages = StoredMessages(spark, str(tmp_path / "it's kept"), first.zones)
+        for _ in range(2):
+            messages.apply(first.events, 0)
+        with pytest.raises(ReusedNumberError):
+            messages.apply(other.events, 0)
+        messages.apply(other.events, 1)
+    assert_same_rows(messages.read().select("message_id"), [(1,), (2,)])
+
+
+def test_a_lookup_shuffles_only_the_wanted_keys_and_what_they_find(spark, tmp_path, capsys):
+    rows = spark.range(1000).selectExpr("nullif(id, 7) AS key", "id AS count")
+    StoredTable(spark, str(tmp_path), COUNTS, ["key"]).append(0, rows)
+    with setting(spark, "autoBroadcastJoinThreshold", -1), setting(spark, "shuffle.partitions", 9):
+        table = StoredTable(spark, str(tmp_path), COUNTS, ["key"])
+        table.update(1, rows.where("count = 8"), {"count": -F.col("count")})
+        found = table.lookup(rows.where("count BETWEEN 7 AND 9"), ["key"], 1)
+        found.explain()
+        assert_same_rows(found, [(None, 7), (8, -8), (9, 9)])
+    stored_sides = re.findall(r"LeftSemi(.*?FileScan[^\n]*)", capsys.readouterr().out, re.DOTALL)
+    assert len(stored_sides) == 2
+    assert all("Bucketed: true" in side and "Exchange" not in side for side in stored_sides)
+
+
+def test_a_lookup_by_week_opens_only_that_weeks_folders(spark, tmp_path, capsys):
+    table = StoredTable(spark, str(tmp_path), "id long, week date", folders=["week"])
+    rows = spark.range(3).selectExpr("id", "date_add('2025-01-06', 7 * int(id)) AS week")
+    table.append(0, rows)
+    table.lookup(rows.where("id = 1"), ["id", "week"], 0).explain("formatted")
+    assert re.search(r"PartitionFilters: .*week#\d+ = 2025-01-13", capsys.readouterr().out)
+
+
+def test_a_run_frees_the_bundled_folders_that_it_wrote_and_no_others(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_table, "COMMITS_PER_BUNDLE", 2)
+    monkeypatch.setattr(stored_table, "READABLE_COMMITS", 1)
+    for commits in ([0], [1, 2, 3, 4]):
+        table = StoredTable(spark, str(tmp_path), "id long")
+        for commit in commits:
+            table.append(commit, spark.range(commit, commit + 1))
+    folders = {str(folder.relative_to(tmp_path)) for folder in tmp_path.rglob("commit_no=*")}
+    assert folders == {"commit_no=0", "bundles/commit_no=3", "commit_no=4"}
+    assert (table.read().count(), table.read(3).count()) == (5, 4)
+    with pytest.raises(ValueError, match="no longer"):
+        table.read(2)

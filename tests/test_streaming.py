@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tests.comparing import assert_matches_definition, assert_same_rows
 from tests.globe import distance_km, scatter
 from tests.logs import ALTON, BEXLEY, NOWHERE, World, day, log_table, message, post, reaction
-from tests.running import PowerCut, paths_of_large_tables, power_cuts, side_by_side
+from tests.running import PowerCut, paths_of_large_tables, power_cuts, setting, side_by_side
 from zonetrail.plans.inputs import Inputs
 from zonetrail.plans.marts.friends import friend_mart
 from zonetrail.streaming.ingest import CityTagging, EventIngest
@@ -87,7 +87,8 @@ def restarted_streams(request, spark, odd_dir, tmp_path_factory):
                     raise
         raise AssertionError("the stream never caught up")
 
-    with paths_of_large_tables(spark), power_cuts(commit=1):
+    dynamic_overwrites = setting(spark, "sources.partitionOverwriteMode", "dynamic")
+    with paths_of_large_tables(spark), power_cuts(commit=1), dynamic_overwrites:
         return side_by_side(request, follow)
 
 

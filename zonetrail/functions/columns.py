@@ -23,3 +23,9 @@ def same_key(left: str, right: str, key: Sequence[str]) -> Column:
 def nulls_last(name: str) -> list[Column]:
     """Struct fields that order by a column with nulls last; a bare field puts them first."""
     return [F.isnull(name).alias(f"no_{name}"), F.col(name)]
+
+
+def checksum(columns: Sequence[ColumnOrName]) -> Column:
+    """An aggregate that changes with any value of any row, but not with the order of the rows."""
+    # The hash skips nulls, so their places are hashed too.
+    return F.sum(F.xxhash64(*columns, *map(F.isnull, columns)).cast("decimal(20)"))

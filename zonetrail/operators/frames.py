@@ -6,7 +6,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zonetrail.functions.columns import same_key
+from zonetrail.operators.skew import salted_join
+from zonetrail.sources.scratch import materialise_and_measure
+
+# Beyond these, another plan gives the same rows.
+MAX_BROADCAST_KEYS = 500_000
+MAX_LISTED_DATES = 5_000
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -15,18 +20,35 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def matching(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose ``key`` occurs in ``wanted``. Null matches null."""
-    keys = wanted.select(*key).distinct().alias("_wanted")
-    return rows.alias("_rows").join(keys, same_key("_rows", "_wanted", key), "left_semi")
+    """The rows whose ``key``, of ids and times, occurs in ``wanted``. Null matches null.
+
+    The wanted keys are counted now. Without any, the rows are not read. Up to
+    ``MAX_BROADCAST_KEYS`` they are filtered where they lie, and beyond that heavy keys are salted.
+    """
+    packed = F.struct(*key).alias("_key")
+    keys, count = materialise_and_measure(wanted.select(packed).distinct(), F.count("*"))
+    if not count:
+        return rows.limit(0)
+    if count <= MAX_BROADCAST_KEYS:
+        return rows.select("*", packed).join(F.broadcast(keys), "_key", "left_semi").drop("_key")
+    return salted_join(rows.select("*", packed), keys, ["_key"], "left_semi").drop("_key")
+
+
+def dates_of(rows: DataFrame, column: str) -> set[str | None] | None:
+    """The values of a date column, as text; ``None`` if there are over ``MAX_LISTED_DATES``."""
+    found = rows.select(F.col(column).cast("string")).distinct().take(MAX_LISTED_DATES + 1)
+    return {row[0] for row in found} if len(found) <= MAX_LISTED_DATES else None
 
 
 def on_dates_of(rows: DataFrame, column: str) -> Column:
-    """A filter for the dates, null included, that a date column has in ``rows``.
+    """A filter that passes at least the dates, null included, that a column has in ``rows``.
 
-    The dates are fetched now; the calendar bounds their number. Spelled out as literals, they let
-    the scan of another table skip folders and row groups.
+    The dates are fetched now. Spelled out as literals, they let the scan of another table skip
+    folders and row groups.
     """
-    dates = {row[0] for row in rows.select(F.col(column).cast("string")).distinct().collect()}
+    dates = dates_of(rows, column)
+    if dates is None:
+        return F.lit(True)
     listed = ", ".join(f"DATE '{day}'" for day in sorted(dates - {None}))
     wanted = F.expr(f"`{column}` IN ({listed})") if listed else F.lit(False)
     return wanted | F.isnull(column) if None in dates else wanted

@@ -27,6 +27,7 @@ _MART = """
     local_time timestamp_ntz
 """
 _CHANGES = "user_left long, user_right long, change string, old_zone_id long, new_zone_id long"
+_CONTACTS = "user_left long, user_right long"
 _POSITIONS = """
     user_id long, message_id long, act_lat double, act_lng double, zone_id long,
     act_ts timestamp_ntz
@@ -42,12 +43,12 @@ class StoredFriendMart:
     def __init__(
         self, spark: SparkSession, root: str, zones: ZoneMap, max_km: float = FRIEND_RADIUS_KM
     ):
-        self.table = StoredTable(spark, f"{root}/friend_mart", _MART, PAIR)
+        self.table = StoredTable(spark, f"{root}/friend_mart", _MART, PAIR, bucket_by=["user_left"])
         self.change_feed = StoredTable(spark, f"{root}/friend_mart_changes", _CHANGES)
         self._messages = StoredMessages(spark, root, zones)
         self._positions = StoredTable(spark, f"{root}/positions", _POSITIONS, ["user_id"])
         self._members = StoredTable(spark, f"{root}/subscriptions", "user_id long, channel_id long")
-        self._contacts = StoredTable(spark, f"{root}/contacts", "user_left long, user_right long")
+        self._contacts = StoredTable(spark, f"{root}/contacts", _CONTACTS, bucket_by=PAIR)
         self._max_km = max_km
 
     def apply(self, events: DataFrame, delivery: int, processed_at: datetime | None = None) -> None:
@@ -58,6 +59,8 @@ class StoredFriendMart:
             lambda: self._members.append(delivery, subscriptions(events)),
             lambda: self._contacts.append(delivery, contacts(events)),
         )
+        if self.table.has(delivery):
+            return
         if not self.change_feed.has(delivery):
             self.change_feed.append(delivery, both_orders(self._changed_pairs(delivery)))
         changes = self.change_feed.added(delivery)
@@ -76,7 +79,8 @@ class StoredFriendMart:
         self._messages.apply(events, delivery)
         messages = self._messages.table
         added, removed = messages.added(delivery), messages.removed(delivery)
-        before = self._positions.lookup(added.unionByName(removed), ["user_id"], delivery - 1)
+        touched = added.unionByName(removed)
+        before = materialise(self._positions.lookup(touched, ["user_id"], delivery - 1))
         # Only a user whose deciding message was replaced needs their messages read again.
         outdated = before.join(removed, "message_id", "left_semi")
         reread = messages.lookup(outdated, ["user_id"], delivery)
@@ -92,22 +96,23 @@ class StoredFriendMart:
         """
         positions, members = self._positions, self._members
         news = (positions.added(delivery), positions.removed(delivery), members.added(delivery))
-        touched = union_all(rows.select("user_id") for rows in news).distinct()
-        marked = positions.read(delivery).join(
+        touched = materialise(union_all(rows.select("user_id") for rows in news).distinct())
+        their_channels = members.lookup(touched, ["user_id"], delivery)
+        mates = materialise(members.lookup(their_channels, ["channel_id"], delivery).distinct())
+        marked = positions.lookup(mates, ["user_id"], delivery).join(
             touched.withColumn("touched", F.lit(True)), "user_id", "left"
         )
-        placed = materialise(salted_join(members.read(delivery).distinct(), marked, ["user_id"]))
+        placed = materialise(salted_join(mates, marked, ["user_id"]))
         differ = F.col("user_left") != F.col("user_right")
-        after = (
+        nearby = materialise(
             users_within(placed.where("touched"), placed, self._max_km, "channel_id", wanted=differ)
             .groupBy(F.least(*PAIR).alias("user_left"), F.greatest(*PAIR).alias("user_right"))
             .agg(F.min("zone_id").alias("new_zone_id"), F.lit(True).alias("is_suggested"))
-            .join(self._contacts.read(delivery), PAIR, "left_anti")
         )
-        stored = self.table.read(delivery - 1)
-        of_touched = stored.join(touched.toDF("user_left"), "user_left", "left_semi")
+        after = nearby.join(self._contacts.lookup(nearby, PAIR, delivery), PAIR, "left_anti")
         before = (
-            of_touched.unionByName(stored.join(self._contacts.added(delivery), PAIR, "left_semi"))
+            self.table.lookup(touched.toDF("user_left"), ["user_left"], delivery - 1)
+            .unionByName(self.table.lookup(self._contacts.added(delivery), PAIR, delivery - 1))
             .groupBy(F.least(*PAIR).alias("user_left"), F.greatest(*PAIR).alias("user_right"))
             .agg(F.min("zone_id").alias("old_zone_id"), F.lit(True).alias("was_suggested"))
         )

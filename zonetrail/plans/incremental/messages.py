@@ -7,7 +7,7 @@ from zonetrail.operators.zoning import BRIEF_VALUES, ZoneMap, copy_preference, m
 from zonetrail.plans.inputs import Inputs
 from zonetrail.plans.lake.city_file import accepted_cities, check_city_lines
 from zonetrail.sources.schemas import CITY_LIST
-from zonetrail.sources.scratch import scratch_folder
+from zonetrail.sources.scratch import materialise, scratch_folder
 from zonetrail.sources.stored_table import StoredTable
 
 _SCHEMA = """
@@ -22,28 +22,45 @@ _PLACEMENT = ("zone_id", "city", "distance_km")
 
 
 class StoredMessages:
-    """The best copy so far of every message, with its nearest city."""
+    """The best copy so far of every message, with its nearest city, and the list of ``cities``.
 
-    def __init__(self, spark: SparkSession, root: str, zones: ZoneMap):
+    The first delivery stores the list that it is given. Once ``rezone`` has revised that, the
+    stored list counts instead of any that is given.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, zones: ZoneMap | None = None):
         self.table = StoredTable(spark, f"{root}/located_messages", _SCHEMA, ["message_id"])
-        self._zones = zones
+        self.cities = StoredTable(spark, f"{root}/cities", CITY_LIST.toDDL(), ["id"])
+        if zones is None and not self.cities.has(0):
+            raise ValueError(f"{root} holds no located messages yet")
+        self._zones = ZoneMap(self.cities.read()) if zones is None or self.cities.has(1) else zones
 
     def apply(self, events: DataFrame, delivery: int) -> None:
         """Locate the delivery's messages and upsert them. Stored ones are not located again."""
+        if not self.cities.has(0):
+            self.cities.append(0, self._zones.cities)
         copies = self._zones.describe(self._zones.locate(message_copies(events)), "city")
         best_copy = F.min(copy_preference().withField("city", F.col("city")))
         self.table.upsert(delivery, copies, best_copy)
 
-    def rezone(self, zones: ZoneMap, delivery: int) -> None:
-        """Move every stored message to its nearest city in a revised list.
+    def rezone(self, city_lines: DataFrame, delivery: int) -> DataFrame:
+        """Take in an edition of the city file, and return what became of each of its lines.
 
-        This takes a delivery number of its own. The copy chosen for a message stays chosen.
+        Its sound lines are upserted on their id, so a city that it omits or garbles stays. Every
+        message then moves to its nearest city, under a delivery number of its own. The copy chosen
+        for a message stays chosen.
         """
+        report = materialise(check_city_lines(city_lines))
+        listed, edition = self.cities.read(), accepted_cities(report)
+        revised = materialise(listed.join(edition, "id", "left_anti").unionByName(edition))
+        zones = ZoneMap(revised)
         stored = self.table.read(delivery - 1).select("lat", "lon", F.struct("*").alias("was"))
         placed = zones.describe(zones.locate(stored), "city")
         rows = placed.select("was.*", F.struct(*_PLACEMENT).alias("now"))
         self.table.update(delivery, rows, {name: F.col("now")[name] for name in _PLACEMENT})
+        self.cities.revise(self.cities.latest() + 1, listed, revised)
         self._zones = zones
+        return report
 
     def read(self) -> DataFrame:
         """The messages after the latest delivery."""
@@ -85,17 +102,6 @@ class StoredBriefMessages:
         self.table.upsert(delivery, copies, F.min(copy_preference(BRIEF_VALUES)))
 
 
-class StoredCities:
-    """The city list, revised edition by edition. A city that an edition omits stays."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.table = StoredTable(spark, f"{root}/cities", CITY_LIST.toDDL(), ["id"])
-
-    def apply(self, cities: DataFrame, edition: int) -> None:
-        """Upsert cities on their id."""
-        self.table.revise(edition, self.table.lookup(cities, ["id"], edition - 1), cities)
-
-
 def query_located_message_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the log's located messages, upsert the new deliveries and list what changed."""
     inputs = Inputs(spark, data_dir)
@@ -108,10 +114,7 @@ def query_located_message_upsert(spark: SparkSession, data_dir: str) -> DataFram
 def query_message_rezoning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the city file's new edition and list the stored messages that change zone."""
     inputs = Inputs(spark, data_dir)
-    root = scratch_folder(spark, "store")
-    cities, messages = StoredCities(spark, root), StoredMessages(spark, root, inputs.zones)
-    cities.apply(inputs.zones.cities, 0)
+    messages = StoredMessages(spark, scratch_folder(spark, "store"), inputs.zones)
     messages.apply(inputs.events, 0)
-    cities.apply(accepted_cities(check_city_lines(inputs.city_lines)), 1)
-    messages.rezone(ZoneMap(cities.table.read()), 1)
+    messages.rezone(inputs.city_lines, 1)
     return messages.moved(1)

@@ -3,39 +3,49 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonetrail.operators.zoning import ZoneMap
+from zonetrail.functions.clock import day_of
+from zonetrail.operators.frames import matching, union_all
+from zonetrail.operators.zoning import ZoneMap, sighting
 from zonetrail.plans.incremental.messages import StoredBriefMessages
 from zonetrail.plans.inputs import Inputs
 from zonetrail.plans.marts.users import user_mart
-from zonetrail.sources.scratch import scratch_folder
+from zonetrail.sources.scratch import materialise, scratch_folder
 from zonetrail.sources.stored_table import StoredTable
 
 _SCHEMA = """
     user_id long, act_city string, local_time timestamp_ntz, home_city string,
     travel_count long, travel_array array<string>
 """
+_STAY = ["user_id", "day", "zone_id"]
+_STAYS = "user_id long, day date, zone_id long, ts timestamp_ntz, message_id long"
 
 
 class StoredUserMart:
-    """The user mart in ``table``, and the located messages that it is made from."""
+    """The user mart in ``table``.
+
+    Two tables back it: the located messages, and each user's last one per day and zone, which is
+    all that the mart depends on.
+    """
 
     def __init__(self, spark: SparkSession, root: str, zones: ZoneMap):
         self.table = StoredTable(spark, f"{root}/user_mart", _SCHEMA, ["user_id"])
         self._messages = StoredBriefMessages(spark, root, zones)
+        self._stays = StoredTable(spark, f"{root}/stays", _STAYS, _STAY, bucket_by=["user_id"])
         self._zones = zones
 
     def apply(self, events: DataFrame, delivery: int) -> None:
-        """Recompute the users who gain or lose a located message.
+        """Recompute the users whose stays change.
 
-        Their whole history is read, because a late message can split a visit of any age.
+        All their stays are read, because a late message can split a visit of any age. The calendar
+        and the city list bound those for even the busiest account.
         """
         self._messages.apply(events, delivery)
-        messages = self._messages.table
-        touched = messages.added(delivery).unionByName(messages.removed(delivery))
+        self._update_stays(delivery)
+        touched = self._stays.added(delivery).unionByName(self._stays.removed(delivery))
         self.table.revise(
             delivery,
             before=self.table.lookup(touched, ["user_id"], delivery - 1),
-            after=user_mart(messages.lookup(touched, ["user_id"], delivery), self._zones),
+            after=user_mart(self._stays.lookup(touched, ["user_id"], delivery), self._zones),
         )
 
     def read(self) -> DataFrame:
@@ -48,6 +58,24 @@ class StoredUserMart:
         marked = self.table.read(delivery).join(changes, "user_id", "left")
         return marked.withColumn("change", F.coalesce("change", F.lit("unchanged")))
 
+    def _update_stays(self, delivery: int) -> None:
+        messages = self._messages.table
+        added, removed = messages.added(delivery), messages.removed(delivery)
+        before = materialise(self._stays.lookup(added.union(removed), ["user_id"], delivery - 1))
+        # Only a stay whose last message was replaced needs that day's messages read again.
+        outdated = before.join(removed, "message_id", "left_semi")
+        reread = messages.lookup(outdated, ["user_id", "zone_id"], delivery)
+        reread = matching(reread.withColumn("day", day_of("ts")), outdated, _STAY)
+        sources = before.join(removed, "message_id", "left_anti"), added, reread
+        after = (
+            union_all(rows.select("user_id", "zone_id", "ts", "message_id") for rows in sources)
+            .where(F.isnotnull("user_id"))
+            .groupBy("user_id", day_of("ts").alias("day"), "zone_id")
+            .agg(F.max(sighting()).alias("last"))
+            .select(*_STAY, "last.ts", "last.message_id")
+        )
+        self._stays.revise(delivery, before, after)
+
 
 def query_user_mart_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the log's user mart, upsert the new deliveries and return the mart."""

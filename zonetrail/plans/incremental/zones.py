@@ -17,7 +17,7 @@ from zonetrail.plans.marts.zones import (
     starts_with_message,
     with_period_totals,
 )
-from zonetrail.sources.scratch import scratch_folder
+from zonetrail.sources.scratch import materialise, scratch_folder
 from zonetrail.sources.stored_table import StoredTable
 
 # ``events`` includes unknown types, which keep a cell in the mart without showing in a measure.
@@ -47,7 +47,7 @@ class StoredZoneMart:
     def __init__(self, spark: SparkSession, root: str, zones: ZoneMap):
         self.table = StoredTable(spark, f"{root}/zone_mart", _MART, CELL_KEY)
         self._messages = StoredBriefMessages(spark, root, zones)
-        self._tallies = StoredTable(spark, f"{root}/other_event_tallies", _TALLIES)
+        self._tallies = StoredTable(spark, f"{root}/tallies", _TALLIES, bucket_by=["user_id"])
         self._profiles = StoredTable(spark, f"{root}/user_profiles", _PROFILES, ["user_id"])
 
     def apply(self, events: DataFrame, delivery: int) -> None:
@@ -82,7 +82,7 @@ class StoredZoneMart:
         added, removed = messages.added(delivery), messages.removed(delivery)
         tallies = self._tallies.added(delivery).select("user_id", "first_other")
         touched = union_all(rows.select("user_id") for rows in (added, removed, tallies))
-        before = self._profiles.lookup(touched, ["user_id"], delivery - 1)
+        before = materialise(self._profiles.lookup(touched, ["user_id"], delivery - 1))
 
         # Only a user whose first or last message was replaced needs their messages read again.
         ends = before.select("user_id", F.inline(F.array("first_message", "last_message")))
@@ -119,8 +119,9 @@ class StoredZoneMart:
             corrections.append(_counts(located, periods("ts"), message=one, events=one))
             corrections.append(_counts(firsts, periods("ts"), user=one))
 
-        zones = profiles.read(delivery).select("user_id", "last_message.zone_id")
-        arrived = self._tallies.added(delivery).join(zones, "user_id", "left")
+        tallies = self._tallies.added(delivery)
+        actors = profiles.lookup(tallies, ["user_id"], delivery)
+        arrived = tallies.join(actors.select("user_id", "last_message.zone_id"), "user_id", "left")
         old_zone, new_zone = F.col("old.last_message.zone_id"), F.col("new.last_message.zone_id")
         out_and_in = F.stack(F.lit(2), F.lit(-1), old_zone, F.lit(1), new_zone)
         moves = (
@@ -128,7 +129,7 @@ class StoredZoneMart:
             .where(~old_zone.eqNullSafe(new_zone))
             .select("user_id", out_and_in.alias("sign", "zone_id"))
         )
-        followed = self._tallies.read(delivery - 1).join(moves, "user_id")
+        followed = self._tallies.lookup(moves, ["user_id"], delivery - 1).join(moves, "user_id")
         signed = {name: F.col(name) * F.col("sign") for name in (REACTION, SUBSCRIPTION, "events")}
         others = arrived.withColumn("sign", F.lit(1)).unionByName(followed)
         return [*corrections, _counts(others, ["month", "week"], **signed)]

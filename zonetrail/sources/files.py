@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from uuid import uuid4
 
 from py4j.protocol import Py4JJavaError
@@ -25,6 +26,10 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._hadoop_path)
 
+    def absolute(self) -> Location:
+        """The same place, named with its file system and from that one's root."""
+        return Location(self._spark, self._fs.makeQualified(self._hadoop_path).toString())
+
     def make_folder(self) -> str:
         """Create this folder if need be, and return its full URI."""
         self._fs.mkdirs(self._hadoop_path)
@@ -58,6 +63,16 @@ class Location:
             return None
         return self._read(self._fs.getFileStatus(self._hadoop_path).getLen()).decode()
 
+    def read_json(self) -> dict:
+        """The object in a marker file; empty if there is none, or its writer was stopped."""
+        try:
+            return json.loads(self.read_text() or "{}")
+        except json.JSONDecodeError:
+            return {}
+
+    def write_json(self, value: dict) -> None:
+        self.write_text(json.dumps(value))
+
     def write_text(self, text: str, overwrite: bool = True) -> None:
         """Write a marker file; without ``overwrite``, raise ``FileExistsError`` if it exists."""
         try:
@@ -88,14 +103,18 @@ class Location:
             stream.close()
 
 
-class TemporaryFolder(Location):
+class OwnFolder(Location):
+    """A folder that this run has made, and may therefore remove."""
+
+    def remove(self) -> None:
+        self._fs.delete(self._hadoop_path, True)
+        self._fs.cancelDeleteOnExit(self._hadoop_path)
+
+
+class TemporaryFolder(OwnFolder):
     """A new folder of a unique name, removed at the latest when the application ends."""
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str):
         super().__init__(spark, f"{parent}/{prefix}-{uuid4().hex}")
         self._fs.mkdirs(self._hadoop_path)
         self._fs.deleteOnExit(self._hadoop_path)
-
-    def remove(self) -> None:
-        self._fs.delete(self._hadoop_path, True)
-        self._fs.cancelDeleteOnExit(self._hadoop_path)

@@ -7,10 +7,19 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from zonetrail.sources.files import Location
-from zonetrail.sources.schemas import CITY_LINES, CITY_LIST, EVENT_LOG, check_schema, leaf_types
+from zonetrail.sources.schemas import (
+    ACCOUNT_REVIEWS,
+    CITY_LINES,
+    CITY_LIST,
+    EVENT_LOG,
+    check_schema,
+    leaf_types,
+)
 
 CITY_FILE_SEPARATOR = ";"
 
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+
 
 def read_events(spark: SparkSession, path: str, optional: Collection[str] = ()) -> DataFrame:
     """The Parquet event log in its declared schema; absent ``optional`` columns are null."""
@@ -63,6 +72,36 @@ def read_city_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def read_reviews(spark: SparkSession, path: str) -> DataFrame:
+    """The moderators' verdicts on accounts, from Parquet."""
+    return _read_parquet(spark, path, ACCOUNT_REVIEWS)
+
+
+def read_folders(
+    spark: SparkSession, schema: T.StructType, root: str, folders: Collection[str]
+) -> DataFrame:
+    """Some partition folders of a Parquet table, without listing the others."""
+    reader = spark.read.schema(schema)
+    if not folders:
+        # The limit tells the planner that it may drop joins and unions with this frame.
+        return reader.parquet().limit(0)
+    return reader.option("basePath", root).parquet(*(f"{root}/{folder}" for folder in folders))
+
+
+def read_dates(
+    spark: SparkSession,
+    schema: T.StructType,
+    root: str,
+    column: str,
+    dates: Collection[str | None] | None,
+) -> DataFrame:
+    """The folders of some dates, or of all, of a table that is laid out by a date ``column``."""
+    folders = set(Location(spark, root).glob(f"{column}=*"))
+    if dates is not None:
+        folders &= {f"{column}={date or _NULL_FOLDER}" for date in dates}
+    return read_folders(spark, schema, root, sorted(folders))
+
+
 def conform(rows: DataFrame, declared: T.StructType, source: str) -> DataFrame:
     """Check rows against a declared schema and return them in exactly its columns and types."""
     check_schema(rows.schema, declared, source)

@@ -39,6 +39,14 @@ CITY_LIST = (
 
 CITY_LINES = T.StructType().add("line_no", T.LongType()).add("line", T.StringType())
 
+ACCOUNT_REVIEWS = (
+    T.StructType()
+    .add("review_id", T.LongType())
+    .add("user_id", T.LongType())
+    .add("date", T.DateType())
+    .add("verdict", T.StringType())
+)
+
 # Stored types that are accepted for each declared type and converted on reading.
 _CONVERTIBLE = {
     T.LongType(): (T.IntegralType, T.StringType),

@@ -2,15 +2,24 @@
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from zonetrail.functions.columns import same_key
-from zonetrail.operators.frames import matching
-from zonetrail.sources.files import Location
+from zonetrail.functions.columns import checksum, same_key
+from zonetrail.operators.frames import matching, on_dates_of
+from zonetrail.operators.skew import task_count
+from zonetrail.sources.buckets import Buckets
+from zonetrail.sources.files import Location, OwnFolder
+from zonetrail.sources.readers import read_folders
 
 COMMITS_PER_BUNDLE = 16
+# A table can always be read as of this many commits before its latest.
+READABLE_COMMITS = 32
+
+
+class ReusedNumberError(ValueError):
+    """A commit's number is already taken by other changes."""
 
 
 class StoredTable:
@@ -18,13 +27,19 @@ class StoredTable:
 
     A commit writes the rows that it adds and those that it removes to a new folder,
     ``commit_no=N/entry=added|removed``, and counts once that folder is complete. So a write costs
-    only what changes, a stopped write leaves no trace in what is read, and a number that is
-    already stored is skipped. A job that reads all its tables as of the number before can
-    therefore be repeated or restarted at any point.
+    only what changes, and a stopped write leaves no trace in what is read. A stored number may come
+    again with the same changes, which does nothing; with others it raises ``ReusedNumberError``. A
+    job that reads all its tables as of the number before can therefore be repeated or restarted at
+    any point.
+
+    A table is laid out for its lookups: in ``folders`` by a date, of which only those wanted are
+    read, or in buckets, which are read without a shuffle. Unless it has folders, it is bucketed by
+    its key or by ``bucket_by``, and keeps as many buckets as its first run had cores and tasks.
 
     To keep reads to a few folders, every ``COMMITS_PER_BUNDLE`` commits are also written as one
     bundle, as many bundles as a larger one, and so on. A row is thus rewritten only logarithmically
-    often, however long a stream runs. Bundled folders are left to the storage's retention rules.
+    often, however long a stream runs. A run frees the bundled folders that it wrote itself; those
+    of earlier runs are left to the storage's retention rules.
     """
 
     def __init__(
@@ -34,35 +49,54 @@ class StoredTable:
         schema: str,
         key: Sequence[str] = (),
         folders: Sequence[str] = (),
+        bucket_by: Sequence[str] = (),
     ):
         self._spark = spark
-        self._root = Location(spark, path)
+        self._root = Location(spark, path).absolute()
         self._bundles = self._root / "bundles"
         self._schema = StructType.fromDDL(f"{schema}, commit_no long, entry string")
         self._folders = list(folders)
         self.key = list(key)
         self.columns = self._schema.names[:-2]
         self._values = [name for name in self.columns if name not in key]
+        self._buckets = None if folders else self._buckets_by(bucket_by or key)
+        self._written: dict[range, OwnFolder] = {}
+
+    def latest(self) -> int:
+        """The number of the last complete commit, or -1."""
+        return max(_complete_commits(self._root), default=-1)
 
     def has(self, commit: int) -> bool:
-        return (self._root / f"commit_no={commit}/_SUCCESS").exists()
+        return 0 <= commit <= self.latest()
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The rows after commit ``as_of``, by default after the latest."""
-        return self._without_removed(*self._history(as_of))
+        return self._standing(self._history(self.latest() if as_of is None else as_of))
 
-    def lookup(self, wanted: DataFrame, on: Sequence[str], as_of: int) -> DataFrame:
-        """The rows after commit ``as_of`` whose columns ``on`` occur in ``wanted``."""
-        added, removed = self._history(as_of)
-        return self._without_removed(matching(added, wanted, on), removed)
+    def lookup(
+        self, wanted: DataFrame, on: Sequence[str], as_of: int, within: Column | str = "true"
+    ) -> DataFrame:
+        """The rows after commit ``as_of`` whose columns ``on`` occur in ``wanted``.
+
+        ``within`` narrows the search to some folders, where those are not among the columns.
+        """
+        entries = self._history(as_of).where(within)
+        if as_of < 0:
+            return entries.select(*self.columns)
+        for folder in set(self._folders) & set(on):
+            entries = entries.where(on_dates_of(wanted, folder))
+        bucketed = set(self._buckets.key.names) if self._buckets else set()
+        if bucketed and bucketed <= set(on):
+            entries = self._buckets.matching(entries, wanted)
+        return self._standing(entries if bucketed == set(on) else matching(entries, wanted, on))
 
     def added(self, commit: int) -> DataFrame:
         """The rows that a commit inserted, and the new form of those that it updated."""
-        return self._entries(self._root, "added", [commit]).select(*self.columns)
+        return self._entries(self._root, [commit], ["added"]).select(*self.columns)
 
     def removed(self, commit: int) -> DataFrame:
         """The rows that a commit deleted, and the old form of those that it updated."""
-        return self._entries(self._root, "removed", [commit]).select(*self.columns)
+        return self._entries(self._root, [commit], ["removed"]).select(*self.columns)
 
     def changes(self, commit: int) -> DataFrame:
         """Each key that a commit changed, its ``old`` and ``new`` values, and the ``change``."""
@@ -120,37 +154,74 @@ class StoredTable:
         )
 
     def _commit(self, commit: int, entries: DataFrame) -> None:
-        if self.has(commit):
+        latest = self.latest()
+        if 0 <= commit <= latest:
+            if self._checksum(entries) != self._checksum(self._entries(self._root, [commit])):
+                raise ReusedNumberError(f"{self._root.path}: number {commit} holds other changes")
             return
-        if commit != 0 and not self.has(commit - 1):
+        if commit != latest + 1:
             raise ValueError(f"{self._root.path}: number {commit - 1} must come before {commit}")
-        self._write(entries, self._root / f"commit_no={commit}")
-        if _bundle_length(commit) > 1:
-            self._bundle(commit)
-
-    def _bundle(self, last: int) -> None:
-        first = last + 1 - _bundle_length(last)
-        added, removed = self._history(last, first)
-        entries = self._as_entries(self._without_removed(added, removed), "added")
-        if first > 0:
-            entries = entries.unionByName(self._as_entries(removed, "removed"))
-        self._write(entries, self._bundles / f"commit_no={last}")
+        self._store(entries, self._root, range(commit, commit + 1))
+        if (length := _bundle_length(commit)) > 1:
+            self._bundle(range(commit + 1 - length, commit + 1))
+        self._free_bundled(commit - READABLE_COMMITS)
+
+    def _checksum(self, entries: DataFrame) -> Row:
+        typed = [F.col(name).cast(self._schema[name].dataType) for name in self.columns]
+        return entries.agg(checksum(["entry", *typed])).first()
+
+    def _bundle(self, commits: range) -> None:
+        history = self._history(commits[-1], commits[0])
+        entries = self._as_entries(self._standing(history), "added")
+        if commits[0] > 0:
+            entries = entries.union(history.where("entry = 'removed'").select(*entries.columns))
+        self._store(entries, self._bundles, commits)
+
+    def _free_bundled(self, last: int) -> None:
+        """Remove this run's folders that a bundle ending with the commit ``last`` stands for."""
+        if last < 0 or not (self._bundles / f"commit_no={last}/_SUCCESS").exists():
+            return
+        bundle = range(last + 1 - _bundle_length(last), last + 1)
+        for commits in list(self._written):
+            if commits[-1] in bundle and len(commits) < len(bundle):
+                self._written.pop(commits).remove()
 
     def _as_entries(self, rows: DataFrame, entry: str) -> DataFrame:
         return rows.select(*self.columns, F.lit(entry).alias("entry"))
 
+    def _store(self, entries: DataFrame, parent: Location, commits: range) -> None:
+        folder = parent / f"commit_no={commits[-1]}"
+        self._write(entries, folder)
+        self._written[commits] = OwnFolder(self._spark, folder.path)
+
     def _write(self, entries: DataFrame, folder: Location) -> None:
-        if self._folders:
+        if self._buckets:
+            entries = self._buckets.arrange(entries)
+        elif self._folders:
             entries = entries.hint("rebalance", *self._folders)
-        writer = entries.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.partitionBy("entry", *self._folders).mode("overwrite").parquet(folder.path)
-
-    def _history(self, as_of: int | None, first: int = 0) -> tuple[DataFrame, DataFrame]:
-        """The rows added and the rows removed by the commits from ``first`` to ``as_of``."""
-        if as_of is None:
-            as_of = max(_complete_commits(self._root), default=-1)
-        elif as_of >= 0 and not self.has(as_of):
-            raise ValueError(f"{self._root.path}: number {as_of} has not been stored")
+        writer = (
+            entries.write.partitionBy("entry", *self._folders)
+            .mode("overwrite")
+            # Whatever the cluster's defaults, the folder is replaced whole and marked as complete.
+            .option("partitionOverwriteMode", "static")
+            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        )
+        if not self._buckets:
+            writer.parquet(folder.path)
+            return
+        if not self.has(0):
+            (self._root / "_BUCKETS").write_text(str(self._buckets.count))
+        self._buckets.write(entries.sparkSession, writer, folder.path)
+
+    def _buckets_by(self, columns: Sequence[str]) -> Buckets | None:
+        if not columns:
+            return None
+        fitting = min(task_count(self._spark.range(0)), self._spark.sparkContext.defaultParallelism)
+        count = int((self._root / "_BUCKETS").read_text() or fitting)
+        return Buckets(StructType([self._schema[name] for name in columns]), count)
+
+    def _history(self, as_of: int, first: int = 0) -> DataFrame:
+        """The entries of the commits from ``first`` to ``as_of``."""
         complete, bundles, singles = _complete_commits(self._bundles), [], []
         while as_of >= first:
             if as_of in complete:
@@ -159,30 +230,31 @@ class StoredTable:
             else:
                 singles.append(as_of)
                 as_of -= 1
-
-        def entries(entry: str) -> DataFrame:
-            rows = self._entries(self._root, entry, singles)
-            if bundles:
-                rows = rows.unionByName(self._entries(self._bundles, entry, bundles))
-            return rows
-
-        return entries("added"), entries("removed")
-
-    def _without_removed(self, added: DataFrame, removed: DataFrame) -> DataFrame:
+        entries = self._entries(self._root, singles)
+        if not bundles:
+            return entries
+        bundled = self._entries(self._bundles, bundles)
+        return entries.unionByName(bundled) if singles else bundled
+
+    def _standing(self, entries: DataFrame) -> DataFrame:
+        """The added rows that no later entry has removed."""
+        rows = entries.where("entry = 'added'").alias("kept")
         if self.key:
             later = F.col("gone.commit_no") > F.col("kept.commit_no")
-            hidden = same_key("kept", "gone", self.key) & later
-            added = added.alias("kept").join(removed.alias("gone"), hidden, "left_anti")
-        return added.select(*self.columns)
-
-    def _entries(self, root: Location, entry: str, commits: Iterable[int]) -> DataFrame:
-        folders = (root / f"commit_no={commit}/entry={entry}" for commit in commits)
-        paths = [folder.path for folder in folders if folder.exists()]
-        reader = self._spark.read.schema(self._schema)
-        if not paths:
-            # The limit tells the planner that it may drop joins and unions with this frame.
-            return reader.parquet().limit(0)
-        return reader.option("basePath", root.path).parquet(*paths)
+            gone = entries.where("entry = 'removed'").alias("gone")
+            rows = rows.join(gone, same_key("kept", "gone", self.key) & later, "left_anti")
+        return rows.select(*self.columns)
+
+    def _entries(
+        self, root: Location, commits: Sequence[int], kinds: Iterable[str] = ("added", "removed")
+    ) -> DataFrame:
+        if missing := set(commits) - _complete_commits(root):
+            raise ValueError(f"{root.path}: number {max(missing)} is not stored, or no longer")
+        named = (f"commit_no={commit}/entry={kind}" for commit in commits for kind in kinds)
+        folders = [folder for folder in named if (root / folder).exists()]
+        if self._buckets:
+            return self._buckets.read(self._spark, self._schema, root.path, folders)
+        return read_folders(self._spark, self._schema, root.path, folders)
 
 
 def _complete_commits(root: Location) -> set[int]:

@@ -34,8 +34,10 @@ _POST_DAY = ["message_id", "day"]
 _POST_USER = ["message_id", "user_id"]
 _REACTION = [*_POST_USER, "ts", "lat", "lon", "day"]
 
-# A post is stored without a user, a reaction with its actor.
-_SEEN = "message_id long, user_id long, ts timestamp_ntz, lat double, lon double, week date"
+_SEEN = """
+    message_id long, is_post boolean, user_id long, ts timestamp_ntz, lat double, lon double,
+    week date
+"""
 _REACTORS = "message_id long, user_id long, nearby boolean, first_ts timestamp_ntz"
 _AUDIENCES = "message_id long, reactors long, nearby_reactors long, first_reaction_ts timestamp_ntz"
 
@@ -44,8 +46,8 @@ class PostAudiences(StreamJob):
     """The users who react to each channel post within a day, overall and from nearby.
 
     Posts and reactions wait for each other in a table by week, of which a batch reads the weeks
-    within a day of its own rows. Matches are upserted per post and user, and the counts move by
-    what that changes.
+    within a day of its own rows: posts for its reactions, and reactions for its posts. Matches are
+    upserted per post and user, and the counts move by what that changes.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -62,7 +64,8 @@ class PostAudiences(StreamJob):
         return events.where(is_post | is_reaction).select("message_id", reactor, "ts", "lat", "lon")
 
     def apply(self, events: DataFrame, batch: int) -> None:
-        self._seen.append(batch, events.distinct().withColumn("week", week_of("ts")))
+        derived = {"is_post": F.isnull("user_id"), "week": week_of("ts")}
+        self._seen.append(batch, events.distinct().withColumns(derived))
         self._update_reactors(batch)
         self._update_audiences(batch)
 
@@ -73,9 +76,10 @@ class PostAudiences(StreamJob):
         arrived = self._seen.added(batch)
         within_a_day = F.array(*(week_of(F.date_add(day_of("ts"), days)) for days in (-1, 1)))
         weeks = on_dates_of(arrived.select(F.explode(within_a_day).alias("week")), "week")
-        earlier = self._seen.lookup(arrived, ["message_id"], batch - 1).where(weeks)
+        is_post = F.col("is_post")
+        awaited = arrived.select("message_id", (~is_post).alias("is_post"))
+        earlier = self._seen.lookup(awaited, awaited.columns, batch - 1, within=weeks)
         rows = arrived.unionByName(earlier)
-        is_post = F.isnull("user_id")
         self._reactors.upsert(
             batch,
             match_reactions(rows.where(is_post), rows.where(~is_post)),

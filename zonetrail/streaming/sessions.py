@@ -5,9 +5,10 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from zonetrail.functions.clock import slot_of, week_of
+from zonetrail.concurrency import concurrently
+from zonetrail.functions.clock import slot_of
 from zonetrail.functions.events import MESSAGE, has_type
-from zonetrail.operators.frames import on_dates_of
+from zonetrail.operators.skew import salted_join
 from zonetrail.operators.zoning import timed_by_user
 from zonetrail.plans.inputs import Inputs
 from zonetrail.sources.scratch import materialise, scratch_folder
@@ -19,97 +20,103 @@ from zonetrail.streaming.job import StreamJob
 SESSION_GAP_SECONDS = 1800
 
 _USER_SLOT = ["user_id", "slot"]
+_USER_MESSAGE = ["user_id", "message_id"]
 _SESSION_KEY = ["user_id", "session_start"]
-_ACTIVITY = """
-    user_id long, slot long, message_id long, first_ts timestamp_ntz, last_ts timestamp_ntz,
-    events long, week date
-"""
+_SENT = "user_id long, message_id long, slot long"
 _SESSIONS = """
     user_id long, session_start timestamp_ntz, session_end timestamp_ntz, events long, messages long
 """
 
 
 class UserSessions(StreamJob):
-    """Each user's sessions. A batch reworks, and may join, those that it falls in or next to."""
+    """Each user's sessions. A batch adds to the totals of those that it falls in or next to.
+
+    Messages are read again only where a late row joins stored sessions, and then never those of
+    the largest. So a session that never closes costs a batch no more than its new rows.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.sessions = StoredTable(spark, f"{root}/sessions", _SESSIONS, _SESSION_KEY)
-        self._activity = StoredTable(spark, f"{root}/activity", _ACTIVITY, folders=["week"])
+        self.sessions = StoredTable(
+            spark, f"{root}/sessions", _SESSIONS, _SESSION_KEY, bucket_by=["user_id"]
+        )
+        self._sent = StoredTable(spark, f"{root}/sent", _SENT, bucket_by=_USER_MESSAGE)
 
     def prepare(self, log: DataFrame) -> DataFrame:
         own_id = F.when(has_type(MESSAGE), F.col("message_id")).alias("message_id")
         return timed_by_user(super().prepare(log)).select("user_id", "ts", own_id)
 
     def apply(self, events: DataFrame, batch: int) -> None:
-        self._activity.append(batch, _activity_by_slot(events))
-        arrived = self._activity.added(batch)
-
-        beside = F.explode(F.sequence(F.col("slot") - 1, F.col("slot") + 1)).alias("slot")
-        before = materialise(
-            _with_slots(self.sessions.lookup(arrived, ["user_id"], batch - 1))
-            .join(arrived.select("user_id", beside).distinct(), _USER_SLOT, "left_semi")
-            .drop("slot")
-            .distinct()
+        arrived = materialise(
+            events.groupBy(*_USER_MESSAGE, slot_of("ts", SESSION_GAP_SECONDS).alias("slot")).agg(
+                F.min("ts").alias("first"), F.max("ts").alias("last"), F.count("*").alias("events")
+            )
         )
-        spanned = F.sequence(week_of("session_start"), week_of("session_end"), F.lit(timedelta(7)))
-        weeks = on_dates_of(before.select(F.explode(spanned).alias("week")), "week")
-        earlier = self._activity.lookup(_with_slots(before), _USER_SLOT, batch - 1).where(weeks)
-        self.sessions.revise(batch, before, _sessions(arrived.unionByName(earlier)))
+        before = self.sessions.lookup(arrived, ["user_id"], batch - 1)
+        parts, _ = concurrently(
+            self.spark,
+            lambda: materialise(_parts_of_sessions(before, arrived)),
+            lambda: self._sent.append(batch, arrived.dropna()),
+        )
+        kept_messages = F.when(F.col("is_base"), F.col("messages")).otherwise(0)
+        gained = self._gained_messages(parts, arrived, batch).withColumn("messages", F.lit(1))
+        after = (
+            parts.withColumn("messages", kept_messages)
+            .unionByName(gained, allowMissingColumns=True)
+            .groupBy(*_SESSION_KEY)
+            .agg(F.max("last"), F.sum("events"), F.sum("messages"))
+        )
+        replaced = parts.where("is_stored").select("user_id", "first", "last", "events", "messages")
+        columns = self.sessions.columns
+        self.sessions.revise(batch, replaced.toDF(*columns), after.toDF(*columns))
 
     def result(self) -> DataFrame:
         return self.sessions.read()
 
-
-def _activity_by_slot(events: DataFrame) -> DataFrame:
-    return (
-        events.groupBy("user_id", slot_of("ts", SESSION_GAP_SECONDS).alias("slot"), "message_id")
-        .agg(
-            F.min("ts").alias("first_ts"),
-            F.max("ts").alias("last_ts"),
-            F.count("*").alias("events"),
+    def _gained_messages(self, parts: DataFrame, arrived: DataFrame, batch: int) -> DataFrame:
+        """A row for each message of a session that its base does not have."""
+        ends = (slot_of(end, SESSION_GAP_SECONDS) for end in ("first", "last"))
+        slots = parts.withColumn("slot", F.explode(F.sequence(*ends)))
+
+        def in_sessions(messages: DataFrame, condition: str) -> DataFrame:
+            sessions = slots.where(condition).select(*_SESSION_KEY, "slot").distinct()
+            placed = salted_join(messages, sessions, _USER_SLOT)
+            return placed.select(*_SESSION_KEY, "message_id").distinct()
+
+        absorbed = slots.where("is_stored AND NOT is_base AND messages > 0")
+        offered = materialise(
+            arrived.select(*self._sent.columns)
+            .dropna()
+            .unionByName(self._sent.lookup(absorbed, _USER_SLOT, batch - 1))
         )
-        .withColumn("week", week_of("first_ts"))
-    )
-
+        known = in_sessions(self._sent.lookup(offered, _USER_MESSAGE, batch - 1), "is_base")
+        return in_sessions(offered, "NOT is_base").join(known, known.columns, "left_anti")
 
-def _with_slots(sessions: DataFrame) -> DataFrame:
-    first, last = (slot_of(end, SESSION_GAP_SECONDS) for end in ("session_start", "session_end"))
-    return sessions.withColumn("slot", F.explode(F.sequence(first, last)))
 
+def _parts_of_sessions(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """New slots and the stored sessions that they touch, each with its new ``session_start``.
 
-def _sessions(activity: DataFrame) -> DataFrame:
-    """Sessions from activity. The window per user sees sums per slot, not single events.
-
-    A message counts unless it was already seen in the same session. So the sums are kept apart by
-    the slot in which their messages were seen before, which is rarely any.
+    The *base* of a session is its stored part with the most messages. The window per user sees
+    sums per slot and session, not single events.
     """
-    repeats = Window.partitionBy("user_id", "message_id").orderBy("slot")
-    seen_before = F.when(F.isnotnull("message_id"), F.lag("slot").over(repeats))
-    slots = (
-        activity.withColumn("seen_before", seen_before)
-        .groupBy(*_USER_SLOT, "seen_before")
-        .agg(
-            F.min("first_ts").alias("first_ts"),
-            F.max("last_ts").alias("last_ts"),
-            F.sum("events").alias("events"),
-            F.count("message_id").alias("messages"),
-        )
+    slots = arrived.groupBy(*_USER_SLOT).agg(
+        F.min("first").alias("first"), F.max("last").alias("last"), F.sum("events").alias("events")
     )
-    in_order = Window.partitionBy("user_id").orderBy("first_ts")
+    in_order = Window.partitionBy("user_id").orderBy("first")
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    silence = F.col("first_ts") - F.max("last_ts").over(earlier)
+    silence = F.col("first") - F.max("last").over(earlier)
     continues = F.coalesce(silence <= F.lit(timedelta(seconds=SESSION_GAP_SECONDS)), F.lit(False))
-    is_repeat = F.col("seen_before") >= slot_of("session_start", SESSION_GAP_SECONDS)
+    session = Window.partitionBy(*_SESSION_KEY)
+    largest = F.row_number().over(session.orderBy(F.desc("messages"), "first")) == 1
     return (
-        slots.withColumn("opened", F.when(~continues, F.col("first_ts")))
+        stored.withColumnsRenamed({"session_start": "first", "session_end": "last"})
+        .unionByName(slots, allowMissingColumns=True)
+        .withColumns({"opened": F.when(~continues, F.col("first")), "is_stored": F.isnull("slot")})
         .withColumn("session_start", F.max("opened").over(in_order))
-        .groupBy(*_SESSION_KEY)
-        .agg(
-            F.max("last_ts").alias("session_end"),
-            F.sum("events").alias("events"),
-            F.sum(F.when(is_repeat, 0).otherwise(F.col("messages"))).alias("messages"),
-        )
+        .withColumn("is_base", largest & F.col("is_stored"))
+        .withColumn("untouched", F.every("is_stored").over(session))
+        .where("NOT untouched")
+        .drop("slot", "opened", "untouched")
     )
 
 

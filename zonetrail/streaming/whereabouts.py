@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonetrail.functions.clock import week_of
-from zonetrail.operators.frames import on_dates_of
+from zonetrail.operators.frames import matching
 from zonetrail.operators.sequences import with_previous
 from zonetrail.operators.zoning import ZoneMap, message_copies, sighting, timed_by_user
 from zonetrail.plans.inputs import Inputs
@@ -20,7 +20,7 @@ _POSITIONS = """
 
 _ORDER = ["ts", "message_id", "zone_id"]
 _SIGHTING = "user_id long, ts timestamp_ntz, message_id long, zone_id long"
-_CHANGES = f"{_SIGHTING}, previous_zone_id long, previous_ts timestamp_ntz"
+_CHANGES = f"{_SIGHTING}, previous_zone_id long, previous_ts timestamp_ntz, week date"
 
 
 class LivePositions(StreamJob):
@@ -50,15 +50,17 @@ class CityChanges(StreamJob):
 
     A batch re-reads only the weeks in which it has sightings of a user. That user's other weeks
     are represented by their first and last sightings, which is all that the changes at the edges
-    of weeks depend on.
+    of weeks depend on. Those changes are stored apart, under no week.
     """
 
     def __init__(self, spark: SparkSession, root: str, zones: ZoneMap):
         super().__init__(spark, root)
         weekly = f"{_SIGHTING}, week date"
-        self.changes = StoredTable(spark, f"{root}/city_changes", _CHANGES, ["user_id", *_ORDER])
+        self.changes = StoredTable(
+            spark, f"{root}/city_changes", _CHANGES, ["user_id", *_ORDER], folders=["week"]
+        )
         self._sightings = StoredTable(spark, f"{root}/sightings", weekly, folders=["week"])
-        self._week_edges = StoredTable(spark, f"{root}/week_edges", weekly)
+        self._week_edges = StoredTable(spark, f"{root}/week_edges", weekly, bucket_by=["user_id"])
         self._zones = zones
 
     def prepare(self, log: DataFrame) -> DataFrame:
@@ -76,30 +78,24 @@ class CityChanges(StreamJob):
             .select(*user_week, F.inline("edges")),
         )
         touched = self._week_edges.added(batch)
-        same_weeks = self._sightings.lookup(touched, user_week, batch - 1)
         timeline = (
             self._sightings.added(batch)
-            .unionByName(same_weeks.where(on_dates_of(touched, "week")))
+            .unionByName(self._sightings.lookup(touched, user_week, batch - 1))
             .unionByName(self._week_edges.lookup(touched, ["user_id"], batch - 1))
         )
+        within_week = F.when(week_of("previous.ts") == week_of("ts"), week_of("ts"))
         recomputed = (
             with_previous(timeline.distinct(), "user_id", _ORDER, ["zone_id", "ts"])
             .where(~F.col("zone_id").eqNullSafe(F.col("previous.zone_id")))
-            .select("user_id", *_ORDER, "previous.zone_id", "previous.ts")
+            .select("user_id", *_ORDER, "previous.zone_id", "previous.ts", within_week)
             .toDF(*self.changes.columns)
         )
-        reworked = touched.select(*user_week, F.lit(True).alias("reworked")).distinct()
-
-        def at_stake(changes: DataFrame) -> DataFrame:
-            opens_week = ~week_of("previous_ts").eqNullSafe(F.col("week"))
-            marked = changes.withColumn("week", week_of("ts")).join(reworked, user_week, "left")
-            return marked.where(F.col("reworked") | opens_week)
-
-        stored = self.changes.lookup(touched, ["user_id"], batch - 1)
-        self.changes.revise(batch, at_stake(stored), at_stake(recomputed))
+        at_stake = touched.withColumn("week", F.explode(F.array("week", F.lit(None))))
+        stored = self.changes.lookup(at_stake, user_week, batch - 1)
+        self.changes.revise(batch, stored, matching(recomputed, at_stake, user_week))
 
     def result(self) -> DataFrame:
-        return self.changes.read()
+        return self.changes.read().drop("week")
 
 
 def query_stream_last_position(spark: SparkSession, data_dir: str) -> DataFrame:

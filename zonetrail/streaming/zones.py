@@ -16,26 +16,29 @@ from zonetrail.streaming.job import StreamJob
 # A row is late if it is filed more than this many days after it happened.
 ALLOWED_DELAY_DAYS = 3
 
-_HOUR = ["hour_start", "zone_id"]
+_HOUR = ["hour_start", "zone_id", "week"]
 _COUNTS = ("messages", "senders", "late_rows")
-_HOURLY = "hour_start timestamp_ntz, zone_id long, messages long, senders long, late_rows long"
+_HOURLY = """
+    hour_start timestamp_ntz, zone_id long, messages long, senders long, late_rows long, week date
+"""
 _COUNTED = "hour_start timestamp_ntz, zone_id long, counts_in string, id long, week date"
 _LATE = """
     date date, user_id long, ts timestamp_ntz, message_id long, message_to long,
-    message_channel_to long, lat double, lon double, hour_start timestamp_ntz, zone_id long
+    message_channel_to long, lat double, lon double, hour_start timestamp_ntz, zone_id long,
+    week date
 """
 
 
 class HourlyZoneCounts(StreamJob):
     """Distinct messages and senders per hour and zone. Late rows go to ``late_rows`` instead.
 
-    The ids counted so far are stored by week. A batch adds those that its own weeks do not hold
-    yet, and raises the counts by just these.
+    The counts and the ids counted so far are stored by week. A batch adds the ids that its own
+    weeks do not hold yet, and raises the counts by just these.
     """
 
     def __init__(self, spark: SparkSession, root: str, zones: ZoneMap):
         super().__init__(spark, root)
-        self.counts = StoredTable(spark, f"{root}/hourly_counts", _HOURLY, _HOUR)
+        self.counts = StoredTable(spark, f"{root}/hourly_counts", _HOURLY, _HOUR, folders=["week"])
         self.late_rows = StoredTable(spark, f"{root}/late_rows", _LATE)
         self._counted = StoredTable(spark, f"{root}/counted_ids", _COUNTED, folders=["week"])
         self._zones = zones
@@ -61,11 +64,11 @@ class HourlyZoneCounts(StreamJob):
         self.counts.upsert(batch, gains, F.struct(*(F.sum(name).alias(name) for name in _COUNTS)))
 
     def result(self) -> DataFrame:
-        return self.counts.read()
+        return self.counts.read().drop("week")
 
     def _store_new_ids(self, events: DataFrame, batch: int) -> None:
         both = F.stack(F.lit(2), F.lit("messages"), "message_id", F.lit("senders"), "user_id")
-        ids = self._zones.locate(events).select(*_HOUR, both.alias("counts_in", "id"), "week")
+        ids = self._zones.locate(events).select(*_HOUR, both.alias("counts_in", "id"))
         known = self._counted.read(batch - 1).where(on_dates_of(events, "week"))
         self._counted.append(batch, ids.dropna().distinct().join(known, ids.columns, "left_anti"))
 
