@@ -5,16 +5,28 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
 
 from tests.comparing import assert_same_rows
-from tests.logs import BEXLEY, World, day, log_table, message, subscription, write_tables
+from tests.logs import (
+    BEXLEY,
+    CITIES,
+    NOWHERE,
+    World,
+    day,
+    log_table,
+    message,
+    subscription,
+    write_tables,
+)
 from tests.running import PowerCut
-from zonetrail.plans.marts.publish import MARTS, MartBuilder
+from zonetrail.plans.marts.publish import MARTS, MartBuilder, publish_mart
 from zonetrail.plans.marts.refresh import refresh_marts
 from zonetrail.plans.marts.snapshots import backfill_user_mart
 from zonetrail.sources.files import Location
 from zonetrail.sources.lease import Lease, LocationBusyError
 from zonetrail.sources.schemas import SchemaError
+from zonetrail.sources.writers import publish
 
 LOG = [message(1, 1, day(1)), message(2, 2, day(2)), subscription(1, 5), subscription(2, 5)]
 REPORT = [("user_mart", 1, 2, 2), ("zone_mart", 2, 1, 2), ("friend_mart", 3, 2, 2)]
@@ -29,13 +41,13 @@ class DailyRun:
         self.published: list[str] = []
         self._arguments = spark, str(folder / "cities.parquet"), str(self.log), str(self.output)
         self._failing = None
-        publish = MartBuilder.publish
+        unwatched = MartBuilder.publish
 
         def watched(builder, mart, output):
             if mart == self._failing:
                 raise PowerCut(mart)
             self.published.append(mart)
-            return publish(builder, mart, output)
+            return unwatched(builder, mart, output)
 
         monkeypatch.setattr(MartBuilder, "publish", watched)
 
@@ -84,6 +96,41 @@ def test_a_second_run_does_not_write_beside_the_first(spark, run):
     assert run.published == []
 
 
+def test_a_single_mart_is_not_published_under_another_runs_lease(spark, run, tmp_path):
+    paths = map(str, (tmp_path / "cities.parquet", run.log, run.output))
+    with Lease(Location(spark, f"{run.output}/_refresh/lease")), pytest.raises(LocationBusyError):
+        publish_mart(spark, "user_mart", *paths)
+    assert run.published == []
+
+
+def test_a_failed_build_leaves_the_published_table_readable(spark, tmp_path):
+    path = str(tmp_path / "table")
+    publish(spark.range(3), path)
+    with pytest.raises(PySparkException):
+        publish(spark.range(9).selectExpr("if(id < 8, id, raise_error('failed')) AS id"), path)
+    assert spark.read.parquet(path).count() == 3
+    assert publish(spark.range(5), path).count() == 5
+
+
+def test_snapshots_follow_corrections_and_can_be_rewritten_singly(spark, tmp_path):
+    def backfill(second: dict, cities=tuple(CITIES), rewrite=()) -> list[str]:
+        world = World(spark, [message(1, None, day(5)), second, message(3, 3, day(70))], cities)
+        snapshots = backfill_user_mart(world.events, world.zones, str(tmp_path), rewrite)
+        return [row.act_city for row in snapshots.where("user_id = 2").collect()]
+
+    def files(month: str) -> set[Path]:
+        return set(tmp_path.glob(f"snapshot_date=2025-{month}-*/*.parquet"))
+
+    corrected, renamed = message(2, 2, day(40), BEXLEY), [CITIES[0], (2, "New", *CITIES[1][2:])]
+    assert backfill(message(2, 2, day(40))) == ["Alton"] * 2
+    assert backfill(corrected) == ["Bexley"] * 2
+    assert backfill(corrected, renamed) == ["New"] * 2
+    february, march = files("02"), files("03")
+    assert backfill(corrected, renamed, [date(2025, 2, 28)]) == ["New"] * 2
+    assert files("02") != february and files("03") == march
+    assert backfill(message(2, 2, day(40), NOWHERE)) == []
+
+
 def test_snapshots_keep_the_past_and_are_written_only_when_due(spark, tmp_path):
     def backfill(rows) -> list:
         world = World(spark, rows)

@@ -16,6 +16,8 @@ from zonetrail.plans.inputs import Inputs
 from zonetrail.plans.marts.friends import FRIEND_RADIUS_KM, friend_mart
 from zonetrail.plans.marts.users import HOME_DAYS, user_mart
 from zonetrail.plans.marts.zones import zone_mart
+from zonetrail.sources.files import Location
+from zonetrail.sources.lease import Lease
 from zonetrail.sources.readers import read_cities, read_events
 from zonetrail.sources.scratch import materialise, scratch_folder
 from zonetrail.sources.writers import publish
@@ -86,8 +88,18 @@ def publish_mart(
     output: str,
     settings: MartSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
-    """Build and publish one of ``MARTS``. The city list may be Parquet or a text file."""
-    return MartBuilder(spark, cities_path, log_path, settings).publish(mart, output)
+    """Build and publish one of ``MARTS``. The city list may be Parquet or a text file.
+
+    While another run is writing to ``output``, this raises ``LocationBusyError``.
+    """
+    builder = MartBuilder(spark, cities_path, log_path, settings)
+    with output_lease(spark, output):
+        return builder.publish(mart, output)
+
+
+def output_lease(spark: SparkSession, output: str) -> Lease:
+    """The lease that every run must hold to write marts below ``output``."""
+    return Lease(Location(spark, output) / "_refresh/lease")
 
 
 def query_user_mart(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,9 +5,14 @@ from pyspark.sql import functions as F
 
 from zonetrail.operators.frames import union_all
 from zonetrail.plans.inputs import Inputs
-from zonetrail.plans.marts.publish import DEFAULT_SETTINGS, MARTS, MartBuilder, MartSettings
+from zonetrail.plans.marts.publish import (
+    DEFAULT_SETTINGS,
+    MARTS,
+    MartBuilder,
+    MartSettings,
+    output_lease,
+)
 from zonetrail.sources.files import Location
-from zonetrail.sources.lease import Lease
 from zonetrail.sources.scratch import scratch_folder
 
 
@@ -28,7 +33,7 @@ def refresh_marts(
     builder = MartBuilder(spark, cities_path, log_path, settings)
     root = Location(spark, output)
     progress = root / "_refresh/progress"
-    with Lease(root / "_refresh/lease") as lease:
+    with output_lease(spark, output) as lease:
         recorded_run, *recorded_marts = (progress.read_text() or "").split("\n")
         finished = [
             mart

@@ -1,38 +1,52 @@
 """The user mart as it stood at the end of each month, which daily overwriting loses."""
 
+from collections.abc import Collection
 from datetime import date
 from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from zonetrail.functions.columns import checksum
 from zonetrail.operators.zoning import BRIEF_VALUES, ZoneMap, copy_preference, message_copies
 from zonetrail.plans.inputs import Inputs
 from zonetrail.plans.marts.users import user_mart
 from zonetrail.sources.files import Location
 from zonetrail.sources.scratch import scratch_folder
-from zonetrail.sources.writers import replace_partitions
+from zonetrail.sources.writers import publish, replace_partitions
 
 
-def backfill_user_mart(events: DataFrame, zones: ZoneMap, output: str) -> DataFrame:
+def backfill_user_mart(
+    events: DataFrame, zones: ZoneMap, output: str, rewrite: Collection[date] = ()
+) -> DataFrame:
     """Write one folder for each month of the log that needs it, and return all snapshots.
 
-    A finished folder is marked with the number of log rows it was made from. So a restart writes
-    only what is missing, and a month that has gained rows since is written again.
+    A finished folder is marked with checksums of the log rows and the city list that it was made
+    from. So a restart writes only what is missing, and a month whose inputs have changed in any way
+    is written again, as are the month ends in ``rewrite``. Other folders are not touched.
     """
     spark = events.sparkSession
     root = Location(spark, output)
-    months = sorted(events.groupBy(F.last_day("date")).count().collect())
-    rows_so_far = dict(zip((end for end, _ in months), accumulate(rows for _, rows in months)))
-    markers = {end: root / f"snapshot_date={end}/_LOG_ROWS" for end in rows_so_far}
-    due = [end for end, rows in rows_so_far.items() if markers[end].read_text() != str(rows)]
+    cities = zones.cities.agg(checksum(zones.cities.columns)).first()[0]
+    by_month = events.groupBy(F.last_day("date")).agg(checksum(events.columns))
+    months = dict(sorted(by_month.collect()))
+    if unknown := set(rewrite) - months.keys():
+        raise ValueError(f"no month of the log ends on {min(unknown)}")
+    totals = accumulate(map(int, months.values()))
+    sources = {end: f"{total} {cities}" for end, total in zip(months, totals)}
+    markers = {end: root / f"snapshot_date={end}/_SOURCES" for end in months}
+    due = [end for end in months if end in rewrite or markers[end].read_text() != sources[end]]
 
     snapshots = user_mart_snapshots(events, zones, due)
     if due or not root.exists():
         replace_partitions(snapshots, output, ["snapshot_date"])
     for end in due:
-        markers[end].write_text(str(rows_so_far[end]))
-    return spark.read.schema(snapshots.schema).parquet(output).select(*snapshots.columns)
+        # A folder that is still marked was not replaced, as its snapshot now has no rows.
+        if markers[end].exists():
+            publish(snapshots.drop("snapshot_date").limit(0), f"{output}/snapshot_date={end}")
+        markers[end].write_text(sources[end])
+    stored = spark.read.schema(snapshots.schema).parquet(output).select(*snapshots.columns)
+    return stored.where(F.col("snapshot_date").isin(*months))
 
 
 def user_mart_snapshots(events: DataFrame, zones: ZoneMap, month_ends: list[date]) -> DataFrame:

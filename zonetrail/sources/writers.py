@@ -4,10 +4,21 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter
 
+from zonetrail.sources.files import Location
+from zonetrail.sources.scratch import materialise, short_lived_scratch
+
 
 def publish(rows: DataFrame, path: str) -> DataFrame:
-    """Overwrite a table with these rows and return what is then stored."""
-    rows.write.mode("overwrite").parquet(path)
+    """Overwrite a table with these rows and return what is then stored.
+
+    An earlier table stays readable until the new rows are all computed and stored elsewhere. Only
+    the plain copy that follows can leave it incomplete, and then without ``_SUCCESS``.
+    """
+    if Location(rows.sparkSession, path).exists():
+        with short_lived_scratch(rows.sparkSession):
+            materialise(rows).write.mode("overwrite").parquet(path)
+    else:
+        rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
