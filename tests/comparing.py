@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Row
 
 from zonetrail.definitions import sql_definition
 
-TABLES = ("geo_events", "new_geo_events", "cities", "city_lines")
+TABLES = "geo_events new_geo_events watched_events account_reviews cities city_lines".split()
 
 _SPARK_TYPES = {
     "BIGINT": "bigint",

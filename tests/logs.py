@@ -11,7 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from zonetrail.operators.events import normalise_events
 from zonetrail.operators.zoning import ZoneMap, located_messages
-from zonetrail.sources.schemas import CITY_LINES, CITY_LIST, EVENT_LOG
+from zonetrail.sources.schemas import ACCOUNT_REVIEWS, CITY_LINES, CITY_LIST, EVENT_LOG
 
 Place = tuple[float | None, float | None]
 
@@ -66,12 +66,19 @@ def line_table(lines: Sequence[str]) -> pa.Table:
     return pa.table([range(1, len(lines) + 1), lines], schema=to_arrow_schema(CITY_LINES))
 
 
+def review_table(reviews: Iterable[tuple]) -> pa.Table:
+    rows = [dict(zip(ACCOUNT_REVIEWS.names, review)) for review in reviews]
+    return pa.Table.from_pylist(rows, to_arrow_schema(ACCOUNT_REVIEWS))
+
+
 def write_tables(
     folder: Path,
     log: Iterable[dict],
     new_log: Iterable[dict] = (),
     cities: Iterable[tuple] = tuple(CITIES),
     lines: Sequence[str] = (),
+    watched_log: Iterable[dict] = (),
+    reviews: Iterable[tuple] = (),
 ) -> str:
     """Write a folder of the standard tables and return its path."""
     folder.mkdir(parents=True, exist_ok=True)
@@ -79,6 +86,8 @@ def write_tables(
     pq.write_table(log_table(new_log), folder / "new_geo_events.parquet")
     pq.write_table(city_table(cities), folder / "cities.parquet")
     pq.write_table(line_table(lines), folder / "city_lines.parquet")
+    pq.write_table(log_table(watched_log), folder / "watched_events.parquet")
+    pq.write_table(review_table(reviews), folder / "account_reviews.parquet")
     return str(folder)
 
 

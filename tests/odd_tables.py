@@ -62,7 +62,12 @@ def write_odd_tables(folder: Path, seed: int = 7) -> str:
     rng.shuffle(rows)
     log = [r for r in rows if r["date"] < _NEW_FROM]
     new_log = [r for r in rows if r["date"] >= _NEW_FROM]
-    return write_tables(folder, log, new_log, CITIES, CITY_LINES)
+    users, verdicts = [None, *_USERS], ["fake", "genuine", "unclear", "Fake", "genuine ", None]
+    reviews = [
+        (number, rng.choice(users), _NEW_FROM + timedelta(rng.randrange(2)), rng.choice(verdicts))
+        for number in range(150)
+    ]
+    return write_tables(folder, log, new_log, CITIES, CITY_LINES, rows[::9], reviews)
 
 
 def _sound_rows(rng: random.Random) -> list[dict]:

@@ -64,10 +64,14 @@ def test_from_raw_files_to_published_marts(run, written, capsys):
 
 
 def test_kept_messages_follow_a_new_city_list(run, written, tmp_path):
-    (tmp_path / "new.csv").write_text("id;city;lat;lng;timezone\n7;Denby;-31;140;UTC")
+    with_bad_line = "7;Denby;-32;116.1;UTC\n3;Carden;-33;116;UTC\n1;Alton;nowhere;0;UTC"
+    editions = [with_bad_line, "7;Derby;-32;116;UTC"]
     run("upsert located_messages ~/cities.csv ~/log ~/kept --delivery 0")
-    run("rezone ~/new.csv ~/kept --delivery 1 --publish ~/messages")
-    assert_same_rows(written("messages").select("zone_id", "city"), [(7, "Denby")] * 3)
+    for delivery, name in ((1, "Denby"), (2, "Derby"), (2, "Derby")):
+        (tmp_path / "new.csv").write_text(editions[delivery - 1])
+        run(f"rezone ~/new.csv ~/kept --delivery {delivery} --publish ~/messages")
+        zones = written("messages").select("zone_id", "city")
+        assert_same_rows(zones, [(7, name), (7, name), (1, "Alton")])
 
 
 def test_stream_until_caught_up(run, written):

@@ -1,14 +1,19 @@
 """What the loading jobs leave in their folders."""
 
 import math
+import re
 from datetime import date
 
 import pytest
 
 from tests.comparing import assert_same_rows
-from tests.logs import NOWHERE, World, day, line_table, message, reaction, row
+from tests.logs import NOWHERE, World, day, line_table, message, reaction, review_table, row
+from tests.running import PowerCut
+from zonetrail.plans.lake import event_lake
 from zonetrail.plans.lake.city_file import load_city_file
-from zonetrail.plans.lake.event_lake import EventLake, merge_delivery
+from zonetrail.plans.lake.event_lake import BY_DATE, BY_DAY, EventLake, merge_delivery
+from zonetrail.plans.lake.key_index import KeyIndex
+from zonetrail.plans.lake.purge import fake_accounts, purge_accounts
 from zonetrail.plans.lake.quality import validate_events
 from zonetrail.sources.readers import read_cities, read_events
 from zonetrail.sources.schemas import SchemaError
@@ -60,6 +65,59 @@ def test_merging_adds_each_unseen_event_once_even_after_a_stop(spark, tmp_path):
         lake.merge(log.drop("lat"))
 
 
+def cut_power(*arguments) -> None:
+    raise PowerCut
+
+
+def message_ids(lake: EventLake) -> list[int]:
+    return sorted(stored.event.message_id for stored in lake.read().collect())
+
+
+@pytest.mark.parametrize("layout", [BY_DATE, BY_DAY])
+def test_a_merge_opens_only_its_days_keys_and_shuffles_bodies_once(spark, tmp_path, capsys, layout):
+    lake, written = EventLake(spark, str(tmp_path), layout), []
+    lake.merge(World(spark, [message(n, 1, day(n), filed=FOURTH) for n in (1, 2, 3)]).log)
+    lake._append = written.append
+    lake.merge(World(spark, [message(4, 1, day(2))]).log)
+    assert {file.split("/")[-2] for file in written[0].inputFiles()} == {"day=2025-01-02"}
+    written[0].explain("formatted")
+    assert len(re.findall(r"\) Exchange\nInput.*\bevent#", capsys.readouterr().out)) == 1
+
+
+def test_keys_stay_true_after_a_stop_and_after_a_reload(spark, tmp_path):
+    lake = EventLake(spark, str(tmp_path / "lake"))
+    first, second = (World(spark, [message(number, 1, day(1))]).log for number in (1, 2))
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(PowerCut):
+        patch.setattr(KeyIndex, "_append", cut_power)
+        lake.merge(first)
+    lake.merge(first)
+    assert message_ids(lake) == [1]
+    lake.load(second)
+    lake.merge(first.union(second))
+    assert message_ids(lake) == [1, 2]
+
+
+def test_a_stopped_purge_is_completed_and_spares_other_dates(spark, tmp_path):
+    verdicts = [(9, 1, FIRST, "genuine"), (1, 1, SECOND, "fake"), (2, 1, THIRD, "genuine ")]
+    verdicts += [(3, 2, FIRST, "fake"), (4, 2, FIRST, "genuine"), (5, None, FIRST, "fake")]
+    fake = fake_accounts(spark.createDataFrame(review_table(verdicts)))
+    rows = [message(1, 2, day(1), to=1), message(2, None, day(2)), reaction(1, day(2), 3)]
+    lake = EventLake(spark, str(tmp_path))
+    lake.load(World(spark, [*rows, *[message(4, 1, day(3))] * 2]).log)
+    spared = set(tmp_path.glob("date=2025-01-01/*/*.parquet"))
+
+    def lose_a_folder(staged, path, layout) -> None:
+        staged.limit(0).write.mode("overwrite").parquet(f"{path}/date={SECOND}/kind=message")
+        raise PowerCut
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(PowerCut):
+        patch.setattr(event_lake, "replace_partitions", lose_a_folder)
+        purge_accounts(lake, fake)
+    assert_same_rows(purge_accounts(lake, fake), [(FIRST, 0, 0, 1, 1), (SECOND, 0, 0, 1, 0)])
+    assert message_ids(lake) == [1, 2]
+    assert spared and spared == set(tmp_path.glob("date=2025-01-01/*/*.parquet"))
+
+
 def test_clean_and_quarantined_rows_make_up_the_log(spark, odd_dir, tmp_path):
     log = read_events(spark, f"{odd_dir}/geo_events.parquet")
     validate_events(log, str(tmp_path))

@@ -2,6 +2,7 @@
 
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,12 +15,13 @@ from zonetrail.plans.incremental.users import StoredUserMart
 from zonetrail.plans.incremental.zones import StoredZoneMart
 from zonetrail.plans.lake.city_file import load_city_file
 from zonetrail.plans.lake.event_lake import EventLake, merge_delivery
+from zonetrail.plans.lake.purge import fake_accounts, purge_accounts
 from zonetrail.plans.lake.quality import validate_events
 from zonetrail.plans.marts.publish import DEFAULT_SETTINGS, MARTS, MartSettings, publish_mart
 from zonetrail.plans.marts.refresh import refresh_marts
 from zonetrail.plans.marts.snapshots import backfill_user_mart
 from zonetrail.session import build_session
-from zonetrail.sources.readers import read_cities, read_city_lines, read_events
+from zonetrail.sources.readers import read_cities, read_city_lines, read_events, read_reviews
 from zonetrail.sources.writers import publish
 from zonetrail.streaming.ingest import CityTagging, EventIngest
 from zonetrail.streaming.reactions import PostAudiences
@@ -76,14 +78,17 @@ def _parser() -> ArgumentParser:
     mart_paths = ("cities", "log", "output")
     _add_mart_settings(command("refresh", _refresh, *mart_paths))
     _add_mart_settings(command("mart", _mart, *mart_paths, names=MARTS))
-    command("snapshots", _snapshots, *mart_paths)
+    command("snapshots", _snapshots, *mart_paths).add_argument(
+        "--rewrite", type=date.fromisoformat, nargs="+", default=(), help="month ends to write anew"
+    )
     command("load-cities", _load_cities, "city_file", "output")
     command("validate", _validate, "log", "output")
     command("load-lake", _load_lake, "log", "lake")
     command("merge-lake", _merge_lake, "log", "lake")
+    command("purge", _purge, "reviews", "lake")
 
     upsert = command("upsert", _upsert, *mart_paths, names=list(_STORED_TABLES))
-    rezone = command("rezone", _rezone, "cities", "output")
+    rezone = command("rezone", _rezone, "city_file", "output")
     for sub in (upsert, rezone):
         sub.add_argument("--delivery", type=int, required=True, help="0, then 1, 2 and so on")
 
@@ -145,7 +150,7 @@ def _mart(spark: SparkSession, args: Namespace) -> None:
 
 def _snapshots(spark: SparkSession, args: Namespace) -> None:
     """Write the month-end snapshots of the user mart that are missing or out of date."""
-    backfill_user_mart(_events(spark, args), _zones(spark, args), args.output)
+    backfill_user_mart(_events(spark, args), _zones(spark, args), args.output, args.rewrite)
 
 
 def _load_cities(spark: SparkSession, args: Namespace) -> None:
@@ -170,6 +175,12 @@ def _merge_lake(spark: SparkSession, args: Namespace) -> None:
     merge_delivery(EventLake(spark, args.lake), read_events(spark, args.log)).show()
 
 
+def _purge(spark: SparkSession, args: Namespace) -> None:
+    """Delete from the lake the accounts that moderators found fake."""
+    fake = fake_accounts(read_reviews(spark, args.reviews))
+    purge_accounts(EventLake(spark, args.lake), fake).where("deleted_rows > 0").show()
+
+
 def _upsert(spark: SparkSession, args: Namespace) -> None:
     """Apply a delivery of the log to an incrementally kept table."""
     kept = _STORED_TABLES[args.name](spark, args.output, _zones(spark, args))
@@ -179,10 +190,10 @@ def _upsert(spark: SparkSession, args: Namespace) -> None:
 
 
 def _rezone(spark: SparkSession, args: Namespace) -> None:
-    """Move the stored located messages to their nearest cities in a revised list."""
-    zones = _zones(spark, args)
-    messages = StoredMessages(spark, args.output, zones)
-    messages.rezone(zones, args.delivery)
+    """Upsert an edition of the city file, and move the stored messages to their nearest cities."""
+    messages = StoredMessages(spark, args.output)
+    report = messages.rezone(read_city_lines(spark, args.city_file), args.delivery)
+    report.groupBy("status").count().show()
     if args.publish:
         publish(messages.read(), args.publish)
 

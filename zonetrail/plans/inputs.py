@@ -7,19 +7,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from zonetrail.operators.events import normalise_events
 from zonetrail.operators.zoning import BRIEF_VALUES, ZoneMap, located_messages
-from zonetrail.sources.readers import read_cities, read_city_lines, read_events
+from zonetrail.sources.readers import read_cities, read_city_lines, read_events, read_reviews
 
 # Backtests and models learn from rows before this date and are judged on the rest.
 HOLDOUT_START = date(2025, 4, 1)
 
 
 class Inputs:
-    """Lazy access to the log, its new deliveries, the city list and the city file's new edition."""
+    """Lazy access to the logs, the account reviews, the city list and its file's new edition."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.log_path = f"{data_dir}/geo_events.parquet"
         self.new_log_path = f"{data_dir}/new_geo_events.parquet"
+        self.watched_log_path = f"{data_dir}/watched_events.parquet"
+        self.reviews_path = f"{data_dir}/account_reviews.parquet"
         self.cities_path = f"{data_dir}/cities.parquet"
         self.city_lines_path = f"{data_dir}/city_lines.parquet"
 
@@ -31,6 +33,14 @@ class Inputs:
     def new_log(self) -> DataFrame:
         return read_events(self.spark, self.new_log_path)
 
+    @cached_property
+    def watched_log(self) -> DataFrame:
+        return read_events(self.spark, self.watched_log_path)
+
+    @cached_property
+    def reviews(self) -> DataFrame:
+        return read_reviews(self.spark, self.reviews_path)
+
     @cached_property
     def city_lines(self) -> DataFrame:
         return read_city_lines(self.spark, self.city_lines_path)

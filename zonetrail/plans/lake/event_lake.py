@@ -1,7 +1,8 @@
 """The event lake: the raw log in Parquet folders, so that jobs read only what they need."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import date
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -9,14 +10,16 @@ from pyspark.sql import types as T
 
 from zonetrail.functions.clock import day_of
 from zonetrail.functions.events import KNOWN_TYPES, actor, event_key, event_time, has_type
-from zonetrail.operators.frames import on_dates_of, union_all
+from zonetrail.operators.frames import dates_of, union_all
 from zonetrail.operators.ranking import top_per_group
+from zonetrail.operators.skew import fetched, heavy_keys
 from zonetrail.plans.inputs import Inputs
-from zonetrail.sources.files import Location
-from zonetrail.sources.readers import conform
+from zonetrail.plans.lake.key_index import KeyIndex
+from zonetrail.sources.files import Location, OwnFolder
+from zonetrail.sources.readers import conform, read_dates
 from zonetrail.sources.schemas import EVENT_LOG
 from zonetrail.sources.scratch import scratch_folder
-from zonetrail.sources.writers import append_to_partitions, publish, replace_partitions
+from zonetrail.sources.writers import replace_partitions
 
 # Folder layouts. ``date`` is the day a row was filed under, ``day`` the day it happened.
 BY_DATE_AND_KIND = ("date", "kind")
@@ -41,6 +44,8 @@ class EventLake:
         self._spark = spark
         self._root = Location(spark, path)
         self._layout = tuple(layout)
+        self._index = KeyIndex(spark, f"{path}/_keys")
+        self._pending = self._root / "_rewrite/_PENDING"
 
     def read(
         self, first: date | None = None, last: date | None = None, kind: str | None = None
@@ -58,38 +63,91 @@ class EventLake:
 
     def load(self, log: DataFrame) -> None:
         """Store all rows, repeats included, in place of whatever their dates held before."""
-        if self._layout[0] != "date":
-            raise ValueError("only a lake laid out by date can have its dates replaced")
-        rows = _as_stored(log)
-        outdated = self._kinds_gone_from(rows) if self._layout == BY_DATE_AND_KIND else []
-        replace_partitions(rows, self._root.path, self._layout)
-        for folder in outdated:
-            publish(rows.drop(*self._layout).limit(0), (self._root / folder).path)
+        self.finish_rewrite()
+        self._replace(_as_stored(log))
+
+    def rewrite(self, dates: Collection[date], rows: DataFrame) -> None:
+        """Put rows that come from the lake itself in place of all that these dates hold.
 
-    def merge(self, delivery: DataFrame) -> DataFrame:
+        The rows are first stored beside the lake. From then on a stop loses nothing, as whatever
+        changes the lake next finishes the rewrite first.
+        """
+        name = f"_rewrite/{uuid4().hex}"
+        staged = OwnFolder(self._spark, (self._root / name).path)
+        rows.select(*_STORED.names).write.parquet(staged.path)
+        self._pending.write_json({"rows": name, "dates": list(map(str, dates))})
+        self.finish_rewrite()
+        staged.remove()
+
+    def finish_rewrite(self) -> None:
+        """Complete a ``rewrite`` that was stopped, if there is one."""
+        if pending := self._pending.read_json():
+            rows = self._spark.read.schema(_STORED).parquet((self._root / pending["rows"]).path)
+            self._replace(rows, pending["dates"])
+            self._pending.write_json({})
+
+    def merge(self, delivery: DataFrame) -> None:
         """Add the events that the lake lacks, each once and under its earliest date.
 
-        Stored files are never rewritten. After a stop, merging again adds just what is still
-        missing. Returns the lake as it was before.
+        Copies of an event share its day, so only the keys of the delivery's days are listed and
+        read: in the lake's own folders if those are by day, or else in its index. Stored files are
+        never rewritten. After a stop, merging again adds just what is still missing.
         """
         offered = _as_stored(delivery)
-        before = self.read()
-        # Copies of an event share its day, so only those days' keys are read.
-        known = before.where(on_dates_of(offered, "day")).select("event_key").distinct()
-        earliest = top_per_group(offered, ["event_key"], ["date"], 1)
-        unseen = earliest.join(known, "event_key", "left_anti").select(*_STORED.names)
-        append_to_partitions(unseen, self._root.path, self._layout)
-        return before
-
-    def _kinds_gone_from(self, rows: DataFrame) -> list[str]:
-        """Stored folders of the rows' dates that an overwrite by partition would leave behind."""
-        stored = set(self._root.glob("date=*/kind=*"))
-        if not stored:
-            return []
-        delivered = rows.select("date", "kind").distinct().collect()
-        dates = {f"date={day}" for day, _ in delivered}
-        untouched = stored - {f"date={day}/kind={kind}" for day, kind in delivered}
-        return sorted(folder for folder in untouched if folder.split("/")[0] in dates)
+        self.finish_rewrite()
+        days = dates_of(offered, "day")
+        if self._layout == BY_DAY:
+            self._append(unseen_events(offered, self._folders(days)))
+            return
+        dates = list(map(_date_of_folder, self._root.glob("date=[0-9]*")))
+        self._index.catch_up(dates, self._folders)
+        unseen = unseen_events(offered, self._index.keys(days))
+        with self._index.adding(unseen, dates_of(offered, "date")):
+            self._append(unseen)
+
+    def _folders(self, dates: Collection[str | None] | None) -> DataFrame:
+        return read_dates(self._spark, _STORED, self._root.path, self._layout[0], dates)
+
+    def _append(self, rows: DataFrame) -> None:
+        rows.write.partitionBy(*self._layout).mode("append").parquet(self._root.path)
+
+    def _replace(self, rows: DataFrame, emptied: Collection[str] = ()) -> None:
+        """Put rows in place of all that their dates, and the ``emptied`` ones, held before."""
+        if self._layout[0] != "date":
+            raise ValueError("only a lake laid out by date can have its dates replaced")
+        left_behind = set(self._root.glob("/".join(f"{name}=*" for name in self._layout)))
+        if left_behind:
+            named = (F.concat(F.lit(f"{name}="), name) for name in self._layout)
+            filled = {row[0] for row in rows.select(F.concat_ws("/", *named)).distinct().collect()}
+            dates = {*map(_date_of_folder, filled), *emptied}
+            left_behind = {old for old in left_behind - filled if _date_of_folder(old) in dates}
+            self._index.forget(dates)
+        replace_partitions(rows, self._root.path, self._layout)
+        for folder in sorted(left_behind):
+            nothing = rows.drop(*self._layout).limit(0)
+            nothing.write.mode("overwrite").parquet((self._root / folder).path)
+
+
+def unseen_events(offered: DataFrame, known: DataFrame) -> DataFrame:
+    """The earliest filed row of each offered event whose key is not ``known``.
+
+    Message bodies are shuffled once. That shuffle brings an event's copies and its known key
+    together, and, being by ranges of days, leaves each task only a few folders to write to.
+    """
+    identity = ["day", "event_key"]
+    if (repeated := fetched(heavy_keys(offered, ["event_key"]))) is not None:
+        floods, others = (
+            offered.join(F.broadcast(repeated), "event_key", how) for how in ("semi", "anti")
+        )
+        offered = others.unionByName(top_per_group(floods, identity, ["date"], 1).drop("rank"))
+    keys = known.select(*identity).distinct().withColumn("is_known", F.lit(True))
+    rows = offered.unionByName(keys, allowMissingColumns=True).repartitionByRange(*identity)
+    first = top_per_group(rows, identity, [F.desc("is_known"), "date"], 1)
+    return first.where(F.isnull("is_known")).select(*_STORED.names)
+
+
+def _date_of_folder(folder: str) -> str:
+    return folder.split("/")[0].removeprefix("date=")
 
 
 def _as_stored(log: DataFrame) -> DataFrame:
@@ -116,7 +174,8 @@ def describe_lake(lake: EventLake) -> DataFrame:
 
 def merge_delivery(lake: EventLake, delivery: DataFrame) -> DataFrame:
     """Merge a delivery and report, for each of its dates, what was taken and the lake's size."""
-    before = lake.merge(delivery)
+    before = lake.read()
+    lake.merge(delivery)
     sources = {"offered": delivery, "before": before, "after": lake.read()}
     inserted = F.col("after") - F.col("before")
     return (
