@@ -6,8 +6,8 @@ of its own token there. Similar documents tend to stay together; others part.
 """
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import count
 
 import numpy as np
@@ -30,6 +30,7 @@ LEAF_SIZE = 256
 _SHARED_CHILDREN = 1.125
 # A pair is dismissed if its signatures fall this many standard deviations short of the threshold.
 _DEVIATIONS = 4.5
+_GROUPED = "node long, anchor long, doc_id long"
 
 
 @dataclass(frozen=True)
@@ -63,6 +64,11 @@ class Forest:
         """The number of positions that the roots of all trees choose together."""
         return math.ceil(self.trees * self.branching)
 
+    @property
+    def density(self) -> float:
+        """The mean similarity at which a node's documents multiply as fast as they part."""
+        return 1 / (2 * self.branching - 1)
+
     def candidate_groups(self, sketches: DataFrame) -> DataFrame:
         """Overlapping groups of ``doc_id``, each named after its most central one, the ``anchor``.
 
@@ -76,11 +82,10 @@ class Forest:
         large = F.col("size") > LEAF_SIZE
         # A large node is judged by a sample; what is decided holds for all its documents.
         examined = ~large | (_uniform("doc_id") * F.col("size") < LEAF_SIZE / 2)
-        groups = []
+        group, groups = partial(_group, self.threshold, self.density), []
         while True:
             members, in_large_nodes = materialise_and_measure(paths, F.count_if(large))
-            schema = "node long, anchor long, doc_id long"
-            found = materialise(map_groups(members.where(examined), ["node"], self._group, schema))
+            found = materialise(map_groups(members.where(examined), ["node"], group, _GROUPED))
             groups.append(found.dropna())
             if not in_large_nodes:
                 return union_all(rows.select("anchor", "doc_id") for rows in groups).distinct()
@@ -97,41 +102,43 @@ class Forest:
             "doc_id", "signature", F.xxhash64("node", "choice", token).alias("node")
         )
 
-    def _group(self, members: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        """The groups of leaves, and one row without a ``doc_id`` for each dense large node."""
-        node, ids = members["node"].to_numpy(), members["doc_id"].to_numpy()
-        sampled = members["size"].to_numpy() > LEAF_SIZE
-        group, closeness = self._compare(node, members["signature"])
-        group[sampled] = np.searchsorted(node, node[sampled])
-
-        by_centrality = np.lexsort((ids, -closeness, group))
-        central = by_centrality[opens_run(group[by_centrality])]
-        anchor = ids[central][np.searchsorted(group[central], group)]
-        size = np.bincount(group)[group]
-        # With this share of their sets in common, documents multiply as fast as they part.
-        common = 1 / self.branching
-        dense = np.bincount(group, closeness)[group] > common / (2 - common) * size * (size - 1)
-
-        rows = {"node": node, "anchor": anchor, "doc_id": pa.array(ids, mask=sampled)}
-        yield pa.record_batch(rows).filter(np.where(sampled, dense & (ids == anchor), size > 1))
-
-    def _compare(self, node: np.ndarray, signatures: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """For each row, the first that likely pairs connect it with, and its summed similarity."""
-        tokens = np.frombuffer(b"".join(signatures.to_pylist()), dtype=f"<u{TOKEN_BYTES}")
-        tokens = tokens.reshape(len(node), SIGNATURE_TOKENS)
-        deviation = math.sqrt(self.threshold * (1 - self.threshold) / SIGNATURE_TOKENS)
-        closeness, likely = np.zeros(len(node)), []
-        rows, node_ends = np.arange(len(node)), np.searchsorted(node, node, side="right")
-        for gap in count(1):
-            rows = rows[rows + gap < node_ends[rows]]
-            agree = (tokens[rows] == tokens[rows + gap]).view(np.uint8)
-            similarity = agree.sum(axis=1, dtype=np.uint8) / SIGNATURE_TOKENS
-            closeness[rows] += similarity
-            closeness[rows + gap] += similarity
-            close = rows[similarity >= self.threshold - _DEVIATIONS * deviation]
-            likely.append([close, close + gap])
-            if not len(rows):
-                return lowest_connected(np.hstack(likely), len(node)), closeness
+
+def _group(threshold: float, density: float, members: pa.RecordBatch) -> pa.RecordBatch:
+    """The groups of leaves, and one row without a ``doc_id`` for each dense large node."""
+    node, ids = members["node"].to_numpy(), members["doc_id"].to_numpy()
+    sampled = members["size"].to_numpy() > LEAF_SIZE
+    group, closeness = _compare(node, members["signature"], threshold)
+    group[sampled] = np.searchsorted(node, node[sampled])
+
+    by_centrality = np.lexsort((ids, -closeness, group))
+    central = by_centrality[opens_run(group[by_centrality])]
+    anchor = ids[central][np.searchsorted(group[central], group)]
+    size = np.bincount(group)[group]
+    dense = np.bincount(group, closeness)[group] > density * size * (size - 1)
+
+    rows = {"node": node, "anchor": anchor, "doc_id": pa.array(ids, mask=sampled)}
+    return pa.record_batch(rows).filter(np.where(sampled, dense & (ids == anchor), size > 1))
+
+
+def _compare(
+    node: np.ndarray, signatures: pa.Array, threshold: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each row, the first that likely pairs connect it with, and its summed similarity."""
+    tokens = np.frombuffer(b"".join(signatures.to_pylist()), dtype=f"<u{TOKEN_BYTES}")
+    tokens = tokens.reshape(len(node), SIGNATURE_TOKENS)
+    deviation = math.sqrt(threshold * (1 - threshold) / SIGNATURE_TOKENS)
+    closeness, likely = np.zeros(len(node)), []
+    rows, node_ends = np.arange(len(node)), np.searchsorted(node, node, side="right")
+    for gap in count(1):
+        rows = rows[rows + gap < node_ends[rows]]
+        agree = (tokens[rows] == tokens[rows + gap]).view(np.uint8)
+        similarity = agree.sum(axis=1, dtype=np.uint8) / SIGNATURE_TOKENS
+        closeness[rows] += similarity
+        closeness[rows + gap] += similarity
+        close = rows[similarity >= threshold - _DEVIATIONS * deviation]
+        likely.append([close, close + gap])
+        if not len(rows):
+            return lowest_connected(np.hstack(likely), len(node)), closeness
 
 
 def _with_company(paths: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """Confirms, on full shingle sets, which documents of each candidate group are linked."""
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -83,42 +83,45 @@ class Confirmation:
         return self._solve(visitors.unionByName(hosts).withColumn("blocks", F.lit(1)))
 
     def _solve(self, tiles: DataFrame) -> DataFrame:
-        def solve(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-            each = runs(*(rows[name].to_numpy() for name in _TILE))
-            yield pa.concat_batches([self._solve_tile(rows[tile]) for tile in each])
-
+        solve = partial(_solve_tiles, self.threshold, self.shingle_words)
         return map_groups(tiles.select(*_TILE, "blocks", "doc_id", "text"), _TILE, solve, _SOLVED)
 
-    def _solve_tile(self, rows: pa.RecordBatch) -> pa.RecordBatch:
-        """Each document with the ``root`` of those connected with it here.
 
-        In a group of several blocks, each distinct shingle is also put in one ``tally``: that of
-        a loose document if no other here has it, or else the anchor's.
-        """
-        ids = rows["doc_id"].to_numpy()
-        sets = shingle_sets(rows["text"], self.shingle_words)
-        sizes = np.array([len(shingles) for shingles in sets])
-        shingles = np.concatenate(sets)
-        order = np.argsort(shingles)
-        shingles, holder = shingles[order], np.repeat(np.arange(len(ids)), sizes)[order]
-        first = opens_run(shingles)
-        alone = first & np.append(first[1:], True)
-
-        shared = _intersections(holder[~alone], np.cumsum(first[~alone]) - 1, len(ids))
-        above, below = self.threshold.as_integer_ratio()
-        linked = below * shared >= above * (sizes[:, None] + sizes - shared)
-        root = lowest_connected(np.array(np.nonzero(linked)), len(ids))
-
-        loose, tallies = np.zeros(len(ids), dtype=bool), pa.nulls(len(ids), pa.list_(pa.int64()))
-        if rows["blocks"][0].as_py() > 1:
-            anchor = np.argmax(ids == rows["anchor"][0].as_py())
-            loose = root != root[anchor]
-            keeper = np.where(alone & loose[holder], holder, anchor)[first]
-            offsets = np.cumsum(np.bincount(keeper + 1, minlength=len(ids) + 1), dtype=np.int32)
-            kept = shingles[first][np.argsort(keeper)].view(np.int64)
-            tallies = pa.ListArray.from_arrays(offsets, kept)
-        found = {"root": ids[root], "n_shingles": sizes, "loose": loose, "tally": tallies}
-        return pa.record_batch({"anchor": rows["anchor"], "doc_id": ids} | found)
+def _solve_tiles(threshold: Fraction, shingle_words: int, rows: pa.RecordBatch) -> pa.RecordBatch:
+    tiles = runs(*(rows[name].to_numpy() for name in _TILE))
+    return pa.concat_batches([_solve_tile(threshold, shingle_words, rows[tile]) for tile in tiles])
+
+
+def _solve_tile(threshold: Fraction, shingle_words: int, rows: pa.RecordBatch) -> pa.RecordBatch:
+    """Each document with the ``root`` of those connected with it here.
+
+    In a group of several blocks, each distinct shingle is also put in one ``tally``: that of
+    a loose document if no other here has it, or else the anchor's.
+    """
+    ids = rows["doc_id"].to_numpy()
+    sets = shingle_sets(rows["text"], shingle_words)
+    sizes = np.array([len(shingles) for shingles in sets])
+    shingles = np.concatenate(sets)
+    order = np.argsort(shingles)
+    shingles, holder = shingles[order], np.repeat(np.arange(len(ids)), sizes)[order]
+    first = opens_run(shingles)
+    alone = first & np.append(first[1:], True)
+
+    shared = _intersections(holder[~alone], np.cumsum(first[~alone]) - 1, len(ids))
+    above, below = threshold.as_integer_ratio()
+    linked = below * shared >= above * (sizes[:, None] + sizes - shared)
+    root = lowest_connected(np.array(np.nonzero(linked)), len(ids))
+
+    loose, tallies = np.zeros(len(ids), dtype=bool), pa.nulls(len(ids), pa.list_(pa.int64()))
+    if rows["blocks"][0].as_py() > 1:
+        anchor = np.argmax(ids == rows["anchor"][0].as_py())
+        loose = root != root[anchor]
+        keeper = np.where(alone & loose[holder], holder, anchor)[first]
+        offsets = np.cumsum(np.bincount(keeper + 1, minlength=len(ids) + 1), dtype=np.int32)
+        kept = shingles[first][np.argsort(keeper)].view(np.int64)
+        tallies = pa.ListArray.from_arrays(offsets, kept)
+    found = {"root": ids[root], "n_shingles": sizes, "loose": loose, "tally": tallies}
+    return pa.record_batch({"anchor": rows["anchor"], "doc_id": ids} | found)
 
 
 def _intersections(holder: np.ndarray, shingle: np.ndarray, documents: int) -> np.ndarray:

@@ -55,4 +55,5 @@ def near_duplicate_classes(
 def drop_near_duplicates(docs: DataFrame, classes: DataFrame) -> DataFrame:
     """The rows of ``docs``, one per id, that their ``near_duplicate_classes`` keep."""
     surplus = materialise(classes.where("not kept").select("doc_id"))
-    return one_row_per_id(docs, "doc_id", "text").join(surplus, "doc_id", "left_anti")
+    docs = one_row_per_id(docs, "doc_id", "text")
+    return docs.join(surplus, docs["doc_id"] == surplus["doc_id"], "left_anti")

@@ -38,15 +38,11 @@ def one_row_per_id(rows: DataFrame, id_column: str, *order: str) -> DataFrame:
     repeated = ids.where("count > 1").select(id_column)
     if not repeated.count():
         return rows
-    repeated = materialise(repeated)
-    rivals = salted_join(rows, repeated, [id_column], "left_semi")
-    first = top_per_group(
-        rivals.select(id_column, F.struct("*").alias("row")),
-        [id_column],
-        [F.col("row")[name].asc_nulls_last() for name in order],
-        1,
-    )
-    return first.select("row.*").unionByName(salted_join(rows, repeated, [id_column], "left_anti"))
+    repeated, wrapped = materialise(repeated), rows.select(id_column, F.struct("*").alias("row"))
+    rivals, unique = (salted_join(wrapped, repeated, [id_column], how) for how in ("semi", "anti"))
+    preference = [F.col("row")[name].asc_nulls_last() for name in order]
+    first = top_per_group(rivals, [id_column], preference, 1)
+    return first.select("row.*").union(unique.select("row.*"))
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
@@ -74,7 +70,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> Da
 def map_groups(
     rows: DataFrame,
     key: Sequence[str],
-    function: Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]],
+    function: Callable[[pa.RecordBatch], pa.RecordBatch],
     schema: str,
 ) -> DataFrame:
     """Apply ``function`` to batches of whole groups of bounded size, sorted by a numeric ``key``.
@@ -88,10 +84,9 @@ def map_groups(
             batch = pa.concat_batches([*unfinished, batch])
             last = np.flatnonzero(opens_run(*(batch[name].to_numpy() for name in key)))[-1]
             if last:
-                yield from function(batch[:last])
+                yield function(batch[:last])
             unfinished = [batch[last:]]
-        for batch in unfinished:
-            yield from function(batch)
+        yield from map(function, unfinished)
 
     grouped = rows.repartition(task_count(rows), *key).sortWithinPartitions(*key)
     return grouped.mapInArrow(on_whole_groups, schema)
