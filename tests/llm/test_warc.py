@@ -8,6 +8,7 @@ import tracemalloc
 from datetime import UTC, datetime
 
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows
@@ -116,6 +117,13 @@ def test_damage_is_reported_after_the_sound_records(spark, tmp_path):
         write_record(io.BytesIO(), Chunk("<1>", 0, False, "", b"", b"x"), iter([]), level=1)
 
 
+def test_no_archive_shows_unless_all_tasks_succeed(spark, tmp_path):
+    chunks = page_chunks(frame(spark, [(n, None, f"page {n}") for n in range(9)], PAGES), 0, 3)
+    with pytest.raises(PythonException, match="missing or out of order"):
+        write_archives(chunks.where(F.col("data") != b"e 8"), str(tmp_path), archive_bytes=1)
+    assert list(tmp_path.glob(".part-*")) and not list(tmp_path.glob("part-*"))
+
+
 def test_empty_table(spark, tmp_path):
     assert write_archives(page_chunks(frame(spark, [], PAGES)), f"{tmp_path}/a").count() == 0
     assert archived_pages(read_archives(spark, f"{tmp_path}/a")).collect() == []

@@ -32,6 +32,7 @@ CHUNK_TABLE = (
 )
 
 _WRITTEN = ("record_id", "chunk_no", "last", "headers", "http_head", "data")
+_FILES = "archive string, records long, bytes long, hidden string"
 _BATCH_BYTES = 1 << 22
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "
@@ -96,31 +97,38 @@ def write_archives(
     """Write chunks to gzipped archives in a new folder; return ``archive``, ``records``, ``bytes``.
 
     A record's chunks must follow each other, as they do from ``page_chunks`` and
-    ``read_archives``. A file is closed at the first record's end beyond ``archive_bytes``. It gets
-    its name, which follows from its task's number, only when complete, so a task that runs again
-    neither doubles records nor leaves half a file. PyArrow must be able to reach the folder.
+    ``read_archives``. A file is closed at the first record's end beyond ``archive_bytes``. Files
+    stay hidden until all tasks have succeeded, and those of failed attempts for good, so a task
+    that runs again doubles no record. PyArrow must be able to reach the folder.
     """
     location = Location(chunks.sparkSession, folder)
     if location.exists() and location.first_data_file():
         raise FileExistsError(f"{folder} is not empty")
-    uri = location.make_folder()
+    uri, listing = location.make_folder(), to_arrow_schema(StructType.fromDDL(_FILES))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, path = FileSystem.from_uri(uri)
         task, rows = TaskContext.get(), _rows(batches)
         for number, first in enumerate(rows):
             name = f"part-{task.partitionId():06d}-{number:05d}.warc.gz"
-            hidden = f"{path}/.{name}.{task.taskAttemptId()}"
-            with store.open_output_stream(hidden, None, _BATCH_BYTES) as file:
+            hidden = f".{name}.{task.taskAttemptId()}"
+            with store.open_output_stream(f"{path}/{hidden}", None, _BATCH_BYTES) as file:
                 for records, chunk in enumerate(chain([first], rows), start=1):
                     write_record(file, chunk, rows, level)
                     if (size := file.tell()) >= archive_bytes:
                         break
-            store.move(hidden, f"{path}/{name}")
-            yield pa.record_batch({"archive": [name], "records": [records], "bytes": [size]})
+            yield pa.record_batch([[name], [records], [size], [hidden]], schema=listing)
 
-    written = chunks.select(*_WRITTEN).mapInArrow(write, "archive string, records long, bytes long")
-    return materialise(written)
+    def reveal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, path = FileSystem.from_uri(uri)
+        for batch in batches:
+            for file in batch.to_pylist():
+                if not store.get_file_info(f"{path}/{file['archive']}").is_file:
+                    store.move(f"{path}/{file['hidden']}", f"{path}/{file['archive']}")
+            yield batch
+
+    written = materialise(chunks.select(*_WRITTEN).mapInArrow(write, _FILES))
+    return materialise(written.mapInArrow(reveal, _FILES)).drop("hidden")
 
 
 def read_archives(spark: SparkSession, folder: str, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
