@@ -5,6 +5,8 @@ but the last return the columns that they were given, whatever their names. What
 values and repeated rows is stated by the operator that each calls. Empty tables pass through.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,9 @@ from zonetrail.llm.near_dedup import drop_near_duplicates, near_duplicate_classe
 from zonetrail.llm.quality import fit_quality_model, score_quality
 from zonetrail.llm.queries import standard_vocabulary
 from zonetrail.llm.tables import read_table, training_labels
-from zonetrail.sources.scratch import materialise
+from zonetrail.sources.scratch import scratch_folder, short_lived_scratch
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,7 +57,7 @@ def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", "decoded")
 
 
-STAGES = [
+STAGES: list[tuple[str, Stage]] = [
     ("quality", keep_good_documents),
     ("line_dedup", cut_repeated_lines),
     ("near_dedup", keep_one_of_near_duplicates),
@@ -66,10 +70,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take the folder's documents through all stages, each stored as Parquet for the next."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialise(stage(spark, docs, sf_dir))
+        docs = run_stage(stage, docs, sf_dir)
     return docs
 
 
+def run_stage(stage: Stage, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Store a stage's result in the shared scratch folder, and free what else it stored there."""
+    spark = docs.sparkSession
+    path = scratch_folder(spark, "stage")
+    with short_lived_scratch(spark):
+        stage(spark, docs, sf_dir).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def _wrapped(docs: DataFrame) -> DataFrame:
     """The two columns that operators read, and the whole row out of the way of those they add."""
     return docs.select("doc_id", "text", F.struct("*").alias("given"))

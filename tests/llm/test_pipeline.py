@@ -46,13 +46,13 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark, tmp_path, mon
     texts = good | junk | planted
     labels = [(n, int(n in good)) for n in range(60)]
     folder = write_tables(spark, tmp_path, [*texts.items(), (2, good[2])], labels, [(0, item)])
-    stored, store = [], corpus_pipeline.materialise
+    stored, store = [], corpus_pipeline.run_stage
 
-    def remembering(rows):
-        stored.append(store(rows))
+    def remembering(*arguments):
+        stored.append(store(*arguments))
         return stored[-1]
 
-    monkeypatch.setattr(corpus_pipeline, "materialise", remembering)
+    monkeypatch.setattr(corpus_pipeline, "run_stage", remembering)
     encoded = corpus_pipeline.run(spark, folder).collect()
 
     left = [set(texts), *({row.doc_id for row in docs.collect()} for docs in stored)]
