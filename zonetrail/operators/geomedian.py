@@ -121,15 +121,15 @@ def _descend(
     """
     found, floors = np.empty_like(centres), np.empty(len(sizes))
     groups, stride = np.arange(len(sizes)), np.full(len(sizes), 2.0)
-    cost, _, step = _survey(points, weights, sizes, centres)
+    cost, _, step = _measure(points, weights, sizes, centres)
     while len(groups):
         before, centres = cost, _unit(centres + step)
-        cost, excess, step = _survey(points, weights, sizes, centres)
+        cost, excess, step = _measure(points, weights, sizes, centres)
         found[:, groups], floors[groups] = centres, cost - excess
         going = excess > _SOLVED_EXCESS * cost + _SOLVED_ANGLE
 
         ahead = _unit(centres + stride * step)
-        ahead_cost, _, ahead_step = _survey(points, weights, sizes, ahead)
+        ahead_cost, _, ahead_step = _measure(points, weights, sizes, ahead)
         better = ahead_cost < cost
         centres, step = np.where(better, ahead, centres), np.where(better, ahead_step, step)
         cost = np.minimum(cost, ahead_cost)
@@ -143,7 +143,7 @@ def _descend(
     return found, floors
 
 
-def _survey(
+def _measure(
     points: np.ndarray, weights: np.ndarray, sizes: np.ndarray, centres: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each centre's mean angle to its points, how far at most that is from the least, and a step.
