@@ -5,6 +5,7 @@ import json
 import os
 from random import Random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -12,8 +13,8 @@ from tokenizers import Tokenizer
 
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import frame, stored_rows
-from zonetrail.llm import bpe
-from zonetrail.llm.bpe import Vocabulary, decode_ids, encode_texts, merge_symbols
+from zonetrail.llm.bpe import Vocabulary, decode_ids, encode_texts
+from zonetrail.llm.merges import BOUNDARY, Merges
 from zonetrail.llm.queries import VOCABULARY_FILE, query_token_digests
 
 BYTE_LEVEL = "byte_bpe_50k.json"
@@ -29,28 +30,30 @@ def path_of(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def test_queue_merges_as_a_repeated_search_does():
+@pytest.mark.parametrize("new_symbols", [range(4), range(3, 12)])
+def test_queue_merges_as_a_repeated_search_does(new_symbols):
     random = Random(0)
     for _ in range(300):
-        pairs = random.sample([(a, b) for a in range(4) for b in range(4)], 9)
-        merges = {pair: (rank, random.randrange(4)) for rank, pair in enumerate(pairs)}
-        symbols = random.choices(range(4), k=random.randrange(25))
+        pairs = random.sample([(a, b) for a in range(5) for b in range(5)], random.randrange(20))
+        rules = {pair: (rank, random.choice(new_symbols)) for rank, pair in enumerate(pairs)}
+        symbols = [BOUNDARY, *random.choices([BOUNDARY, 0, 0, 0, 1, 1, 2, 3], k=40), BOUNDARY]
         left = list(symbols)
-        while found := [(merges[p], i) for i, p in enumerate(zip(left, left[1:])) if p in merges]:
+        while found := [(rules[p], i) for i, p in enumerate(zip(left, left[1:])) if p in rules]:
             (_, merged), place = min(found)
             left[place : place + 2] = [merged]
-        assert merge_symbols(symbols, merges) == left
+        merges = Merges([(*pair, new) for pair, (_, new) in rules.items()])
+        assert merges.apply(np.array(symbols)).tolist() == left
 
 
 @pytest.mark.parametrize("name", [VOCABULARY_FILE, BYTE_LEVEL])
-def test_awkward_texts_encode_and_decode_as_in_the_library(monkeypatch, name):
-    monkeypatch.setattr(bpe, "CACHED_WORDS", 50)
+def test_awkward_texts_encode_and_decode_as_in_the_library(name):
     random, library = Random(1), Tokenizer.from_file(path_of(name))
     texts = ["".join(random.choices(AWKWARD, k=random.randrange(12))) for _ in range(2000)]
     texts += ["ab" * 20_000, "".join(map(chr, range(0x800)))]
     expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
     vocabulary = Vocabulary(path_of(name))
-    assert vocabulary.encoder()(pa.array(texts)).to_pylist() == expected
+    assert vocabulary.encode(pa.array(texts)).to_pylist() == expected
+    assert vocabulary.encode(pa.array([""])).to_pylist() == [[]]
     cut = [ids[1:] for ids in expected]
     decoded = vocabulary.decoder()(pa.array(cut)).to_pylist()
     assert decoded == [library.decode(ids, skip_special_tokens=False) for ids in cut]

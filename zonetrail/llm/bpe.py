@@ -1,10 +1,8 @@
 """Byte-pair encoding and decoding with the vocabulary of a ``tokenizer.json`` file."""
 
-import heapq
 import json
 import re
 import unicodedata
-from array import array
 from collections.abc import Callable, Iterator
 from functools import partial
 from pathlib import Path
@@ -18,15 +16,19 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from zonetrail.llm.arrays import runs
+from zonetrail.llm.merges import BOUNDARY, Merges
 from zonetrail.llm.texts import text_udf
 
-CACHED_WORDS = 400_000
-
-_LONGEST_CACHED = 64
+# Each distinct word of this much text is encoded once.
+_PIECE_BYTES = 1 << 23
 _TOKENS_AT_ONCE = 1 << 18
 # How the two usual kinds of vocabulary cut a text into words: without white space, and with it.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# Unicode tables of different ages agree on the Latin letters, but not on everything else.
+_BEYOND_LATIN = r"[^\x{0}-\x{24F}]"
+_SQUEEZE_WHITE_SPACE = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
+_STRING_LISTS = pa.list_(pa.string())
 _UNSUPPORTED = ("dropout", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 _UNSUPPORTED_IN_ADDED_TOKENS = ("single_word", "lstrip", "rstrip", "normalized")
 
@@ -36,34 +38,6 @@ _SPELLING = [
     chr(0x100 + _HIDDEN_BYTES.index(byte) if byte in _HIDDEN_BYTES else byte) for byte in range(256)
 ]
 
-Merges = dict[tuple[int, int], tuple[int, int]]
-
-
-def merge_symbols(symbols: list[int], merges: Merges) -> list[int]:
-    """Apply ``merges``, each a pair's rank and new symbol: lowest rank first, then leftmost.
-
-    The symbols form a doubly linked list, and a heap holds the mergeable pairs. Entries are not
-    removed when a neighbour merges but skipped when they come up, so n symbols take n log n steps.
-    """
-    symbols = [None, *symbols, None]
-    before, after = list(range(-1, len(symbols))), list(range(1, len(symbols) + 1))
-    pairs = enumerate(zip(symbols, symbols[1:]))
-    queue = [(merge[0], left, pair) for left, pair in pairs if (merge := merges.get(pair))]
-    heapq.heapify(queue)
-    while queue:
-        _, left, pair = heapq.heappop(queue)
-        right = after[left]
-        if (symbols[left], symbols[right]) != pair:
-            continue
-        symbols[left], symbols[right] = merges[pair][1], None
-        after[left] = after[right]
-        before[after[left]] = left
-        for place in (before[left], left):
-            pair = symbols[place], symbols[after[place]]
-            if merge := merges.get(pair):
-                heapq.heappush(queue, (merge[0], place, pair))
-    return [symbol for symbol in symbols if symbol is not None]
-
 
 class Vocabulary:
     """A byte-level BPE vocabulary, with or without word ends. Other kinds are refused.
@@ -84,46 +58,30 @@ class Vocabulary:
         ):
             raise ValueError(f"{path} is not a plain byte-level BPE vocabulary")
         ids, suffix = model["vocab"], model["end_of_word_suffix"] or ""
-        self._normalisers = [_normaliser(step) for step in _steps(file["normalizer"])]
-        self._pattern = regex.compile(_word_pattern(_steps(file["pre_tokenizer"])))
-        self._recent_words = _word_finder_of_library(path)
-        self._inner = [ids[character] for character in _SPELLING]
-        self._final = [ids[character + suffix] for character in _SPELLING]
+        self._words = _WordFinder(file, Tokenizer.from_file(path))
+        self._inner, self._final = (
+            np.array([ids[character + ending] for character in _SPELLING], dtype=np.int32)
+            for ending in ("", suffix)
+        )
         pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
-        self._merges = {(ids[a], ids[b]): (rank, ids[a + b]) for rank, (a, b) in enumerate(pairs)}
+        self._merges = Merges([(ids[left], ids[right], ids[left + right]) for left, right in pairs])
 
-        self._added = {token["content"].encode(): token["id"] for token in added}
+        self._added = {token["content"]: token["id"] for token in added}
         longest_first = map(re.escape, sorted(self._added, key=len, reverse=True))
-        self._added_pattern = re.compile(b"(%s)" % (b"|".join(longest_first) or b"(?!)"))
+        self._added_pattern = re.compile(f"({'|'.join(longest_first) or '(?!)'})")
 
         self._decodes_bytes = decoder is not None
         byte_of = {character: byte for byte, character in enumerate(_SPELLING)}
         strings = {
             number: bytes(map(byte_of.get, token)) if self._decodes_bytes else token.encode()
             for token, number in ids.items()
-        } | {number: token for token, number in self._added.items()}
+        } | {number: token.encode() for token, number in self._added.items()}
         self._strings = pa.array([strings.get(number) for number in range(max(strings) + 1)])
 
-    def encoder(self) -> Callable[[pa.Array], pa.Array]:
-        """A function from texts to lists of ids, which remembers the ids of recent words."""
-        words = _Cache(self._encode_word)
-        chunks = _Cache(lambda chunk: b"".join(map(words.__getitem__, self._words(chunk))))
-        # Where no word holds white space, what lies between can be looked up before normalising.
-        cut = bytes.split if self._pattern.pattern == _WORD_PATTERN else lambda text: [text]
-
-        def packed_ids(text: bytes) -> bytes:
-            parts = self._added_pattern.split(text)
-            parts[::2] = (b"".join(map(chunks.__getitem__, cut(part))) for part in parts[::2])
-            parts[1::2] = (array("i", [self._added[part]]) for part in parts[1::2])
-            return b"".join(parts)
-
-        def encode(texts: pa.Array) -> pa.Array:
-            packed = [packed_ids(text) for text in texts.cast(pa.large_binary()).to_pylist()]
-            ids = np.frombuffer(b"".join(packed), dtype=np.int32)
-            offsets = np.cumsum([0, *map(len, packed)]) // ids.itemsize
-            return pa.ListArray.from_arrays(offsets.astype(np.int32), ids)
-
-        return encode
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """The list of ids of each text."""
+        parts = pa.array(map(self._added_pattern.split, texts.to_pylist()), _STRING_LISTS)
+        return _once_per_value(parts, self._encode_parts)
 
     def decoder(self) -> Callable[[pa.Array], pa.Array]:
         """A function from lists of ids to texts."""
@@ -142,18 +100,24 @@ class Vocabulary:
 
         return decode
 
-    def _words(self, chunk: bytes) -> list[str]:
-        text = chunk.decode(errors="replace")
-        if not text.isascii() and "Cn" in map(unicodedata.ucd_3_2_0.category, text):
-            return self._recent_words(text)
-        for normalise in self._normalisers:
-            text = normalise(text)
-        return self._pattern.findall(text)
-
-    def _encode_word(self, word: str) -> bytes:
-        *inner, final = word.encode()
-        symbols = [*map(self._inner.__getitem__, inner), self._final[final]]
-        return array("i", merge_symbols(symbols, self._merges)).tobytes()
+    def _encode_parts(self, parts: pa.Array) -> pa.Array:
+        """The ids of added tokens and of the text between them."""
+        added = pc.index_in(parts, pa.array(list(self._added), pa.string()))
+        own_ids = pa.array([[number] for number in self._added.values()], pa.list_(pa.int32()))
+        merged = _once_per_value(
+            self._words.chunks(parts),
+            lambda chunks: _once_per_value(self._words.find(chunks), self._encode_words),
+        )
+        return pc.coalesce(own_ids.take(added), merged)
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        data = np.frombuffer("".join(words.to_pylist()).encode(), dtype=np.uint8)
+        ends = np.cumsum(pc.binary_length(words).to_numpy())
+        symbols = self._inner[data]
+        symbols[ends - 1] = self._final[data[ends - 1]]
+        ids = self._merges.apply(np.insert(symbols, np.append(0, ends), BOUNDARY))
+        offsets = np.flatnonzero(ids == BOUNDARY) - np.arange(len(words) + 1)
+        return pa.ListArray.from_arrays(offsets.astype(np.int32), ids[ids != BOUNDARY])
 
 
 def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -162,7 +126,7 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     A null or empty text has none. No special token is added, but one that is spelled out in a text
     gets its own id. Every row stays, and nothing is shuffled.
     """
-    return docs.withColumn("ids", text_udf(vocabulary.encoder(), "array<int>")("text"))
+    return docs.withColumn("ids", text_udf(vocabulary.encode, "array<int>", _PIECE_BYTES)("text"))
 
 
 def decode_ids(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -182,35 +146,52 @@ def decode_ids(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return rows.withColumn("decoded", F.arrow_udf(on_lists, "string")("ids"))
 
 
-class _Cache(dict):
-    """Computes what it lacks, and starts afresh at ``CACHED_WORDS`` entries."""
-
-    def __init__(self, compute: Callable):
-        self._compute = compute
-
-    def __missing__(self, key: str | bytes) -> bytes:
-        value = self._compute(key)
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        if len(key) <= _LONGEST_CACHED:
-            self[key] = value
-        return value
-
+class _WordFinder:
+    """Normalises text and cuts it into words, as a vocabulary's file prescribes.
 
-def _word_finder_of_library(path: str) -> Callable[[str], list[str]]:
-    """Finds words with the Unicode tables of the tokenizers library.
-
-    Tables of different ages disagree on characters added since Unicode 3.2, and a model expects
-    the words that it was trained on.
+    A model expects the words that it was trained on. So text beyond the Latin letters is cut with
+    the Unicode tables of the tokenizers library.
     """
-    tokenizer = Tokenizer.from_file(path)
-    normaliser, splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
 
-    def words(text: str) -> list[str]:
+    def __init__(self, file: dict, library: Tokenizer):
+        self._pattern = regex.compile(_word_pattern(_steps(file["pre_tokenizer"])))
+        self._drops_white_space = self._pattern.pattern == _WORD_PATTERN
+        self._normalisers = [
+            _normaliser(step)
+            for step in _steps(file["normalizer"])
+            if not (self._drops_white_space and step == _SQUEEZE_WHITE_SPACE)
+        ]
+        self._library_steps = library.normalizer, library.pre_tokenizer
+
+    def chunks(self, texts: pa.Array) -> pa.ListArray:
+        """Each text in parts that can be normalised and cut on their own."""
+        if self._drops_white_space:
+            return pc.ascii_split_whitespace(texts)
+        return pa.ListArray.from_arrays(np.arange(len(texts) + 1, dtype=np.int32), texts)
+
+    def find(self, chunks: pa.Array) -> pa.ListArray:
+        """The words of each chunk."""
+        normalised = texts = chunks.to_pylist()
+        for normalise in self._normalisers:
+            normalised = map(normalise, normalised)
+        beyond_latin = pc.match_substring_regex(chunks, _BEYOND_LATIN).to_pylist()
+        words = (
+            self._find_as_library(text) if foreign else self._pattern.findall(plain)
+            for text, plain, foreign in zip(texts, normalised, beyond_latin)
+        )
+        return pa.array(words, _STRING_LISTS)
+
+    def _find_as_library(self, text: str) -> list[str]:
+        normaliser, splitter = self._library_steps
         text = normaliser.normalize_str(text) if normaliser else text
         return [text[start:end] for _, (start, end) in splitter.pre_tokenize_str(text)]
 
-    return words
+
+def _once_per_value(lists: pa.ListArray, encode: Callable[[pa.Array], pa.Array]) -> pa.ListArray:
+    """The ids of each list's values, one after another. Equal values are encoded once."""
+    values = lists.values.dictionary_encode()
+    ids = encode(values.dictionary).take(values.indices)
+    return pa.ListArray.from_arrays(ids.offsets.take(lists.offsets), ids.values)
 
 
 def _steps(step: dict | None) -> list[dict]:
@@ -226,8 +207,6 @@ def _normaliser(step: dict) -> Callable[[str], str]:
         case {"type": "Lowercase"}:
             # Letter by letter: a sigma at the end of a word gets no form of its own.
             return lambda text: text.replace("Σ", "σ").lower()
-        case {"type": "Replace", "pattern": {"Regex": pattern}, "content": content}:
-            return partial(regex.compile(pattern).sub, lambda _: content)
     raise ValueError(f"unsupported normaliser: {step}")
 
 
