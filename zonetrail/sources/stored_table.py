@@ -80,15 +80,16 @@ class StoredTable:
 
         ``within`` narrows the search to some folders, where those are not among the columns.
         """
-        entries = self._history(as_of).where(within)
+        bucket_key = set(self._buckets.key.names) if self._buckets else set()
+        in_buckets = bool(bucket_key) and bucket_key <= set(on)
+        entries = self._history(as_of, in_buckets=in_buckets).where(within)
         if as_of < 0:
             return entries.select(*self.columns)
         for folder in set(self._folders) & set(on):
             entries = entries.where(on_dates_of(wanted, folder))
-        bucketed = set(self._buckets.key.names) if self._buckets else set()
-        if bucketed and bucketed <= set(on):
+        if in_buckets:
             entries = self._buckets.matching(entries, wanted)
-        return self._standing(entries if bucketed == set(on) else matching(entries, wanted, on))
+        return self._standing(entries if bucket_key == set(on) else matching(entries, wanted, on))
 
     def added(self, commit: int) -> DataFrame:
         """The rows that a commit inserted, and the new form of those that it updated."""
@@ -220,7 +221,7 @@ class StoredTable:
         count = int((self._root / "_BUCKETS").read_text() or fitting)
         return Buckets(StructType([self._schema[name] for name in columns]), count)
 
-    def _history(self, as_of: int, first: int = 0) -> DataFrame:
+    def _history(self, as_of: int, first: int = 0, in_buckets: bool = False) -> DataFrame:
         """The entries of the commits from ``first`` to ``as_of``."""
         complete, bundles, singles = _complete_commits(self._bundles), [], []
         while as_of >= first:
@@ -230,10 +231,10 @@ class StoredTable:
             else:
                 singles.append(as_of)
                 as_of -= 1
-        entries = self._entries(self._root, singles)
+        entries = self._entries(self._root, singles, in_buckets=in_buckets)
         if not bundles:
             return entries
-        bundled = self._entries(self._bundles, bundles)
+        bundled = self._entries(self._bundles, bundles, in_buckets=in_buckets)
         return entries.unionByName(bundled) if singles else bundled
 
     def _standing(self, entries: DataFrame) -> DataFrame:
@@ -246,15 +247,18 @@ class StoredTable:
         return rows.select(*self.columns)
 
     def _entries(
-        self, root: Location, commits: Sequence[int], kinds: Iterable[str] = ("added", "removed")
+        self,
+        root: Location,
+        commits: Sequence[int],
+        kinds: Iterable[str] = ("added", "removed"),
+        in_buckets: bool = False,
     ) -> DataFrame:
         if missing := set(commits) - _complete_commits(root):
             raise ValueError(f"{root.path}: number {max(missing)} is not stored, or no longer")
         named = (f"commit_no={commit}/entry={kind}" for commit in commits for kind in kinds)
         folders = [folder for folder in named if (root / folder).exists()]
-        if self._buckets:
-            return self._buckets.read(self._spark, self._schema, root.path, folders)
-        return read_folders(self._spark, self._schema, root.path, folders)
+        read = self._buckets.read if in_buckets else read_folders
+        return read(self._spark, self._schema, root.path, folders)
 
 
 def _complete_commits(root: Location) -> set[int]:
