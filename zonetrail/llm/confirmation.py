@@ -13,6 +13,7 @@ from zonetrail.llm.arrays import opens_run, runs
 from zonetrail.llm.shingles import shingle_sets
 from zonetrail.llm.tables import map_groups
 from zonetrail.operators.components import lowest_connected
+from zonetrail.operators.frames import matching
 from zonetrail.operators.skew import salted_join
 from zonetrail.sources.scratch import materialise, materialise_and_measure
 
@@ -39,7 +40,8 @@ class Confirmation:
         block of a group has the anchor, so documents that reach it there need not meet those of
         other blocks. Of the *loose* rest, those that could still have a link meet every block.
         """
-        members = materialise(groups.join(docs.select("doc_id", "text"), "doc_id"))
+        texts = matching(docs.select("doc_id", "text"), groups, ["doc_id"])
+        members = materialise(groups.join(texts, "doc_id"))
         blocks = materialise(_block_counts(members, "blocks").where("blocks > 1"))
         members = salted_join(members, blocks, ["anchor"], "left").fillna({"blocks": 1})
         is_anchor = F.col("doc_id") == F.col("anchor")
