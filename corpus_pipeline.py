@@ -25,19 +25,18 @@ Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality classifier rejects, which includes null and empty texts."""
     model = fit_quality_model(docs, training_labels(spark, sf_dir, "quality"))
-    return score_quality(_wrapped(docs), model).where("predicted = 1").select("given.*")
+    return _unwrapped(score_quality(_wrapped(docs), model).where("predicted = 1"))
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut runs of lines seen before, update ``n_chars``, and drop documents that lose them all."""
     cut = remove_repeated_lines(_wrapped(docs))
     changed = F.size("removed_runs") > 0
-    revised = F.col("given").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
-        revised = revised.withField("n_chars", length)
-    left = cut.where(~changed | F.col("text").rlike(r"(?U)\S"))
-    return left.select(F.when(changed, revised).otherwise(F.col("given")).alias("d")).select("d.*")
+        n_chars = F.when(changed, length).otherwise(F.col("given.n_chars"))
+        cut = cut.withColumn("given", F.col("given").withField("n_chars", n_chars))
+    return _unwrapped(cut.where(~changed | F.col("text").rlike(r"(?U)\S")))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -84,5 +83,9 @@ def run_stage(stage: Stage, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def _wrapped(docs: DataFrame) -> DataFrame:
-    """The two columns that operators read, and the whole row out of the way of those they add."""
-    return docs.select("doc_id", "text", F.struct("*").alias("given"))
+    """The two columns that operators read, and the others out of the way of those they add."""
+    return docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("given"))
+
+
+def _unwrapped(rows: DataFrame) -> DataFrame:
+    return rows.select(F.col("given").withField("text", F.col("text")).alias("row")).select("row.*")
