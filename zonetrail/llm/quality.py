@@ -7,6 +7,7 @@ and others, 2008). Shapes carry over to words that no example had: shouting, sym
 """
 
 import string
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,6 +25,7 @@ FEATURES = 1 << FEATURE_BITS
 WORD_NGRAMS = (1, 2)
 SHAPE_NGRAMS = (1, 2, 3)
 
+_MODEL = "ratios array<float>, weights array<float>, bias double"
 _SMOOTHING = 1.0
 _TOLERANCE = 0.05
 _MAX_EPOCHS = 100
@@ -68,7 +70,7 @@ def fit_quality_model(
 ) -> QualityModel:
     """Learn from the texts of ``docs`` that ``labels`` (``doc_id``, ``label``) marks 1 or 0.
 
-    The model is fitted in one process, on a sample of whole texts that is bounded twice: by
+    The model is fitted by one task, on a sample of whole texts that is bounded twice: by
     ``max_examples`` documents, and by ``max_indicators`` distinct n-grams summed over them. Without
     examples any words score 0.5; with those of one class, they fall in that class.
     """
@@ -77,12 +79,23 @@ def fit_quality_model(
     sample = materialise(sample.withColumn("size", F.size("features")))
     sizes = sample.select("draw", "size").toArrow().sort_by("draw")
     beyond = sizes["draw"].to_numpy()[np.cumsum(sizes["size"].to_numpy()) > max_indicators]
+    if len(beyond) == len(sizes):
+        return fit_examples([], np.zeros(0, dtype=int), cost)
     if len(beyond):
         sample = sample.where(F.col("draw") < int(beyond[0]))
-    examples = sample.toArrow()
-    order = np.argsort(examples["draw"].to_numpy())
-    rows = [examples["features"][index].values.to_numpy() for index in order]
-    return fit_examples(rows, examples["label"].to_numpy()[order], cost)
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        examples = {
+            draw.as_py(): (features.values.to_numpy(), label.as_py())
+            for batch in batches
+            for draw, features, label in zip(batch["draw"], batch["features"], batch["label"])
+        }
+        rows, labels = zip(*map(examples.get, sorted(examples)))
+        model = fit_examples(list(rows), np.array(labels), cost)
+        yield pa.record_batch({name: [value] for name, value in vars(model).items()})
+
+    ratios, weights, bias = sample.coalesce(1).mapInArrow(fit, _MODEL).toArrow().columns
+    return QualityModel(ratios[0].values.to_numpy(), weights[0].values.to_numpy(), bias[0].as_py())
 
 
 def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.5) -> DataFrame:

@@ -23,6 +23,7 @@ MAX_SPLITTERS = 50_000
 
 _SPLITTERS_PER_TASK = 8
 _PROBES_PER_SPLITTER = 8
+_LOOKUPS_PER_TABLE = 3
 # Spark numbers the rows of partition p from p << 33.
 _ROW_BITS = 33
 _PLACE = ["doc_id", "position"]
@@ -130,6 +131,8 @@ def common_prefixes(array: SuffixArray) -> DataFrame:
         longer = F.least(F.col("lcp") + 2**power, "at_most")
         extended = F.when(F.col("rank") == F.col("last_rank"), longer).otherwise(F.col("lcp"))
         doubtful = doubtful.withColumn("lcp", extended).select(*pairs.columns)
+        if power and power % _LOOKUPS_PER_TABLE == 0:
+            doubtful = materialise(doubtful)
     return pairs.where("lcp = at_most").unionByName(doubtful).select("index", *_PLACE, "lcp")
 
 
