@@ -10,7 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonetrail.llm.bpe import decode_ids, encode_texts
+from zonetrail.llm.bpe import round_trip
 from zonetrail.llm.decontamination import drop_contaminated
 from zonetrail.llm.line_dedup import remove_repeated_lines
 from zonetrail.llm.near_dedup import drop_near_duplicates, near_duplicate_classes
@@ -51,8 +51,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each ``doc_id`` with its token ``ids``, their number, and the text ``decoded`` from them."""
-    vocabulary = standard_vocabulary()
-    encoded = decode_ids(encode_texts(docs.select("doc_id", "text"), vocabulary), vocabulary)
+    encoded = round_trip(docs.select("doc_id", "text"), standard_vocabulary())
     return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", "decoded")
 
 

@@ -55,7 +55,7 @@ def test_awkward_texts_encode_and_decode_as_in_the_library(name):
     assert vocabulary.encode(pa.array(texts)).to_pylist() == expected
     assert vocabulary.encode(pa.array([""])).to_pylist() == [[]]
     cut = [ids[1:] for ids in expected]
-    decoded = vocabulary.decoder()(pa.array(cut)).to_pylist()
+    decoded = vocabulary.decode(pa.array(cut)).to_pylist()
     assert decoded == [library.decode(ids, skip_special_tokens=False) for ids in cut]
 
 

@@ -3,7 +3,7 @@
 import json
 import re
 import unicodedata
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from functools import partial
 from pathlib import Path
 
@@ -17,10 +17,10 @@ from tokenizers import Tokenizer
 
 from zonetrail.llm.arrays import runs
 from zonetrail.llm.merges import BOUNDARY, Merges
-from zonetrail.llm.texts import text_udf
+from zonetrail.llm.texts import BATCH_BYTES, text_udf
 
-# Each distinct word of this much text is encoded once.
-_PIECE_BYTES = 1 << 23
+# Large enough to take a batch whole, so that each of its distinct words is encoded once.
+_PIECE_BYTES = BATCH_BYTES * 5 // 4
 _TOKENS_AT_ONCE = 1 << 18
 # How the two usual kinds of vocabulary cut a text into words: without white space, and with it.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -58,7 +58,7 @@ class Vocabulary:
         ):
             raise ValueError(f"{path} is not a plain byte-level BPE vocabulary")
         ids, suffix = model["vocab"], model["end_of_word_suffix"] or ""
-        self._words = _WordFinder(file, Tokenizer.from_file(path))
+        self._words = _WordFinder(file)
         self._inner, self._final = (
             np.array([ids[character + ending] for character in _SPELLING], dtype=np.int32)
             for ending in ("", suffix)
@@ -83,22 +83,21 @@ class Vocabulary:
         parts = pa.array(map(self._added_pattern.split, texts.to_pylist()), _STRING_LISTS)
         return _once_per_value(parts, self._encode_parts)
 
-    def decoder(self) -> Callable[[pa.Array], pa.Array]:
-        """A function from lists of ids to texts."""
-        strings, decodes_bytes = self._strings, self._decodes_bytes
-        known = np.append(strings.is_valid().to_numpy(zero_copy_only=False), False)
-
-        def decode(lists: pa.Array) -> pa.Array:
-            ids = np.clip(lists.flatten().fill_null(-1).to_numpy(), -1, len(strings))
-            ends = np.cumsum(lists.value_lengths().fill_null(0).to_numpy())
-            offsets = np.append(0, ends - np.searchsorted(np.flatnonzero(~known[ids]), ends))
-            tokens = pa.LargeListArray.from_arrays(offsets, strings.take(ids[known[ids]]))
-            if not decodes_bytes:
-                return pc.binary_join(tokens, b" ").cast(pa.string())
-            joined = pc.binary_join(tokens, b"").to_pylist()
-            return pa.array([text.decode(errors="replace") for text in joined])
-
-        return decode
+    def decode(self, lists: pa.Array) -> pa.Array:
+        """The text of each list of ids."""
+        tokens = np.cumsum(lists.value_lengths().fill_null(0).to_numpy())
+        return pa.concat_arrays(self._join(lists[part]) for part in runs(tokens // _TOKENS_AT_ONCE))
+
+    def _join(self, lists: pa.Array) -> pa.Array:
+        ids = np.clip(lists.flatten().fill_null(-1).to_numpy(), -1, len(self._strings))
+        known = np.append(self._strings.is_valid(), False)[ids]
+        ends = np.cumsum(lists.value_lengths().fill_null(0).to_numpy())
+        offsets = np.append(0, ends - np.searchsorted(np.flatnonzero(~known), ends))
+        tokens = pa.LargeListArray.from_arrays(offsets, self._strings.take(ids[known]))
+        if not self._decodes_bytes:
+            return pc.binary_join(tokens, b" ").cast(pa.string())
+        joined = pc.binary_join(tokens, b"").to_pylist()
+        return pa.array([text.decode(errors="replace") for text in joined])
 
     def _encode_parts(self, parts: pa.Array) -> pa.Array:
         """The ids of added tokens and of the text between them."""
@@ -136,14 +135,20 @@ def decode_ids(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     decoder, or else as they are, with spaces between. Null and unknown ids are skipped, and a null
     list gives an empty text.
     """
-    decode = vocabulary.decoder()
+    decode = F.arrow_udf(lambda lists: vocabulary.decode(lists), "string")
+    return rows.withColumn("decoded", decode("ids"))
+
+
+def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """``encode_texts`` and then ``decode_ids``, in one Python worker for each task, not two."""
 
-    def on_lists(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for lists in batches:
-            tokens = np.cumsum(lists.value_lengths().fill_null(0).to_numpy())
-            yield from (decode(lists[piece]) for piece in runs(tokens // _TOKENS_AT_ONCE))
+    def both(texts: pa.Array) -> pa.Array:
+        ids = vocabulary.encode(texts)
+        return pa.StructArray.from_arrays([ids, vocabulary.decode(ids)], ["ids", "decoded"])
 
-    return rows.withColumn("decoded", F.arrow_udf(on_lists, "string")("ids"))
+    coded = text_udf(both, "ids array<int>, decoded string", _PIECE_BYTES)("text")
+    fields = {name: F.col("ids")[name] for name in ("ids", "decoded")}
+    return docs.withColumn("ids", coded).withColumns(fields)
 
 
 class _WordFinder:
@@ -153,7 +158,7 @@ class _WordFinder:
     the Unicode tables of the tokenizers library.
     """
 
-    def __init__(self, file: dict, library: Tokenizer):
+    def __init__(self, file: dict):
         self._pattern = regex.compile(_word_pattern(_steps(file["pre_tokenizer"])))
         self._drops_white_space = self._pattern.pattern == _WORD_PATTERN
         self._normalisers = [
@@ -161,6 +166,8 @@ class _WordFinder:
             for step in _steps(file["normalizer"])
             if not (self._drops_white_space and step == _SQUEEZE_WHITE_SPACE)
         ]
+        without_tokens = {"model": {"type": "BPE", "vocab": {}, "merges": []}, "added_tokens": []}
+        library = Tokenizer.from_str(json.dumps(file | without_tokens))
         self._library_steps = library.normalizer, library.pre_tokenizer
 
     def chunks(self, texts: pa.Array) -> pa.ListArray:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from zonetrail.llm.arrays import spread
 from zonetrail.llm.suffix_array import longest_earlier_repeats, rank_pairs, sort_suffixes
 from zonetrail.llm.tables import one_row_per_id
-from zonetrail.llm.texts import pieces
+from zonetrail.llm.texts import keep_batches_small, pieces
 from zonetrail.sources.scratch import materialise_and_measure
 
 _CUT = "text string, removed_runs array<struct<first_line: int, lines: int>>"
@@ -61,6 +61,7 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
     Both count the lines that are not blank. A line's id is the rank of its 128-bit hash. No repeat
     can pass through a line that occurs once, so those are kept out of the suffix array.
     """
+    keep_batches_small(docs.sparkSession)
     hashed = (
         docs.select(F.col("doc_id").cast("long"), "text")
         .dropna()

@@ -5,7 +5,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonetrail.llm.bpe import Vocabulary, decode_ids, encode_texts
+from zonetrail.llm.bpe import Vocabulary, round_trip
 from zonetrail.llm.decontamination import find_leaks
 from zonetrail.llm.line_dedup import remove_repeated_lines
 from zonetrail.llm.near_dedup import near_duplicate_classes
@@ -74,8 +74,7 @@ def query_toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def query_token_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of their ids and of the decoded text."""
-    vocabulary = standard_vocabulary()
-    return decode_ids(encode_texts(_texts(spark, sf_dir), vocabulary), vocabulary).select(
+    return round_trip(_texts(spark, sf_dir), standard_vocabulary()).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),

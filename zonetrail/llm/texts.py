@@ -7,20 +7,30 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from zonetrail.llm.arrays import distinct, mix, runs, spread, starts_of
 
-PIECE_BYTES = 1 << 19
+BATCH_BYTES, PIECE_BYTES = 1 << 23, 1 << 19
 SPACE = ord(" ")
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 # What even an empty text costs, so that a piece also has a bounded number of rows.
 _ROW_BYTES = 64
 _ODD_MULTIPLIER = 0x9E3779B97F4A7C15
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], dtype=np.uint64)
 
 
+def keep_batches_small(spark: SparkSession) -> None:
+    """Have Spark send Python ``BATCH_BYTES`` at a time, unless the session has chosen a size.
+
+    A batch is held several times over outside the heap, and texts fill Spark's usual 64 MB.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
+
 def pieces(texts: pa.Array, size: int = PIECE_BYTES) -> list[slice]:
     """Cut rows into runs of about ``size`` bytes of text. No text is divided."""
     lengths = pc.binary_length(texts).fill_null(0).to_numpy()
@@ -41,6 +51,7 @@ def text_udf(
             for piece in pieces(texts, size):
                 yield function(texts[piece].fill_null(""))
 
+    keep_batches_small(SparkSession.active())
     # Marked so, it is not copied into every filter and column that uses its result.
     return F.arrow_udf(on_texts, returns).asNondeterministic()
 
