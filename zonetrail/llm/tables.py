@@ -75,7 +75,8 @@ def map_groups(
 ) -> DataFrame:
     """Apply ``function`` to batches of whole groups of bounded size, sorted by a numeric ``key``.
 
-    Unlike ``applyInArrow``, this hands over many small groups in one call.
+    Unlike ``applyInArrow``, this hands over many small groups in one call, and deals them out by
+    ranges of equal size, so that several of the largest do not fall to one task by chance.
     """
 
     def on_whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -88,5 +89,5 @@ def map_groups(
             unfinished = [batch[last:]]
         yield from map(function, unfinished)
 
-    grouped = rows.repartition(task_count(rows), *key).sortWithinPartitions(*key)
+    grouped = rows.repartitionByRange(task_count(rows), *key).sortWithinPartitions(*key)
     return grouped.mapInArrow(on_whole_groups, schema)
