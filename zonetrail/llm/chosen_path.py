@@ -75,7 +75,8 @@ class Forest:
         All trees descend together, a level per pass. In a node of at most ``LEAF_SIZE`` documents
         all signatures are compared, and those that likely pairs connect form a group. A larger
         node branches, unless it is so dense that its children would be nearly itself again; then
-        all its documents form one group. No task ever holds a large node.
+        all its documents form one group. No task ever holds a large node. A row comes once for each
+        node that finds it.
         """
         first_steps = sketches.select("doc_id", F.explode("roots").alias("node"))
         paths = _with_company(first_steps).join(sketches.select("doc_id", "signature"), "doc_id")
@@ -88,7 +89,7 @@ class Forest:
             found = materialise(map_groups(members.where(examined), ["node"], group, _GROUPED))
             groups.append(found.dropna())
             if not in_large_nodes:
-                return union_all(rows.select("anchor", "doc_id") for rows in groups).distinct()
+                return union_all(rows.select("anchor", "doc_id") for rows in groups)
             dense = materialise(found.where(F.isnull("doc_id")).drop("doc_id"))
             judged = salted_join(members.where(large), dense, ["node"], "left")
             groups.append(judged.where(F.isnotnull("anchor")))

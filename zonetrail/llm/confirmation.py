@@ -41,7 +41,7 @@ class Confirmation:
         other blocks. Of the *loose* rest, those that could still have a link meet every block.
         """
         texts = matching(docs.select("doc_id", "text"), groups, ["doc_id"])
-        members = materialise(groups.join(texts, "doc_id"))
+        members = materialise(groups.distinct().join(texts, "doc_id"))
         blocks = materialise(_block_counts(members, "blocks").where("blocks > 1"))
         members = salted_join(members, blocks, ["anchor"], "left").fillna({"blocks": 1})
         is_anchor = F.col("doc_id") == F.col("anchor")
@@ -51,7 +51,7 @@ class Confirmation:
         if loose:
             doubtful = members.join(self._could_link(solved), ["anchor", "doc_id"], "left_semi")
             solved = solved.unionByName(self._against_every_block(materialise(doubtful), members))
-        return solved.select("doc_id", "root").where("doc_id != root").distinct()
+        return solved.select("doc_id", "root").where("doc_id != root")
 
     def _could_link(self, solved: DataFrame) -> DataFrame:
         """The loose documents that do not have too many shingles of their own for any link.
