@@ -23,7 +23,7 @@ def test_descent_finds_the_plane_of_widest_margin(monkeypatch):
     monkeypatch.setattr(quality, "_TOLERANCE", 1e-9)
     points = [np.array(point) for point in ([2.0, 0], [5.0, 3], [-2.0, 0], [-4.0, -1])]
     weights, bias = quality.dual_coordinate_descent(
-        [np.array([0, 1])] * 4, points, np.array([1, 1, -1, -1]), cost=100
+        [np.array([0, 1])] * 4, points.__getitem__, np.array([1, 1, -1, -1]), cost=100
     )
     assert [*weights[:2], bias] == pytest.approx([0.5, 0, 0], abs=1e-6)
 
@@ -75,6 +75,14 @@ def test_sample_is_bounded_and_skips_unusable_labels(spark):
     assert labelled_sample(docs, labels, 1).count() == 1
 
 
+def test_the_model_learns_from_no_more_indicators_than_allowed(spark):
+    random = Random(2)
+    docs = frame(spark, [(n, prose(random, 50)) for n in range(200)])
+    labels = frame(spark, [(n, n % 2) for n in range(200)], LABELS)
+    model = fit_quality_model(docs, labels, max_indicators=3000)
+    assert 0 < np.count_nonzero(model.ratios) <= 3000
+
+
 def test_empty_tables_and_a_single_class(spark):
     model = fit_quality_model(frame(spark, []), frame(spark, [], LABELS))
     assert model.scores(pa.array(["any words"])).to_pylist() == [0.5]

@@ -7,7 +7,7 @@ and others, 2008). Shapes carry over to words that no example had: shouting, sym
 """
 
 import string
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -78,22 +78,25 @@ def fit_quality_model(
     sample = labelled_sample(docs, labels, max_examples).select("draw", "label", features)
     sample = materialise(sample.withColumn("size", F.size("features")))
     sizes = sample.select("draw", "size").toArrow().sort_by("draw")
-    beyond = sizes["draw"].to_numpy()[np.cumsum(sizes["size"].to_numpy()) > max_indicators]
-    if len(beyond) == len(sizes):
+    totals = np.cumsum(sizes["size"].to_numpy())
+    count = np.searchsorted(totals, max_indicators, side="right")
+    if not count:
         return fit_examples([], np.zeros(0, dtype=int), cost)
-    if len(beyond):
-        sample = sample.where(F.col("draw") < int(beyond[0]))
+    draws, totals = sizes["draw"].to_numpy()[:count], totals[:count]
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        examples = {
-            draw.as_py(): (features.values.to_numpy(), label.as_py())
-            for batch in batches
-            for draw, features, label in zip(batch["draw"], batch["features"], batch["label"])
-        }
-        rows, labels = zip(*map(examples.get, sorted(examples)))
-        model = fit_examples(list(rows), np.array(labels), cost)
+        # The examples share one block of memory, which the worker can give back whole.
+        rows = np.split(np.empty(totals[-1], dtype=np.int32), totals[:-1])
+        labels = np.empty(count, dtype=int)
+        for batch in batches:
+            places = np.searchsorted(draws, batch["draw"])
+            labels[places] = batch["label"]
+            for place, features in zip(places, batch["features"]):
+                rows[place][:] = features.values
+        model = fit_examples(rows, labels, cost)
         yield pa.record_batch({name: [value] for name, value in vars(model).items()})
 
+    sample = sample.where(F.col("draw") <= int(draws[-1]))
     ratios, weights, bias = sample.coalesce(1).mapInArrow(fit, _MODEL).toArrow().columns
     return QualityModel(ratios[0].values.to_numpy(), weights[0].values.to_numpy(), bias[0].as_py())
 
@@ -126,7 +129,7 @@ def indicators(texts: pa.Array) -> pa.ListArray:
 
 def fit_examples(rows: list[np.ndarray], labels: np.ndarray, cost: float) -> QualityModel:
     """Fit the model to examples given as their distinct feature numbers."""
-    counts = np.zeros((2, FEATURES))
+    counts = np.zeros((2, FEATURES), dtype=np.float32)
     for features, label in zip(rows, labels):
         counts[label, features] += 1
     seen = counts.any(axis=0)
@@ -136,31 +139,34 @@ def fit_examples(rows: list[np.ndarray], labels: np.ndarray, cost: float) -> Qua
     if counts.any(axis=1).all():
         ratios[seen] = np.log(good / bad)
 
-    values = [ratios[features] / (np.linalg.norm(ratios[features]) or 1) for features in rows]
-    weights, bias = dual_coordinate_descent(rows, values, 2.0 * labels - 1, cost)
+    norms = [np.linalg.norm(ratios[features]) or 1 for features in rows]
+    weights, bias = dual_coordinate_descent(
+        rows, lambda i: ratios.take(rows[i]) / norms[i], 2.0 * labels - 1, cost
+    )
     return QualityModel(ratios, weights.astype(np.float32), bias)
 
 
 def dual_coordinate_descent(
-    rows: list[np.ndarray], values: list[np.ndarray], signs: np.ndarray, cost: float
+    rows: list[np.ndarray], values: Callable[[int], np.ndarray], signs: np.ndarray, cost: float
 ) -> tuple[np.ndarray, float]:
     """The weights and bias that minimise half their squared norm plus ``cost`` times hinge loss.
 
-    Example ``i`` has ``values[i]`` at the features ``rows[i]``. Each step solves the dual problem
+    Example ``i`` has ``values(i)`` at the features ``rows[i]``. Each step solves the dual problem
     exactly for the multiplier of one example.
     """
     weights, bias = np.zeros(FEATURES), 0.0
     multipliers = np.zeros(len(rows))
-    curvatures = [float(value @ value) + 1 for value in values]
+    curvatures = [float(value @ value) + 1 for value in map(values, range(len(rows)))]
     shuffling = np.random.default_rng(0)
     for _ in range(_MAX_EPOCHS):
         violation = 0.0
         for i in shuffling.permutation(len(rows)):
-            gradient = signs[i] * (weights.take(rows[i]) @ values[i] + bias) - 1
+            value = values(i)
+            gradient = signs[i] * (weights.take(rows[i]) @ value + bias) - 1
             step = min(max(multipliers[i] - gradient / curvatures[i], 0), cost) - multipliers[i]
             if step:
                 multipliers[i] += step
-                weights[rows[i]] += step * signs[i] * values[i]
+                weights[rows[i]] += step * signs[i] * value
                 bias += step * signs[i]
                 violation = max(violation, abs(gradient))
         if violation < _TOLERANCE:
