@@ -80,6 +80,22 @@ def test_copies_and_quotations_do_not_mislead_the_lexicon(spark):
     assert [score >= 0.7 for score in assessed.field("score").to_pylist()] == [True, False, False]
 
 
+@pytest.mark.parametrize("plain_use_is_toxic", [False, True])
+def test_the_labels_decide_how_much_a_context_counts(spark, plain_use_is_toxic):
+    random = Random(3)
+    kinds = [("you nitwit", 1, 60), ("nitwit", int(plain_use_is_toxic), 8), ('"nitwit"', 0, 20)]
+    examples = [
+        (f"{prose(random, 20)} {phrase} {prose(random, 20)}", label)
+        for phrase, label, count in [*kinds, ("", 0, 200)]
+        for _ in range(count)
+    ]
+    texts, labels = map(enumerate, zip(*examples))
+    model = fit_toxicity_model(frame(spark, texts), frame(spark, labels, LABELS))
+    assessed = model.assess(pa.array(["you nitwit", "a nitwit", '"nitwit"']))
+    flagged = [score >= 0.7 for score in assessed.field("score").to_pylist()]
+    assert flagged == [True, plain_use_is_toxic, False]
+
+
 def test_odd_rows_and_clashing_columns(spark):
     huge = prose(Random(2), 200_000)
     texts = [None, "", "?!", "x" * 500, "😀 you idi0t", "😀 you idi0t", f"{huge} you idiot"]

@@ -5,7 +5,10 @@ only quoted. A text's score is the chance that any mention in its worst stretch
 """
 
 import math
-from collections.abc import Collection, Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping, Sequence
+from dataclasses import dataclass
+from itertools import combinations
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,11 +19,10 @@ from zonetrail.llm.arrays import mix, opens_run
 from zonetrail.llm.lexicon import ANY_ENDING, LONGEST_WORD, Lexicon
 from zonetrail.llm.mentions import Mentions
 from zonetrail.llm.tables import labelled_sample
-from zonetrail.llm.texts import Words, lists_of_structs, pieces, text_udf
+from zonetrail.llm.texts import Words, keep_batches_small, lists_of_structs, pieces, text_udf
 from zonetrail.sources.scratch import materialise, materialise_and_measure
 
-# The chance that one mention of a sure term is abuse, by its context.
-ADDRESSED, PLAIN, QUOTED = 0.95, 0.65, 0.1
+THRESHOLD = 0.7
 # Mentions add up only within so many words, so that a long text does not gather stray ones.
 STRETCH_WORDS = 200
 MISSPELT = 0.8
@@ -32,6 +34,8 @@ _FORMS_PER_STEM = 3
 _EXPECTED_TERMS = 100
 _TOXIC_USE = 0.9
 _HARMLESS_PER_TERM = 50
+_QUOTED, _PLAIN, _ADDRESSED = range(3)
+_CONTEXT_STEPS = 20
 _PIECE_BYTES = 1 << 21
 _ASSESSMENT = (
     "score double, "
@@ -39,6 +43,36 @@ _ASSESSMENT = (
 )
 
 
+class ContextWeights(NamedTuple):
+    """The chance that one mention of a sure term is abuse. The defaults suit a curated lexicon."""
+
+    quoted: float = 0.1
+    plain: float = 0.65
+    addressed: float = 0.95
+
+
+@dataclass(frozen=True)
+class _Evidence:
+    """The words of so many ``texts`` that match a term; ``hits`` are their places among all."""
+
+    texts: int
+    hits: np.ndarray
+    row: np.ndarray
+    term: np.ndarray
+    context: np.ndarray
+    strength: np.ndarray
+
+    def scores(self, contexts: Sequence[float]) -> np.ndarray:
+        """For each text, the chance that any mention in its worst stretch is abuse."""
+        surprise = -np.log1p(-np.take(contexts, self.context) * self.strength)
+        place = self.hits + self.row * STRETCH_WORDS
+        edges = np.column_stack([np.arange(len(place)), place.searchsorted(place + STRETCH_WORDS)])
+        totals = np.add.reduceat(np.append(surprise, 0), edges.ravel())[::2]
+        worst = np.zeros(self.texts)
+        np.maximum.at(worst, self.row, totals)
+        return 1 - np.exp(-worst)
+
+
 class ToxicityModel:
     """Lower-case terms and stems (``idiot*``) with ``weights`` from 0 to 1, learned or curated.
 
@@ -51,8 +85,10 @@ class ToxicityModel:
         weights: Mapping[str, float],
         misspelt: Mapping[str, float] | None = None,
         harmless: Collection[str] = (),
+        contexts: ContextWeights = ContextWeights(),
     ):
         self.terms = list(weights)
+        self.contexts = contexts
         self._lexicon = Lexicon(self.terms)
         self._weights = np.array(list(weights.values()))
         self._misspelt = np.array([(misspelt or {}).get(term, MISSPELT) for term in weights])
@@ -60,32 +96,35 @@ class ToxicityModel:
 
     def assess(self, texts: pa.Array) -> pa.Array:
         """Each text's ``score`` and its ``mentions`` of terms."""
+        mentions, evidence = self._examine(texts)
+        fields = {
+            "start": mentions.start[evidence.hits],
+            "word": mentions.vocabulary.take(mentions.word[evidence.hits]).cast(pa.string()),
+            "term": pa.array(self.terms, pa.string()).take(evidence.term),
+            "quoted": evidence.context == _QUOTED,
+        }
+        listed = lists_of_structs(evidence.row, len(texts), fields)
+        columns = [evidence.scores(self.contexts), listed]
+        return pa.StructArray.from_arrays(columns, ["score", "mentions"])
+
+    def trial_scores(self, texts: pa.Array, candidates: np.ndarray) -> Iterator[np.ndarray]:
+        """The texts' scores under each row of context weights in turn."""
+        _, evidence = self._examine(texts)
+        return map(evidence.scores, candidates)
+
+    def _examine(self, texts: pa.Array) -> tuple[Mentions, _Evidence]:
         mentions = Mentions(texts.to_pylist())
         words = mentions.vocabulary.to_pylist()
         terms, edits = self._lexicon.closest(words)
         terms[[word for word in np.flatnonzero(terms >= 0) if words[word] in self._harmless]] = -1
 
         hits = np.flatnonzero((terms >= 0)[mentions.word])
-        row, word, quoted = mentions.row[hits], mentions.word[hits], mentions.quoted(hits)
+        word = mentions.word[hits]
         term = terms[word]
-        context = np.select([quoted, mentions.addressed(hits)], [QUOTED, ADDRESSED], PLAIN)
-        abuse = context * self._weights[term] * np.where(edits[word], self._misspelt[term], 1)
-
-        evidence = -np.log1p(-abuse)
-        place = hits + row * STRETCH_WORDS
-        stretches = np.column_stack([range(len(hits)), place.searchsorted(place + STRETCH_WORDS)])
-        totals = np.add.reduceat(np.append(evidence, 0), stretches.ravel().astype(np.intp))[::2]
-        worst = np.zeros(len(texts))
-        np.maximum.at(worst, row, totals)
-
-        fields = {
-            "start": mentions.start[hits],
-            "word": mentions.vocabulary.take(word).cast(pa.string()),
-            "term": pa.array(self.terms, pa.string()).take(term),
-            "quoted": quoted,
-        }
-        columns = [1 - np.exp(-worst), lists_of_structs(row, len(texts), fields)]
-        return pa.StructArray.from_arrays(columns, ["score", "mentions"])
+        cues = [mentions.quoted(hits), mentions.addressed(hits)]
+        context = np.select(cues, [_QUOTED, _ADDRESSED], _PLAIN)
+        strength = self._weights[term] * np.where(edits[word], self._misspelt[term], 1)
+        return mentions, _Evidence(len(texts), hits, mentions.row[hits], term, context, strength)
 
 
 def fit_toxicity_model(
@@ -95,9 +134,10 @@ def fit_toxicity_model(
 
     At most ``max_examples`` whole texts are read. A word or stem becomes one of at most
     ``max_terms`` if its use in toxic texts (label 1) is too much for chance. Its misspellings count
-    as far as the words that resemble it are toxic too. Without both classes nothing is learned,
-    and every text scores 0.
+    as far as the words that resemble it are toxic too. The same texts then weigh the contexts.
+    Without both classes nothing is learned, and every text scores 0.
     """
+    keep_batches_small(docs.sparkSession)
     sample = labelled_sample(docs, labels, max_examples).select("text", "label")
     usage, totals = materialise_and_measure(
         sample.mapInArrow(_uses, "word string, context long, clean long")
@@ -113,19 +153,23 @@ def fit_toxicity_model(
     toxic, clean = F.sum("toxic"), F.sum("clean")
     misspelt = resembling.groupBy("term").agg((toxic + MISSPELT) / (toxic + clean + 1))
     harmless = resembling.where("clean > toxic").orderBy(F.desc("clean"), "word")
-    return ToxicityModel(
+    model = ToxicityModel(
         weights,
         dict(misspelt.collect()),
         [row["word"] for row in harmless.take(_HARMLESS_PER_TERM * max_terms)],
     )
+    model.contexts = _fit_contexts(sample, model)
+    return model
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:
+def score_toxicity(
+    docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD
+) -> DataFrame:
     """Add ``score``, ``predicted`` (1 from the ``threshold`` on) and ``mentions`` to every row.
 
-    The usual threshold takes one term aimed at somebody, or two near each other. Only ``text``
-    counts, all of it; a null or empty one scores 0. Repeated rows stay, and columns of the three
-    names are replaced. Nothing is shuffled.
+    With the default context weights, the usual threshold takes one term aimed at somebody, or two
+    near each other. Only ``text`` counts, all of it; a null or empty one scores 0. Repeated rows
+    stay, and columns of the three names are replaced. Nothing is shuffled.
     """
     assessed = docs.withColumn("score", text_udf(model.assess, _ASSESSMENT, _PIECE_BYTES)("text"))
     score, mentions = F.col("score.score"), F.col("score.mentions")
@@ -184,6 +228,33 @@ def _likely_terms(usage: DataFrame, words: int, toxic_uses: int, clean_uses: int
     return likely.orderBy(F.desc("weight"), "term")
 
 
+def _fit_contexts(sample: DataFrame, model: ToxicityModel) -> ContextWeights:
+    """The rising weights, from a grid, that best keep the sample's classes off the ``THRESHOLD``.
+
+    A text costs nothing from a margin on its own side, and at most 2, so wrong labels pull little.
+    Evenly spaced weights are slightly preferred, which settles a context that never occurs.
+    """
+    candidates = np.array(list(combinations(range(1, _CONTEXT_STEPS), 3))) / _CONTEXT_STEPS
+    margin = (1 - THRESHOLD) / 2
+
+    def losses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for piece in pieces(batch["text"], _PIECE_BYTES):
+                side = 2 * batch["label"][piece].to_numpy() - 1
+                loss = [
+                    np.clip(1 - side * (scores - THRESHOLD) / margin, 0, 2).sum()
+                    for scores in model.trial_scores(batch["text"][piece].fill_null(""), candidates)
+                ]
+                yield pa.record_batch({"candidate": np.arange(len(loss)), "loss": loss})
+
+    tried = sample.mapInArrow(losses, "candidate long, loss double")
+    totals = tried.groupBy("candidate").agg(F.sum("loss").alias("loss")).toArrow()
+    unevenness = np.square(candidates - [0.25, 0.5, 0.75]).sum(axis=1)
+    loss = totals.sort_by("candidate")["loss"].to_numpy() + unevenness
+    # Rounded, so that the order of additions breaks no tie.
+    return ContextWeights(*candidates[loss.round(6).argmin()].tolist())
+
+
 def _with_closest_term(usage: DataFrame, terms: list[str]) -> DataFrame:
     lexicon, names = Lexicon(terms), pa.array(terms, pa.string())
 
