@@ -1,6 +1,8 @@
 """Benchmark leaks, against aligning every passage with every text in full."""
 
 import re
+from dataclasses import replace
+from itertools import combinations, product
 from random import Random
 
 import pytest
@@ -58,6 +60,51 @@ def test_filter_and_bands_miss_nothing(monkeypatch, seed, letters):
     assert len(expected) > 20
 
 
+@pytest.mark.parametrize("seed", range(3))
+def test_passages_of_both_lengths_and_quotes_equal_direct_search(monkeypatch, seed):
+    monkeypatch.setattr(qgram_filter, "HITS_AT_ONCE", 500)
+    random = Random(seed)
+    long, short = (Matching(chars, 5, 0.1, q=3, min_chars=8) for chars in (40, 24))
+    matching = replace(long, excerpt_chars=24, excerpt_stride=5, quote_words=3)
+    items = [plain("".join(random.choices("abcd ", k=size))) for size in (70, 0, 6, 20, 35, 55)]
+    texts = []
+    for item in random.choices(items, k=50):
+        # Deliberately corrupted excerpts, made up for the test.
+        excerpt = item[random.randint(0, len(item) // 2) :][: random.randint(8, 60)]
+        edited = (random.choices([c, "", "x", c + "x"], [60, 1, 1, 1])[0] for c in excerpt)
+        texts.append("".join(edited))
+    expected = []
+    for (row, text), (number, item) in product(enumerate(texts), enumerate(items)):
+        edits = aligned_in_full(item, text, long)
+        edits += aligned_in_full(item, text, short) if len(item) > 24 else []
+        parts = item.split()
+        spans = combinations(range(len(parts) + 1), 2)
+        quotes = (" ".join(parts[first:last]) for first, last in spans if last - first >= 3)
+        quoted = any(len(quote) >= 8 and quote in plain(text) for quote in quotes)
+        if edits or quoted:
+            expected.append((row, number, len(edits)))
+    found = PassageIndex(items, matching).find(texts).select(["row", "item", "passages"])
+    assert sorted(zip(*found.to_pydict().values())) == expected
+    assert {bool(passages) for *_, passages in expected} == {False, True}
+
+
+def test_every_quote_of_eight_words_is_found_and_one_of_five_is_not():
+    parts = "If a car goes ten miles in one hour how far does it get in two days and a half".split()
+    index = PassageIndex([" ".join(parts * 2)], Matching())
+    for count, wanted in ((8, True), (5, False)):
+        quotes = [" ".join(parts[n : n + count]) for n in range(len(parts) - count + 1)]
+        quotes = [quote for quote in quotes if len(quote) >= 30 or not wanted]
+        found = index.find([f"1234 {quote} 5678" for quote in quotes])
+        assert quotes and found["row"].to_pylist() == list(range(len(quotes) * wanted))
+
+
+def test_edited_excerpts_and_copies_with_crowded_edits_are_found():
+    item = prose(Random(5), 30).replace(" ", "")[:80]
+    # Deliberately corrupted copies, made up for the test.
+    texts = [item[11:30] + "00" + item[32:63], item[:36] + "0" * 8 + item[44:]]
+    assert PassageIndex([item], Matching()).find(texts)["edits"].to_pylist() == [2, 8]
+
+
 def test_query_finds_the_copied_items_and_little_else(spark, medium_dir):
     items, docs = stored_rows(medium_dir, "benchmark"), stored_rows(medium_dir, "documents")
     copied = {(d["doc_id"], i["item_id"]) for d in docs for i in items if i["text"] in d["text"]}

@@ -71,5 +71,19 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark, tmp_path, mon
         assert (row.n_tokens, row.decoded) == (len(row.ids), library.decode(row.ids))
 
 
+def test_an_item_is_still_found_after_its_inner_line_was_cut_as_a_repeat(spark, tmp_path):
+    random = Random(1)
+    inner = prose(random, 20)
+    item = f"How far does a slow train get in two days?\n{inner}\nName the town."
+    texts = [(n, f"{prose(random, 40)} {item} {prose(random, 40)}") for n in (1, 2)]
+    texts += [(3, prose(random, 80)), (4, f"{prose(random, 80)} Name the town.")]
+    folder = write_tables(spark, tmp_path, texts, [], [(0, item)])
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    cut = corpus_pipeline.run_stage(corpus_pipeline.cut_repeated_lines, docs, folder)
+    assert [inner in row.text for row in sorted(cut.collect())] == [True, False, False, False]
+    left = corpus_pipeline.drop_benchmark_leaks(spark, cut, folder)
+    assert {row.doc_id for row in left.collect()} == {3, 4}
+
+
 def test_empty_tables(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, [], [], [])).collect() == []

@@ -23,9 +23,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
 
     ``start`` and ``end`` are the code points that the passages cover in the document, to within the
     edits allowed. ``edits`` is the fewest that one needs, and ``coverage`` the share of the item's
-    passages found. Null and empty texts match nothing, and null ids are passed on. A repeated item
-    counts once; a repeated document is reported each time. Other columns are ignored. The
-    documents are not shuffled.
+    passages found, which is 0 if there is only a quote too short for one. Null and empty texts
+    match nothing, and null ids are passed on. A repeated item counts once; a repeated document is
+    reported each time. Other columns are ignored. The documents are not shuffled.
     """
     searches = _searches(benchmark, matching)
     listed = (docs.select("doc_id", search("text").alias("leaks")) for search in searches)
@@ -35,7 +35,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
 ) -> DataFrame:
-    """The rows of ``docs``, unchanged, whose own text has no passage of the benchmark."""
+    """The rows of ``docs``, unchanged, whose own text has no passage or quote of the benchmark."""
     for number, search in enumerate(_searches(benchmark, matching)):
         # Storing what is left keeps a task from holding two indexes.
         docs = (materialise(docs) if number else docs).where(F.size(search("text")) == 0)

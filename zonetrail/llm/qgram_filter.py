@@ -30,6 +30,11 @@ class Matching:
     passages are ``passage_chars`` long and start every ``stride`` characters, the last at its end.
     A shorter item is one passage, unless it has under ``min_chars``, which clean texts would match
     by chance. A passage may take ``error_rate`` edits per character, and fewer than one per ``q``.
+
+    So that excerpts count too, an item longer than ``excerpt_chars`` also has passages of that
+    length, every ``excerpt_stride`` characters. The long ones still find copies whose edits lie too
+    close together for these. An unedited quote counts from ``quote_words`` words and ``min_chars``
+    characters on, wherever in the item it starts.
     """
 
     passage_chars: int = 80
@@ -37,12 +42,17 @@ class Matching:
     error_rate: float = 0.1
     q: int = 7
     min_chars: int = 30
+    excerpt_chars: int = 48
+    excerpt_stride: int = 4
+    quote_words: int = 8
 
     def __post_init__(self) -> None:
         if not 1 <= self.q <= self.min_chars <= self.passage_chars:
             raise ValueError("q, min_chars and passage_chars must be positive and in this order")
         if self.stride < 1 or not 0 <= self.error_rate < 1 / self.q:
             raise ValueError("stride must be positive, and error_rate from 0 to below 1 / q")
+        if min(self.excerpt_chars, self.excerpt_stride, self.quote_words) < 1:
+            raise ValueError("excerpt_chars, excerpt_stride and quote_words must be positive")
 
 
 class _Normalised:
@@ -60,33 +70,73 @@ class _Normalised:
         return self._places[inside] - self._offsets[row]
 
 
+class _Stretches:
+    """Stretches of items, each with a ``budget`` of edits. Both their starts and ends ascend."""
+
+    def __init__(self, item: np.ndarray, start: np.ndarray, length: np.ndarray, budget: np.ndarray):
+        self.item, self.start, self.length, self.budget = item, start, length, budget
+        self.end = start + length
+
+    def needed(self, items: int, q: int) -> np.ndarray:
+        """For each of so many items, the fewest q-grams that a match of a stretch of it shares."""
+        needed = np.full(items, np.iinfo(np.int32).max, dtype=np.int64)
+        np.minimum.at(needed, self.item, self.length + 1 - q * (self.budget + 1))
+        return needed
+
+
+def _passages(
+    starts: np.ndarray, sizes: np.ndarray, chars: int, stride: int, matching: Matching
+) -> _Stretches:
+    """Windows of ``chars`` characters over the items whose size is not 0."""
+    slack = np.maximum(sizes - chars, 0)
+    item, number = spread((sizes > 0) + -(-slack // stride))
+    length = (sizes - slack)[item]
+    wanted = np.floor(length * matching.error_rate + 1e-9).astype(np.int64)
+    budget = np.minimum(wanted, length // matching.q - 1)
+    return _Stretches(item, starts[item] + np.minimum(number * stride, slack[item]), length, budget)
+
+
+def _quotes(items: _Normalised, below: int, matching: Matching) -> _Stretches:
+    """From each word on, the shortest quote that counts, if it has under ``below`` characters."""
+    edges = np.flatnonzero(np.diff(items.points > SPACE)) + 1
+    starts, ends = edges[::2], edges[1::2]
+    by_words = np.arange(len(starts)) + matching.quote_words - 1
+    last = np.maximum(by_words, np.searchsorted(ends, starts + matching.min_chars))
+    start, end = starts[last < len(ends)], ends[last[last < len(ends)]]
+    item = np.searchsorted(items.starts, start, side="right") - 1
+    kept = (end <= items.ends[item]) & (end - start < below)
+    length = (end - start)[kept]
+    return _Stretches(item[kept], start[kept], length, np.zeros_like(length))
+
+
 class PassageIndex:
-    """The passages of some items, and where in them each q-gram occurs."""
+    """The passages and quotes of some items, and where in them each q-gram occurs."""
 
     def __init__(self, items: Sequence[str], matching: Matching):
         normalised = _Normalised(items)
         self._points, self._q = normalised.points, matching.q
-        self._reach = matching.passage_chars - matching.q
-        sizes = normalised.ends - normalised.starts
+        starts, sizes = normalised.starts, normalised.ends - normalised.starts
         sizes[sizes < matching.min_chars] = 0
-        slack = np.maximum(sizes - matching.passage_chars, 0)
-
-        self.passage_counts = (sizes > 0) + -(-slack // matching.stride)
-        self._item, number = spread(self.passage_counts)
-        offset = np.minimum(number * matching.stride, slack[self._item])
-        self._start = normalised.starts[self._item] + offset
-        self._length = (sizes - slack)[self._item]
-        self._end = self._start + self._length
-        wanted = np.floor(self._length * matching.error_rate + 1e-9).astype(np.int64)
-        self._budget = np.minimum(wanted, self._length // self._q - 1)
+
+        chars, stride = matching.passage_chars, matching.stride
+        kinds = [_passages(starts, sizes, chars, stride, matching)]
+        if (shorter := max(matching.excerpt_chars, matching.min_chars)) < chars:
+            chars, stride = shorter, matching.excerpt_stride
+            kinds.append(_passages(starts, sizes * (sizes > chars), chars, stride, matching))
+        self.passage_counts = sum(np.bincount(kind.item, minlength=len(items)) for kind in kinds)
+        # A longer quote holds a whole passage, and is found by that.
+        kinds.append(_quotes(normalised, chars + stride - 1, matching))
+        self._kinds, self._item_starts = kinds, starts
+        self._first_numbers = starts_of(np.array([len(kind.item) for kind in kinds]))
+        self._reach = max(int(kind.length.max(initial=self._q)) for kind in kinds) - self._q
         # Bands are two steps wide and start every step, so each alignment lies wholly in one.
-        self._step = int(self._budget.max(initial=1))
+        self._step = int(kinds[0].budget.max(initial=1))
 
         item, place = spread(np.maximum(sizes - self._q + 1, 0))
-        place += normalised.starts[item]
-        needed = self._length + 1 - self._q * (self._budget + 1)
+        place += starts[item]
+        self._needed_by_kind = np.array([kind.needed(len(items), self._q) for kind in kinds])
         self._needed = np.zeros(len(self._points), dtype=np.int32)
-        self._needed[place] = needed[starts_of(self.passage_counts)[item]]
+        self._needed[place] = self._needed_by_kind.min(axis=0)[item]
         self._bits = (_BUCKETS_PER_GRAM * len(self._points)).bit_length()
         buckets = self._buckets(self._points)[place]
         self._places = place[np.argsort(buckets, kind="stable")]
@@ -95,16 +145,22 @@ class PassageIndex:
 
     def find(self, texts: Sequence[str]) -> pa.Table:
         """For each ``row`` of the texts and ``item`` found in it, how many ``passages`` match, the
-        fewest ``edits`` of one, and the ``start`` and ``end`` of what they cover together."""
+        fewest ``edits`` of one, and the ``start`` and ``end`` of what they cover together. Quotes
+        count for all but the number of passages."""
         text = _Normalised(texts)
         found = [np.zeros((6, 0), dtype=np.int64)]
         for place, item_place in self._hits(text.points):
-            candidates = np.hstack([self._filter(text, place, item_place, odd) for odd in (0, 1)])
-            for first in range(0, candidates.shape[1], ALIGNMENTS_AT_ONCE):
-                found.append(self._verify(text, *candidates[:, first : first + ALIGNMENTS_AT_ONCE]))
+            even, odd = (self._filter(text, place, item_place, odd) for odd in (0, 1))
+            for kind, candidates in enumerate(map(np.hstack, zip(even, odd))):
+                for first in range(0, candidates.shape[1], ALIGNMENTS_AT_ONCE):
+                    lot = candidates[:, first : first + ALIGNMENTS_AT_ONCE]
+                    found.append(self._verify(text, kind, *lot))
+        row, item, number, *measures = np.hstack(found)
+        passage = pa.array(number, mask=number >= self._first_numbers[-1])
         totals = {"passages": "count_distinct", "edits": "min", "start": "min", "end": "max"}
         names = ["row", "item", *totals]
-        by_item = pa.table(list(np.hstack(found)), names).group_by(names[:2], use_threads=False)
+        matches = pa.table([row, item, passage, *measures], names)
+        by_item = matches.group_by(names[:2], use_threads=False)
         return by_item.aggregate(list(totals.items())).rename_columns(names).sort_by("row")
 
     def _buckets(self, points: np.ndarray) -> np.ndarray:
@@ -128,34 +184,43 @@ class PassageIndex:
 
     def _filter(
         self, text: _Normalised, place: np.ndarray, item_place: np.ndarray, odd: int
-    ) -> np.ndarray:
-        """Row, passage and lowest diagonal wherever an even or odd band has enough hits."""
+    ) -> list[np.ndarray]:
+        """By kind: row, stretch and lowest diagonal where an even or odd band has enough hits."""
         width, span = 2 * self._step, len(self._points) + self._reach
         shifted = place - item_place + odd * self._step
         # In this order the hits of a band lie together, along the items.
         hits = np.sort(shifted // width * span + item_place)
-        band = hits // span
-        first = hits - band * span
-        closing = np.arange(len(hits)) + self._needed[first] - 1
-        stretch = hits.take(closing, mode="clip") - hits
-        enough = np.flatnonzero((closing < len(hits)) & (stretch <= self._reach))
-        first, diagonal = first[enough], band[enough] * width - odd * self._step
-
-        lowest = np.searchsorted(self._end, first + stretch[enough] + self._q)
-        run, passage = _ranges(lowest, np.searchsorted(self._start, first, side="right"))
-        # A band may cross from one text into the next.
-        place = (first + diagonal)[run]
-        rows = np.searchsorted(text.ends, place), np.searchsorted(text.starts, place + width)
-        pick, row = _ranges(*rows)
-        candidates = np.array([row, passage[pick], diagonal[run][pick]])
-        candidates = candidates[:, np.lexsort(candidates)]
-        return candidates[:, opens_run(*candidates)]
+
+        def dense(opening: np.ndarray, needed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            closing = opening + needed - 1
+            extent = hits.take(closing, mode="clip") - hits[opening]
+            enough = (closing < len(hits)) & (extent <= self._reach)
+            return opening[enough], extent[enough]
+
+        likely, _ = dense(np.arange(len(hits)), self._needed[hits - hits // span * span])
+        item = np.searchsorted(self._item_starts, hits[likely] % span, side="right") - 1
+        by_kind = []
+        for stretches, needed in zip(self._kinds, self._needed_by_kind):
+            opening, extent = dense(likely, needed[item])
+            band, first = np.divmod(hits[opening], span)
+            diagonal = band * width - odd * self._step
+            lowest = np.searchsorted(stretches.end, first + extent + self._q)
+            run, stretch = _ranges(lowest, np.searchsorted(stretches.start, first, side="right"))
+            # A band may cross from one text into the next.
+            at = (first + diagonal)[run]
+            rows = np.searchsorted(text.ends, at), np.searchsorted(text.starts, at + width)
+            pick, row = _ranges(*rows)
+            candidates = np.array([row, stretch[pick], diagonal[run][pick]])
+            candidates = candidates[:, np.lexsort(candidates)]
+            by_kind.append(candidates[:, opens_run(*candidates)])
+        return by_kind
 
     def _verify(
-        self, text: _Normalised, row: np.ndarray, passage: np.ndarray, diagonal: np.ndarray
+        self, text: _Normalised, kind: int, row: np.ndarray, which: np.ndarray, diagonal: np.ndarray
     ) -> np.ndarray:
-        """Align each passage, within its band, with any stretch of its row; keep what is close."""
-        start, length = self._start[passage], self._length[passage]
+        """Align each stretch, within its band, with any part of its row; keep what is close."""
+        stretches = self._kinds[kind]
+        start, length = stretches.start[which], stretches.length[which]
         lanes = np.arange(2 * self._step, dtype=np.int32)[:, None]
         places = start + diagonal + np.arange(length.max() + len(lanes))[:, None]
         inside = (places >= text.starts[row]) & (places < text.ends[row])
@@ -168,8 +233,9 @@ class PassageIndex:
             np.copyto(edits, np.minimum.accumulate(onward - lanes) + lanes, where=done < length)
         fewest, place = edits.min(axis=0), start + diagonal + edits.argmin(axis=0)
         span = text.origin(row, place), text.origin(row, place + length - 1) + 1
-        found = np.array([row, self._item[passage], passage, fewest, *span])
-        return found[:, fewest <= self._budget[passage]]
+        number = self._first_numbers[kind] + which
+        found = np.array([row, stretches.item[which], number, fewest, *span])
+        return found[:, fewest <= stretches.budget[which]]
 
 
 def _ranges(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
