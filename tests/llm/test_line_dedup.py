@@ -77,6 +77,17 @@ def test_later_runs_go_and_odd_rows_stay(spark):
     assert {row[name] for row in result for name in extra[1:]} == {"mine"}
 
 
+def test_short_boilerplate_goes_but_single_words_and_rare_repeats_stay(spark):
+    notice, menu = "All rights reserved.", "Home\n\nAbout\nContact"
+    texts = {n: f"{menu}\na {n}\nYes.\nb {n}\n {notice}\nTop" for n in range(5)}
+    left = {n: f"a {n}\nYes.\nb {n}" for n in range(1, 5)}
+    texts[5], left[5] = f"a 5\n{notice}\nYes.\nHome", "a 5\nYes.\nHome"
+    texts |= {n: f"See you.\na {n}\nSee you.\nb {n}" for n in range(6, 10)}
+    result = remove_repeated_lines(frame(spark, texts.items())).collect()
+    assert {row.doc_id: row.text for row in result} == texts | left
+    assert next(row.removed_runs for row in result if row.doc_id == 1) == [(0, 4), (7, 2)]
+
+
 def test_runs_can_be_held_to_a_number_of_lines(spark):
     docs = frame(spark, [(1, f"a\nb\nc\n{FOOTER}"), (2, f"{FOOTER}\nd\na\nb")])
     result = remove_repeated_lines(docs, min_chars=0, min_lines=2).where("doc_id = 2")

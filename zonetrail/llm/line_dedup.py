@@ -9,7 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonetrail.llm.arrays import spread
-from zonetrail.llm.suffix_array import longest_earlier_repeats, rank_pairs, sort_suffixes
+from zonetrail.llm.suffix_array import (
+    longest_earlier_repeats,
+    rank_pairs,
+    sort_suffixes,
+    widespread_prefixes,
+)
 from zonetrail.llm.tables import one_row_per_id
 from zonetrail.llm.texts import keep_batches_small, pieces
 from zonetrail.sources.scratch import materialise_and_measure
@@ -19,14 +24,18 @@ _RUNS = pa.list_(pa.struct([("first_line", pa.int32()), ("lines", pa.int32())]))
 _PIECE_BYTES = 1 << 22
 
 
-def remove_repeated_lines(docs: DataFrame, min_chars: int = 40, min_lines: int = 1) -> DataFrame:
+def remove_repeated_lines(
+    docs: DataFrame, min_chars: int = 40, min_lines: int = 1, boilerplate_docs: int = 5
+) -> DataFrame:
     """Take out of each ``text`` the runs of lines that have occurred before.
 
     Before means in a lower ``doc_id`` or higher up in the same text, so the first copy of every
     line stays. A maximal repeated run goes if it has at least ``min_lines`` lines and ``min_chars``
-    characters: a short line such as "Thanks." goes only as part of a longer repeat. Lines end at
-    a line feed and are compared without the white space around them. Blank lines count for
-    nothing, and go only from inside a run.
+    characters. Of one with fewer characters, the boilerplate goes: any run of lines that has more
+    than one word and occurs in ``boilerplate_docs`` documents or more. So a rare short line, or a
+    single word such as "Thanks.", goes only as part of a longer repeat. Lines end at a line feed
+    and are compared without the white space around them. Blank lines count for nothing, and go only
+    from inside a run.
 
     Adds ``removed_runs``, each with its ``first_line`` in the old text (from 0) and its number of
     ``lines``, replacing a column of that name. A text that loses everything becomes empty. Null
@@ -34,8 +43,8 @@ def remove_repeated_lines(docs: DataFrame, min_chars: int = 40, min_lines: int =
     text is the document, and the others are dropped.
     """
     docs = one_row_per_id(docs.drop("removed_runs"), "doc_id", "text")
-    run = F.struct("position", "length")
-    repeats = repeated_runs(docs).groupBy("doc_id").agg(F.collect_list(run).alias("repeats"))
+    runs = F.collect_list(F.struct("position", "widespread", "length")).alias("repeats")
+    repeats = repeated_runs(docs, boilerplate_docs).groupBy("doc_id").agg(runs)
 
     def cut(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for texts, repeats in batches:
@@ -55,11 +64,14 @@ def remove_repeated_lines(docs: DataFrame, min_chars: int = 40, min_lines: int =
     )
 
 
-def repeated_runs(docs: DataFrame) -> DataFrame:
+def repeated_runs(docs: DataFrame, min_docs: int) -> DataFrame:
     """``doc_id``, ``position`` and ``length`` of the longest earlier-seen run from each line.
 
     Both count the lines that are not blank. A line's id is the rank of its 128-bit hash. No repeat
     can pass through a line that occurs once, so those are kept out of the suffix array.
+
+    Further rows, marked ``widespread``, give every copy of the lines and pairs of lines that occur
+    in at least ``min_docs`` documents.
     """
     keep_batches_small(docs.sparkSession)
     hashed = (
@@ -69,7 +81,10 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
     )
     lines, count = materialise_and_measure(hashed, F.count("*"))
     line_ids = rank_pairs(lines, count, "high", "low").where("not alone")
-    return longest_earlier_repeats(sort_suffixes(line_ids))
+    array = sort_suffixes(line_ids)
+    longest = longest_earlier_repeats(array).withColumn("widespread", F.lit(False))
+    widespread = widespread_prefixes(array, min_docs).withColumn("widespread", F.lit(True))
+    return longest.unionByName(widespread)
 
 
 def _hash_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,7 +107,7 @@ def _hash_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _cut(
     text: str | None, repeats: list[dict] | None, min_chars: int, min_lines: int
 ) -> tuple[str | None, list[tuple[int, int]]]:
-    """The text without its long enough repeats, and the first line and size of what was cut."""
+    """The text without long repeats and boilerplate, and the first line and size of each cut."""
     if not repeats:
         return text, []
     lines = text.split("\n")
@@ -100,10 +115,20 @@ def _cut(
     filled = np.flatnonzero(sizes).tolist()
     chars_before = [0, *np.cumsum(sizes[filled]).tolist()]
     cuts: list[list[int]] = []
-    for position, length in sorted((run["position"], run["length"]) for run in repeats):
-        chars = chars_before[position + length] - chars_before[position]
-        if length < min_lines or chars < min_chars:
-            continue
+    repeated_until = 0
+    runs = sorted((run["position"], run["widespread"], run["length"]) for run in repeats)
+    for position, widespread, length in runs:
+        if widespread:
+            one_word = length == 1 and len(lines[filled[position]].split(maxsplit=1)) == 1
+            # The first copy lies in no repeated run, and stays.
+            if one_word or position + length > repeated_until:
+                continue
+        else:
+            if length < min_lines:
+                continue
+            repeated_until = max(repeated_until, position + length)
+            if chars_before[position + length] - chars_before[position] < min_chars:
+                continue
         start, end = filled[position], filled[position + length - 1] + 1
         if cuts and start <= cuts[-1][1]:
             cuts[-1][1] = max(cuts[-1][1], end)

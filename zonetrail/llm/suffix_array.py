@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonetrail.operators.frames import union_all
-from zonetrail.operators.skew import task_count
+from zonetrail.operators.skew import salted_join, task_count
 from zonetrail.sources.scratch import materialise, materialise_and_measure
 
 SUFFIXES_PER_BLOCK = 4096
@@ -155,6 +155,20 @@ def longest_earlier_repeats(array: SuffixArray) -> DataFrame:
         suffixes = walked.where("open")
 
 
+def widespread_prefixes(array: SuffixArray, min_docs: int) -> DataFrame:
+    """Each place and ``length`` of the runs of one or two symbols that ``min_docs`` documents have.
+
+    Pairs cover every longer such run. The suffixes of one common-prefix interval share a rank in
+    their histories, so its documents are counted by that rank, in parts.
+    """
+    ranks = F.posexplode(F.slice("history", 1, 2)).alias("level", "rank")
+    prefixes, interval = array.suffixes.select(*_PLACE, ranks), ["level", "rank"]
+    counted = prefixes.groupBy(*interval).agg(F.count_distinct("doc_id").alias("docs"))
+    widespread = materialise(counted.where(F.col("docs") >= min_docs).select(*interval))
+    places = salted_join(prefixes, widespread, interval, "semi")
+    return places.select(*_PLACE, (F.col("level") + 1).alias("length"))
+
+
 def _walk_block(block: pa.Table) -> pa.Table:
     """Raise each ``length`` by what the block shows, and say which suffixes stay ``open``.
 
