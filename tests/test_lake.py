@@ -5,10 +5,12 @@ import re
 from datetime import date
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.comparing import assert_same_rows
 from tests.logs import NOWHERE, World, day, line_table, message, reaction, review_table, row
-from tests.running import PowerCut
+from tests.running import PowerCut, setting
+from zonetrail.functions.events import event_key
 from zonetrail.plans.lake import event_lake
 from zonetrail.plans.lake.city_file import load_city_file
 from zonetrail.plans.lake.event_lake import BY_DATE, BY_DAY, EventLake, merge_delivery
@@ -118,6 +120,46 @@ def test_a_stopped_purge_is_completed_and_spares_other_dates(spark, tmp_path):
     assert spared and spared == set(tmp_path.glob("date=2025-01-01/*/*.parquet"))
 
 
+def test_a_purge_shuffles_no_bodies_and_a_load_does_once(spark, tmp_path, capsys, as_at_scale):
+    lake, write = EventLake(spark, str(tmp_path), BY_DATE), DataFrameWriter.parquet
+
+    def explained(writer, path) -> None:
+        writer._df.explain("formatted")
+        write(writer, path)
+
+    def shuffles_of_bodies() -> int:
+        return len(re.findall(r"\) Exchange\nInput.*\bevent#", capsys.readouterr().out))
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", explained)
+        lake.load(World(spark, [message(n, n % 3, day(1 + n % 2)) for n in range(6)]).log)
+        assert shuffles_of_bodies() == 1
+        report = purge_accounts(lake, spark.range(1).toDF("user_id"))
+        assert shuffles_of_bodies() == 0
+    assert_same_rows(report, [(FIRST, 1, 1, 2, 2), (SECOND, 1, 1, 2, 2)])
+    assert message_ids(lake) == [1, 2, 4, 5]
+
+
+def test_a_purge_of_too_many_users_to_broadcast_adds_no_files(spark, tmp_path, as_at_scale):
+    lake = EventLake(spark, str(tmp_path), BY_DATE)
+    lake.load(World(spark, [message(n, n, day(1 + n % 2)) for n in range(60)]).log)
+    with setting(spark, "adaptive.coalescePartitions.enabled", "false"):
+        report = purge_accounts(lake, spark.range(30).toDF("user_id"))
+    assert_same_rows(report, [(FIRST, 15, 15, 15, 15), (SECOND, 15, 15, 15, 15)])
+    assert message_ids(lake) == list(range(30, 60))
+    assert len(list(tmp_path.glob("date=*/*.parquet"))) == 2
+
+
+def test_a_lake_by_date_gives_keys_without_storing_them_in_its_rows(spark, tmp_path):
+    rows = [message(n, n, day(n), (math.nan, -0.0), message="é" * n) for n in (1, 2, 3)]
+    lake, log = EventLake(spark, str(tmp_path), BY_DATE), World(spark, rows).log
+    lake.load(World(spark, rows[:2]).log)
+    lake.merge(log)
+    assert "event_key" not in spark.read.parquet(str(tmp_path), mergeSchema=True).columns
+    keys = log.select(event_key().alias("event_key"))
+    assert spelled(lake.read().select("event_key")) == spelled(keys)
+
+
 def test_clean_and_quarantined_rows_make_up_the_log(spark, odd_dir, tmp_path):
     log = read_events(spark, f"{odd_dir}/geo_events.parquet")
     validate_events(log, str(tmp_path))

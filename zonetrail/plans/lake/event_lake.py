@@ -19,7 +19,7 @@ from zonetrail.sources.files import Location, OwnFolder
 from zonetrail.sources.readers import conform, read_dates
 from zonetrail.sources.schemas import EVENT_LOG
 from zonetrail.sources.scratch import scratch_folder
-from zonetrail.sources.writers import replace_partitions
+from zonetrail.sources.writers import gathered, replace_partitions
 
 # Folder layouts. ``date`` is the day a row was filed under, ``day`` the day it happened.
 BY_DATE_AND_KIND = ("date", "kind")
@@ -37,7 +37,9 @@ _STORED = (
 class EventLake:
     """Log rows, unchanged, beside their ``kind``, ``day`` and ``event_key``.
 
-    ``kind`` is the event type if that is a known one, else ``other``.
+    ``kind`` is the event type if that is a known one, else ``other``. Keys do not compress, so
+    only a lake by day stores them with its rows. Others derive them when asked, and merge through
+    an index of them.
     """
 
     def __init__(self, spark: SparkSession, path: str, layout: Sequence[str] = BY_DATE_AND_KIND):
@@ -59,22 +61,23 @@ class EventLake:
             rows = rows.where(F.col("date") <= last)
         if kind is not None:
             rows = rows.where(F.col("kind") == kind)
-        return rows.select(*_STORED.names)
+        return self._from_files(rows).select(*_STORED.names)
 
     def load(self, log: DataFrame) -> None:
         """Store all rows, repeats included, in place of whatever their dates held before."""
         self.finish_rewrite()
-        self._replace(_as_stored(log))
+        self._replace(_as_stored(log), scattered=True)
 
     def rewrite(self, dates: Collection[date], rows: DataFrame) -> None:
         """Put rows that come from the lake itself in place of all that these dates hold.
 
         The rows are first stored beside the lake. From then on a stop loses nothing, as whatever
-        changes the lake next finishes the rewrite first.
+        changes the lake next finishes the rewrite first. The rows are not shuffled, so they should
+        still lie together by date, as they do when read from the lake.
         """
         name = f"_rewrite/{uuid4().hex}"
         staged = OwnFolder(self._spark, (self._root / name).path)
-        rows.select(*_STORED.names).write.parquet(staged.path)
+        self._for_files(rows.select(*_STORED.names)).write.parquet(staged.path)
         self._pending.write_json({"rows": name, "dates": list(map(str, dates))})
         self.finish_rewrite()
         staged.remove()
@@ -106,12 +109,22 @@ class EventLake:
             self._append(unseen)
 
     def _folders(self, dates: Collection[str | None] | None) -> DataFrame:
-        return read_dates(self._spark, _STORED, self._root.path, self._layout[0], dates)
+        rows = read_dates(self._spark, _STORED, self._root.path, self._layout[0], dates)
+        return self._from_files(rows)
+
+    def _from_files(self, rows: DataFrame) -> DataFrame:
+        return rows if self._layout == BY_DAY else rows.withColumn("event_key", event_key())
+
+    def _for_files(self, rows: DataFrame) -> DataFrame:
+        return rows if self._layout == BY_DAY else rows.drop("event_key")
 
     def _append(self, rows: DataFrame) -> None:
-        rows.write.partitionBy(*self._layout).mode("append").parquet(self._root.path)
+        writer = self._for_files(rows).write.partitionBy(*self._layout)
+        writer.mode("append").parquet(self._root.path)
 
-    def _replace(self, rows: DataFrame, emptied: Collection[str] = ()) -> None:
+    def _replace(
+        self, rows: DataFrame, emptied: Collection[str] = (), scattered: bool = False
+    ) -> None:
         """Put rows in place of all that their dates, and the ``emptied`` ones, held before."""
         if self._layout[0] != "date":
             raise ValueError("only a lake laid out by date can have its dates replaced")
@@ -122,7 +135,9 @@ class EventLake:
             dates = {*map(_date_of_folder, filled), *emptied}
             left_behind = {old for old in left_behind - filled if _date_of_folder(old) in dates}
             self._index.forget(dates)
-        replace_partitions(rows, self._root.path, self._layout)
+        rows = self._for_files(rows)
+        together = gathered(rows, self._layout) if scattered else rows
+        replace_partitions(together, self._root.path, self._layout)
         for folder in sorted(left_behind):
             nothing = rows.drop(*self._layout).limit(0)
             nothing.write.mode("overwrite").parquet((self._root / folder).path)

@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonetrail.functions.events import actor
+from zonetrail.operators import frames
 from zonetrail.operators.skew import salted_join
 from zonetrail.plans.inputs import Inputs
 from zonetrail.plans.lake.event_lake import BY_DATE, EventLake
-from zonetrail.sources.scratch import materialise, scratch_folder
+from zonetrail.sources.scratch import materialise, materialise_and_measure, scratch_folder
+from zonetrail.sources.writers import gathered
 
 
 def fake_accounts(reviews: DataFrame) -> DataFrame:
@@ -25,17 +27,25 @@ def purge_accounts(lake: EventLake, users: DataFrame) -> DataFrame:
     """Delete the rows in which these users acted, and report what each date lost and kept.
 
     What others wrote to them stays. Only dates with such rows are written anew. Purging again
-    completes a purge that was stopped, and otherwise changes nothing.
+    completes a purge that was stopped, and otherwise changes nothing. Up to ``MAX_BROADCAST_KEYS``
+    users, the rows are filtered where they lie and no message body is shuffled.
     """
     lake.finish_rewrite()
-    users = materialise(users.select("user_id").distinct())
+    users, count = materialise_and_measure(users.select("user_id").distinct(), F.count("*"))
+    few_users = count <= frames.MAX_BROADCAST_KEYS
+
+    def join_users(rows: DataFrame, how: str) -> DataFrame:
+        if few_users:
+            return rows.join(F.broadcast(users), "user_id", how)
+        return salted_join(rows, users, ["user_id"], how)
+
     rows = lake.read().withColumn("user_id", actor())
-    deleted = _per_date(salted_join(rows, users, ["user_id"], "left_semi"))
+    deleted = _per_date(join_users(rows, "left_semi"))
     deleted = materialise(deleted.toDF("date", "deleted_rows", "purged_users"))
     # There are no more of these than the lake has folders.
     if dates := [row.date for row in deleted.select("date").collect()]:
-        affected = rows.where(F.col("date").isin(dates))
-        lake.rewrite(dates, salted_join(affected, users, ["user_id"], "left_anti"))
+        others = join_users(rows.where(F.col("date").isin(dates)), "left_anti")
+        lake.rewrite(dates, others if few_users else gathered(others, BY_DATE))
     kept = _per_date(lake.read().withColumn("user_id", actor()))
     return deleted.join(kept.toDF("date", "kept_rows", "kept_users"), "date", "full").fillna(0)
 

@@ -13,7 +13,7 @@ from zonetrail.plans.inputs import Inputs
 from zonetrail.plans.marts.users import user_mart
 from zonetrail.sources.files import Location
 from zonetrail.sources.scratch import scratch_folder
-from zonetrail.sources.writers import publish, replace_partitions
+from zonetrail.sources.writers import gathered, publish, replace_partitions
 
 
 def backfill_user_mart(
@@ -39,7 +39,7 @@ def backfill_user_mart(
 
     snapshots = user_mart_snapshots(events, zones, due)
     if due or not root.exists():
-        replace_partitions(snapshots, output, ["snapshot_date"])
+        replace_partitions(gathered(snapshots, ["snapshot_date"]), output, ["snapshot_date"])
     for end in due:
         # A folder that is still marked was not replaced, as its snapshot now has no rows.
         if markers[end].exists():

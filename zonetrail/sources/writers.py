@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame
 
 from zonetrail.sources.files import Location
 from zonetrail.sources.scratch import materialise, short_lived_scratch
@@ -23,16 +23,20 @@ def publish(rows: DataFrame, path: str) -> DataFrame:
 
 
 def replace_partitions(rows: DataFrame, path: str, folders: Sequence[str]) -> None:
-    """Overwrite the partitions that these rows fall in and leave all others as they are."""
-    writer = _partitioned(rows, folders).option("partitionOverwriteMode", "dynamic")
+    """Overwrite the partitions that these rows fall in and leave all others as they are.
+
+    Each task writes a file for every partition that it has rows of, so rows that are scattered
+    over the tasks should be ``gathered`` first.
+    """
+    writer = rows.write.partitionBy(*folders).option("partitionOverwriteMode", "dynamic")
     writer.mode("overwrite").parquet(path)
 
 
 def append_to_partitions(rows: DataFrame, path: str, folders: Sequence[str]) -> None:
     """Add new files to the partitions that these rows fall in."""
-    _partitioned(rows, folders).mode("append").parquet(path)
+    gathered(rows, folders).write.partitionBy(*folders).mode("append").parquet(path)
 
 
-def _partitioned(rows: DataFrame, folders: Sequence[str]) -> DataFrameWriter:
-    # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-    return rows.hint("rebalance", *folders).write.partitionBy(*folders)
+def gathered(rows: DataFrame, folders: Sequence[str]) -> DataFrame:
+    """Shuffle the rows so that a small partition lies in one task and a large one in many."""
+    return rows.hint("rebalance", *folders)
